@@ -1,32 +1,116 @@
 """The five standard reports on a set of calls, and their summary.
 
-The reports read *tallies*: counts and sums by customer, service and call type. A single call is
-a tally of one, so a report can run straight on :func:`as_tallies`. When several reports are
-wanted, :func:`merge_tallies` condenses the calls once and all of them read its result.
-
 Text compares exactly and a null key is a group of its own. Sums and means skip nulls and are
 null without values.
 """
 
-from collections.abc import Callable
-from datetime import datetime
+from dataclasses import dataclass
+from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.money import as_stored
 from ringledger.functions.risk import HIGH_RISK_BELOW, MEDIUM_RISK_BELOW, risk_level
+from ringledger.session import run_together
+from ringledger.workspace import materialize
+
+REPORTS = (
+    "revenue_by_service",
+    "revenue_by_call_type",
+    "customer_usage",
+    "service_metrics",
+    "churn_risk",
+)
+SUMMARY = "summary"
 
 GRAIN = ("customer_id", "service_type", "call_type")
 MEASURES = ("calls", "priced_calls", "revenue", "timed_calls", "seconds")
 
 
-def as_tallies(calls: DataFrame, *extra_keys: Column, exact: bool = False) -> DataFrame:
-    """Each call, from the source or the lake, as a tally of one.
+@dataclass(frozen=True)
+class CallReports:
+    """The reports on one set of calls, from the source or from the lake.
 
-    Costs count as the lake stores them, as 32-bit floats, so that a report on the source agrees
-    with one on its extract. With ``exact`` they keep their own type instead.
+    All of them derive from *tallies*: counts and sums by customer, service and call type.
     """
+
+    tallies: DataFrame
+    services: DataFrame
+    customers: DataFrame
+
+    @classmethod
+    def on(cls, calls: DataFrame, exact: bool = False) -> Self:
+        """Reports that each scan the calls for just the columns that they need.
+
+        Costs count as the lake stores them, as 32-bit floats, so that a report on the source
+        agrees with one on its extract. With ``exact`` they keep their own type instead.
+        """
+        tallies = as_tallies(calls, exact=exact)
+        return cls(tallies, _per_service(tallies), _per_customer(tallies))
+
+    @classmethod
+    def in_one_scan(cls, calls: DataFrame, exact: bool = False) -> Self:
+        """Scan and condense the calls now, so that any number of reports share that work."""
+        tallies = materialize(merge_tallies(as_tallies(calls, exact=exact), *GRAIN))
+        totals = [partial(materialize, total(tallies)) for total in (_per_service, _per_customer)]
+        return cls(tallies, *run_together(calls.sparkSession, totals))
+
+    def by_name(self, name: str) -> DataFrame:
+        """One of ``REPORTS``."""
+        return getattr(self, name)()
+
+    def revenue_by_service(self) -> DataFrame:
+        """Revenue, calls and distinct customers per service, highest revenue first."""
+        return self.service_metrics().select(
+            "service_type",
+            "total_revenue",
+            F.col("avg_cost_per_call").alias("avg_revenue_per_call"),
+            "total_calls",
+            "unique_customers",
+        )
+
+    def revenue_by_call_type(self) -> DataFrame:
+        """Revenue and calls per call type, highest revenue first."""
+        report = merge_tallies(self.tallies, "call_type").select(
+            "call_type",
+            F.col("revenue").alias("total_revenue"),
+            F.try_divide("revenue", "priced_calls").alias("avg_revenue_per_call"),
+            F.col("calls").alias("total_calls"),
+        )
+        return _ranked(report, "total_revenue")
+
+    def service_metrics(self) -> DataFrame:
+        """Volume, reach, minutes and revenue per service, highest revenue first."""
+        return _ranked(self.services, "total_revenue")
+
+    def customer_usage(self) -> DataFrame:
+        """Each calling customer's calls, minutes, spending and variety, biggest spenders first."""
+        return _ranked(self.customers, "total_spent")
+
+    def customer_activity(self) -> DataFrame:
+        """Each calling customer's calls, spending and variety, in no order."""
+        return self.customers.drop("total_minutes")
+
+    def churn_risk(
+        self, high_below: int = HIGH_RISK_BELOW, medium_below: int = MEDIUM_RISK_BELOW
+    ) -> DataFrame:
+        """Each calling customer's activity, and their risk of leaving by how often they call."""
+        level = risk_level(F.col("total_calls"), high_below, medium_below)
+        return self.customer_activity().withColumn("churn_risk_level", level)
+
+    def high_risk_customers(self) -> DataFrame:
+        """The part of :meth:`churn_risk` that needs attention."""
+        return self.churn_risk().where(F.col("churn_risk_level") == "High")
+
+    def summary(self) -> DataFrame:
+        """The headline figures, as exactly one row."""
+        return headline_figures(self.tallies)
+
+
+def as_tallies(calls: DataFrame, *extra_keys: Column, exact: bool = False) -> DataFrame:
+    """Each call as a tally of one."""
     cost, seconds = F.col("cost"), F.col("duration_seconds")
     return calls.select(
         *extra_keys,
@@ -39,84 +123,20 @@ def as_tallies(calls: DataFrame, *extra_keys: Column, exact: bool = False) -> Da
     )
 
 
-def merge_tallies(tallies: DataFrame, keys: tuple[str, ...] = GRAIN) -> DataFrame:
+def merge_tallies(tallies: DataFrame, *keys: str) -> DataFrame:
     """Add up the tallies that agree in ``keys``."""
     return tallies.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in MEASURES))
 
 
-def with_minutes(calls: DataFrame) -> DataFrame:
-    """Add each call's length in minutes, unrounded."""
-    return calls.withColumn("call_duration_minutes", F.col("duration_seconds") / 60)
-
-
-def revenue_by_service(tallies: DataFrame) -> DataFrame:
-    """Revenue, calls and distinct customers per service, highest revenue first."""
-    return service_metrics(tallies).select(
-        "service_type",
-        "total_revenue",
-        F.col("avg_cost_per_call").alias("avg_revenue_per_call"),
-        "total_calls",
-        "unique_customers",
-    )
-
-
-def revenue_by_call_type(tallies: DataFrame) -> DataFrame:
-    """Revenue and calls per call type, highest revenue first."""
-    report = merge_tallies(tallies, ("call_type",)).select(
-        "call_type",
-        F.col("revenue").alias("total_revenue"),
-        F.try_divide("revenue", "priced_calls").alias("avg_revenue_per_call"),
-        F.col("calls").alias("total_calls"),
-    )
-    return _ranked(report, "total_revenue")
-
-
-def service_metrics(tallies: DataFrame) -> DataFrame:
-    """Volume, reach, minutes and revenue per service, highest revenue first."""
-    minutes, revenue = F.sum("seconds") / 60, F.sum("revenue")
-    report = tallies.groupBy("service_type").agg(
-        F.sum("calls").alias("total_calls"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        minutes.alias("total_minutes"),
-        F.try_divide(minutes, F.sum("timed_calls")).alias("avg_call_duration"),
-        revenue.alias("total_revenue"),
-        F.try_divide(revenue, F.sum("priced_calls")).alias("avg_cost_per_call"),
-    )
-    return _ranked(report, "total_revenue")
-
-
-def customer_usage(tallies: DataFrame) -> DataFrame:
-    """Each calling customer's calls, minutes, spending and variety, biggest spenders first."""
-    return _ranked(_per_customer(tallies), "total_spent")
-
-
-def customer_activity(tallies: DataFrame) -> DataFrame:
-    """Each calling customer's calls, spending and variety, in no order."""
-    return _per_customer(tallies).drop("total_minutes")
-
-
-def churn_risk(
-    tallies: DataFrame, high_below: int = HIGH_RISK_BELOW, medium_below: int = MEDIUM_RISK_BELOW
-) -> DataFrame:
-    """Each calling customer's activity, and their risk of leaving judged by how often they call."""
-    level = risk_level(F.col("total_calls"), high_below, medium_below)
-    return customer_activity(tallies).withColumn("churn_risk_level", level)
-
-
-def high_risk_customers(tallies: DataFrame) -> DataFrame:
-    """The part of :func:`churn_risk` that needs attention."""
-    return churn_risk(tallies).where(F.col("churn_risk_level") == "High")
-
-
 def headline_figures(tallies: DataFrame, *keys: str) -> DataFrame:
-    """The summary's figures per value of ``keys``; without keys always exactly one row.
+    """Calls, customers, revenue, mean duration and customers at high risk per value of ``keys``.
 
     Here, unlike in the reports, the calls without a customer count as one customer, and sums and
     means of nothing are zero.
     """
     mean_seconds = F.try_divide(F.sum("seconds"), F.sum("timed_calls"))
     return (
-        merge_tallies(tallies, (*keys, "customer_id"))
+        merge_tallies(tallies, *keys, "customer_id")
         .groupBy(*keys)
         .agg(
             F.zeroifnull(F.sum("calls")).alias("total_records"),
@@ -128,23 +148,21 @@ def headline_figures(tallies: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def summary(tallies: DataFrame, generated_at: datetime, source_object: str) -> DataFrame:
-    """The one-row summary that is published with the reports."""
-    return headline_figures(tallies).select(
-        F.lit(generated_at.isoformat(" ", "seconds")).alias("generated_at"),
-        F.lit(source_object).alias("source_object"),
-        "*",
-    )
+def with_minutes(calls: DataFrame) -> DataFrame:
+    """Add each call's length in minutes, unrounded."""
+    return calls.withColumn("call_duration_minutes", F.col("duration_seconds") / 60)
 
 
-REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "revenue_by_service": revenue_by_service,
-    "revenue_by_call_type": revenue_by_call_type,
-    "customer_usage": customer_usage,
-    "service_metrics": service_metrics,
-    "churn_risk": churn_risk,
-}
-SUMMARY = "summary"
+def _per_service(tallies: DataFrame) -> DataFrame:
+    minutes, revenue = F.sum("seconds") / 60, F.sum("revenue")
+    return tallies.groupBy("service_type").agg(
+        F.sum("calls").alias("total_calls"),
+        F.count_distinct("customer_id").alias("unique_customers"),
+        minutes.alias("total_minutes"),
+        F.try_divide(minutes, F.sum("timed_calls")).alias("avg_call_duration"),
+        revenue.alias("total_revenue"),
+        F.try_divide(revenue, F.sum("priced_calls")).alias("avg_cost_per_call"),
+    )
 
 
 def _per_customer(tallies: DataFrame) -> DataFrame:
@@ -152,7 +170,7 @@ def _per_customer(tallies: DataFrame) -> DataFrame:
         F.sum("calls").alias("total_calls"),
         (F.sum("seconds") / 60).alias("total_minutes"),
         F.sum("revenue").alias("total_spent"),
-        *(F.count_distinct(kind).alias(f"{kind}s_used") for kind in GRAIN[1:]),
+        *(F.count_distinct(kind).alias(f"{kind}s_used") for kind in ("service_type", "call_type")),
     )
 
 

@@ -22,24 +22,23 @@ def revenue_cube(calls: DataFrame) -> DataFrame:
     ``totalled`` tells a subtotal's null from a null value: it adds 4 when summed over months, 2
     over services and 1 over call types.
     """
-    dimensions = ["call_month", "service_type", "call_type"]
-    per_customer = (
+    bits = {"call_month": 4, "service_type": 2, "call_type": 1}
+    shown = {name: F.when(F.col("totalled").bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()}
+    # The built-in cube would shuffle all eight copies of each customer's rows. With a customer's
+    # rows already in one place, the copies are counted where they are made.
+    return (
         calls.withColumn("call_month", month_of("call_start_time"))
-        .groupBy(*dimensions, "customer_id")
+        .groupBy(*bits, "customer_id")
         .agg(F.count("*").alias("calls"), F.sum("cost").alias("revenue"))
-    )
-    figures = {
-        "total_calls": F.sum("calls"),
-        "unique_customers": F.count_distinct("customer_id"),
-        "total_revenue": exact_total("revenue"),
-    }
-    return (
-        per_customer.cube(*dimensions)
+        .repartition("customer_id")
+        .withColumn("totalled", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
+        .withColumns(shown)
+        .groupBy("totalled", *bits)
         .agg(
-            F.grouping_id().cast("int").alias("totalled"),
-            *(figure.alias(name) for name, figure in figures.items()),
+            F.sum("calls").alias("total_calls"),
+            F.count_distinct("customer_id").alias("unique_customers"),
+            exact_total("revenue").alias("total_revenue"),
         )
-        .select("totalled", *dimensions, *figures)
     )
 
 

@@ -36,7 +36,13 @@ def label_set() -> Column:
     return F.sort_array(F.map_entries(present))
 
 
-def label_text() -> Column:
-    """The labels for display: ``name=value``, sorted by name and joined by commas."""
-    pairs = F.transform(label_set(), lambda entry: F.concat_ws("=", entry["key"], entry["value"]))
-    return F.array_join(pairs, ",")
+def views_of_label_set() -> list[Column]:
+    """The column ``label_set`` as the ``labels`` map again, and as ``label_text`` for display.
+
+    The text is ``name=value`` for each label, sorted by name and joined by commas.
+    """
+    pairs = F.transform("label_set", lambda entry: F.concat_ws("=", entry["key"], entry["value"]))
+    return [
+        F.map_from_entries("label_set").alias("labels"),
+        F.array_join(pairs, ",").alias("label_text"),
+    ]

@@ -1,22 +1,24 @@
 """The analytics job: publish the standard reports on the lake's newest run of calls."""
 
 from dataclasses import dataclass
-from datetime import datetime
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from ringledger.analytics import reports
-from ringledger.analytics.reports import REPORTS, SUMMARY
+from ringledger.analytics.reports import REPORTS, SUMMARY, CallReports
 from ringledger.operators.conform import no_rows
 from ringledger.schemas import CANONICAL_CALLS
 from ringledger.session import run_together
 from ringledger.settings import AnalyticsSettings
 from ringledger.sinks.files import read_csv, write_csv, write_json
 from ringledger.sources.lake import FileLake, Lake, newest_run
-from ringledger.workspace import materialize
+
+SUMMARY_SCHEMA = """
+    generated_at string, source_object string, total_records bigint, unique_customers bigint,
+    total_revenue double, avg_call_duration_seconds double, high_churn_risk_customers bigint
+"""
 
 
 @dataclass(frozen=True)
@@ -28,9 +30,8 @@ class Publication:
     metrics: dict[str, float]
     outputs: dict[str, str]
 
-    @property
-    def report_root(self) -> str:
-        return self.outputs["report_root"]
+    def open(self, spark: SparkSession) -> "PublishedReports":
+        return PublishedReports(spark, self.outputs["report_root"])
 
 
 def run_analytics(
@@ -39,22 +40,24 @@ def run_analytics(
     """Write five CSV reports and a JSON summary on the newest run, one folder each.
 
     The run is looked up in the lake's files, unless ``lake`` offers another view of it. Without
-    any run this raises ``NoInputError`` and writes nothing. The calls are scanned once; the six
-    outputs come from their merged tallies and replace those of an earlier run with the same id.
+    any run this raises ``NoInputError`` and writes nothing. The calls are scanned once for all
+    six outputs, which replace those of an earlier run with the same id.
     """
     layout = settings.lake
     run = newest_run(lake or FileLake(spark, layout.root), layout.cdr_prefix)
-    tallies = materialize(reports.merge_tallies(reports.as_tallies(run.calls)))
+    reports = CallReports.in_one_scan(run.calls)
     root = layout.path(f"{layout.report_prefix}/{settings.run.id}")
+    origin = {"generated_at": f"{settings.run.clock:%Y-%m-%d %H:%M:%S}", "source_object": run.object_key}
 
     def write_report(name: str) -> None:
-        write_csv(REPORTS[name](tallies), f"{root}/{name}", settings.single_file)
+        write_csv(reports.by_name(name), f"{root}/{name}", settings.single_file)
 
-    def write_summary() -> None:
-        write_json(reports.summary(tallies, settings.run.clock, run.object_key), f"{root}/{SUMMARY}")
+    def write_summary() -> dict[str, float]:
+        stamps = (F.lit(text).alias(name) for name, text in origin.items())
+        write_json(reports.summary().select(*stamps, "*"), f"{root}/{SUMMARY}")
+        return PublishedReports(spark, root).summary().drop(*origin).first().asDict()
 
-    run_together(spark, [*(partial(write_report, name) for name in REPORTS), write_summary])
-    figures = read_summary(spark, root).drop("generated_at", "source_object").first()
+    figures, *_ = run_together(spark, [write_summary, *(partial(write_report, n) for n in REPORTS)])
     return Publication(
         run_id=settings.run.id,
         source={
@@ -62,35 +65,37 @@ def run_analytics(
             "folder": run.folder,
             "path": layout.path(run.folder),
         },
-        metrics=figures.asDict(),
+        metrics=figures,
         outputs={"report_root": root},
     )
 
 
-def read_report(spark: SparkSession, report_root: str, name: str) -> DataFrame:
-    """A published report, with the types it had before it became CSV."""
-    return read_csv(spark, f"{report_root}/{name}", REPORTS[name](_no_tallies(spark)).schema)
+@dataclass
+class PublishedReports:
+    """The outputs of an analytics run, read back with the types they had before they were text."""
+
+    spark: SparkSession
+    root: str
 
+    def report(self, name: str) -> DataFrame:
+        return read_csv(self.spark, f"{self.root}/{name}", self._blank.by_name(name).schema)
 
-def read_summary(spark: SparkSession, report_root: str) -> DataFrame:
-    schema = reports.summary(_no_tallies(spark), datetime.min, "").schema
-    return spark.read.json(f"{report_root}/{SUMMARY}", schema)
+    def summary(self) -> DataFrame:
+        return self.spark.read.json(f"{self.root}/{SUMMARY}", SUMMARY_SCHEMA)
 
+    def measures(self) -> DataFrame:
+        """Every number in the reports, as ``(report, group_key, measure, value)``."""
+        return reduce(DataFrame.unionByName, map(self._in_long_form, REPORTS))
 
-def read_measures(spark: SparkSession, report_root: str) -> DataFrame:
-    """Every number in the published reports, as ``(report, group_key, measure, value)``."""
+    @cached_property
+    def _blank(self) -> CallReports:
+        return CallReports.on(no_rows(self.spark, CANONICAL_CALLS))
 
-    def in_long_form(name: str) -> DataFrame:
-        report = read_report(spark, report_root, name)
-        numbers = [f.name for f in report.schema if isinstance(f.dataType, NumericType)]
+    def _in_long_form(self, name: str) -> DataFrame:
+        report = self.report(name)
+        numbers = [field.name for field in report.schema if isinstance(field.dataType, NumericType)]
         return report.select(
             F.lit(name).alias("report"),
             F.col(report.columns[0]).alias("group_key"),
             *(F.col(number).cast("double") for number in numbers),
         ).unpivot(["report", "group_key"], numbers, "measure", "value")
-
-    return reduce(DataFrame.unionByName, map(in_long_form, REPORTS))
-
-
-def _no_tallies(spark: SparkSession) -> DataFrame:
-    return reports.as_tallies(no_rows(spark, CANONICAL_CALLS))

@@ -39,11 +39,13 @@ class MergedCalls:
         unmerged = finished_files(objects).join(self.merged_files.read(), list(COPY_ORDER), "anti")
         with scratch(self.calls.spark) as steps:
             files = steps.keep(unmerged).rows
-            arriving = steps.keep(newest_copies(valid_copies(lake_calls, files))).rows
-            stored = self.calls.read(matching=arriving.select("cdr_id"))
-            self.calls.upsert(
-                later_than_stored(arriving, stored), self.calls.next_version(), compact
-            )
+            copies = valid_copies(lake_calls, files)
+            if compact or self.calls.next_version() == 0:
+                self.calls.replace(newest_copies(self.calls.read().unionByName(copies)))
+            else:
+                arriving = steps.keep(newest_copies(copies)).rows
+                stored = self.calls.read(matching=arriving.select("cdr_id"))
+                self.calls.upsert(later_than_stored(arriving, stored), self.calls.next_version())
             self.merged_files.upsert(files, self.merged_files.next_version())
 
     def read(self) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.analytics.estimates import daily_caller_sketches
-from ringledger.functions.labels import label_text
 from ringledger.functions.times import HOUR, time_text
 from ringledger.operators.series import downsample, to_points
 from ringledger.sinks.files import write_partitioned
@@ -21,7 +20,7 @@ def roll_up_metrics(samples: DataFrame, path: str) -> DataFrame:
     folder_name = F.translate(F.substring_index(time_text(start), ":", 1), " ", "T")
     hourly = downsample(to_points(samples), HOUR).select(
         "metric",
-        label_text().alias("label_text"),
+        "label_text",
         start.alias("hour_start"),
         "samples",
         "min_value",

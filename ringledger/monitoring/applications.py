@@ -7,14 +7,7 @@ each series' current value. An absent label gives null, which is a group of its
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.functions.labels import (
-    label,
-    label_columns,
-    label_matches,
-    label_text,
-    metric_in,
-    value_of,
-)
+from ringledger.functions.labels import label, label_columns, label_matches, metric_in, value_of
 from ringledger.functions.times import day_of
 from ringledger.operators.series import current_values, finite_value
 
@@ -104,7 +97,7 @@ def memory_series(samples: DataFrame) -> DataFrame:
     # The test on the name is implied by the panel, but only it can reach the scan.
     named = metric_in(JVM_MAX, JVM_USED, JVM_COMMITTED, JVM_POOL_USED, RESIDENT_MEMORY)
     return current_values(samples.where(named & panel.isNotNull())).select(
-        "eval_time", "metric", label_text().alias("label_text"), panel.alias("panel"), "value"
+        "eval_time", "metric", "label_text", panel.alias("panel"), "value"
     )
 
 

@@ -6,141 +6,33 @@ place the point. A graph has a point per minute. A stat or a gauge has one per 1
 the range's last, and a gauge also has its colour in ``band``.
 """
 
-from dataclasses import dataclass
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.functions.labels import label, label_text, metric_in
+from ringledger.functions.labels import label, metric_in
 from ringledger.functions.text import matches_whole
-from ringledger.functions.times import MINUTE, slot_of
 from ringledger.monitoring import applications as app
 from ringledger.monitoring import job_operator as op
-from ringledger.operators.series import RATE_WINDOW, current_values
-
-GRAPH, STAT, GAUGE = "graph", "stat", "gauge"
-JOBS_SECTION = "jobs"
-
-
-@dataclass(frozen=True)
-class Line:
-    """A line drawn from current values: one per selected series, or their sum.
-
-    A sum may subtract the series in ``minus``; it then needs both sides to have a value.
-    """
-
-    section: str
-    panel: str
-    kind: str
-    legend: str
-    series: Column
-    summed: bool = False
-    minus: Column | None = None
-
-    def terms(self) -> dict[int, Column]:
-        """The selected series by their sign."""
-        return {1: self.series} if self.minus is None else {1: self.series, -1: self.minus}
-
-
-def application_lines() -> list[Line]:
-    memory = app.memory_selectors()
-    shares = {"drivers": ("driver",), "executors": ("executor",), "total": app.ROLES}
-    per_series = [
-        ("memory", "driver heap", "max", memory["heap"] & metric_in(app.JVM_MAX)),
-        ("memory", "driver heap", "used", memory["heap"] & metric_in(app.JVM_USED)),
-        ("memory", "driver heap pools", "used", memory["pool"]),
-        ("memory", "driver non-heap", "used", memory["nonheap"] & metric_in(app.JVM_USED)),
-        ("memory", "driver non-heap", "committed", memory["nonheap"] & metric_in(app.JVM_COMMITTED)),
-        ("memory", "driver resident memory", "resident", memory["resident"]),
-        ("memory", "executor heap", "max", metric_in(app.EXECUTOR_HEAP_MAX)),
-        ("memory", "executor heap", "used", metric_in(app.EXECUTOR_HEAP_USED)),
-        ("scheduler", "scheduler messages", "processed", metric_in(app.SCHEDULER_MESSAGES)),
-        ("scheduler", "listener bus", "events posted", metric_in(app.EVENTS_POSTED)),
-        ("scheduler", "listener bus", "status queue size", metric_in(app.STATUS_QUEUE_SIZE)),
-    ]
-    return [
-        *(
-            Line("cluster", f"{role}s running", STAT, "pods", app.pods(role), summed=True)
-            for role in app.ROLES
-        ),
-        *(
-            Line("cluster", f"{what} requested", GRAPH, who, app.requests((what,), roles), True)
-            for what in app.RESOURCES
-            for who, roles in shares.items()
-        ),
-        *(Line(section, panel, GRAPH, legend, series) for section, panel, legend, series in per_series),
-    ]
-
-
-def operator_lines() -> list[Line]:
-    counts = {
-        "jobs submitted": op.JOBS_SUBMITTED,
-        "jobs running": op.JOBS_RUNNING,
-        "jobs succeeded": op.JOBS_SUCCEEDED,
-        "executors running": op.EXECUTORS_RUNNING,
-        "executors succeeded": op.EXECUTORS_SUCCEEDED,
-        "executors failed": op.EXECUTORS_FAILED,
-    }
-    queue_figures = [
-        ("adds", STAT, "items", op.QUEUE_ADDS),
-        ("retries", STAT, "items", op.QUEUE_RETRIES),
-        ("depth", GAUGE, "items", op.QUEUE_DEPTH),
-        ("unfinished work", STAT, "seconds", op.QUEUE_UNFINISHED),
-        ("longest running processor", STAT, "seconds", op.QUEUE_LONGEST_RUNNING),
-    ]
-    submitted, succeeded = op.scraped(op.JOBS_SUBMITTED), op.scraped(op.JOBS_SUCCEEDED)
-    return [
-        *(
-            Line(JOBS_SECTION, panel, STAT, "total", op.scraped(metric), summed=True)
-            for panel, metric in counts.items()
-        ),
-        Line(JOBS_SECTION, "jobs failed", STAT, "total", submitted, summed=True, minus=succeeded),
-        Line(JOBS_SECTION, "time in failed jobs", GRAPH, "seconds", op.scraped(op.FAILURE_SECONDS)),
-        *(
-            Line(queue, panel, kind, unit, op.of_work_queues(metric, queues=(queue,)))
-            for queue in op.QUEUES
-            for panel, kind, unit, metric in queue_figures
-        ),
-    ]
+from ringledger.monitoring.panels import GAUGE, GRAPH, STAT, Line, Panel, draw
+from ringledger.operators.series import RATE_WINDOW
 
 
-def application_dashboard(samples: DataFrame, namespaces: str = ".*") -> DataFrame:
+def application_dashboard(samples: DataFrame, namespaces: str | None = None) -> DataFrame:
     """Running pods, requested resources, memory and scheduler activity.
 
-    Each row also has its ``namespace``; the pattern ``namespaces`` picks those to show.
+    Each row also has its ``namespace``; the pattern ``namespaces`` picks some of them.
     """
     namespace = F.coalesce(label("app_namespace"), label("namespace"))
-    chosen = samples.where(matches_whole(F.coalesce(namespace, F.lit("")), namespaces))
-    return draw_lines(chosen, application_lines(), namespace=namespace)
+    if namespaces is not None:
+        samples = samples.where(matches_whole(F.coalesce(namespace, F.lit("")), namespaces))
+    panels = [*_cluster_panels(), *_memory_panels(), *_scheduler_panels()]
+    return draw(samples, panels, namespace=namespace)
 
 
 def operator_dashboard(samples: DataFrame) -> DataFrame:
-    """Job counts, run times and the health of both work queues; each queue is a section.
-
-    A figure that is worked out over a window is drawn at the window's end.
-    """
-    mean_times = op.mean_job_duration(samples).select(
-        F.lit(JOBS_SECTION).alias("section"),
-        F.lit("time per successful job").alias("panel"),
-        "window_start",
-        F.lit("mean seconds").alias("legend"),
-        F.col("mean_seconds").alias("value"),
-    )
-    panel = F.when(metric_in(op.QUEUE_WAIT_BUCKETS), "waiting time").otherwise("processing time")
-    queue_times = (
-        op.queue_time_quantiles(samples)
-        .withColumns({"section": F.col("controller"), "panel": panel})
-        .unpivot(["section", "panel", "window_start"], list(op.QUANTILES), "legend", "value")
-    )
-    from_rates = (
-        mean_times.unionByName(queue_times)
-        .dropna(subset="value")
-        .withColumns({"kind": F.lit(GRAPH), "eval_time": F.col("window_start") + F.lit(RATE_WINDOW)})
-        .drop("window_start")
-    )
-    return draw_lines(samples, operator_lines()).unionByName(from_rates, allowMissingColumns=True)
+    """Job counts, run times and the health of both work queues; each queue is a section."""
+    panels = [*_job_panels(), *(panel for queue in op.QUEUES for panel in _queue_panels(queue))]
+    return draw(samples, panels).unionByName(_duration_graphs(samples), allowMissingColumns=True)
 
 
 def menu_values(samples: DataFrame) -> DataFrame:
@@ -159,49 +51,102 @@ def menu_values(samples: DataFrame) -> DataFrame:
     )
 
 
-def draw_lines(samples: DataFrame, lines: list[Line], **split_by: Column) -> DataFrame:
-    """The points of all ``lines``, kept apart by the named label expressions in ``split_by``.
+def _cluster_panels() -> list[Panel]:
+    def running(role: str) -> Panel:
+        line = Line("pods", app.POD_LABELS, app.pods(role), summed=True)
+        return Panel("cluster", f"{role}s running", STAT, [line])
+
+    def requested(resource: str) -> Panel:
+        groups = {"drivers": ("driver",), "executors": ("executor",), "total": app.ROLES}
+        lines = [
+            Line(legend, app.RESOURCE_REQUESTS, app.requests((resource,), roles), summed=True)
+            for legend, roles in groups.items()
+        ]
+        return Panel("cluster", f"{resource} requested", GRAPH, lines)
+
+    return [*map(running, app.ROLES), *map(requested, app.RESOURCES)]
+
+
+def _memory_panels() -> list[Panel]:
+    of = app.memory_selectors()
+    lines = {
+        "driver heap": [
+            Line("max", app.JVM_MAX, of["heap"]),
+            Line("used", app.JVM_USED, of["heap"]),
+        ],
+        "driver heap pools": [Line("used", app.JVM_POOL_USED, of["pool"])],
+        "driver non-heap": [
+            Line("used", app.JVM_USED, of["nonheap"]),
+            Line("committed", app.JVM_COMMITTED, of["nonheap"]),
+        ],
+        "driver resident memory": [Line("resident", app.RESIDENT_MEMORY, of["resident"])],
+        "executor heap": [Line("max", app.EXECUTOR_HEAP_MAX), Line("used", app.EXECUTOR_HEAP_USED)],
+    }
+    return [Panel("memory", title, GRAPH, shown) for title, shown in lines.items()]
 
-    The samples are read once and each series is evaluated once, however many lines show it.
-    Only a line's number goes through the shuffles; its names are attached at the end.
-    """
-    terms = [(n, sign, series) for n, line in enumerate(lines) for sign, series in line.terms().items()]
-    uses = F.array(
-        *(
-            F.when(series, F.struct(F.lit(number).alias("line"), F.lit(sign).alias("sign")))
-            for number, sign, series in terms
-        )
-    )
 
-    def of_line(attribute: str) -> Column:
-        return F.lit([getattr(line, attribute) for line in lines])[F.col("line")]
-
-    subtracts = F.col("line").isin([number for number, sign, _ in terms if sign < 0])
-    keys = ["line", *split_by, "label_text"]
-    points = (
-        current_values(samples.where(reduce(or_, (series for _, _, series in terms))))
-        .select("labels", "eval_time", "value", F.inline(uses))
-        .dropna(subset="line")
-        .withColumns({**split_by, "label_text": F.when(~of_line("summed"), label_text())})
-        .groupBy(*keys, "eval_time")
-        .agg(
-            F.sum(F.col("sign") * F.col("value")).alias("value"),
-            (F.min("sign") != F.max("sign")).alias("has_both_sides"),
-        )
-        .where(F.col("has_both_sides") | ~subtracts)
+def _scheduler_panels() -> list[Panel]:
+    lines = {
+        "scheduler messages": [Line("processed", app.SCHEDULER_MESSAGES)],
+        "listener bus": [
+            Line("events posted", app.EVENTS_POSTED),
+            Line("status queue size", app.STATUS_QUEUE_SIZE),
+        ],
+    }
+    return [Panel("scheduler", title, GRAPH, shown) for title, shown in lines.items()]
+
+
+def _job_panels() -> list[Panel]:
+    def total(title: str, metric: str, minus: str | None = None) -> Panel:
+        line = Line("total", metric, op.scraped(), summed=True, minus=minus)
+        return Panel("jobs", title, STAT, [line])
+
+    time_lost = Line("seconds", op.FAILURE_SECONDS, op.scraped())
+    return [
+        total("jobs submitted", op.JOBS_SUBMITTED),
+        total("jobs running", op.JOBS_RUNNING),
+        total("jobs succeeded", op.JOBS_SUCCEEDED),
+        total("jobs failed", op.JOBS_SUBMITTED, minus=op.JOBS_SUCCEEDED),
+        total("executors running", op.EXECUTORS_RUNNING),
+        total("executors succeeded", op.EXECUTORS_SUCCEEDED),
+        total("executors failed", op.EXECUTORS_FAILED),
+        Panel("jobs", "time in failed jobs", GRAPH, [time_lost]),
+    ]
+
+
+def _queue_panels(queue: str) -> list[Panel]:
+    def figure(title: str, kind: str, unit: str, metric: str) -> Panel:
+        line = Line(unit, metric, op.of_work_queues(queues=(queue,)))
+        return Panel(queue, title, kind, [line])
+
+    return [
+        figure("adds", STAT, "items", op.QUEUE_ADDS),
+        figure("retries", STAT, "items", op.QUEUE_RETRIES),
+        figure("depth", GAUGE, "items", op.QUEUE_DEPTH),
+        figure("unfinished work", STAT, "seconds", op.QUEUE_UNFINISHED),
+        figure("longest running processor", STAT, "seconds", op.QUEUE_LONGEST_RUNNING),
+    ]
+
+
+def _duration_graphs(samples: DataFrame) -> DataFrame:
+    """The graphs that come from counter rates. A window's figure is drawn at the window's end."""
+    job_times = op.mean_job_duration(samples).select(
+        F.lit("jobs").alias("section"),
+        F.lit("time per successful job").alias("panel"),
+        "window_start",
+        F.lit("mean seconds").alias("legend"),
+        F.col("mean_seconds").alias("value"),
     )
-    time, kind = F.col("eval_time"), of_line("kind")
-    shown_at = F.when(kind == GRAPH, slot_of(time, MINUTE)).otherwise(
-        slot_of(time, op.DASHBOARD_RANGE)
+    title = F.when(metric_in(op.QUEUE_WAIT_BUCKETS), "waiting time").otherwise("processing time")
+    queue_times = (
+        op.queue_time_quantiles(samples)
+        .withColumns({"section": F.col("controller"), "panel": title})
+        .unpivot(["section", "panel", "window_start"], list(op.QUANTILES), "legend", "value")
     )
+    window_end = F.col("window_start") + F.lit(RATE_WINDOW)
     return (
-        points.groupBy(*keys, shown_at.alias("shown_at"))
-        .agg(F.max(time).alias("eval_time"), F.max_by("value", time).alias("value"))
-        .select(
-            *(of_line(name).alias(name) for name in ("section", "panel", "kind", "legend")),
-            *keys[1:],
-            "eval_time",
-            "value",
-            F.when(kind == GAUGE, op.band(F.col("value"))).alias("band"),
-        )
+        job_times.unionByName(queue_times)
+        .dropna(subset="value")
+        .withColumns({"kind": F.lit(GRAPH), "eval_time": window_end})
+        .drop("window_start")
     )

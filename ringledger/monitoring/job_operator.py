@@ -7,7 +7,7 @@ Counts have one row per minute (``eval_time``), rates one per sliding five-minut
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.functions.labels import label, label_columns, label_text, metric_in, value_of
+from ringledger.functions.labels import label, label_columns, metric_in, value_of
 from ringledger.functions.times import MINUTE
 from ringledger.operators import series
 
@@ -63,7 +63,7 @@ def band(value: Column, red_from: float = RED_DEPTH) -> Column:
 def latest_values(samples: DataFrame) -> DataFrame:
     """The current value of every series of the operator."""
     return series.current_values(samples.where(scraped())).select(
-        "eval_time", "metric", label_text().alias("label_text"), "sample_ts", "value"
+        "eval_time", "metric", "label_text", "sample_ts", "value"
     )
 
 
@@ -95,7 +95,7 @@ def failed_jobs(samples: DataFrame) -> DataFrame:
 def all_counter_rates(samples: DataFrame) -> DataFrame:
     """The increase and rate of every counter, whoever publishes it."""
     return _rates(samples, is_counter()).select(
-        "metric", label_text().alias("label_text"), "window_start", "increase", "rate_per_second"
+        "metric", "label_text", "window_start", "increase", "rate_per_second"
     )
 
 
@@ -146,7 +146,7 @@ def queue_statistics(samples: DataFrame) -> DataFrame:
     selected = of_work_queues(QUEUE_ADDS, QUEUE_RETRIES, QUEUE_UNFINISHED, QUEUE_LONGEST_RUNNING)
     return series.last_in_range(samples.where(selected), DASHBOARD_RANGE, skip_nulls=True).select(
         "metric",
-        label_text().alias("label_text"),
+        "label_text",
         "range_start",
         "sample_ts",
         F.zeroifnull("value").alias("value"),
@@ -157,7 +157,7 @@ def queue_depth_gauges(samples: DataFrame) -> DataFrame:
     """Each queue's very last depth per range, with its colour."""
     depths = samples.where(of_work_queues(QUEUE_DEPTH))
     return series.last_in_range(depths, DASHBOARD_RANGE, skip_nulls=False).select(
-        label_text().alias("label_text"),
+        "label_text",
         "range_start",
         "sample_ts",
         F.col("value").alias("depth"),

@@ -3,7 +3,7 @@
 A series is a metric with one set of labels. Samples may come in any order and more than once:
 where a series has several values for one instant, the greatest counts. Null, NaN and infinite
 values carry no information. Select series with ``where`` before calling an operator, so that the
-filter reaches the scan.
+filter reaches the scan. Results name their series by ``metric``, ``labels`` and ``label_text``.
 """
 
 import math
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from ringledger.functions.casts import parse
-from ringledger.functions.labels import label_set
+from ringledger.functions.labels import label_set, views_of_label_set
 from ringledger.functions.times import MINUTE, seconds_between, slot_from, slot_of, slot_start
 
 SERIES = ("metric", "label_set")
@@ -39,11 +39,6 @@ def to_points(samples: DataFrame) -> DataFrame:
     )
 
 
-def labels_of_series() -> Column:
-    """A ``label_set`` turned back into the ``labels`` map."""
-    return F.map_from_entries("label_set").alias("labels")
-
-
 def current_values(
     samples: DataFrame, step: timedelta = MINUTE, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
@@ -64,11 +59,12 @@ def current_values(
     return (
         blocks.withColumn("last_step", F.least("last_step", replaced_at - 1))
         .where(F.col("first_step") <= F.col("last_step"))
-        .select("metric", labels_of_series(), "sample", "first_step", "last_step")
+        .select("metric", *views_of_label_set(), "sample", "first_step", "last_step")
         .withColumn("step", F.explode(F.sequence("first_step", "last_step")))
         .select(
             "metric",
             "labels",
+            "label_text",
             slot_start(F.col("step"), step).alias("eval_time"),
             F.col("sample.ts").alias("sample_ts"),
             F.col("sample.value").alias("value"),
@@ -110,7 +106,7 @@ def counter_rates(
         .where(F.col("first_ts") < F.col("last_ts"))
         .select(
             "metric",
-            labels_of_series(),
+            *views_of_label_set(),
             slot_start(F.col("step"), step).alias("window_start"),
             "increase",
             F.try_divide("increase", seconds).alias("rate_per_second"),
@@ -133,7 +129,7 @@ def last_in_range(samples: DataFrame, length: timedelta, skip_nulls: bool) -> Da
         .agg(F.max(candidate).alias("sample"))
         .select(
             "metric",
-            labels_of_series(),
+            *views_of_label_set(),
             slot_start(F.col("slot"), length).alias("range_start"),
             F.col("sample.ts").alias("sample_ts"),
             F.col("sample.value").alias("value"),
@@ -155,7 +151,7 @@ def downsample(points: DataFrame, length: timedelta) -> DataFrame:
         .agg(*(statistic.alias(name) for name, statistic in statistics.items()))
         .select(
             "metric",
-            labels_of_series(),
+            *views_of_label_set(),
             slot_start(F.col("slot"), length).alias("period_start"),
             *statistics,
         )

@@ -93,7 +93,7 @@ def etl_then_analytics(
     lake, run = _new_lake(spark), Run.at(clock)
     extract.run_extract(spark, TableFolder(data_dir), ExtractSettings(lake, run, hours=hours))
     published = analytics.run_analytics(spark, AnalyticsSettings(lake, run))
-    return analytics.read_measures(spark, published.report_root)
+    return published.open(spark).measures()
 
 
 def analytics_report_run(
@@ -103,7 +103,7 @@ def analytics_report_run(
     catalog = CatalogLake(*read_tables(spark, data_dir, "lake_objects", "lake_cdr"))
     settings = AnalyticsSettings(_new_lake(spark), Run.at(clock))
     published = analytics.run_analytics(spark, settings, catalog)
-    return analytics.read_summary(spark, published.report_root)
+    return published.open(spark).summary()
 
 
 def etl_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

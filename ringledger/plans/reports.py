@@ -2,54 +2,54 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringledger.analytics import reports
+from ringledger.analytics.reports import CallReports, with_minutes
 from ringledger.sources.tables import read_table
 
 
 def revenue_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, calls and distinct customers per service."""
-    return reports.revenue_by_service(_tallies(spark, data_dir))
+    return _reports(spark, data_dir).revenue_by_service()
 
 
 def revenue_by_call_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and calls per call type."""
-    return reports.revenue_by_call_type(_tallies(spark, data_dir))
+    return _reports(spark, data_dir).revenue_by_call_type()
 
 
 def service_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, reach, minutes and revenue per service."""
-    return reports.service_metrics(_tallies(spark, data_dir))
+    return _reports(spark, data_dir).service_metrics()
 
 
 def customer_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's calls, minutes, spending and variety, biggest spenders first."""
-    return reports.customer_usage(_tallies(spark, data_dir))
+    return _reports(spark, data_dir).customer_usage()
 
 
 def customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's calls, spending and variety."""
-    return reports.customer_activity(_tallies(spark, data_dir))
+    return _reports(spark, data_dir).customer_activity()
 
 
 def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's activity and risk of leaving."""
-    return reports.churn_risk(_tallies(spark, data_dir))
+    return _reports(spark, data_dir).churn_risk()
 
 
 def high_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calling customers at high risk of leaving."""
-    return reports.high_risk_customers(_tallies(spark, data_dir))
+    return _reports(spark, data_dir).high_risk_customers()
 
 
 def summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls, customers, revenue, mean duration and customers at high risk, in one row."""
-    return reports.headline_figures(_tallies(spark, data_dir))
+    return _reports(spark, data_dir).summary()
 
 
 def call_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call's length in seconds and in minutes."""
     calls = read_table(spark, data_dir, "cdr_records")
-    return reports.with_minutes(calls.select("cdr_id", "customer_id", "duration_seconds"))
+    return with_minutes(calls.select("cdr_id", "customer_id", "duration_seconds"))
 
 
 def distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,5 +57,5 @@ def distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cdr_records").select("customer_id").distinct()
 
 
-def _tallies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.as_tallies(read_table(spark, data_dir, "cdr_records"))
+def _reports(spark: SparkSession, data_dir: str) -> CallReports:
+    return CallReports.on(read_table(spark, data_dir, "cdr_records"))

@@ -79,15 +79,12 @@ class KeyedTable:
             rows = self._newest(rows)
         return rows.where(~F.col(REMOVED)).select(*self.schema.names)
 
-    def upsert(self, rows: DataFrame, version: int, compact: bool = False) -> None:
-        """Insert or replace rows by key; a row whose ``REMOVED`` column is true deletes its key.
-
-        With ``compact``, the version takes in all earlier ones and holds the whole table.
-        """
+    def upsert(self, rows: DataFrame, version: int) -> None:
+        """Insert or replace rows by key; a row whose ``REMOVED`` column is true deletes its key."""
         spans = self._current()
         if spans and spans[0].last >= version:
             return
-        reach = 0 if compact else version + 1 - self._versions_to_fold(version)
+        reach = version + 1 - self._versions_to_fold(version)
         folded = [span for span in spans if span.last >= reach]
         changes = self._stamp(rows, version)
         if folded:

@@ -12,17 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ringledger.functions.labels import label_columns, label_text
+from ringledger.functions.labels import label_columns, views_of_label_set
 from ringledger.functions.times import MINUTE, moment, slot_of
 from ringledger.monitoring import job_operator as op
 from ringledger.operators.intervals import streaks
-from ringledger.operators.series import (
-    RATE_WINDOW,
-    SERIES,
-    counter_rates,
-    labels_of_series,
-    to_points,
-)
+from ringledger.operators.series import RATE_WINDOW, SERIES, counter_rates, to_points
 from ringledger.sinks.keyed_table import KeyedTable
 from ringledger.streaming.base import StreamJob
 from ringledger.workspace import scratch
@@ -145,14 +139,6 @@ class QueueDepthAlerts(SampleJob):
         self.alerts.swap(stale, fresh.where(ends_late & starts_early), batch)
 
     def read(self) -> DataFrame:
-        return (
-            self.alerts.read()
-            .select(labels_of_series(), "*")
-            .select(
-                label_text().alias("label_text"),
-                "first_ts",
-                "last_ts",
-                "samples",
-                F.col("peak").alias("peak_depth"),
-            )
-        )
+        alerts = self.alerts.read().select("*", *views_of_label_set())
+        peak = F.col("peak").alias("peak_depth")
+        return alerts.select("label_text", "first_ts", "last_ts", "samples", peak)
