@@ -70,3 +70,19 @@ def repriced_calls(copies: DataFrame) -> DataFrame:
         F.col("previous.cost").alias("old_cost"),
         F.col("cost").alias("new_cost"),
     )
+
+
+def superseded_runs(copies: DataFrame) -> DataFrame:
+    """Per finished run with calls: how many it holds, and how many of those are the last copy.
+
+    A run with none of the latter is ``superseded``: the lake would lose no call without it.
+    """
+    located = copies.select("cdr_id", *COPY_ORDER)
+    held = located.groupBy("object_key").agg(F.count("*").alias("held"))
+    last = newest_copies(located).groupBy("object_key").agg(F.count("*").alias("last"))
+    return (
+        held.unionByName(last, allowMissingColumns=True)
+        .groupBy(folder_of(F.col("object_key")).alias("run_folder"))
+        .agg(F.sum("held").alias("call_rows"), F.zeroifnull(F.sum("last")).alias("current_rows"))
+        .withColumn("superseded", F.col("current_rows") == 0)
+    )

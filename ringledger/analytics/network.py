@@ -28,7 +28,7 @@ def call_edges(calls: DataFrame, customers: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("weight"))
         .dropna()
     )
-    busy = BusyKeys.of(dialled.select(F.explode(F.array("source", "number")).alias("end")), "end")
+    busy = BusyKeys(dialled.select(F.explode(F.array("source", "number")).alias("end")), "end")
     answered = salted_join(dialled, owners, "number", "source", busy=busy)
     return (
         salted_join(answered, callers, "source", "number", "semi", busy)
@@ -49,7 +49,7 @@ def mutual_links(edges: DataFrame) -> DataFrame:
 
 
 def calling_circles(calls: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each customer's circle: everyone they reach through mutual links, named by its smallest id."""
+    """Each customer's circle: all they reach through mutual links, named by its smallest id."""
     circles = graphs.connected_components(mutual_links(call_edges(calls, customers)))
     return _for_each_customer(customers, circles).select(
         "customer_id",

@@ -1,12 +1,13 @@
 """Checks on the source's calls: broken records, repeats and late arrivals."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.money import exact_total
-from ringledger.functions.times import HOUR, day_of, seconds_between, slot_of
+from ringledger.functions.times import DAY, HOUR, MINUTE, WEEK, day_of, seconds_between, slot_of
 from ringledger.operators.joins import salted_join, with_group_aggregates
 
 REQUIRED_COLUMNS = ("customer_id", "call_start_time", "call_end_time", "duration_seconds", "cost")
@@ -21,6 +22,7 @@ CALL_FACTS = (
     "cost",
     "destination_number",
 )
+WAITS = (MINUTE, 5 * MINUTE, 15 * MINUTE, HOUR, 6 * HOUR, DAY, 3 * DAY, WEEK)
 
 
 def with_broken_rules(calls: DataFrame, customers: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def duplicate_calls(calls: DataFrame) -> DataFrame:
 
     The original has the smallest id. Records without a customer or a start are not compared.
     """
-    comparable = calls.dropna(subset=["customer_id", "call_start_time"]).select("cdr_id", *CALL_FACTS)
+    comparable = calls.dropna(subset=["customer_id", "call_start_time"])
     return (
         with_group_aggregates(comparable, CALL_FACTS, original_cdr_id=F.min("cdr_id"))
         .where(F.col("cdr_id") != F.col("original_cdr_id"))
@@ -74,3 +76,27 @@ def late_calls_missed(calls: DataFrame, period: timedelta = HOUR) -> DataFrame:
             exact_total(F.when(F.col("missed"), F.col("cost"))).alias("missed_revenue"),
         )
     )
+
+
+def arrival_delays(calls: DataFrame, waits: Sequence[timedelta] = WAITS) -> DataFrame:
+    """For each wait after a call's start, the calls and revenue that have not yet arrived.
+
+    This shows how far an extract by start time must lag behind the clock to be nearly complete.
+    Calls that lack either time are left out.
+    """
+
+    def after(wait: timedelta) -> Column:
+        outstanding = F.col("delay") >= F.lit(wait)
+        return F.struct(
+            F.lit(wait // MINUTE).alias("wait_minutes"),
+            F.count_if(outstanding).alias("outstanding_calls"),
+            F.try_divide(F.count_if(outstanding), F.count("*")).alias("outstanding_share"),
+            exact_total(F.when(outstanding, F.col("cost"))).alias("outstanding_revenue"),
+        )
+
+    return (
+        calls.dropna(subset=["call_start_time", "created_at"])
+        .withColumn("delay", F.col("created_at") - F.col("call_start_time"))
+        .agg(F.array(*map(after, waits)).alias("waits"))
+        .select(F.inline("waits"))
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringledger.functions.money import exact_total, or_zero
+from ringledger.functions.money import or_zero
 from ringledger.functions.risk import HIGH_RISK_BELOW, risk_level
 from ringledger.functions.text import has_status
 from ringledger.functions.times import TimeRange, moment, month_of
@@ -100,7 +100,7 @@ def churn_level_transitions(calls: DataFrame) -> DataFrame:
 
 
 def cohort_activity(customers: DataFrame, calls: DataFrame) -> DataFrame:
-    """For every registration month and every month with calls: who still called, and for how much."""
+    """For every registration month and month with calls: who still called, and for how much."""
     members = customers.select("customer_id", month_of("registration_date").alias("cohort_month"))
     activity = materialize(
         calls.dropna(subset="call_start_time")

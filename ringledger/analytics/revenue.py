@@ -4,15 +4,18 @@ On source calls the sums are exact decimals. Calls are always condensed per cust
 meet another table, so the busiest customer is one row in any join.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringledger.functions.casts import parse
 from ringledger.functions.money import AMOUNT, exact_total, or_zero
 from ringledger.functions.times import day_of, month_of, time_text
+from ringledger.operators.conform import conform
 from ringledger.operators.joins import join_with_nulls
 from ringledger.operators.ordered import totals_as_of
-from ringledger.schemas import TIME
+from ringledger.schemas import PARSED_CALLS, TIME
 from ringledger.workspace import materialize
 
 
@@ -23,7 +26,10 @@ def revenue_cube(calls: DataFrame) -> DataFrame:
     over services and 1 over call types.
     """
     bits = {"call_month": 4, "service_type": 2, "call_type": 1}
-    shown = {name: F.when(F.col("totalled").bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()}
+    shown = {
+        name: F.when(F.col("totalled").bitwiseAND(bit) == 0, F.col(name))
+        for name, bit in bits.items()
+    }
     # The built-in cube would shuffle all eight copies of each customer's rows. With a customer's
     # rows already in one place, the copies are counted where they are made.
     return (
@@ -96,13 +102,14 @@ def revenue_by_plan(calls: DataFrame, customers: DataFrame) -> DataFrame:
     per_caller = calls.groupBy("customer_id").agg(
         F.count("*").alias("calls"), F.sum("cost").alias("revenue")
     )
+    has_called = F.isnotnull("customer_id") & (F.col("calls") > 0)
     return (
         customers.withColumn("listed", F.lit(True))
         .join(per_caller, "customer_id", "full")
         .groupBy(F.isnotnull("listed").alias("known"), "plan_type", "status")
         .agg(
             F.count("listed").alias("customer_count"),
-            F.count_if(F.isnotnull("customer_id") & (F.col("calls") > 0)).alias("calling_customers"),
+            F.count_if(has_called).alias("calling_customers"),
             F.zeroifnull(F.sum("calls")).alias("total_calls"),
             exact_total("revenue").alias("total_revenue"),
         )
@@ -148,3 +155,30 @@ def revenue_by_plan_at_call_time(lake_calls: DataFrame, snapshots: DataFrame) ->
             F.zeroifnull(F.sum("revenue")).alias("total_revenue"),
         )
     )
+
+
+def revenue_history(calls: DataFrame, lake_calls: DataFrame, legacy: DataFrame) -> DataFrame:
+    """Calls and revenue per month and service, across every ``origin`` that still holds calls.
+
+    ``lake_calls`` has each call once; one that the source has not purged yet counts for the
+    source. The legacy table has no reliable ids, so only its wholly repeated rows are dropped.
+    """
+    in_source = calls.select(F.col("cdr_id").cast("string"))
+    origins = {
+        "source": calls,
+        "lake": lake_calls.join(in_source, "cdr_id", "anti"),
+        "legacy": legacy.distinct(),
+    }
+    parts = (
+        conform(rows, PARSED_CALLS).withColumn("origin", F.lit(origin))
+        for origin, rows in origins.items()
+    )
+    return (
+        reduce(DataFrame.union, parts)
+        .groupBy(month_of("call_start_time").alias("call_month"), "service_type", "origin")
+        .agg(
+            F.count("*").alias("total_calls"),
+            F.count_if(F.isnull("cost")).alias("unpriced_calls"),
+            F.zeroifnull(F.sum("cost")).alias("total_revenue"),
+        )
+    )

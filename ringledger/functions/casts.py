@@ -8,9 +8,10 @@ from pyspark.sql.types import (
     IntegralType,
     StringType,
     TimestampNTZType,
+    TimestampType,
 )
 
-from ringledger.functions.times import time_text
+from ringledger.functions.times import in_utc, time_text
 
 # The text forms that count as values; the first group is the part that is converted. They are
 # narrower than Spark's casts, which also take "NaN", "1f", a bare year or a zone suffix.
@@ -41,4 +42,6 @@ def convert(value: Column, source: DataType, target: DataType) -> Column:
         return parse(value, target)
     if isinstance(source, TimestampNTZType) and isinstance(target, StringType):
         return time_text(value)
+    if isinstance(source, TimestampType) and isinstance(target, TimestampNTZType):
+        return in_utc(value)
     return value.try_cast(target)

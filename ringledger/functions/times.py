@@ -17,6 +17,7 @@ WEEK = timedelta(weeks=1)
 
 # Slots count from this Monday midnight, so they line up with the clock and are never negative.
 ORIGIN = datetime(1, 1, 1)
+EPOCH = datetime(1970, 1, 1)
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,11 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def in_utc(instant: Column) -> Column:
+    """A zoned timestamp as the zone-free time that a clock in UTC shows."""
+    return moment(EPOCH) + F.lit(timedelta.resolution) * F.unix_micros(instant)
+
+
 def time_text(time: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss``, with any fraction of a second cut off."""
     return F.substring_index(time.cast("string"), ".", 1)

@@ -47,7 +47,7 @@ def run_analytics(
     run = newest_run(lake or FileLake(spark, layout.root), layout.cdr_prefix)
     reports = CallReports.in_one_scan(run.calls)
     root = layout.path(f"{layout.report_prefix}/{settings.run.id}")
-    origin = {"generated_at": f"{settings.run.clock:%Y-%m-%d %H:%M:%S}", "source_object": run.object_key}
+    origin = {"generated_at": str(settings.run.clock), "source_object": run.object_key}
 
     def write_report(name: str) -> None:
         write_csv(reports.by_name(name), f"{root}/{name}", settings.single_file)

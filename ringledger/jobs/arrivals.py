@@ -1,6 +1,7 @@
 """Extracts by arrival time, which also catch the calls that reach the source late."""
 
 import json
+from dataclasses import dataclass
 from datetime import datetime
 from itertools import pairwise
 
@@ -9,14 +10,22 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.object_keys import run_folder
 from ringledger.functions.times import TimeRange
-from ringledger.operators.conform import canonical_calls, no_rows
-from ringledger.schemas import CANONICAL_CALLS
+from ringledger.operators.conform import canonical_calls
 from ringledger.settings import RUN_ID_FORMAT, LakeLayout, Run
 from ringledger.sinks.files import write_parquet
+from ringledger.sources.lake import FileLake
 from ringledger.sources.storage import Folder
 from ringledger.sources.tables import Source
 
 
+@dataclass(frozen=True)
+class Advance:
+    """The record of one extract by arrival: where the mark stands now, and the calls written."""
+
+    mark: str
+    calls: int
+
+
 def arrived_in(window: TimeRange) -> str:
     """The SQL condition for calls that arrived in a window, in a form that scans can apply.
 
@@ -41,33 +50,34 @@ class ArrivalExtract:
         self.spark = spark
         self.source = source
         self.lake = lake
-        self.state = Folder(spark, lake.path(f"extract-marks/{lake.cdr_prefix}"))
+        self.state = Folder(spark, lake.path(f"{lake.mark_prefix}/{lake.cdr_prefix}"))
 
     def mark(self) -> datetime | None:
         """The time before which all arrivals are in the lake."""
         return max(self._clocks("finished"), default=None)
 
-    def run(self, clock: datetime) -> int:
-        """Move the mark to ``clock``, unless it is there already; returns the calls written."""
+    def run(self, clock: datetime) -> Advance:
+        """Move the mark to ``clock``, unless it is there or beyond already."""
         self.state.write_text(f"started/{Run.at(clock).id}")
         mark = self.mark()
-        due = [end for end in self._clocks("started") if mark is None or end > mark]
-        return sum(self._extract(TimeRange(start, end)) for start, end in pairwise([mark, *due]))
+        ends = [mark, *(end for end in self._clocks("started") if mark is None or end > mark)]
+        written = sum(self._extract(TimeRange(start, end)) for start, end in pairwise(ends))
+        return Advance(ends[-1].isoformat(), written)
 
     def read(self) -> DataFrame:
         """The calls of all finished runs, with their ``run_id`` and the ``mark`` it began at."""
         root = Folder(self.spark, self.lake.root)
         windows = (TimeRange(*ends) for ends in pairwise([None, *self._clocks("finished")]))
         written = [window for window in windows if root.holds(self._folder(window))]
-        if not written:
-            empty = no_rows(self.spark, CANONICAL_CALLS)
-            return empty.withColumns(dict.fromkeys(("run_id", "mark"), F.lit(None).cast("string")))
-        paths = [root / self._folder(window) for window in written]
-        calls = self.spark.read.schema(CANONICAL_CALLS).parquet(*paths)
-        run_id = F.regexp_extract("_metadata.file_path", "/run_([^/]+)/[^/]+$", 1)
         marks = {Run.at(window.end).id: str(window.start) for window in written if window.start}
         mark_of = F.from_json(F.lit(json.dumps(marks)), "map<string, string>")
-        return calls.withColumn("run_id", run_id).withColumn("mark", mark_of[F.col("run_id")])
+        return (
+            FileLake(self.spark, self.lake.root)
+            .runs([self._folder(window) for window in written])
+            .withColumn("run_id", F.substring_index("run", "/run_", -1))
+            .withColumn("mark", mark_of[F.col("run_id")])
+            .drop("run")
+        )
 
     def _extract(self, window: TimeRange) -> int:
         calls = canonical_calls(self.source.read(self.spark, "cdr_records", arrived_in(window)))

@@ -1,12 +1,13 @@
 """The backfill: the source's whole call history as one 24-hour run per day."""
 
+from dataclasses import dataclass
 from datetime import date, datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringledger.functions.object_keys import SUCCESS_MARKER, folder_of, run_folder
+from ringledger.functions.object_keys import SUCCESS_MARKER, run_folder
 from ringledger.functions.times import DAY, day_of
 from ringledger.operators.conform import canonical_calls
 from ringledger.session import run_together
@@ -16,21 +17,29 @@ from ringledger.sources.lake import FileLake
 from ringledger.sources.storage import Folder, glob_escape
 
 
+@dataclass(frozen=True)
+class Backfill:
+    """The record of one backfill: the folders that it wrote, and the days it found finished."""
+
+    written: list[str]
+    skipped_days: int
+
+
 def daily_run_folder(lake: LakeLayout, day: date) -> str:
     """The folder that a 24-hour extract at the midnight after ``day`` would write."""
     return run_folder(lake.cdr_prefix, day, Run.at(datetime.combine(day, time()) + DAY).id)
 
 
-def run_backfill(calls: DataFrame, lake: LakeLayout) -> list[str]:
-    """Write the daily runs that the lake still lacks, and return their folders.
+def run_backfill(calls: DataFrame, lake: LakeLayout) -> Backfill:
+    """Write the daily runs that the lake still lacks; ``calls`` must hold whole days.
 
     One pass over the source writes all missing days to a staging folder, from where each day is
     moved into place and marked as finished. A restart skips the finished days and redoes others.
     """
     spark = calls.sparkSession
     root = Folder(spark, lake.root)
-    day = day_of("call_start_time")
-    missing = canonical_calls(calls.where(day.isNotNull() & ~day.isin(_finished_days(root, lake))))
+    day, finished = day_of("call_start_time"), _finished_days(root, lake)
+    missing = canonical_calls(calls.where(day.isNotNull() & ~day.isin(finished)))
 
     def publish(staged: str) -> str:
         folder = daily_run_folder(lake, date.fromisoformat(staged.rpartition("=")[2]))
@@ -45,21 +54,31 @@ def run_backfill(calls: DataFrame, lake: LakeLayout) -> list[str]:
         by_day = missing.withColumn("day", day).hint("rebalance", "day")
         by_day.write.parquet(root / f"{staging}/calls", partitionBy="day")
         days = root.names(f"{staging}/calls/day=*")
-        return run_together(spark, [partial(publish, staged) for staged in days])
+        written = run_together(spark, [partial(publish, staged) for staged in days])
+    return Backfill(written, len(finished))
 
 
 def describe_runs(spark: SparkSession, lake: LakeLayout) -> DataFrame:
-    """The calls, first and last start and revenue of every run of calls, from its files."""
-    calls = FileLake(spark, lake.root).all_calls(lake.cdr_prefix)
-    return calls.groupBy(folder_of(F.col("object_key")).alias("run_folder")).agg(
-        F.count("*").alias("calls"),
-        F.min("call_start_time").alias("first_start"),
-        F.max("call_start_time").alias("last_start"),
-        F.zeroifnull(F.sum("cost")).alias("total_revenue"),
+    """The calls, first and last start and revenue of every finished run, from its files."""
+    folders = Folder(spark, lake.root).finished(_runs_like(lake, "*"))
+    return (
+        FileLake(spark, lake.root)
+        .runs(folders)
+        .groupBy(F.concat(F.lit(f"{lake.cdr_prefix}/"), "run").alias("run_folder"))
+        .agg(
+            F.count("*").alias("calls"),
+            F.min("call_start_time").alias("first_start"),
+            F.max("call_start_time").alias("last_start"),
+            F.zeroifnull(F.sum("cost")).alias("total_revenue"),
+        )
     )
 
 
+def _runs_like(lake: LakeLayout, run_id: str) -> str:
+    return f"{glob_escape(lake.cdr_prefix)}/[0-9]*/[0-9]*/[0-9]*/run_{run_id}"
+
+
 def _finished_days(root: Folder, lake: LakeLayout) -> list[date]:
-    folders = root.finished(f"{glob_escape(lake.cdr_prefix)}/[0-9]*/[0-9]*/[0-9]*/run_*_000000")
+    folders = root.finished(_runs_like(lake, "*_000000"))
     dated = ((date(*map(int, folder.split("/")[-4:-1])), folder) for folder in folders)
     return [day for day, folder in dated if folder == daily_run_folder(lake, day)]

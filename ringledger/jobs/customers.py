@@ -1,16 +1,13 @@
 """Jobs that keep the customer tables: the current state, and the history."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from ringledger.analytics.snapshots import customer_history, merge_customers
 from ringledger.operators.conform import canonical_customers
-from ringledger.schemas import CANONICAL_CUSTOMERS, TEXT
-from ringledger.sinks.files import write_parquet
+from ringledger.schemas import CANONICAL_CUSTOMERS, TEXT, schema_of
 from ringledger.sinks.keyed_table import KeyedTable
 
-MERGED_CUSTOMERS = StructType([*CANONICAL_CUSTOMERS, StructField("change_type", TEXT)])
+MERGED_CUSTOMERS = schema_of(*CANONICAL_CUSTOMERS, change_type=TEXT)
 
 
 class CustomerTable:
@@ -28,7 +25,8 @@ class CustomerTable:
 
 
 def write_history(snapshots: DataFrame, path: str) -> DataFrame:
-    """Build the history table from all snapshots, and return it as written."""
+    """Build the history from all snapshots as a new version of its table, and return that."""
     history = customer_history(snapshots)
-    write_parquet(history, path)
-    return snapshots.sparkSession.read.schema(history.schema).parquet(path)
+    table = KeyedTable(snapshots.sparkSession, path, history.schema, ["customer_id", "valid_from"])
+    table.replace(history)
+    return table.read()

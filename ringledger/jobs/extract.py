@@ -11,11 +11,10 @@ from ringledger.functions.object_keys import run_folder
 from ringledger.operators.conform import canonical_calls, canonical_customers
 from ringledger.schemas import CANONICAL_CALLS
 from ringledger.session import run_together
-from ringledger.settings import Env, ExtractSettings, LakeLayout
+from ringledger.settings import ExtractSettings, LakeLayout
 from ringledger.sinks.files import write_parquet
-from ringledger.sources.database import Database
 from ringledger.sources.storage import Folder
-from ringledger.sources.tables import Source, TableFolder
+from ringledger.sources.tables import Source
 
 MANIFEST_SCHEMA = """
     run_id string, extract_mode string, window_start string, window_end string,
@@ -47,12 +46,6 @@ class Manifest:
     schema_columns: list[str]
 
 
-def source_from_env(env: Env) -> Source:
-    """The table folder named by ``SOURCE_FOLDER``, or else the database."""
-    folder = env.get("SOURCE_FOLDER")
-    return TableFolder(folder) if folder else Database.from_env(env)
-
-
 def run_extract(spark: SparkSession, source: Source, settings: ExtractSettings) -> Manifest:
     """Write the run's calls and all customers, then store and return the run's manifest.
 

@@ -1,7 +1,6 @@
 """The merge job: fold overlapping runs into one table that holds each call once."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
 
 from ringledger.analytics.copies import (
     COPY_ORDER,
@@ -10,11 +9,11 @@ from ringledger.analytics.copies import (
     newest_copies,
     valid_copies,
 )
-from ringledger.schemas import LAKE_CALLS, TIME
+from ringledger.schemas import LAKE_CALLS, TIME, schema_of
 from ringledger.sinks.keyed_table import KeyedTable
 from ringledger.workspace import scratch
 
-STORED_COPIES = StructType([*LAKE_CALLS, StructField("last_modified", TIME)])
+STORED_COPIES = schema_of(*LAKE_CALLS, last_modified=TIME)
 
 
 class MergedCalls:

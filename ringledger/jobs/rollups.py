@@ -11,6 +11,7 @@ from ringledger.analytics.estimates import daily_caller_sketches
 from ringledger.functions.times import HOUR, time_text
 from ringledger.operators.series import downsample, to_points
 from ringledger.sinks.files import write_partitioned
+from ringledger.sinks.keyed_table import KeyedTable
 
 
 def roll_up_metrics(samples: DataFrame, path: str) -> DataFrame:
@@ -29,14 +30,13 @@ def roll_up_metrics(samples: DataFrame, path: str) -> DataFrame:
         "last_value",
         folder_name.alias("hour"),
     )
-    return _store(hourly, path, "hour").drop("hour")
+    write_partitioned(hourly, path, "hour")
+    return samples.sparkSession.read.schema(hourly.schema).parquet(path).drop("hour")
 
 
 def store_caller_sketches(calls: DataFrame, path: str) -> DataFrame:
     """Store each date's number of calls and a sketch of its callers."""
-    return _store(daily_caller_sketches(calls), path, "call_date")
-
-
-def _store(rows: DataFrame, path: str, partition: str) -> DataFrame:
-    write_partitioned(rows, path, partition)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    sketches = daily_caller_sketches(calls)
+    table = KeyedTable(calls.sparkSession, path, sketches.schema, ["call_date"])
+    table.upsert(sketches, table.next_version())
+    return table.read()

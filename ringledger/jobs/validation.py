@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.analytics.quality import with_broken_rules
+from ringledger.functions.object_keys import run_folder
+from ringledger.settings import LakeLayout, Run
 
 
 @dataclass(frozen=True)
@@ -16,12 +18,13 @@ class Validated:
     quarantined: DataFrame
 
 
-def run_validation(calls: DataFrame, customers: DataFrame, path: str) -> Validated:
-    """Write ``verdict=accepted`` and ``verdict=quarantined`` under ``path``.
+def run_validation(calls: DataFrame, customers: DataFrame, lake: LakeLayout, run: Run) -> Validated:
+    """Write ``verdict=accepted`` and ``verdict=quarantined`` into a dated run folder.
 
     Calls are unchanged; the quarantine adds their ``reasons``. Both tables come from one pass and
     one commit, so they cannot disagree about a call.
     """
+    path = lake.path(run_folder(lake.validation_prefix, run.clock.date(), run.id))
     verdict = F.when(F.size("reasons") == 0, "accepted").otherwise("quarantined")
     judged = with_broken_rules(calls, customers).withColumn("verdict", verdict)
     judged.write.parquet(path, "overwrite", partitionBy="verdict")

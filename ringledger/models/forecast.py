@@ -31,7 +31,8 @@ def forecast_week(calls: DataFrame, start: datetime, weeks: int = 12) -> DataFra
     hours = hours.withColumn("tamed", F.when(past_calls > ceiling, ceiling).otherwise(past_calls))
     hours = hours.withColumn("usual", F.zeroifnull(F.avg("tamed").over(same_hour)))
 
-    same_week, service = Window.partitionBy("service_type", "week"), Window.partitionBy("service_type")
+    service = Window.partitionBy("service_type")
+    same_week = Window.partitionBy("service_type", "week")
     level = F.when(
         F.count("tamed").over(same_week) == HOURS_PER_WEEK,
         F.try_divide(F.sum("tamed").over(same_week), F.sum("usual").over(same_week)),
@@ -79,7 +80,8 @@ def _hourly_calls(calls: DataFrame, start: datetime, weeks: int) -> DataFrame:
         history.select("service_type")
         .distinct()
         .withColumn("first", first)
-        .select("service_type", F.explode(F.sequence("first", F.lit(HOURS_PER_WEEK - 1))).alias("hour"))
+        .withColumn("hour", F.explode(F.sequence("first", F.lit(HOURS_PER_WEEK - 1))))
+        .drop("first")
     )
     return join_with_nulls(grid, counts, grid.columns, "left").withColumns(
         {

@@ -13,14 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.times import moment
-from ringledger.operators.joins import join_with_nulls, salted_join
-from ringledger.workspace import materialize
+from ringledger.operators.joins import salted_join
+from ringledger.workspace import Scratch, materialize, new_folder
 
 PRODUCT = ["call_type", "service_type"]
 MODIFIERS = ["plan_type", "hour"]
-# The tariff keeps this many entries of each kind, the best supported ones, so that it can always
-# be broadcast. Calls of the others are priced by the fallbacks.
-TARIFF_ENTRIES = 10_000
 # A factor is pulled towards one as if this many calls had shown no effect.
 PRIOR_CALLS = 20
 
@@ -41,46 +38,29 @@ def describe_calls(calls: DataFrame, customers: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tariff:
-    """``lines`` holds fees and rates at three levels of ``detail``; ``factors`` one table each."""
+    """``lines`` holds fees and rates at three levels of ``detail``; ``factors`` the modifiers'.
+
+    Both are written tables, so Spark knows their true size when it decides on a broadcast.
+    """
 
     lines: DataFrame
-    factors: dict[str, DataFrame]
+    factors: DataFrame
 
     @classmethod
     def learn(cls, priced: DataFrame) -> Self:
-        """Fit by weighted least squares, from sums that one pass over the calls collects.
-
-        Errors grow with the price, so a call weighs less the longer it is. That also keeps a few
-        absurd durations from bending a line.
-        """
-        x, y = F.col("minutes"), F.col("cost").cast("double")
-        w = 1 / ((1 + x) * (1 + x))
-        terms = {"calls": F.lit(1), "w": w, "wx": w * x, "wy": w * y, "wxx": w * x * x, "wxy": w * x * y}
-        cells = materialize(
-            priced.dropna(subset="minutes")
-            .groupBy(*PRODUCT, *MODIFIERS)
-            .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-        )
-        lines = materialize(_best_supported(_fit_lines(cells)))
-        expected = F.col("line.fee") * F.col("w") + F.col("line.rate") * F.col("wx")
-        ratio = F.coalesce(F.try_divide(F.sum("wy"), F.sum(expected)), F.lit(1.0))
-        calls = F.sum("calls")
-        factor = (calls * ratio + PRIOR_CALLS) / (calls + PRIOR_CALLS)
-        lined = materialize(_with_line(cells, lines))
-        factors = {
-            name: _best_supported(lined.groupBy(name).agg(factor.alias("factor"), calls.alias("calls")))
-            for name in MODIFIERS
-        }
-        return cls(lines, factors)
+        """Fit by weighted least squares, from sums that one pass over the calls collects."""
+        store = Scratch(priced.sparkSession, new_folder(priced.sparkSession, "tariff"))
+        cells = materialize(_weighted_sums(priced))
+        lines = store.keep(_fit_lines(cells)).rows
+        return cls(lines, store.keep(_fit_factors(_with_line(cells, lines, "hour"))).rows)
 
     def price(self, calls: DataFrame) -> DataFrame:
         """Add ``predicted_cost``, which is never null or negative."""
-        minutes = F.coalesce("minutes", "line.usual_minutes")
-        cost = F.col("line.fee") + F.col("line.rate") * minutes
-        priced = _with_line(calls, self.lines)
-        for name, table in self.factors.items():
-            factors = table.select(name, F.col("factor").alias(f"{name}_factor"))
-            priced = join_with_nulls(priced, F.broadcast(factors), [name], "left")
+        cost = F.col("line.fee") + F.col("line.rate") * F.coalesce("minutes", "line.usual_minutes")
+        priced = _with_line(calls, self.lines, "cdr_id")
+        for name in MODIFIERS:
+            factors = self.factors.where(F.col("modifier") == name).select(name, "factor")
+            priced = _look_up(priced, factors.toDF(name, f"{name}_factor"), [name], "cdr_id")
             cost *= F.coalesce(f"{name}_factor", F.lit(1.0))
         return priced.select(*calls.columns, F.greatest(cost, F.lit(0.0)).alias("predicted_cost"))
 
@@ -94,6 +74,22 @@ def estimate_costs(calls: DataFrame, customers: DataFrame, cutoff: datetime) ->
     return tariff.price(wanted).select("cdr_id", "cost", "predicted_cost")
 
 
+def _weighted_sums(priced: DataFrame) -> DataFrame:
+    """Per product, plan and hour, the sums that a regression of cost (y) on minutes (x) needs.
+
+    Errors grow with the price, so a call's weight (w) falls with its length. That also keeps a
+    few absurd durations from bending a line.
+    """
+    x, y = F.col("minutes"), F.col("cost").cast("double")
+    w = 1 / ((1 + x) * (1 + x))
+    terms = {"w": w, "wx": w * x, "wy": w * y, "wxx": w * x * x, "wxy": w * x * y}
+    return (
+        priced.dropna(subset="minutes")
+        .groupBy(*PRODUCT, *MODIFIERS)
+        .agg(F.count("*").alias("calls"), *(F.sum(term).alias(n) for n, term in terms.items()))
+    )
+
+
 def _fit_lines(cells: DataFrame) -> DataFrame:
     """A line per product, per call type and overall. It is flat where durations do not vary."""
 
@@ -101,29 +97,41 @@ def _fit_lines(cells: DataFrame) -> DataFrame:
         return F.sum(term) / F.sum("w")
 
     variance = mean("wxx") - mean("wx") * mean("wx")
-    covariance = mean("wxy") - mean("wx") * mean("wy")
-    rate = F.when(variance > 1e-9, F.greatest(F.try_divide(covariance, variance), F.lit(0.0))).otherwise(0.0)
+    slope = F.try_divide(mean("wxy") - mean("wx") * mean("wy"), variance)
+    rate = F.greatest(F.when(variance > 1e-9, slope), F.lit(0.0))
     line = F.struct(
         (mean("wy") - rate * mean("wx")).alias("fee"),
         rate.alias("rate"),
         mean("wx").alias("usual_minutes"),
     )
     detail = len(PRODUCT) - F.bit_count(F.grouping_id())
-    return cells.rollup(*PRODUCT).agg(
-        detail.alias("detail"), line.alias("line"), F.sum("calls").alias("calls")
-    )
+    return cells.rollup(*PRODUCT).agg(detail.alias("detail"), line.alias("line"))
 
 
-def _best_supported(entries: DataFrame) -> DataFrame:
-    return entries.orderBy(F.desc("calls"), *entries.columns).limit(TARIFF_ENTRIES)
+def _fit_factors(cells: DataFrame) -> DataFrame:
+    """Per plan and per hour, the ratio of what calls cost to what their lines predict."""
+    expected = F.col("line.fee") * F.col("w") + F.col("line.rate") * F.col("wx")
+    ratio = F.coalesce(F.try_divide(F.sum("wy"), F.sum(expected)), F.lit(1.0))
+    factor = (F.sum("calls") * ratio + PRIOR_CALLS) / (F.sum("calls") + PRIOR_CALLS)
+    modifier = F.coalesce(*(F.when(F.grouping(name) == 0, F.lit(name)) for name in MODIFIERS))
+    return cells.groupingSets([[name] for name in MODIFIERS], *MODIFIERS).agg(
+        modifier.alias("modifier"), factor.alias("factor")
+    )
 
 
-def _with_line(rows: DataFrame, lines: DataFrame) -> DataFrame:
+def _with_line(rows: DataFrame, lines: DataFrame, spread_by: str) -> DataFrame:
     """Add each row's most detailed ``line``."""
     found = rows.withColumn("line", lines.where(F.col("detail") == 0).select("line").scalar())
     for detail in range(1, len(PRODUCT) + 1):
         keys = PRODUCT[:detail]
         closer = lines.where(F.col("detail") == detail).select(*keys, F.col("line").alias("closer"))
-        found = join_with_nulls(found, F.broadcast(closer), keys, "left")
+        found = _look_up(found, closer, keys, spread_by)
         found = found.withColumn("line", F.coalesce("closer", "line")).drop("closer")
     return found
+
+
+def _look_up(rows: DataFrame, entries: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
+    """A left join on the keys as one struct, in which a null matches a null."""
+    key = F.struct(*keys)
+    lookup = entries.withColumn("_key", key).drop(*keys)
+    return salted_join(rows.withColumn("_key", key), lookup, "_key", spread_by, "left").drop("_key")

@@ -34,11 +34,32 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def canonical_calls(calls: DataFrame) -> DataFrame:
     """Calls in the lake's form. Times that arrive as text are read and written anew."""
-    typed = conform(calls, schemas.SOURCE_CALLS, times_only=True)
-    return conform(typed, schemas.CANONICAL_CALLS)
+    return conform(conform(calls, schemas.PARSED_CALLS), schemas.CANONICAL_CALLS)
 
 
 def canonical_customers(customers: DataFrame) -> DataFrame:
     """Customers in the lake's form."""
-    typed = conform(customers, schemas.SOURCE_CUSTOMERS, times_only=True)
-    return conform(typed, schemas.CANONICAL_CUSTOMERS)
+    return conform(conform(customers, schemas.SOURCE_CUSTOMERS), schemas.CANONICAL_CUSTOMERS)
+
+
+def conversion_losses(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Per column of ``schema``, how many filled values :func:`conform` would turn into null.
+
+    ``in_source`` is false for a column that the rows lack; ``example`` is the least lost value.
+    """
+    present = {field.name.lower(): field for field in rows.schema}
+
+    def losses(wanted: StructField) -> Column:
+        found = present.get(wanted.name.lower())
+        value = F.col(found.name) if found else F.lit(None)
+        converted = convert(value, found.dataType, wanted.dataType) if found else value
+        lost = F.when(converted.isNull(), value.cast("string"))
+        return F.struct(
+            F.lit(wanted.name).alias("column_name"),
+            F.lit(found is not None).alias("in_source"),
+            F.count(value).alias("filled_values"),
+            F.count(lost).alias("lost_values"),
+            F.min(lost).alias("example"),
+        )
+
+    return rows.agg(F.array(*map(losses, schema)).alias("columns")).select(F.inline("columns"))

@@ -1,17 +1,19 @@
 """Graph algorithms on tables of edges ``(source, target)``.
 
-Every iteration is a join and an aggregate whose result is written to the shared folder, so plans
-stay short and a lost executor costs one step at most. The edges of hubs are salted.
+The result of every iteration goes to the shared folder, so plans stay short and a lost executor
+costs one step at most. The edges of a hub are never brought into one task.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import reduce
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.operators.joins import SALT, BusyKeys, salted_join, with_group_aggregates
-from ringledger.workspace import Kept, materialize, scratch
-
-# Fewer edges than this cannot overload a task, so they are not searched for hubs.
-HUB_SEARCH_FROM = 100_000
+from ringledger.operators.joins import SALT, BusyKeys, with_group_aggregates
+from ringledger.workspace import materialize, measure, scratch
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -24,39 +26,45 @@ def both_ways(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` with a link: its ``component``, named by its smallest node, and ``size``.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node merges into the
-    member of its neighbourhood with the least hash, and the hash changes every time. The graph
-    shrinks by a constant factor per iteration whatever its shape, so even a chain takes only a
-    logarithmic number of them. The merges are then traced back from the last to the first.
+    Edges point from the greater to the smaller node. The large-star and small-star steps of
+    Kiveris et al. (2014) take turns to rewire them, until every node points at the smallest of
+    its component. Edges never multiply, and a chain's length halves with each pair of steps.
     """
-    source, target = F.col("source"), F.col("target")
+    ends = ("source", "target")
+    downwards = links.select(F.greatest(*ends), F.least(*ends)).toDF(*ends)
     with scratch(links.sparkSession) as steps:
-        edges = steps.keep(both_ways(links))
-        merges = []
-        while edges.count or not merges:
-            hubs = _hubs(edges)
-            ends = (
-                F.struct(F.xxhash64(end, F.lit(len(merges))).alias("hash"), end.alias("node"))
-                for end in (source, target)
-            )
-            choice = F.min(F.least(*ends))["node"].alias("into")
-            merge = steps.keep(edges.rows.groupBy(source.alias("node")).agg(choice)).rows
-            merges.append((merge, hubs))
-            contracted = edges.rows
-            for end, other in (("source", "target"), ("target", "source")):
-                lookup = merge.toDF(end, f"new_{end}")
-                contracted = salted_join(contracted, lookup, end, other, busy=hubs)
-            contracted = contracted.select("new_source", "new_target").toDF("source", "target")
-            edges = steps.keep(contracted.where(source != target).distinct())
-
-        roots, _ = merges.pop()
-        for merge, hubs in reversed(merges):
-            onward = salted_join(merge, roots.toDF("into", "root"), "into", "node", "left", hubs)
-            roots = onward.select("node", F.coalesce("root", "into").alias("into"))
-        members = with_group_aggregates(
-            steps.keep(roots).rows, ["into"], component=F.min("node"), size=F.count("*")
-        )
-        return materialize(members.drop("into"))
+        edges = steps.keep(downwards.where(F.col("source") != F.col("target"))).rows
+        rewirings, calm_steps = cycle((_large_star, _small_star)), 0
+        while calm_steps < 2:
+            rewired = steps.keep(next(rewirings)(edges), moved=F.count_if("moved"))
+            edges = rewired.rows.select(*ends)
+            calm_steps = 0 if rewired.figures["moved"] else calm_steps + 1
+        roots = edges.select("target", "target").distinct()
+        members = edges.union(roots).toDF("node", "component")
+        return materialize(with_group_aggregates(members, ["component"], size=F.count("*")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Point each node's greater neighbours at the smallest node of its neighbourhood."""
+    node, neighbour, smallest = F.col("source"), F.col("target"), F.col("smallest")
+    around = both_ways(edges)
+    return (
+        with_group_aggregates(around, ["source"], smallest=F.min(F.least(node, neighbour)))
+        .where(neighbour > node)
+        .select(neighbour, smallest, smallest != node)
+        .toDF("source", "target", "moved")
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Point each node and its smaller neighbours at the smallest of them."""
+    node, neighbour, smallest = F.col("source"), F.col("target"), F.col("smallest")
+    moves = neighbour != smallest
+    return (
+        with_group_aggregates(edges.distinct(), ["source"], smallest=F.min(neighbour))
+        .select(F.when(moves, neighbour).otherwise(node), smallest, moves)
+        .toDF("source", "target", "moved")
+    )
 
 
 def nearest_seeds(links: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -66,25 +74,22 @@ def nearest_seeds(links: DataFrame, seeds: DataFrame) -> DataFrame:
     iteration, until it finds nobody new. Links work both ways, so a neighbour that was seen
     before is in one of the last two rings, and older rings need not be read.
     """
-    spark = links.sparkSession
     start = seeds.toDF("node").withColumns({"hops": F.lit(0), "seed": F.col("node")})
-    with scratch(spark) as steps:
-        edges = steps.keep(both_ways(links))
-        hubs = _hubs(edges)
+    with scratch(links.sparkSession) as steps:
         rings = [steps.keep(start)]
-
-        def read(some: list[Kept]) -> DataFrame:
-            return spark.read.schema(start.schema).parquet(*(ring.path for ring in some))
-
-        while rings[-1].count:
-            frontier = rings[-1].rows.select(F.col("node").alias("source"), "seed")
-            reached = (
-                salted_join(edges.rows, frontier, "source", "target", busy=hubs)
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.lit(len(rings)).alias("hops"), F.min("seed").alias("seed"))
-            )
-            rings.append(steps.keep(reached.join(read(rings[-2:]), "node", "anti")))
-        return materialize(read(rings))
+        with _pinned(steps.keep(both_ways(links)).rows) as send_along_edges:
+            while rings[-1].count:
+                offers = send_along_edges(rings[-1].rows).select(
+                    F.col("target").alias("node"), (F.col("hops") + 1).alias("hops"), "seed"
+                )
+                seen = steps.union(rings[-2:]).select("node", F.lit(True).alias("seen"))
+                reached = (
+                    offers.unionByName(seen, allowMissingColumns=True)
+                    .groupBy("node")
+                    .agg(*(F.min(name).alias(name) for name in ("hops", "seed", "seen")))
+                )
+                rings.append(steps.keep(reached.where(F.isnull("seen")).drop("seen")))
+        return materialize(steps.union(rings))
 
 
 def page_rank(
@@ -92,38 +97,62 @@ def page_rank(
 ) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node``; the scores add up to one.
 
-    ``edges`` has a positive ``weight`` and only joins listed nodes. A node without edges spreads
-    its score over everyone. A score is a base that all nodes share plus what arrived over edges,
-    so an iteration only stores the latter. The edges are partitioned once and stay in place.
+    ``edges`` is a stored table with a positive ``weight``, and only joins listed nodes. A node
+    without edges spreads its score over everyone.
+
+    An iteration hands every node the same base amount and moves all earlier amounts one edge on.
+    A score is thus a weighted sum of *walks*: what reaches the node over 0, 1, 2... edges if each
+    node starts with one unit. Walks do not depend on the bases, so all iterations run the same
+    compiled plan, and only one number per iteration leaves the cluster.
     """
-    everyone = max(nodes.count(), 1)
-    base = 1 / everyone
-    arrived = nodes.toDF("source").withColumn("amount", F.lit(0.0)).limit(0)
-    hubs = BusyKeys.of(edges, "source")
-    sent = edges.groupBy("source").agg(F.sum("weight").alias("sent"))
-    shares = salted_join(edges, sent, "source", "target", busy=hubs).select(
-        "source", "target", (F.col("weight") / F.col("sent")).alias("share")
+    shares = with_group_aggregates(edges, ["source"], sent=F.sum("weight")).select(
+        "source", "target", (damping * F.col("weight") / F.col("sent")).alias("share")
     )
-    placed = hubs.spread(shares, "source", "target").repartition("source", SALT)
-    placed = placed.sortWithinPartitions("source", SALT).persist()
+    amount = F.col("amount")
+    walks, totals = [nodes.toDF("node").withColumn("amount", F.lit(1.0))], [nodes.count()]
+    with _pinned(shares, hubs=BusyKeys(edges, "source")) as send_along_edges:
+        for _ in range(iterations):
+            arrived = (
+                send_along_edges(walks[-1])
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.sum(amount * F.col("share")).alias("amount"))
+            )
+            walk, total = measure(arrived, F.zeroifnull(F.sum(amount)))
+            walks.append(walk)
+            totals.append(total)
+    weighted = (
+        walk.select("node", (amount * weight).alias("score"))
+        for walk, weight in zip(walks, _walk_weights(totals))
+    )
+    return reduce(DataFrame.union, weighted).groupBy("node").agg(F.sum("score").alias("score"))
+
+
+def _walk_weights(totals: list[float]) -> list[float]:
+    """The base of each iteration, latest first: the one that makes its scores add up to one."""
+    everyone, *moved = totals
+    bases = []
+    for _ in totals:
+        under_way = sum(base * amount for base, amount in zip(bases, moved))
+        bases.insert(0, (1 - under_way) / max(everyone, 1))
+    return bases
+
+
+@contextmanager
+def _pinned(
+    edges: DataFrame, hubs: BusyKeys | None = None
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins one row per ``node`` to that node's outgoing edges.
+
+    The edges are partitioned once, hubs salted, and stay in place; each use shuffles only nodes.
+    """
+    hubs = hubs or BusyKeys(edges, "source")
+    placed = hubs.spread(edges, "source", "target").repartition("source", SALT).persist()
+
+    def send_along_edges(per_node: DataFrame) -> DataFrame:
+        senders = hubs.repeat(per_node.withColumnRenamed("node", "source"), "source")
+        return placed.join(senders.hint("shuffle_hash"), ["source", SALT])
+
     try:
-        with scratch(nodes.sparkSession) as steps:
-            for _ in range(iterations):
-                score = base + damping * F.zeroifnull("amount")
-                passed_on = (
-                    hubs.join(placed, arrived, "source", "left")
-                    .groupBy("target")
-                    .agg(F.sum(score * F.col("share")))
-                    .toDF("source", "amount")
-                )
-                kept = steps.keep(passed_on, total=F.zeroifnull(F.sum("amount")))
-                arrived, base = kept.rows, (1 - damping * kept.figures["total"]) / everyone
-            scores = nodes.toDF("source").join(arrived, "source", "left")
-            score = base + damping * F.zeroifnull("amount")
-            return materialize(scores.select("source", score).toDF("node", "score"))
+        yield send_along_edges
     finally:
         placed.unpersist()
-
-
-def _hubs(edges: Kept) -> BusyKeys:
-    return BusyKeys.of(edges.rows, "source") if edges.count >= HUB_SEARCH_FROM else BusyKeys()

@@ -1,35 +1,43 @@
 """Joins that spread a busy key over many tasks."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Self
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringledger.operators.sketches import heavy_hitters
 
-# A key with more than this share of the rows is busy, so there are at most a few hundred.
-BUSY_SHARE = 0.005
-# Split this many ways, a key with a third of the rows weighs no more than one that is not busy.
-SALTS = 64
+# A key with more than this share of the rows is busy, so there are at most a few thousand.
+BUSY_SHARE = 0.001
+# Split this many ways, a key with a third of the rows weighs about as much as one that is not busy.
+SALTS = 256
 SALT = "_salt"
 
 
-@dataclass(frozen=True)
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of a table's size is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 class BusyKeys:
-    """The hashes of the keys that hold a large share of a table.
+    """The keys that hold a large share of a table, found by one sketching pass on first use.
 
     They only steer where rows go: results are the same whichever keys are taken as busy.
     """
 
-    fingerprints: tuple[int, ...] = ()
+    def __init__(self, rows: DataFrame, *keys: str) -> None:
+        self._rows = rows
+        self._keys = keys
 
-    @classmethod
-    def of(cls, rows: DataFrame, *keys: str) -> Self:
-        """Find them now, by one sketching pass over the key columns."""
-        found = heavy_hitters(rows, F.xxhash64(*keys), BUSY_SHARE).collect()
-        return cls(tuple(row["item"] for row in found))
+    @cached_property
+    def fingerprints(self) -> list[int]:
+        """The hashes of the keys. A small table cannot overload a task, so it has none."""
+        if is_small(self._rows):
+            return []
+        found = heavy_hitters(self._rows, F.xxhash64(*self._keys), BUSY_SHARE)
+        return [row["item"] for row in found.collect()]
 
     def include(self, *keys: str) -> Column:
         if not self.fingerprints:
@@ -39,13 +47,15 @@ class BusyKeys:
         return F.expr(f"xxhash64({', '.join(keys)}) IN ({listed})")
 
     def spread(self, facts: DataFrame, key: str, by: str) -> DataFrame:
-        """Add a salt that splits the facts of each busy key by the column ``by``."""
+        """Add a salt that splits the facts of each busy key by the column ``by``.
+
+        The salt comes from the row itself, so a task that is run again sends it the same way.
+        """
         return facts.withColumn(SALT, F.pmod(F.hash(by), self._parts(key)))
 
-    def join(self, spread: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-        """Join the result of :meth:`spread`, repeating a busy key's lookup rows for each salt."""
-        salts = F.explode(F.sequence(F.lit(0), self._parts(key) - 1))
-        return spread.join(lookup.withColumn(SALT, salts), [key, SALT], how).drop(SALT)
+    def repeat(self, lookup: DataFrame, key: str) -> DataFrame:
+        """Add a salt to a lookup table, repeating the rows of each busy key once per salt."""
+        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._parts(key) - 1)))
 
     def _parts(self, key: str) -> Column:
         return F.when(self.include(key), SALTS).otherwise(1)
@@ -61,13 +71,15 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left or semi join for facts that cannot be aggregated by ``key`` beforehand.
 
-    Pass ``busy`` if those keys are known already. Whether the lookup is small enough to broadcast
-    is left to Spark's own size check.
+    Spark broadcasts a lookup that passes its size check, and the facts stay where they are. Any
+    other is joined by a shuffle in which busy keys are split. Pass ``busy`` to share one search
+    for them between several joins.
     """
-    busy = busy or BusyKeys.of(facts, key)
-    if not busy.fingerprints:
+    busy = busy or BusyKeys(facts, key)
+    if is_small(lookup) or not busy.fingerprints:
         return facts.join(lookup, key, how)
-    return busy.join(busy.spread(facts, key, spread_by), lookup, key, how)
+    spread = busy.spread(facts, key, spread_by)
+    return spread.join(busy.repeat(lookup, key), [key, SALT], how).drop(SALT)
 
 
 def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -81,10 +93,14 @@ def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Co
     """Give every row the named aggregates of its group, as window functions would.
 
     Ordinary groups do go through a window, which takes one shuffle. Busy groups are not shuffled
-    at all: their aggregates, a few hundred rows at most, are broadcast to their rows.
+    at all: their aggregates, at most ``2 / BUSY_SHARE`` rows, are broadcast to their rows.
     """
-    busy, group = BusyKeys.of(rows, *keys).include(*keys), Window.partitionBy(*keys)
-    ordinary = rows.where(~busy).withColumns({n: a.over(group) for n, a in aggregates.items()})
+    busy, group = BusyKeys(rows, *keys).include(*keys), Window.partitionBy(*keys)
+    ordinary = rows.where(~busy).withColumns(
+        {name: aggregate.over(group) for name, aggregate in aggregates.items()}
+    )
     crowded = rows.where(busy)
-    totals = crowded.groupBy(*keys).agg(*(a.alias(name) for name, a in aggregates.items()))
+    totals = crowded.groupBy(*keys).agg(
+        *(aggregate.alias(name) for name, aggregate in aggregates.items())
+    )
     return ordinary.unionByName(join_with_nulls(crowded, F.broadcast(totals), keys, "inner"))

@@ -47,13 +47,8 @@ def current_values(
     There is an evaluation every ``step``. A sample stays current until a newer one comes or it
     is ``lookback`` old.
     """
-    newest = (
-        samples.where(finite_value().isNotNull())
-        .groupBy(
-            "metric", label_set().alias("label_set"), slot_from(F.col("ts"), step).alias("slot")
-        )
-        .agg(F.max(F.struct("ts", "value")).alias("sample"))
-    )
+    usable = samples.where(finite_value().isNotNull())
+    newest = _last_per_slot(usable, slot_from(F.col("ts"), step), F.struct("ts", "value"))
     blocks = _into_blocks(newest, F.col("slot"), F.col("slot") + _steps_in(lookback, step) - 1)
     replaced_at = F.lead("slot").over(Window.partitionBy(*SERIES, "block").orderBy("slot"))
     return (
@@ -80,28 +75,19 @@ def counter_rates(
     Takes the result of :func:`to_points`. A drop means that the counter restarted from zero. The
     rate spans a window's first to last sample, so it needs two; nothing is extrapolated.
     """
-    slot, value = F.col("slot"), F.col("value")
-    in_order = Window.partitionBy(*SERIES, "block").orderBy("ts")
-    before = F.lag(value).over(in_order)
-    rises = _into_blocks(
-        points.withColumn("slot", slot_of(F.col("ts"), step)),
-        slot - _steps_in(window, step) + 1,
-        slot,
-    ).withColumns(
-        {
-            "rise": F.when(value < before, value).otherwise(value - before),
-            "rise_from": F.lag(slot).over(in_order),
-        }
-    )
+    slot = F.col("slot")
+    slotted = points.withColumn("slot", slot_of(F.col("ts"), step))
+    slots = _rises_per_slot(_into_blocks(slotted, slot - _steps_in(window, step) + 1, slot))
+    entry = F.when(F.col("entered_from") >= F.col("step"), F.col("entry_rise")).otherwise(0.0)
     seconds = seconds_between(F.col("first_ts"), F.col("last_ts")).cast("double")
     # Grouping by the block too keeps this aggregate in the window function's partitions.
     return (
-        rises.withColumn("step", F.explode(F.sequence("first_step", "last_step")))
+        slots.withColumn("step", F.explode(F.sequence("first_step", "last_step")))
         .groupBy(*SERIES, "block", "step")
         .agg(
-            F.sum(F.when(F.col("rise_from") >= F.col("step"), F.col("rise"))).alias("increase"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
+            F.sum(F.col("inner_rise") + entry).alias("increase"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
         )
         .where(F.col("first_ts") < F.col("last_ts"))
         .select(
@@ -122,18 +108,12 @@ def last_in_range(samples: DataFrame, length: timedelta, skip_nulls: bool) -> Da
     """
     sample = F.struct("ts", finite_value().alias("value"))
     candidate = F.when(finite_value().isNotNull(), sample) if skip_nulls else sample
-    return (
-        samples.groupBy(
-            "metric", label_set().alias("label_set"), slot_of(F.col("ts"), length).alias("slot")
-        )
-        .agg(F.max(candidate).alias("sample"))
-        .select(
-            "metric",
-            *views_of_label_set(),
-            slot_start(F.col("slot"), length).alias("range_start"),
-            F.col("sample.ts").alias("sample_ts"),
-            F.col("sample.value").alias("value"),
-        )
+    return _last_per_slot(samples, slot_of(F.col("ts"), length), candidate).select(
+        "metric",
+        *views_of_label_set(),
+        slot_start(F.col("slot"), length).alias("range_start"),
+        F.col("sample.ts").alias("sample_ts"),
+        F.col("sample.value").alias("value"),
     )
 
 
@@ -195,6 +175,41 @@ def histogram_quantiles(
     return ladder.groupBy(*keys).agg(*(quantile(q).alias(name) for name, q in quantiles.items()))
 
 
+def _last_per_slot(samples: DataFrame, slot: Column, sample: Column) -> DataFrame:
+    """The greatest ``sample`` of each series and ``slot``."""
+    keyed = samples.withColumns({"label_set": label_set(), "slot": slot})
+    # Spark sorts the rows to find a greatest struct. With a hash as the first key, that sort
+    # hardly ever has to compare labels.
+    groups = keyed.groupBy(F.xxhash64(*SERIES, "slot").alias("hash"), *SERIES, "slot")
+    return groups.agg(F.max(sample).alias("sample")).drop("hash")
+
+
+def _rises_per_slot(blocks: DataFrame) -> DataFrame:
+    """A counter's ``inner_rise`` within each slot, and its ``entry_rise`` since the slot before.
+
+    That earlier slot is ``entered_from``; a window counts the entry only if it holds both slots.
+    """
+    in_order = Window.partitionBy(*SERIES, "block").orderBy("ts")
+    value, before = F.col("value"), F.lag("value").over(in_order)
+    rise, is_inner = F.col("rise"), F.col("rise_from") == F.col("slot")
+    return (
+        blocks.withColumns(
+            {
+                "rise": F.when(value < before, value).otherwise(value - before),
+                "rise_from": F.lag("slot").over(in_order),
+            }
+        )
+        .groupBy(*SERIES, "block", "slot", "first_step", "last_step")
+        .agg(
+            F.sum(F.when(is_inner, rise).otherwise(0.0)).alias("inner_rise"),
+            F.sum(F.when(~is_inner, rise).otherwise(0.0)).alias("entry_rise"),
+            F.min("rise_from").alias("entered_from"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
+    )
+
+
 def _steps_in(length: timedelta, step: timedelta) -> int:
     if length < step or length % step:
         raise ValueError(f"{length} is not a whole number of steps of {step}")

@@ -36,7 +36,8 @@ def heavy_hitters(rows: DataFrame, item: Column, share: float) -> DataFrame:
             F.count("*").alias("total"),
         )
     )
-    merged = partial.agg(
+    # Spark cannot combine zero sketches; with a grouping key, no input gives no group at all.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("total").alias("total"),
     )

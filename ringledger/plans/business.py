@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringledger.analytics import retention, revenue, traffic
+from ringledger.analytics import billing, retention, revenue, traffic
 from ringledger.functions.times import TimeRange
 from ringledger.sources.tables import read_table, read_tables
 
@@ -41,6 +41,11 @@ def revenue_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_by_plan(*read_tables(spark, data_dir, "cdr_records", "customers"))
 
 
+def monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's charges, credits and amount due per month, without repeated records."""
+    return billing.monthly_statements(read_table(spark, data_dir, "cdr_records"))
+
+
 def retention_list(spark: SparkSession, data_dir: str, recent: TimeRange = FEBRUARY) -> DataFrame:
     """Active customers who hardly called lately, with their contact data."""
     customers, calls = read_tables(spark, data_dir, "customers", "cdr_records")

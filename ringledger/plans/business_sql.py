@@ -1,5 +1,6 @@
 """DuckDB statements of the queries in :mod:`ringledger.plans.business`."""
 
+from ringledger.plans.quality_sql import DUPLICATE_CALLS
 from ringledger.plans.reports_sql import CALLS, RISK_LEVEL
 
 CALL_MONTH = "CAST(date_trunc('month', call_start_time) AS DATE)"
@@ -20,10 +21,12 @@ FROM calls GROUP BY window_start
 
 PEAK_CONCURRENT_CALLS = """
 WITH pieces AS (
-    SELECT *, unnest(range(date_trunc('day', call_start_time), call_end_time, INTERVAL 1 DAY)) AS midnight
+    SELECT *, unnest(range(date_trunc('day', call_start_time), call_end_time, INTERVAL 1 DAY))
+              AS midnight
     FROM cdr_records WHERE call_end_time > call_start_time
 ), changes AS (
-    SELECT service_type, midnight, greatest(call_start_time, midnight) AS instant, 1 AS step FROM pieces
+    SELECT service_type, midnight, greatest(call_start_time, midnight) AS instant, 1 AS step
+    FROM pieces
     UNION ALL SELECT service_type, midnight, call_end_time, -1 FROM pieces
 ), levels AS (
     SELECT *, sum(step) OVER (PARTITION BY service_type, midnight ORDER BY instant) AS level
@@ -54,7 +57,8 @@ WITH calls AS (
 ), daily AS (
     SELECT grid.service_type, call_date, count(cdr_id) AS calls, {EXACT_REVENUE} AS revenue
     FROM (FROM (SELECT DISTINCT service_type FROM calls), dates) grid
-    LEFT JOIN calls ON started_on = call_date AND calls.service_type IS NOT DISTINCT FROM grid.service_type
+    LEFT JOIN calls
+      ON started_on = call_date AND calls.service_type IS NOT DISTINCT FROM grid.service_type
     GROUP BY ALL
 )
 SELECT *, CAST(sum(revenue) OVER (by_date ROWS 6 PRECEDING) AS DECIMAL(20, 2)) AS revenue_7d,
@@ -88,6 +92,21 @@ FROM customers FULL JOIN cdr_records ON customers.customer_id = cdr_records.cust
 GROUP BY known, plan_type, status
 """
 
+MONTHLY_STATEMENTS = f"""
+WITH records AS (
+    SELECT *, cdr_id IN (SELECT cdr_id FROM ({DUPLICATE_CALLS})) AS again FROM cdr_records
+    WHERE customer_id IS NOT NULL AND call_start_time IS NOT NULL
+)
+SELECT customer_id, {CALL_MONTH} AS call_month, count(*) FILTER (NOT again) AS calls,
+       count(*) FILTER (NOT again AND cost IS NULL) AS unpriced_calls,
+       CAST(coalesce(sum(cost) FILTER (NOT again AND cost > 0), 0) AS DECIMAL(20, 2)) AS charges,
+       CAST(coalesce(-sum(cost) FILTER (NOT again AND cost < 0), 0) AS DECIMAL(20, 2)) AS credits,
+       CAST(charges - credits AS DECIMAL(20, 2)) AS amount_due,
+       count(*) FILTER (again) AS repeated_records,
+       CAST(coalesce(sum(cost) FILTER (again), 0) AS DECIMAL(20, 2)) AS repeated_amount
+FROM records GROUP BY customer_id, call_month
+"""
+
 RETENTION_LIST = """
 SELECT customer_id, name, phone_number, plan_type,
        count(*) FILTER (call_start_time >= TIMESTAMP '2025-02-01') AS recent_calls,

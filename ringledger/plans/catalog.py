@@ -18,7 +18,18 @@ from ringledger.plans import (
     streams,
 )
 
-AREAS = (reports, extracts, lake, quality, business, estimates, monitoring, streams, network, models)
+AREAS = (
+    reports,
+    extracts,
+    lake,
+    quality,
+    business,
+    estimates,
+    monitoring,
+    streams,
+    network,
+    models,
+)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function

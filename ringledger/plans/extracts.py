@@ -7,31 +7,36 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringledger import entrypoints
+from ringledger.analytics.reconciliation import reconcile
 from ringledger.jobs import analytics, backfill, extract
 from ringledger.jobs.arrivals import ArrivalExtract
-from ringledger.operators.conform import canonical_calls, no_rows
-from ringledger.schemas import CANONICAL_CALLS, CANONICAL_CUSTOMERS
+from ringledger.operators.conform import canonical_calls
+from ringledger.schemas import CANONICAL_CUSTOMERS
 from ringledger.session import run_together
-from ringledger.settings import AnalyticsSettings, ExtractSettings, LakeLayout, Run
-from ringledger.sources.lake import CatalogLake, FileLake, NoInputError
-from ringledger.sources.tables import TableFolder, read_table, read_tables
+from ringledger.settings import AnalyticsSettings, Env, ExtractSettings, LakeLayout, Run
+from ringledger.sources.lake import FileLake, NoInputError
+from ringledger.sources.tables import TableFolder, read_table
 from ringledger.workspace import new_folder
 
 AFTER_ALL_CALLS = datetime(2025, 3, 6)
 NEW_YEAR_NIGHT = datetime(2025, 1, 1, 0, 30)
 
 
-def etl_full_run(spark: SparkSession, data_dir: str, clock: datetime = AFTER_ALL_CALLS) -> DataFrame:
+def etl_full_run(
+    spark: SparkSession, data_dir: str, clock: datetime = AFTER_ALL_CALLS
+) -> DataFrame:
     """A full extract; returns the calls that it wrote, with their folder."""
-    settings = ExtractSettings(_new_lake(spark), Run.at(clock), mode="full")
-    return _extract_and_read(spark, data_dir, settings)
+    env = _environment(spark, clock, SOURCE_FOLDER=data_dir, EXTRACT_MODE="full")
+    return _calls_of(spark, entrypoints.extract(spark, env))
 
 
 def etl_incremental_run(
     spark: SparkSession, data_dir: str, clock: datetime = NEW_YEAR_NIGHT
 ) -> DataFrame:
-    """An extract of the hour before the clock; returns the calls that it wrote, with their folder."""
-    return _extract_and_read(spark, data_dir, ExtractSettings(_new_lake(spark), Run.at(clock)))
+    """An extract of the hour before the clock; returns the calls it wrote, with their folder."""
+    env = _environment(spark, clock, SOURCE_FOLDER=data_dir)
+    return _calls_of(spark, entrypoints.extract(spark, env))
 
 
 def etl_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +61,7 @@ def etl_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     left_behind = extract.write_calls(spark, source, stopped)
     restarted = replace(stopped, run=Run(datetime(2025, 2, 1, 12), "nightly"))
     folder = extract.run_extract(spark, source, restarted).outputs["cdr_path"] or left_behind.folder
-    calls = _read_run(spark, stopped.lake, folder)
+    calls = _read_run(spark, stopped.lake.root, folder)
     return calls.select("cdr_id", "customer_id", "call_start_time", "cost")
 
 
@@ -90,20 +95,17 @@ def etl_then_analytics(
     spark: SparkSession, data_dir: str, clock: datetime = datetime(2025, 3, 1), hours: int = 168
 ) -> DataFrame:
     """Extract a week and report on it; returns every number in the published reports."""
-    lake, run = _new_lake(spark), Run.at(clock)
-    extract.run_extract(spark, TableFolder(data_dir), ExtractSettings(lake, run, hours=hours))
-    published = analytics.run_analytics(spark, AnalyticsSettings(lake, run))
-    return published.open(spark).measures()
+    env = _environment(spark, clock, SOURCE_FOLDER=data_dir, INCREMENTAL_HOURS=str(hours))
+    entrypoints.extract(spark, env)
+    return entrypoints.analytics(spark, env).open(spark).measures()
 
 
 def analytics_report_run(
     spark: SparkSession, data_dir: str, clock: datetime = datetime(2024, 12, 1, 2)
 ) -> DataFrame:
     """Publish the reports on the newest run in the lake tables; returns the written summary."""
-    catalog = CatalogLake(*read_tables(spark, data_dir, "lake_objects", "lake_cdr"))
-    settings = AnalyticsSettings(_new_lake(spark), Run.at(clock))
-    published = analytics.run_analytics(spark, settings, catalog)
-    return published.open(spark).summary()
+    env = _environment(spark, clock, LAKE_TABLES=data_dir)
+    return entrypoints.analytics(spark, env).open(spark).summary()
 
 
 def etl_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +124,19 @@ def extract_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read().select("cdr_id", "run_id", late.alias("started_before_mark"))
 
 
+def etl_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract all calls, read them back, and reconcile them with the source day by day."""
+    settings = ExtractSettings(_new_lake(spark), mode="full")
+    written = extract.write_calls(spark, TableFolder(data_dir), settings)
+    stored = _read_run(spark, settings.lake.root, written.folder)
+    return reconcile(read_table(spark, data_dir, "cdr_records"), stored)
+
+
+def normalize_cdr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source's calls in canonical form, without writing them."""
+    return canonical_calls(read_table(spark, data_dir, "cdr_records"))
+
+
 def normalize_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The canonical customer snapshot, as an extract writes it."""
     settings = ExtractSettings(_new_lake(spark))
@@ -138,13 +153,16 @@ def _new_lake(spark: SparkSession) -> LakeLayout:
     return LakeLayout(new_folder(spark, "lake"))
 
 
-def _extract_and_read(spark: SparkSession, data_dir: str, settings: ExtractSettings) -> DataFrame:
-    folder = extract.run_extract(spark, TableFolder(data_dir), settings).outputs["cdr_path"]
-    calls = _read_run(spark, settings.lake, folder)
+def _environment(spark: SparkSession, clock: datetime, **variables: str) -> Env:
+    """The settings of a job that writes to a new lake."""
+    return {"LAKE_ROOT": _new_lake(spark).root, "RUN_CLOCK": clock.isoformat(), **variables}
+
+
+def _calls_of(spark: SparkSession, manifest: extract.Manifest) -> DataFrame:
+    folder = manifest.outputs["cdr_path"]
+    calls = _read_run(spark, manifest.lake_root, folder)
     return calls.withColumn("run_folder", F.lit(folder).cast("string"))
 
 
-def _read_run(spark: SparkSession, lake: LakeLayout, folder: str | None) -> DataFrame:
-    if folder is None:
-        return no_rows(spark, CANONICAL_CALLS)
-    return FileLake(spark, lake.root).calls(folder).drop("object_key")
+def _read_run(spark: SparkSession, root: str, folder: str | None) -> DataFrame:
+    return FileLake(spark, root).runs([folder] if folder else []).drop("run")

@@ -1,28 +1,21 @@
 """DuckDB statements of the queries in :mod:`ringledger.plans.extracts`."""
 
 from ringledger.plans import reports_sql
-from ringledger.plans.lake_sql import CANONICAL_CUSTOMERS, LATEST_RUN_SCAN, NEWEST_CALL_OBJECT
+from ringledger.plans.business_sql import EXACT_REVENUE
+from ringledger.plans.canonical_sql import (
+    CANONICAL_CUSTOMERS,
+    CANONICAL_LEGACY_CALLS,
+    canonical_calls,
+    time_text,
+)
+from ringledger.plans.lake_sql import LATEST_RUN_SCAN, NEWEST_CALL_OBJECT
 from ringledger.plans.reports_sql import STORED_COST
 
 
-def _text(time: str) -> str:
-    return f"strftime({time}, '%Y-%m-%d %H:%M:%S')"
-
-
 def _starts_in(start: str, end: str) -> str:
     return f"call_start_time >= TIMESTAMP '{start}' AND call_start_time < TIMESTAMP '{end}'"
 
 
-def _canonical_calls(condition: str = "true") -> str:
-    return f"""
-    SELECT * REPLACE (
-        CAST(cdr_id AS VARCHAR) AS cdr_id, {STORED_COST} AS cost,
-        {_text("call_start_time")} AS call_start_time, {_text("call_end_time")} AS call_end_time,
-        {_text("created_at")} AS created_at)
-    FROM (SELECT * FROM cdr_records WHERE {condition})
-    """
-
-
 def _on_run(report: str) -> str:
     """A report's statement, reading the relation ``run`` in place of all calls."""
     return report.replace("cdr_records", "run")
@@ -36,20 +29,13 @@ def _measures(name: str, key: str, report: str) -> str:
     """
 
 
-def _legacy_time(column: str) -> str:
-    form = r"\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?)?"
-    text = f"trim({column}, ' ')"
-    time = _text(f"TRY_CAST(left({text}, 19) AS TIMESTAMP)")
-    return f"CASE WHEN regexp_full_match({text}, '{form}') THEN {time} END AS {column}"
-
-
 ETL_FULL_RUN = f"""
-SELECT *, 'cdr-data/2025/03/06/run_20250306_000000' AS run_folder FROM ({_canonical_calls()})
+SELECT *, 'cdr-data/2025/03/06/run_20250306_000000' AS run_folder FROM ({canonical_calls()})
 """
 
 ETL_INCREMENTAL_RUN = f"""
 SELECT *, 'cdr-data/2024/12/31/run_20250101_003000' AS run_folder
-FROM ({_canonical_calls(_starts_in("2024-12-31 23:30:00", "2025-01-01 00:30:00"))})
+FROM ({canonical_calls(_starts_in("2024-12-31 23:30:00", "2025-01-01 00:30:00"))})
 """
 
 ETL_MANIFEST = """
@@ -74,8 +60,8 @@ FROM counted
 """
 
 ETL_RESTART_AFTER_STOP = f"""
-WITH stopped AS ({_canonical_calls(_starts_in("2025-01-31 00:00:00", "2025-02-01 00:00:00"))}),
-restarted AS ({_canonical_calls(_starts_in("2025-01-31 12:00:00", "2025-02-01 12:00:00"))})
+WITH stopped AS ({canonical_calls(_starts_in("2025-01-31 00:00:00", "2025-02-01 00:00:00"))}),
+restarted AS ({canonical_calls(_starts_in("2025-01-31 12:00:00", "2025-02-01 12:00:00"))})
 SELECT cdr_id, customer_id, call_start_time, cost
 FROM (FROM restarted UNION ALL FROM stopped WHERE NOT EXISTS (FROM restarted))
 """
@@ -116,8 +102,8 @@ FROM ({_on_run(reports_sql.SUMMARY)})
 ETL_DAILY_BACKFILL = f"""
 SELECT strftime(call_start_time, 'cdr-data/%Y/%m/%d/run_')
            || strftime(call_start_time + INTERVAL 1 DAY, '%Y%m%d_000000') AS run_folder,
-       count(*) AS calls, {_text("min(call_start_time)")} AS first_start,
-       {_text("max(call_start_time)")} AS last_start, coalesce(sum(cost), 0) AS total_revenue
+       count(*) AS calls, {time_text("min(call_start_time)")} AS first_start,
+       {time_text("max(call_start_time)")} AS last_start, coalesce(sum(cost), 0) AS total_revenue
 FROM {reports_sql.CALLS} WHERE call_start_time IS NOT NULL GROUP BY run_folder
 """
 
@@ -133,15 +119,15 @@ SELECT CAST(cdr_id AS VARCHAR) AS cdr_id,
 FROM assigned WHERE opens < TIMESTAMP '2025-03-01'
 """
 
+ETL_ROUNDTRIP = f"""
+SELECT CAST(call_start_time AS DATE) AS call_date, count(*) AS source_calls, count(*) AS lake_calls,
+       true AS identical, {EXACT_REVENUE} AS source_revenue,
+       coalesce(sum(CAST({STORED_COST} AS DOUBLE)), 0) AS lake_revenue
+FROM cdr_records GROUP BY call_date
+"""
+
+NORMALIZE_CDR = canonical_calls()
+
 NORMALIZE_CUSTOMERS = CANONICAL_CUSTOMERS
 
-SAFE_CAST_MISSING = rf"""
-SELECT cdr_id, customer_id, {_legacy_time("call_start_time")}, {_legacy_time("call_end_time")},
-       CASE WHEN regexp_full_match(duration_seconds, ' *[+-]?\d+(\.\d*)? *')
-            THEN TRY_CAST(split_part(duration_seconds, '.', 1) AS INTEGER) END AS duration_seconds,
-       call_type, service_type,
-       CASE WHEN regexp_full_match(cost, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
-            THEN TRY_CAST(cost AS FLOAT) END AS cost,
-       CAST(NULL AS VARCHAR) AS destination_number, {_legacy_time("created_at")}
-FROM cdr_legacy
-"""
+SAFE_CAST_MISSING = CANONICAL_LEGACY_CALLS

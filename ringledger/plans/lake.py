@@ -22,8 +22,7 @@ def latest_object(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_run_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All calls of the newest run."""
-    catalog = CatalogLake(*read_tables(spark, data_dir, "lake_objects", "lake_cdr"))
-    return newest_run(catalog, LakeLayout.cdr_prefix).calls
+    return newest_run(CatalogLake.in_folder(spark, data_dir), LakeLayout.cdr_prefix).calls
 
 
 def lake_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +51,21 @@ def lake_repriced_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.repriced_calls(_valid_copies(spark, data_dir))
 
 
+def lake_superseded_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which runs still hold the last copy of some call, and which could be let go."""
+    return copies.superseded_runs(_valid_copies(spark, data_dir))
+
+
+def revenue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue per service across the legacy table, the lake and the source."""
+    calls, legacy = read_tables(spark, data_dir, "cdr_records", "cdr_legacy")
+    archived = _newest_copies(spark, data_dir, "call_start_time", "service_type", "cost")
+    return revenue.revenue_history(calls, archived, legacy)
+
+
 def revenue_by_plan_at_call_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's revenue by the plan that each customer had when they called."""
-    needed = ("cdr_id", *copies.COPY_ORDER, "customer_id", "call_start_time", "cost")
-    calls = copies.newest_copies(_valid_copies(spark, data_dir).select(*needed))
+    calls = _newest_copies(spark, data_dir, "customer_id", "call_start_time", "cost")
     plans = read_table(spark, data_dir, "lake_customers")
     return revenue.revenue_by_plan_at_call_time(calls, plans)
 
@@ -77,3 +87,8 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def _valid_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     calls, objects = read_tables(spark, data_dir, "lake_cdr", "lake_objects")
     return copies.valid_copies(calls, copies.finished_files(objects))
+
+
+def _newest_copies(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    valid = _valid_copies(spark, data_dir)
+    return copies.newest_copies(valid.select("cdr_id", *copies.COPY_ORDER, *columns))

@@ -1,5 +1,11 @@
 """DuckDB statements of the queries in :mod:`ringledger.plans.lake`."""
 
+from ringledger.plans.canonical_sql import (
+    CANONICAL_CUSTOMERS,
+    CANONICAL_LEGACY_CALLS,
+    canonical_calls,
+)
+
 
 def _folder(key: str) -> str:
     return f"regexp_extract({key}, '(?s)^(.*)/', 1)"
@@ -7,11 +13,6 @@ def _folder(key: str) -> str:
 
 ATTRIBUTES = "name, phone_number, plan_type, registration_date, status"
 
-CANONICAL_CUSTOMERS = """
-SELECT * REPLACE (strftime(registration_date, '%Y-%m-%d %H:%M:%S') AS registration_date)
-FROM customers
-"""
-
 NEWEST_CALL_OBJECT = """
 SELECT object_key FROM lake_objects
 WHERE starts_with(object_key, 'cdr-data/') AND ends_with(object_key, '.parquet')
@@ -49,7 +50,8 @@ SELECT array_to_string(parts[1:5], '/') AS run_folder, count(*) FILTER (is_data)
        CAST(coalesce(sum(held) FILTER (is_data), 0) AS BIGINT) AS call_rows,
        max(last_modified) AS last_modified
 FROM files
-WHERE len(parts) >= 6 AND parts[1] IN ('cdr-data', 'customer-data') AND starts_with(parts[5], 'run_')
+WHERE len(parts) >= 6 AND parts[1] IN ('cdr-data', 'customer-data')
+  AND starts_with(parts[5], 'run_')
 GROUP BY 1
 """
 
@@ -63,7 +65,8 @@ WITH files AS (
     FROM (SELECT DISTINCT parts[2] AS run_id FROM files)
 ), found AS (
     SELECT run_id, output, count(*) FILTER (parts[4] = '_SUCCESS') AS markers,
-           count(*) FILTER (ends_with(parts[4], if(output = 'summary', '.json', '.csv'))) AS data_files
+           count(*) FILTER (ends_with(parts[4], if(output = 'summary', '.json', '.csv')))
+           AS data_files
     FROM expected LEFT JOIN files ON parts[2] = run_id AND parts[3] = output AND len(parts) = 4
     GROUP BY ALL
 )
@@ -86,6 +89,31 @@ WINDOW copies AS (PARTITION BY cdr_id ORDER BY last_modified, object_key)
 QUALIFY previous_object_key IS NOT NULL AND old_cost IS DISTINCT FROM new_cost
 """
 
+LAKE_SUPERSEDED_RUNS = f"""
+WITH ranked AS (
+    SELECT object_key, row_number() OVER (
+        PARTITION BY cdr_id ORDER BY last_modified DESC, object_key DESC) AS age
+    FROM ({VALID_COPIES})
+)
+SELECT {_folder("object_key")} AS run_folder, count(*) AS call_rows,
+       count(*) FILTER (age = 1) AS current_rows, min(age) > 1 AS superseded
+FROM ranked GROUP BY run_folder
+"""
+
+REVENUE_HISTORY = f"""
+WITH everything AS (
+    SELECT *, 'source' AS origin FROM ({canonical_calls()})
+    UNION ALL BY NAME SELECT *, 'lake' AS origin FROM ({LAKE_MERGE_RUNS})
+    WHERE cdr_id NOT IN (SELECT CAST(cdr_id AS VARCHAR) FROM cdr_records)
+    UNION ALL BY NAME SELECT *, 'legacy' AS origin
+    FROM ({CANONICAL_LEGACY_CALLS.replace("cdr_legacy", "(SELECT DISTINCT * FROM cdr_legacy)")})
+)
+SELECT CAST(date_trunc('month', TRY_CAST(call_start_time AS TIMESTAMP)) AS DATE) AS call_month,
+       service_type, origin, count(*) AS total_calls, count(*) - count(cost) AS unpriced_calls,
+       coalesce(sum(CAST(cost AS DOUBLE)), 0) AS total_revenue
+FROM everything GROUP BY ALL
+"""
+
 REVENUE_BY_PLAN_AT_CALL_TIME = f"""
 WITH credited AS (
     SELECT cost, plan_type, snapshot_at IS NOT NULL AS matched

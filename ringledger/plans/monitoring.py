@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ringledger.jobs.rollups import roll_up_metrics
-from ringledger.monitoring import applications, dashboards, job_operator
+from ringledger.monitoring import applications, dashboards, job_operator, scrapes
 from ringledger.sources.tables import read_table
 from ringledger.workspace import new_folder
 
@@ -108,5 +108,10 @@ def metric_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll_up_metrics(_samples(spark, data_dir), new_folder(spark, "hourly-metrics"))
 
 
+def series_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' unusable, repeated and conflicting samples, longest pause and restarts."""
+    return scrapes.series_health(_samples(spark, data_dir))
+
+
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "metric_samples")

@@ -9,12 +9,16 @@ SPARK_REQUEST = """
 metric = 'kube_pod_container_resource_requests' AND labels['resource'] IN ('cpu', 'memory')
 AND labels['container'] IN ('spark-kubernetes-driver', 'spark-kubernetes-executor')
 """
+IS_COUNTER = """
+regexp_matches(metric, '_(total|sum|bucket|count)$') AND NOT ends_with(metric, '_running_count')
+"""
 
 # The relations that the statements below select from: samples, points, instants and rates.
 SERIES = """
 WITH samples AS (
     SELECT ts, metric, map_from_entries(entries) AS labels,
-           coalesce(array_to_string([e.key || '=' || e.value FOR e IN entries], ','), '') AS label_text,
+           coalesce(array_to_string([e.key || '=' || e.value FOR e IN entries], ','), '')
+           AS label_text,
            CASE WHEN isfinite(value) THEN value END AS value
     FROM (SELECT *, list_sort([e FOR e IN map_entries(labels) IF e.value IS NOT NULL]) AS entries
           FROM metric_samples)
@@ -140,7 +144,7 @@ WHERE a.metric = 'spark_application_submit_count' AND b.metric = 'spark_applicat
 
 COUNTER_RATE = f"""{SERIES}
 SELECT metric, label_text, window_start, increase, rate AS rate_per_second FROM rates
-WHERE regexp_matches(metric, '_(total|sum|bucket|count)$') AND NOT ends_with(metric, '_running_count')
+WHERE {IS_COUNTER}
 """
 
 MEAN_DURATION = f"""{SERIES}
@@ -158,7 +162,8 @@ BUCKET_RATES = f"""{SERIES}
 SELECT metric, labels['controller'] AS controller, window_start, labels['le'] AS le,
        sum(rate) AS rate_per_second, count(*) AS series_count
 FROM rates
-WHERE metric IN ('workqueue_queue_duration_seconds_bucket', 'workqueue_work_duration_seconds_bucket')
+WHERE metric IN ('workqueue_queue_duration_seconds_bucket',
+                 'workqueue_work_duration_seconds_bucket')
   AND {WORK_QUEUE} AND le IS NOT NULL
 GROUP BY ALL
 """
@@ -213,3 +218,21 @@ SELECT metric, label_text, date_trunc('hour', ts) AS hour_start, count(*) AS sam
        arg_max(value, ts) AS last_value
 FROM points GROUP BY metric, labels, label_text, hour_start
 """
+
+SERIES_HEALTH = f"""{SERIES}, moves AS (
+    SELECT metric, labels, max(pause) AS pause, count(*) FILTER (dropped) AS drops
+    FROM (SELECT *, (epoch_us(ts) - epoch_us(lag(ts) OVER in_order)) / 1e6 AS pause,
+                 value < lag(value) OVER in_order AS dropped
+          FROM points WINDOW in_order AS (PARTITION BY metric, labels ORDER BY ts))
+    GROUP BY metric, labels
+), compared AS (
+    SELECT *, value < max(value) OVER (PARTITION BY metric, labels, ts) AS overruled FROM samples
+)
+SELECT metric, label_text, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS samples,
+       count(*) - count(value) AS unusable_samples,
+       count(*) - count(DISTINCT ts) AS repeated_samples,
+       count(DISTINCT ts) FILTER (overruled) AS conflicts, pause AS longest_pause_seconds,
+       CASE WHEN {IS_COUNTER} THEN coalesce(drops, 0) END AS restarts
+FROM compared LEFT JOIN moves USING (metric, labels)
+GROUP BY metric, labels, label_text, pause, drops
+"""

@@ -1,11 +1,14 @@
-"""Checks on the source's call table."""
+"""Checks on the source's call tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.analytics import quality
 from ringledger.jobs.validation import run_validation
+from ringledger.operators.conform import conversion_losses
 from ringledger.operators.profile import column_profile
+from ringledger.schemas import PARSED_CALLS
+from ringledger.settings import LakeLayout, Run
 from ringledger.sources.tables import read_table, read_tables
 from ringledger.workspace import new_folder
 
@@ -13,7 +16,7 @@ from ringledger.workspace import new_folder
 def cdr_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the calls into accepted and quarantined; returns each rule that a call broke."""
     calls, customers = read_tables(spark, data_dir, "cdr_records", "customers")
-    validated = run_validation(calls, customers, new_folder(spark, "validation"))
+    validated = run_validation(calls, customers, LakeLayout(new_folder(spark, "lake")), Run.at())
     return validated.quarantined.select("cdr_id", F.explode("reasons").alias("rule"))
 
 
@@ -30,3 +33,13 @@ def duplicate_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_calls_missed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls and revenue that hourly extracts by start time never pick up."""
     return quality.late_calls_missed(read_table(spark, data_dir, "cdr_records"))
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls and revenue still on their way after waiting from a minute to a week."""
+    return quality.arrival_delays(read_table(spark, data_dir, "cdr_records"))
+
+
+def legacy_cast_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values of each legacy column cannot be read, and so become null in the lake."""
+    return conversion_losses(read_table(spark, data_dir, "cdr_legacy"), PARSED_CALLS)

@@ -1,5 +1,6 @@
 """DuckDB statements of the queries in :mod:`ringledger.plans.quality`."""
 
+from ringledger.plans.canonical_sql import CANONICAL_LEGACY_CALLS
 from ringledger.schemas import SOURCE_CALLS
 
 CDR_VALIDATION = """
@@ -44,3 +45,26 @@ FROM (SELECT *, call_start_time IS NULL
       FROM cdr_records)
 GROUP BY ALL
 """
+
+ARRIVAL_DELAYS = "UNION ALL".join(
+    f"""
+    SELECT {minutes} AS wait_minutes, count(*) FILTER (waiting) AS outstanding_calls,
+           avg(CAST(waiting AS INTEGER)) AS outstanding_share,
+           CAST(coalesce(sum(cost) FILTER (waiting), 0) AS DECIMAL(20, 2)) AS outstanding_revenue
+    FROM (SELECT cost, created_at >= call_start_time + INTERVAL {minutes} MINUTE AS waiting
+          FROM cdr_records)
+    """
+    for minutes in (1, 5, 15, 60, 360, 1440, 4320, 10080)
+)
+
+_LEGACY_WITH_ORIGINALS = CANONICAL_LEGACY_CALLS.replace("SELECT", "SELECT cdr_legacy AS raw,", 1)
+
+LEGACY_CAST_LOSSES = "UNION ALL".join(
+    f"""
+    SELECT '{name}' AS column_name, {name != "destination_number"} AS in_source,
+           count(text) AS filled_values, count(text) - count(value) AS lost_values,
+           min(text) FILTER (value IS NULL) AS example
+    FROM (SELECT to_json(raw) ->> '{name}' AS text, {name} AS value FROM ({_LEGACY_WITH_ORIGINALS}))
+    """
+    for name in SOURCE_CALLS.names
+)

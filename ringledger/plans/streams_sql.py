@@ -65,7 +65,8 @@ GROUP BY ALL
 """
 
 STREAM_QUEUE_DEPTH_ALERTS = f"""{SERIES}, gaps AS (
-    SELECT *, lag(value) OVER in_order < 80 OR ts > lag(ts) OVER in_order + INTERVAL 5 MINUTE AS opens
+    SELECT *, lag(value) OVER in_order < 80
+              OR ts > lag(ts) OVER in_order + INTERVAL 5 MINUTE AS opens
     FROM points WHERE metric = 'workqueue_depth' AND {MAIN_ENDPOINT}
     WINDOW in_order AS (PARTITION BY labels ORDER BY ts)
 ), numbered AS (

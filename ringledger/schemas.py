@@ -46,15 +46,12 @@ SOURCE_CALLS = schema_of(
     created_at=TIME,
 )
 
-# The canonical form in the lake: ids and times are text, money is a 32-bit float.
+# The canonical form in the lake: ids and times are text, money is a 32-bit float. Parsed calls
+# are one step short of it, with their times not yet written out.
 CANONICAL_CUSTOMERS = schema_of(*SOURCE_CUSTOMERS, registration_date=TEXT)
+PARSED_CALLS = schema_of(*SOURCE_CALLS, cdr_id=TEXT, cost=FloatType())
 CANONICAL_CALLS = schema_of(
-    *SOURCE_CALLS,
-    cdr_id=TEXT,
-    call_start_time=TEXT,
-    call_end_time=TEXT,
-    cost=FloatType(),
-    created_at=TEXT,
+    *PARSED_CALLS, call_start_time=TEXT, call_end_time=TEXT, created_at=TEXT
 )
 
 # The lake seen as tables: its listing, and its rows with the file or extract they came from.

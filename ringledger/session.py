@@ -1,12 +1,14 @@
 """Spark sessions for the library's jobs."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkRuntimeError
 from pyspark.sql import SparkSession
 
-from ringledger.settings import ObjectStore
+from ringledger.settings import Env, ObjectStore
 
 # No result depends on these; the library gives the same answers in a caller's own session.
 SESSION_DEFAULTS = {
@@ -15,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of each column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job that writes many reports compiles more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -23,6 +27,19 @@ def builder(app_name: str) -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS)
 
 
+@contextmanager
+def job_session(job: str, spark: SparkSession | None, env: Env) -> Iterator[SparkSession]:
+    """A session that can reach the environment's bucket.
+
+    One that is given or already running is left open; otherwise one is started and stopped again.
+    """
+    with ExitStack() as own:
+        session = spark or _running_session()
+        session = session or own.enter_context(builder(f"ringledger-{job}").getOrCreate())
+        use_object_store(session, ObjectStore.from_env(env))
+        yield session
+
+
 def use_object_store(spark: SparkSession, store: ObjectStore) -> None:
     """Let the session reach a bucket. Call this before the session first touches that bucket."""
     for name, value in store.hadoop_options().items():
@@ -36,3 +53,10 @@ def run_together[T](
     with ThreadPoolExecutor(width) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def _running_session() -> SparkSession | None:
+    try:
+        return SparkSession.active()
+    except PySparkRuntimeError:
+        return None

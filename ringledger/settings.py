@@ -20,10 +20,21 @@ DEFAULT_BUCKET = "telecom-cdr-data"
 TRUE_WORDS = ("1", "true", "yes", "y", "on")
 
 
+class SettingsError(ValueError):
+    """A setting has a value that no job can run with."""
+
+
 def flag(env: Env, name: str) -> bool:
     return env.get(name, "").strip().lower() in TRUE_WORDS
 
 
+def whole_number(env: Env, name: str, default: int) -> int:
+    try:
+        return int(env.get(name) or default)
+    except ValueError:
+        raise SettingsError(f"{name} must be a whole number, not {env[name]!r}") from None
+
+
 def given(env: Env, **variables: str) -> dict[str, str]:
     """Keyword arguments for those of ``argument=VARIABLE`` that the environment fills."""
     return {argument: env[name] for argument, name in variables.items() if env.get(name)}
@@ -69,6 +80,8 @@ class LakeLayout:
     customer_prefix: str = "customer-data"
     report_prefix: str = "cdr-report-csv"
     manifest_prefix: str = "run-manifests"
+    mark_prefix: str = "extract-marks"
+    validation_prefix: str = "validated-calls"
 
     @classmethod
     def from_env(cls, env: Env) -> Self:
@@ -96,7 +109,7 @@ class Run:
     def __post_init__(self) -> None:
         # The id names a folder that gets replaced, so it must not be able to point elsewhere.
         if not re.fullmatch(r"[^\W_][\w.+-]*", self.id):
-            raise ValueError(f"A run id must be a plain folder name, not {self.id!r}")
+            raise SettingsError(f"A run id must be a plain folder name, not {self.id!r}")
 
     @classmethod
     def at(cls, clock: datetime | None = None, run_id: str | None = None) -> Self:
@@ -109,8 +122,12 @@ class Run:
 
     @classmethod
     def from_env(cls, env: Env) -> Self:
-        clock = env.get("RUN_CLOCK")
-        return cls.at(datetime.fromisoformat(clock) if clock else None, env.get("RUN_ID"))
+        text = env.get("RUN_CLOCK")
+        try:
+            clock = datetime.fromisoformat(text) if text else None
+        except ValueError:
+            raise SettingsError(f"RUN_CLOCK must be an ISO 8601 time, not {text!r}") from None
+        return cls.at(clock, env.get("RUN_ID"))
 
 
 @dataclass(frozen=True)
@@ -123,9 +140,9 @@ class ExtractSettings:
 
     def __post_init__(self) -> None:
         if self.mode not in EXTRACT_MODES:
-            raise ValueError(f"The extract mode must be one of {EXTRACT_MODES}, not {self.mode!r}")
+            raise SettingsError(f"The extract mode is one of {EXTRACT_MODES}, not {self.mode!r}")
         if self.mode == "incremental" and self.hours < 1:
-            raise ValueError(f"An incremental extract covers at least 1 hour, not {self.hours}")
+            raise SettingsError(f"An incremental extract covers at least 1 hour, not {self.hours}")
 
     @classmethod
     def from_env(cls, env: Env) -> Self:
@@ -133,7 +150,7 @@ class ExtractSettings:
             lake=LakeLayout.from_env(env),
             run=Run.from_env(env),
             mode=(env.get("EXTRACT_MODE") or cls.mode).strip().lower(),
-            hours=int(env.get("INCREMENTAL_HOURS") or cls.hours),
+            hours=whole_number(env, "INCREMENTAL_HOURS", cls.hours),
             single_file=flag(env, "SINGLE_FILE_OUTPUT"),
         )
 

@@ -12,8 +12,8 @@ CSV_FORMAT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Spark reads "" as null unless null is given a spelling of its own, which no file ever uses.
-UNUSED_NULL_SPELLING = "￿￾"
+# Spark reads "" as null unless null has a spelling of its own: here two Unicode non-characters.
+UNUSED_NULL_SPELLING = chr(0xFFFF) + chr(0xFFFE)
 
 
 def write_parquet(rows: DataFrame, path: str, single_file: bool = False) -> int:

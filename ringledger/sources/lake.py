@@ -1,15 +1,18 @@
 """The lake: its listing, the calls in its runs, and which run is the newest."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringledger import schemas
 from ringledger.functions.object_keys import PARQUET_SUFFIX, folder_of, prefix_of
+from ringledger.functions.times import in_utc
 from ringledger.operators.conform import conform, no_rows
+from ringledger.schemas import CANONICAL_CALLS, LAKE_CALLS, LAKE_OBJECTS, TEXT, schema_of
 from ringledger.sources.storage import Folder, glob_escape
+from ringledger.sources.tables import read_tables
 
 
 class NoInputError(RuntimeError):
@@ -35,33 +38,37 @@ class FileLake:
         """Spark's listing leaves out empty files and hidden names, such as unfinished writes."""
         root = Folder(self.spark, self.root)
         if not root.holds(prefix):
-            return no_rows(self.spark, schemas.LAKE_OBJECTS)
+            return no_rows(self.spark, LAKE_OBJECTS)
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         return files.load(glob_escape(root / prefix)).select(
             _key_below(root, F.col("path")).alias("object_key"),
-            F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("last_modified"),
+            in_utc(F.col("modificationTime")).alias("last_modified"),
             F.col("length").alias("size_bytes"),
         )
 
-    def calls(self, folder: str) -> DataFrame:
-        return self._read(folder, recursive=False)
+    def calls(self, folder: str, recursive: bool = False) -> DataFrame:
+        """With ``recursive``, the calls of every run below ``folder``, finished or not."""
+        root = Folder(self.spark, self.root)
+        if not root.holds(folder):
+            return no_rows(self.spark, LAKE_CALLS)
+        # The path comes as a URI, in which a plus sign stands for itself and not for a space.
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        return self._scan([folder], recursive).withColumn("object_key", _key_below(root, path))
 
-    def all_calls(self, prefix: str) -> DataFrame:
-        """The calls of every run below a prefix, finished or not."""
-        return self._read(prefix, recursive=True)
+    def runs(self, folders: Sequence[str]) -> DataFrame:
+        """The calls in some run folders, each with its ``run`` as ``YYYY/MM/DD/run_<id>``."""
+        if not folders:
+            return no_rows(self.spark, schema_of(*CANONICAL_CALLS, run=TEXT))
+        run = F.substring_index(F.substring_index("_metadata.file_path", "/", -5), "/", 4)
+        return self._scan(folders, recursive=False).withColumn("run", run)
 
-    def _read(self, folder: str, recursive: bool) -> DataFrame:
+    def _scan(self, folders: Sequence[str], recursive: bool) -> DataFrame:
         root = Folder(self.spark, self.root)
-        if not root.holds(folder):
-            return no_rows(self.spark, schemas.LAKE_CALLS)
-        calls = self.spark.read.schema(schemas.CANONICAL_CALLS).parquet(
-            glob_escape(root / folder),
+        return self.spark.read.schema(CANONICAL_CALLS).parquet(
+            *(glob_escape(root / folder) for folder in folders),
             pathGlobFilter=f"*{PARQUET_SUFFIX}",
             recursiveFileLookup=recursive,
         )
-        # The path comes as a URI, in which a plus sign stands for itself and not for a space.
-        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        return calls.withColumn("object_key", _key_below(root, path))
 
 
 def _key_below(root: Folder, path: Column) -> Column:
@@ -75,6 +82,10 @@ class CatalogLake:
     listing: DataFrame
     rows: DataFrame
 
+    @classmethod
+    def in_folder(cls, spark: SparkSession, folder: str) -> Self:
+        return cls(*read_tables(spark, folder, "lake_objects", "lake_cdr"))
+
     def objects(self, prefix: str) -> DataFrame:
         return self.listing.where(F.col("object_key").startswith(f"{prefix}/"))
 
@@ -82,7 +93,7 @@ class CatalogLake:
         key = F.col("object_key")
         # The first test is implied by the second, but only the first can reach the scan.
         in_folder = self.rows.where(key.startswith(f"{folder}/") & (folder_of(key) == folder))
-        return conform(in_folder, schemas.LAKE_CALLS)
+        return conform(in_folder, LAKE_CALLS)
 
 
 def newest_objects(objects: DataFrame) -> DataFrame:

@@ -166,9 +166,9 @@ class CallSessions(StreamJob):
     def apply(self, calls: DataFrame, batch: int) -> None:
         # Calls in one slot of the gap's length share a session, so they are summed before any
         # shuffle. However busy a customer is, that leaves a few dozen rows a day to sort.
-        slots = self._united(calls.withColumn("slot", slot_of(F.col("first_start"), self.gap)), "slot")
+        slotted = calls.withColumn("slot", slot_of(F.col("first_start"), self.gap))
         with scratch(self.spark) as steps:
-            arriving = steps.keep(slots, earliest=F.min("first_start"))
+            arriving = steps.keep(self._united(slotted, "slot"), earliest=F.min("first_start"))
             if not arriving.count:
                 return
             within_reach = self.sessions.read(

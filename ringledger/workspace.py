@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -42,6 +42,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """:func:`materialize` the rows, and work out an aggregate of them in the same pass."""
+    seen = Observation()
+    return materialize(rows.observe(seen, aggregate.alias("figure"))), seen.get["figure"]
+
+
 @dataclass(frozen=True)
 class Kept:
     """A table in a :class:`Scratch`, with the figures that were taken while writing it."""
@@ -63,6 +69,7 @@ class Scratch:
     broadcast a small one before it starts to shuffle the other side of a join.
     """
 
+    spark: SparkSession
     path: str
 
     def keep(self, rows: DataFrame, **aggregates: Column) -> Kept:
@@ -71,7 +78,12 @@ class Scratch:
         aggregates["count"] = F.count(F.lit(1))
         figures = (aggregate.alias(name) for name, aggregate in aggregates.items())
         rows.observe(seen, *figures).write.parquet(path)
-        return Kept(rows.sparkSession.read.schema(rows.schema).parquet(path), path, seen.get)
+        return Kept(self.spark.read.schema(rows.schema).parquet(path), path, seen.get)
+
+    def union(self, tables: Sequence[Kept]) -> DataFrame:
+        """The rows of several tables with the same columns, as a single scan."""
+        reader = self.spark.read.schema(tables[0].rows.schema)
+        return reader.parquet(*(table.path for table in tables))
 
 
 @contextmanager
@@ -79,4 +91,4 @@ def scratch(spark: SparkSession) -> Iterator[Scratch]:
     """A new :class:`Scratch` in the shared folder, removed again on leaving the block."""
     root = Folder(spark, shared_root(spark))
     with root.staging() as name:
-        yield Scratch(root / name)
+        yield Scratch(spark, root / name)

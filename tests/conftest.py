@@ -4,19 +4,25 @@ from pathlib import Path
 import pytest
 
 from ringledger.session import builder
+from ringledger.settings import LakeLayout
+from tests.odd_tables import odd_tables
+from tests.support import write_tables
 
-pytest.register_assert_rewrite("tests.support")
+# Tests run thousands of tiny jobs, for which the JVM's quick compiler is the faster one.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a zone with daylight saving, since no result may depend on the zone."""
     session = (
         builder("ringledger-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -25,7 +31,36 @@ def spark():
     return session
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    """Treat every table as large, so that joins shuffle and busy keys get salted."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the table folders of each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def data_dir(data_root):
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(odd_tables(), ()))
+
+
+@pytest.fixture
+def lake(tmp_path):
+    """An empty lake, at a path that needs escaping in a URI."""
+    return LakeLayout(str(tmp_path / "our lake+1"))

@@ -14,7 +14,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType, TimestampNTZType
 
 from ringledger.plans.catalog import QUERIES
-from ringledger.schemas import TABLES
+from ringledger.schemas import SOURCE_CALLS, TABLES, TEXT, schema_of
+
+LEGACY_COLUMNS = [*(name for name in SOURCE_CALLS.names if name != "destination_number"), "remark"]
+SCHEMAS = TABLES | {"cdr_legacy": schema_of(**dict.fromkeys(LEGACY_COLUMNS, TEXT))}
 
 at = datetime.fromisoformat
 
@@ -24,14 +27,15 @@ def arrow_table(schema, rows):
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     readers = {TimestampNTZType: at, DecimalType: Decimal}
 
-    def typed(row):
+    def typed(name, value):
+        read = readers.get(type(schema[name].dataType))
+        return read(value) if read and isinstance(value, str) else value
+
+    def record(row):
         values = row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True))
-        return {
-            name: readers.get(type(schema[name].dataType), str)(value) if isinstance(value, str) else value
-            for name, value in values.items()
-        }
+        return {name: typed(name, value) for name, value in values.items()}
 
-    return pa.Table.from_pylist([typed(row) for row in rows], to_arrow_schema(schema)), schema
+    return pa.Table.from_pylist([record(row) for row in rows], to_arrow_schema(schema)), schema
 
 
 def frame(spark, schema, rows):
@@ -43,7 +47,7 @@ def write_tables(folder, **tables):
     """Write the library's tables from rows, and return the folder as text."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     for name, rows in tables.items():
-        pq.write_table(arrow_table(TABLES[name], rows)[0], f"{folder}/{name}.parquet")
+        pq.write_table(arrow_table(SCHEMAS[name], rows)[0], f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -83,12 +87,24 @@ def assert_rows(actual, expected):
     assert len(left) == len(right)
 
 
-def assert_matches_sql(result, folder, statement):
+def assert_matches_sql(result, folder, statement, may_be_empty=False):
     columns, rows = run_sql(folder, statement)
+    assert rows or may_be_empty
     assert result.columns == columns
     assert_rows(result, rows)
 
 
+def column(rows, name):
+    """One column's values, in the order of the rows."""
+    return [row[name] for row in rows.collect()]
+
+
+def files_in(folder, pattern="**/*"):
+    """The sorted relative names of the visible files below a folder."""
+    found = (path for path in Path(folder).glob(pattern) if path.is_file())
+    return sorted(str(path.relative_to(folder)) for path in found if path.name[0] != ".")
+
+
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 

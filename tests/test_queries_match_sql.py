@@ -1,12 +1,35 @@
-"""Every ready-made query that SQL can state, against DuckDB on the shared tables."""
+"""Every ready-made query that SQL can state, against DuckDB on ordinary, odd and empty tables."""
 
 import pytest
 
 from ringledger.plans.catalog import QUERIES
-from tests.support import assert_matches_sql, sql_of
+from ringledger.sources.lake import NoInputError
+from tests.support import assert_matches_sql, plan_of, sql_of
 
+WITH_SQL = [name for name in QUERIES if sql_of(name)]
+NEED_A_RUN = ("analytics_report_run", "etl_then_analytics", "latest_run_scan")
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "CollectLimit")
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_matches_its_sql(spark, data_root, name):
-    folder = str(data_root / "sf0.01")
-    assert_matches_sql(QUERIES[name](spark, folder), folder, sql_of(name))
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_ordinary_tables(spark, data_dir, name):
+    result = QUERIES[name](spark, data_dir)
+    assert [step for step in UNSCALABLE_STEPS if step in plan_of(result)] == []
+    assert_matches_sql(result, data_dir, sql_of(name))
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_odd_tables_taken_as_large(spark, odd_dir, no_broadcast, name):
+    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, sql_of(name))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_dir, name):
+    if name in NEED_A_RUN:
+        with pytest.raises(NoInputError, match="cdr-data/"):
+            QUERIES[name](spark, empty_dir)
+    elif sql_of(name):
+        result = QUERIES[name](spark, empty_dir)
+        assert_matches_sql(result, empty_dir, sql_of(name), may_be_empty=True)
+    else:
+        assert QUERIES[name](spark, empty_dir).collect() == []
