@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +40,7 @@ def _rules() -> dict[str, Column]:
     duration = F.col("duration_seconds")
     start, end = F.col("call_start_time"), F.col("call_end_time")
     return {
-        "missing_value": F.greatest(*(F.isnull(name) for name in REQUIRED_COLUMNS)),
+        "missing_value": reduce(or_, map(F.isnull, REQUIRED_COLUMNS)),
         "unknown_customer": F.isnotnull("customer_id") & F.isnull("known"),
         "ends_before_start": end < start,
         "negative_duration": duration < 0,

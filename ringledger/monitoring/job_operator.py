@@ -4,6 +4,9 @@ Counts have one row per minute (``eval_time``), rates one per sliding five-minut
 (``window_start``), and single figures one per dashboard range (``range_start``).
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +54,7 @@ def of_work_queues(*metrics: str, queues: tuple[str, ...] = QUEUES) -> Column:
 def is_counter() -> Column:
     """Selects the metrics that only rise, apart from restarts."""
     name = F.col("metric")
-    has_suffix = F.greatest(*(name.endswith(suffix) for suffix in COUNTER_SUFFIXES))
+    has_suffix = reduce(or_, (name.endswith(suffix) for suffix in COUNTER_SUFFIXES))
     return has_suffix & ~name.endswith("_running_count")
 
 

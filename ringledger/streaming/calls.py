@@ -16,7 +16,7 @@ from ringledger.operators.intervals import number_islands
 from ringledger.schemas import CANONICAL_CALLS, schema_of
 from ringledger.sinks.keyed_table import KeyedTable
 from ringledger.sources.storage import Folder
-from ringledger.streaming.base import StreamJob
+from ringledger.streaming.base import StreamJob, upsert_into
 from ringledger.workspace import scratch
 
 
@@ -59,7 +59,7 @@ class HourlyServiceMetrics(StreamJob):
         # Streams cannot count distinct values, but they can count each customer's first call of
         # the hour. That keeps one small state entry per customer, and no set per hour.
         first_calls = calls.select(*self.KEYS, "customer_id").dropna(subset="customer_id")
-        return (
+        hours = (
             calls.select(*self.KEYS, "duration_seconds", "cost", F.lit(1).alias("call"))
             .unionByName(first_calls.dropDuplicates(), allowMissingColumns=True)
             .groupBy(*self.KEYS)
@@ -69,9 +69,8 @@ class HourlyServiceMetrics(StreamJob):
                 F.sum("duration_seconds").alias("total_seconds"),
                 F.sum("cost").alias("total_revenue"),
             )
-            .writeStream.outputMode("update")
-            .foreachBatch(self.hours.upsert)
         )
+        return upsert_into(self.hours, hours)
 
     def read(self) -> DataFrame:
         return self.hours.read()
@@ -91,19 +90,15 @@ class ChurnRisk(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         # The sets hold product names, so they grow with the catalogue and not with the calls.
-        return (
-            stream.groupBy("customer_id")
-            .agg(
-                F.count("*").alias("total_calls"),
-                F.sum("cost").alias("total_spent"),
-                F.size(F.collect_set("service_type")).alias("service_types_used"),
-                F.size(F.collect_set("call_type")).alias("call_types_used"),
-                F.max("call_start_time").alias("last_call_time"),
-            )
-            .withColumn("churn_risk_level", risk_level(F.col("total_calls")))
-            .writeStream.outputMode("update")
-            .foreachBatch(self.customers.upsert)
+        activity = stream.groupBy("customer_id").agg(
+            F.count("*").alias("total_calls"),
+            F.sum("cost").alias("total_spent"),
+            F.size(F.collect_set("service_type")).alias("service_types_used"),
+            F.size(F.collect_set("call_type")).alias("call_types_used"),
+            F.max("call_start_time").alias("last_call_time"),
         )
+        rated = activity.withColumn("churn_risk_level", risk_level(F.col("total_calls")))
+        return upsert_into(self.customers, rated)
 
     def read(self) -> DataFrame:
         return self.customers.read()

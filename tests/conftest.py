@@ -6,7 +6,7 @@ import pytest
 from ringledger.session import builder
 from ringledger.settings import LakeLayout
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import without_broadcast, write_tables
 
 # Tests run thousands of tiny jobs, for which the JVM's quick compiler is the faster one.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -33,10 +33,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def no_broadcast(spark):
-    """Treat every table as large, so that joins shuffle and busy keys get salted."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with without_broadcast(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -1,35 +1,81 @@
 """Every ready-made query that SQL can state, against DuckDB on ordinary, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
+
 import pytest
 
 from ringledger.plans.catalog import QUERIES
 from ringledger.sources.lake import NoInputError
-from tests.support import assert_matches_sql, plan_of, sql_of
+from tests.support import assert_rows, plan_of, run_sql, sql_of, without_broadcast
 
 WITH_SQL = [name for name in QUERIES if sql_of(name)]
 NEED_A_RUN = ("analytics_report_run", "etl_then_analytics", "latest_run_scan")
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "CollectLimit")
 
 
+class Answer(NamedTuple):
+    columns: list
+    rows: list
+    plan: str
+
+
+def answer_all(request, spark, folder):
+    """Run the queries of all selected tests that use a fixture; side by side, as they are small."""
+
+    def answer(name):
+        result = QUERIES[name](spark, folder)
+        return Answer(result.columns, result.collect(), plan_of(result))
+
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(answer, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def ordinary_answers(request, spark, data_dir):
+    return answer_all(request, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def odd_answers(request, spark, odd_dir):
+    with without_broadcast(spark):
+        return answer_all(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_answers(request, spark, empty_dir):
+    return answer_all(request, spark, empty_dir)
+
+
+def assert_is_right(answer, folder, name):
+    columns, rows = run_sql(folder, sql_of(name))
+    assert answer.columns == columns
+    assert_rows(answer.rows, rows)
+    assert [step for step in UNSCALABLE_STEPS if step in answer.plan] == []
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_ordinary_tables(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert [step for step in UNSCALABLE_STEPS if step in plan_of(result)] == []
-    assert_matches_sql(result, data_dir, sql_of(name))
+def test_on_ordinary_tables(ordinary_answers, data_dir, name):
+    answer = ordinary_answers[name].result()
+    assert answer.rows
+    assert_is_right(answer, data_dir, name)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_tables_taken_as_large(spark, odd_dir, no_broadcast, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, sql_of(name))
+def test_on_odd_tables_taken_as_large(odd_answers, odd_dir, name):
+    answer = odd_answers[name].result()
+    assert answer.rows
+    assert_is_right(answer, odd_dir, name)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
+def test_on_empty_tables(empty_answers, empty_dir, name):
     if name in NEED_A_RUN:
         with pytest.raises(NoInputError, match="cdr-data/"):
-            QUERIES[name](spark, empty_dir)
+            empty_answers[name].result()
     elif sql_of(name):
-        result = QUERIES[name](spark, empty_dir)
-        assert_matches_sql(result, empty_dir, sql_of(name), may_be_empty=True)
+        assert_is_right(empty_answers[name].result(), empty_dir, name)
     else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+        assert empty_answers[name].result().rows == []
