@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.object_keys import SUCCESS_MARKER, file_name, folder_of
-from ringledger.functions.times import HOUR, slot_of
+from ringledger.functions.times import MINUTE, slot_of
 from ringledger.operators.joins import salted_join
 from ringledger.operators.ordered import with_previous
 
@@ -54,12 +54,12 @@ def later_than_stored(arriving: DataFrame, stored: DataFrame) -> DataFrame:
 
 def repriced_calls(copies: DataFrame) -> DataFrame:
     """Every copy whose cost differs from that of the copy before it; null counts as a value."""
-    hour_written = slot_of(F.col("last_modified"), HOUR)
+    minute_written = slot_of(F.col("last_modified"), MINUTE)
     paired = with_previous(
         copies.select("cdr_id", "cost", *COPY_ORDER),
         keys=["cdr_id"],
         order=COPY_ORDER,
-        block=hour_written,
+        block=minute_written,
         columns=["object_key", "cost"],
     )
     changed = F.isnotnull("previous") & ~F.col("cost").eqNullSafe(F.col("previous.cost"))

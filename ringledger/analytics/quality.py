@@ -13,10 +13,11 @@ from ringledger.functions.times import DAY, HOUR, MINUTE, WEEK, day_of, seconds_
 from ringledger.operators.joins import salted_join, with_group_aggregates
 
 REQUIRED_COLUMNS = ("customer_id", "call_start_time", "call_end_time", "duration_seconds", "cost")
-# What a record says about the call itself; its id and arrival time say nothing.
+# What a record says about the call itself; its id and arrival time say nothing. The start comes
+# first because it nearly always settles a comparison, which keeps sorts on these columns cheap.
 CALL_FACTS = (
-    "customer_id",
     "call_start_time",
+    "customer_id",
     "call_end_time",
     "duration_seconds",
     "call_type",

@@ -4,8 +4,7 @@ Text compares exactly and a null key is a group of its own. Sums and means skip
 null without values.
 """
 
-from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -29,33 +28,36 @@ GRAIN = ("customer_id", "service_type", "call_type")
 MEASURES = ("calls", "priced_calls", "revenue", "timed_calls", "seconds")
 
 
-@dataclass(frozen=True)
 class CallReports:
     """The reports on one set of calls, from the source or from the lake.
 
-    All of them derive from *tallies*: counts and sums by customer, service and call type.
+    All of them derive from *tallies*: counts and sums by customer, service and call type. Costs
+    count as the lake stores them, as 32-bit floats, so that a report on the source agrees with
+    one on its extract. With ``exact`` they keep their own type instead.
+
+    Each report scans the calls for just the columns that it needs, unless :meth:`share_scan`
+    was called first.
     """
 
-    tallies: DataFrame
-    services: DataFrame
-    customers: DataFrame
+    def __init__(self, calls: DataFrame, exact: bool = False) -> None:
+        self._tallies = as_tallies(calls, exact=exact)
 
-    @classmethod
-    def on(cls, calls: DataFrame, exact: bool = False) -> Self:
-        """Reports that each scan the calls for just the columns that they need.
+    def share_scan(self) -> Self:
+        """Scan and condense the calls now, so that any number of reports share that work."""
+        self._tallies = materialize(merge_tallies(self._tallies, *GRAIN))
+        totals = (_per_service(self._tallies), _per_customer(self._tallies))
+        self._services, self._customers = run_together(
+            self._tallies.sparkSession, [partial(materialize, total) for total in totals]
+        )
+        return self
 
-        Costs count as the lake stores them, as 32-bit floats, so that a report on the source
-        agrees with one on its extract. With ``exact`` they keep their own type instead.
-        """
-        tallies = as_tallies(calls, exact=exact)
-        return cls(tallies, _per_service(tallies), _per_customer(tallies))
+    @cached_property
+    def _services(self) -> DataFrame:
+        return _per_service(self._tallies)
 
-    @classmethod
-    def in_one_scan(cls, calls: DataFrame, exact: bool = False) -> Self:
-        """Scan and condense the calls now, so that any number of reports share that work."""
-        tallies = materialize(merge_tallies(as_tallies(calls, exact=exact), *GRAIN))
-        totals = [partial(materialize, total(tallies)) for total in (_per_service, _per_customer)]
-        return cls(tallies, *run_together(calls.sparkSession, totals))
+    @cached_property
+    def _customers(self) -> DataFrame:
+        return _per_customer(self._tallies)
 
     def by_name(self, name: str) -> DataFrame:
         """One of ``REPORTS``."""
@@ -73,7 +75,7 @@ class CallReports:
 
     def revenue_by_call_type(self) -> DataFrame:
         """Revenue and calls per call type, highest revenue first."""
-        report = merge_tallies(self.tallies, "call_type").select(
+        report = merge_tallies(self._tallies, "call_type").select(
             "call_type",
             F.col("revenue").alias("total_revenue"),
             F.try_divide("revenue", "priced_calls").alias("avg_revenue_per_call"),
@@ -83,15 +85,15 @@ class CallReports:
 
     def service_metrics(self) -> DataFrame:
         """Volume, reach, minutes and revenue per service, highest revenue first."""
-        return _ranked(self.services, "total_revenue")
+        return _ranked(self._services, "total_revenue")
 
     def customer_usage(self) -> DataFrame:
         """Each calling customer's calls, minutes, spending and variety, biggest spenders first."""
-        return _ranked(self.customers, "total_spent")
+        return _ranked(self._customers, "total_spent")
 
     def customer_activity(self) -> DataFrame:
         """Each calling customer's calls, spending and variety, in no order."""
-        return self.customers.drop("total_minutes")
+        return self._customers.drop("total_minutes")
 
     def churn_risk(
         self, high_below: int = HIGH_RISK_BELOW, medium_below: int = MEDIUM_RISK_BELOW
@@ -106,7 +108,7 @@ class CallReports:
 
     def summary(self) -> DataFrame:
         """The headline figures, as exactly one row."""
-        return headline_figures(self.tallies)
+        return headline_figures(self._tallies)
 
 
 def as_tallies(calls: DataFrame, *extra_keys: Column, exact: bool = False) -> DataFrame:

@@ -45,7 +45,7 @@ def run_analytics(
     """
     layout = settings.lake
     run = newest_run(lake or FileLake(spark, layout.root), layout.cdr_prefix)
-    reports = CallReports.in_one_scan(run.calls)
+    reports = CallReports(run.calls).share_scan()
     root = layout.path(f"{layout.report_prefix}/{settings.run.id}")
     origin = {"generated_at": str(settings.run.clock), "source_object": run.object_key}
 
@@ -89,7 +89,7 @@ class PublishedReports:
 
     @cached_property
     def _blank(self) -> CallReports:
-        return CallReports.on(no_rows(self.spark, CANONICAL_CALLS))
+        return CallReports(no_rows(self.spark, CANONICAL_CALLS))
 
     def _in_long_form(self, name: str) -> DataFrame:
         report = self.report(name)

@@ -12,7 +12,8 @@ from ringledger.workspace import materialize
 HOURS_PER_WEEK = WEEK // HOUR
 # At this many calls, a service's own weekly rhythm counts as much as that of all services.
 CALLS_TO_TRUST = 5000
-# The trend may at most halve or double a service's usual volume.
+# The trend is read from this many recent weeks, and may at most halve or double the volume.
+TREND_WEEKS = 6
 GROWTH_LIMIT = 2.0
 
 
@@ -20,33 +21,14 @@ def forecast_week(calls: DataFrame, start: datetime, weeks: int = 12) -> DataFra
     """For each service seen before ``start`` and each of the next 168 hours, the expected calls.
 
     The forecast is the usual count for that hour of the week over the last ``weeks``, times the
-    trend of the weekly totals. Counts far above their hour's median are cut down first, so that a
-    surge like New Year's Eve is not expected again. Later calls only fill ``actual_calls``.
+    trend of the weekly totals. A service with few calls borrows the weekly rhythm of all services.
+    Later calls only fill ``actual_calls``.
     """
-    hours = _hourly_calls(calls, start, weeks)
-    past_calls = F.when(F.col("week") < 0, F.col("calls"))
-    same_hour = Window.partitionBy("service_type", "hour_of_week")
-    median = F.median(past_calls).over(same_hour)
-    ceiling = 1.5 * median + 3 * F.sqrt(median + 1)
-    hours = hours.withColumn("tamed", F.when(past_calls > ceiling, ceiling).otherwise(past_calls))
-    hours = hours.withColumn("usual", F.zeroifnull(F.avg("tamed").over(same_hour)))
-
     service = Window.partitionBy("service_type")
-    same_week = Window.partitionBy("service_type", "week")
-    level = F.when(
-        F.count("tamed").over(same_week) == HOURS_PER_WEEK,
-        F.try_divide(F.sum("tamed").over(same_week), F.sum("usual").over(same_week)),
-    )
-    trend = F.coalesce(F.regr_intercept("level", "week").over(service), F.lit(1.0))
     evidence = F.zeroifnull(F.sum("tamed").over(service))
     coming = (
-        hours.withColumn("level", level)
-        .withColumns(
-            {
-                "growth": F.least(F.greatest(trend, F.lit(1 / GROWTH_LIMIT)), F.lit(GROWTH_LIMIT)),
-                "trust": evidence / (evidence + CALLS_TO_TRUST),
-            }
-        )
+        _with_growth(_with_usual_calls(_hourly_calls(calls, start, weeks)))
+        .withColumn("trust", evidence / (evidence + CALLS_TO_TRUST))
         .where(F.col("week") == 0)
         .withColumn("of_all", F.sum("usual").over(Window.partitionBy("hour_of_week")))
     )
@@ -61,6 +43,34 @@ def forecast_week(calls: DataFrame, start: datetime, weeks: int = 12) -> DataFra
     )
 
 
+def _with_usual_calls(hours: DataFrame) -> DataFrame:
+    """Add the past hours' ``tamed`` counts, and their ``usual`` mean per hour of the week.
+
+    A count far above its hour's median is replaced by that median, so that a surge like New
+    Year's Eve is not expected again.
+    """
+    past_calls = F.when(F.col("week") < 0, F.col("calls"))
+    same_hour = Window.partitionBy("service_type", "hour_of_week")
+    median = F.col("median")
+    is_surge = past_calls > 1.25 * median + 4 * F.sqrt(median + 1)
+    return (
+        hours.withColumn("median", F.median(past_calls).over(same_hour))
+        .withColumn("tamed", F.when(is_surge, median).otherwise(past_calls))
+        .withColumn("usual", F.zeroifnull(F.avg("tamed").over(same_hour)))
+    )
+
+
+def _with_growth(hours: DataFrame) -> DataFrame:
+    """Add ``growth``: where a line through the recent whole weeks puts the next, against usual."""
+    same_week = Window.partitionBy("service_type", "week")
+    is_whole = F.count("tamed").over(same_week) == HOURS_PER_WEEK
+    level = F.try_divide(F.sum("tamed").over(same_week), F.sum("usual").over(same_week))
+    trend = F.regr_intercept("level", "week").over(Window.partitionBy("service_type"))
+    at_least = F.greatest(F.coalesce(trend, F.lit(1.0)), F.lit(1 / GROWTH_LIMIT))
+    recent = hours.withColumn("level", F.when(is_whole & (F.col("week") >= -TREND_WEEKS), level))
+    return recent.withColumn("growth", F.least(at_least, F.lit(GROWTH_LIMIT)))
+
+
 def _hourly_calls(calls: DataFrame, start: datetime, weeks: int) -> DataFrame:
     """Each known service's calls in every ``hour``, counted from ``start``, quiet hours included.
 

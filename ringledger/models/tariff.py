@@ -20,6 +20,9 @@ PRODUCT = ["call_type", "service_type"]
 MODIFIERS = ["plan_type", "hour"]
 # A factor is pulled towards one as if this many calls had shown no effect.
 PRIOR_CALLS = 20
+# A product counts as priced by time only if minutes explain this share of its costs' variance.
+# A chance slope among messages would otherwise explode on one with an absurd duration.
+LEAST_EXPLAINED = 0.1
 
 
 def describe_calls(calls: DataFrame, customers: DataFrame) -> DataFrame:
@@ -82,7 +85,7 @@ def _weighted_sums(priced: DataFrame) -> DataFrame:
     """
     x, y = F.col("minutes"), F.col("cost").cast("double")
     w = 1 / ((1 + x) * (1 + x))
-    terms = {"w": w, "wx": w * x, "wy": w * y, "wxx": w * x * x, "wxy": w * x * y}
+    terms = {"w": w, "wx": w * x, "wy": w * y, "wxx": w * x * x, "wxy": w * x * y, "wyy": w * y * y}
     return (
         priced.dropna(subset="minutes")
         .groupBy(*PRODUCT, *MODIFIERS)
@@ -91,14 +94,18 @@ def _weighted_sums(priced: DataFrame) -> DataFrame:
 
 
 def _fit_lines(cells: DataFrame) -> DataFrame:
-    """A line per product, per call type and overall. It is flat where durations do not vary."""
+    """A line per product, per call type and overall. It is flat unless time is charged for."""
 
     def mean(term: str) -> Column:
         return F.sum(term) / F.sum("w")
 
-    variance = mean("wxx") - mean("wx") * mean("wx")
-    slope = F.try_divide(mean("wxy") - mean("wx") * mean("wy"), variance)
-    rate = F.greatest(F.when(variance > 1e-9, slope), F.lit(0.0))
+    def covariance(a: str, b: str) -> Column:
+        return mean(f"w{a}{b}") - mean(f"w{a}") * mean(f"w{b}")
+
+    xx, xy, yy = covariance("x", "x"), covariance("x", "y"), covariance("y", "y")
+    slope = F.when(xx > 1e-9, F.try_divide(xy, xx))
+    explained = F.try_divide(slope * xy, yy)
+    rate = F.when((slope > 0) & (explained >= LEAST_EXPLAINED), slope).otherwise(0.0)
     line = F.struct(
         (mean("wy") - rate * mean("wx")).alias("fee"),
         rate.alias("rate"),

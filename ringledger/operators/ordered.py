@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringledger.functions.times import DAY, slot_of
+from ringledger.functions.times import HOUR, slot_of
 
 
 def with_previous(
@@ -42,7 +42,7 @@ def totals_as_of(
     key: str,
     time: str,
     measures: Sequence[str],
-    block: timedelta = DAY,
+    block: timedelta = HOUR,
 ) -> DataFrame:
     """Partial sums of ``measures``, each with the ``version`` in force when its events happened.
 

@@ -22,7 +22,7 @@ SERIES = ("metric", "label_set")
 LOOKBACK = 5 * MINUTE
 RATE_WINDOW = 5 * MINUTE
 # A series is cut into blocks of this many steps, so no task sorts more than a block of it.
-BLOCK_STEPS = 60
+BLOCK_STEPS = 30
 
 
 def finite_value() -> Column:

@@ -58,4 +58,4 @@ def distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reports(spark: SparkSession, data_dir: str) -> CallReports:
-    return CallReports.on(read_table(spark, data_dir, "cdr_records"))
+    return CallReports(read_table(spark, data_dir, "cdr_records"))

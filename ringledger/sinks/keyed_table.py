@@ -1,18 +1,23 @@
 """Upserts on plain Parquet, for clusters without a transactional table format."""
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from operator import ge, le
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructType
 
+from ringledger.functions.times import MINUTE, moment, slot_of
 from ringledger.operators.conform import conform, no_rows
 from ringledger.operators.joins import join_with_nulls
+from ringledger.schemas import TIME, schema_of
 from ringledger.sources.storage import Folder
 
 VERSION = "_version"
 REMOVED = "_removed"
+# Spark cannot skip Parquet pages by a zone-free timestamp, so such a key is also kept as a number.
+SLOT = "_slot"
 
 
 class Span(NamedTuple):
@@ -51,9 +56,9 @@ class KeyedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.fan_in = fan_in
-        self._stored_schema = StructType(
-            [*self.schema, StructField(VERSION, LongType()), StructField(REMOVED, BooleanType())]
-        )
+        bookkeeping = {VERSION: LongType(), REMOVED: BooleanType()}
+        self._stored_schema = schema_of(*self.schema, **bookkeeping)
+        self._by_time = self.schema[self.keys[0]].dataType == TIME
 
     def next_version(self) -> int:
         return max((span.last + 1 for span in self._spans()), default=0)
@@ -61,18 +66,18 @@ class KeyedTable:
     def read(
         self,
         before: int | None = None,
-        where: Column | None = None,
+        low: Any = None,
+        high: Any = None,
         matching: DataFrame | None = None,
     ) -> DataFrame:
         """The table as it is, or as it was ``before`` a version.
 
-        ``where`` and ``matching`` (a table of wanted values) may only use key columns. They
-        narrow the rows before versions are compared, so only those rows are shuffled for it.
+        ``low`` and ``high`` bound the first key, both included; the scan skips what lies outside.
+        ``matching`` is a table of wanted values of key columns. These narrow the rows before
+        versions are compared, so only those rows are shuffled for it.
         """
         spans = self._current(before)
-        rows = self._load(spans)
-        if where is not None:
-            rows = rows.where(where)
+        rows = self._load(spans, self._bound(ge, low) & self._bound(le, high))
         if matching is not None:
             rows = join_with_nulls(rows, matching.distinct(), matching.columns, "semi")
         if len(spans) > 1:
@@ -142,11 +147,20 @@ class KeyedTable:
                 before = span.first
         return chosen
 
-    def _load(self, spans: list[Span]) -> DataFrame:
+    def _bound(self, compare: Callable[[Column, Any], Column], value: Any) -> Column:
+        key = F.col(self.keys[0])
+        if value is None:
+            return F.lit(True)
+        if not self._by_time:
+            return compare(key, value)
+        return compare(key, moment(value)) & compare(F.col(SLOT), slot_of(moment(value), MINUTE))
+
+    def _load(self, spans: list[Span], condition: Column | str = "true") -> DataFrame:
         if not spans:
             return no_rows(self.spark, self._stored_schema)
-        paths = [self.folder / span.name for span in spans]
-        return self.spark.read.schema(self._stored_schema).parquet(*paths)
+        reader = self.spark.read.schema(schema_of(*self._stored_schema, **{SLOT: LongType()}))
+        rows = reader.parquet(*(self.folder / span.name for span in spans))
+        return rows.where(condition).drop(SLOT)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(VERSION)))
@@ -160,5 +174,7 @@ class KeyedTable:
         return conform(stamped, self._stored_schema)
 
     def _write(self, rows: DataFrame, span: Span) -> None:
-        # Sorted files let a filter on the leading key skip most of their pages.
-        rows.sortWithinPartitions(*self.keys).write.parquet(self.folder / span.name, "overwrite")
+        ordered = rows.sortWithinPartitions(self.keys[0])
+        if self._by_time:
+            ordered = ordered.withColumn(SLOT, slot_of(F.col(self.keys[0]), MINUTE))
+        ordered.write.parquet(self.folder / span.name, "overwrite")

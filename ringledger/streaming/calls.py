@@ -10,9 +10,10 @@ from pyspark.sql.types import DateType
 from ringledger.analytics.revenue import daily_revenue_by_plan
 from ringledger.functions.money import AMOUNT, exact_total
 from ringledger.functions.risk import risk_level
-from ringledger.functions.times import HOUR, MINUTE, day_of, floor_time, moment, slot_of
+from ringledger.functions.times import HOUR, MINUTE, day_of, floor_time, slot_of
 from ringledger.operators.conform import canonical_calls, no_rows
 from ringledger.operators.intervals import number_islands
+from ringledger.operators.joins import join_with_nulls
 from ringledger.schemas import CANONICAL_CALLS, schema_of
 from ringledger.sinks.keyed_table import KeyedTable
 from ringledger.sources.storage import Folder
@@ -40,7 +41,12 @@ class CallIngest(StreamJob):
 
 
 class HourlyServiceMetrics(StreamJob):
-    """Calls, distinct customers, seconds and revenue per clock hour and service."""
+    """Calls, distinct customers, seconds and revenue per clock hour and service.
+
+    Counting customers exactly means remembering who called in each hour, for as long as a late
+    call may come. That is nearly a row per call, too much for a state store, so it is kept as a
+    table of which a batch reads only its own hours.
+    """
 
     SCHEMA = f"""
         window_start timestamp_ntz, service_type string, total_calls bigint,
@@ -51,26 +57,34 @@ class HourlyServiceMetrics(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.hours = KeyedTable(spark, f"{folder}/hours", self.SCHEMA, self.KEYS)
+        caller = "window_start timestamp_ntz, service_type string, customer_id string"
+        self.callers = KeyedTable(spark, f"{folder}/callers", caller, [*self.KEYS, "customer_id"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        calls = stream.dropna(subset="call_start_time").withColumn(
-            "window_start", floor_time(F.col("call_start_time"), HOUR)
+        hour = floor_time(F.col("call_start_time"), HOUR).alias("window_start")
+        calls = stream.dropna(subset="call_start_time").select(
+            hour, "service_type", "customer_id", "duration_seconds", "cost"
         )
-        # Streams cannot count distinct values, but they can count each customer's first call of
-        # the hour. That keeps one small state entry per customer, and no set per hour.
-        first_calls = calls.select(*self.KEYS, "customer_id").dropna(subset="customer_id")
-        hours = (
-            calls.select(*self.KEYS, "duration_seconds", "cost", F.lit(1).alias("call"))
-            .unionByName(first_calls.dropDuplicates(), allowMissingColumns=True)
-            .groupBy(*self.KEYS)
-            .agg(
-                F.count("call").alias("total_calls"),
-                F.count("customer_id").alias("unique_customers"),
-                F.sum("duration_seconds").alias("total_seconds"),
-                F.sum("cost").alias("total_revenue"),
-            )
+        return calls.writeStream.foreachBatch(self.apply)
+
+    def apply(self, calls: DataFrame, batch: int) -> None:
+        keys, hour = self.callers.keys, F.col("window_start")
+        per_caller = calls.groupBy(*keys).agg(
+            F.count("*").alias("total_calls"),
+            F.sum("duration_seconds").alias("total_seconds"),
+            F.sum("cost").alias("total_revenue"),
         )
-        return upsert_into(self.hours, hours)
+        with scratch(self.spark) as steps:
+            arriving = steps.keep(per_caller, low=F.min(hour), high=F.max(hour))
+            if not arriving.count:
+                return
+            callers = arriving.rows.dropna(subset="customer_id").select(*keys)
+            known = self.callers.read(before=batch, **arriving.figures)
+            newcomers = join_with_nulls(callers, known, keys, "anti")
+            volume = arriving.rows.withColumn("unique_customers", F.lit(0))
+            reach = newcomers.withColumn("unique_customers", F.lit(1))
+            self.hours.add(volume.unionByName(reach, allowMissingColumns=True), batch)
+            self.callers.upsert(newcomers, batch)
 
     def read(self) -> DataFrame:
         return self.hours.read()
@@ -168,7 +182,7 @@ class CallSessions(StreamJob):
                 return
             within_reach = self.sessions.read(
                 before=batch,
-                where=F.col("last_start") >= moment(arriving.figures["earliest"]) - F.lit(self.gap),
+                low=arriving.figures["earliest"] - self.gap,
                 matching=arriving.rows.select("customer_id"),
             )
             spans = within_reach.unionByName(arriving.rows)

@@ -40,11 +40,10 @@ class LakeRevenue(StreamJob):
         newest = copies.newest_copies(copies.valid_copies(calls, self.files))
         with scratch(self.spark) as steps:
             arriving = steps.keep(newest, low=F.min("cdr_id"), high=F.max("cdr_id"))
-            stored = self.counted.read(
-                before=batch,
-                where=F.col("cdr_id").between(arriving.figures["low"], arriving.figures["high"]),
-                matching=arriving.rows.select("cdr_id"),
-            )
+            if not arriving.count:
+                return
+            ids = arriving.rows.select("cdr_id")
+            stored = self.counted.read(before=batch, matching=ids, **arriving.figures)
             changes = copies.later_than_stored(arriving.rows, stored)
             replaced = F.col("replaces")
             shares = F.array(

@@ -6,9 +6,9 @@ afresh the stretch of time that each batch touches.
 
 from abc import abstractmethod
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -29,8 +29,8 @@ class Arrivals:
     """The points of one batch, and the first and last of their times."""
 
     points: DataFrame
-    first: Column
-    last: Column
+    first: datetime
+    last: datetime
 
 
 class SampleJob(StreamJob):
@@ -51,13 +51,13 @@ class SampleJob(StreamJob):
             kept = steps.keep(to_points(samples), first=F.min("ts"), last=F.max("ts"))
             if not kept.count:
                 return
-            first, last = moment(kept.figures["first"]), moment(kept.figures["last"])
-            held = self.points.read(before=batch, where=F.col("ts").between(first, last))
+            arrivals = Arrivals(kept.rows, **kept.figures)
+            held = self.points.read(before=batch, low=arrivals.first, high=arrivals.last)
             greater = kept.rows.join(
                 held.withColumnRenamed("value", "held"), self.points.keys, "left"
             ).where(F.isnull("held") | (F.col("value") > F.col("held")))
             self.points.upsert(greater, batch)
-            self.revise(Arrivals(kept.rows, first, last), batch)
+            self.revise(arrivals, batch)
 
     @abstractmethod
     def revise(self, arrivals: Arrivals, batch: int) -> None:
@@ -79,10 +79,9 @@ class QueueRates(SampleJob):
         self.rates = KeyedTable(spark, f"{folder}/rates", self.SCHEMA, self.KEYS)
 
     def revise(self, arrivals: Arrivals, batch: int) -> None:
-        window, margin = slot_of(F.col("ts"), RATE_WINDOW).alias("window"), F.lit(RATE_WINDOW)
-        nearby = F.col("ts").between(arrivals.first - margin, arrivals.last + margin)
+        window = slot_of(F.col("ts"), RATE_WINDOW).alias("window")
         touched = (
-            self.points.read(where=nearby)
+            self.points.read(low=arrivals.first - RATE_WINDOW, high=arrivals.last + RATE_WINDOW)
             .select("*", window)
             .join(arrivals.points.select(window).distinct(), "window", "semi")
         )
@@ -127,16 +126,13 @@ class QueueDepthAlerts(SampleJob):
     def revise(self, arrivals: Arrivals, batch: int) -> None:
         # Only alerts within a gap of the new points can change. The new ones in that range reach
         # no further than the stored ones did, so points beyond those need not be read.
-        start, end = arrivals.first - F.lit(self.gap), arrivals.last + F.lit(self.gap)
-        ends_late, starts_early = F.col("last_ts") >= start, F.col("first_ts") <= end
-        touched = arrivals.points.select(*SERIES)
-        stale = self.alerts.read(batch, where=ends_late, matching=touched).where(starts_early)
-        reach = stale.agg(F.least(F.min("first_ts"), start), F.greatest(F.max("last_ts"), end))
-        points = self.points.read(
-            where=F.col("ts").between(*map(moment, reach.first())), matching=touched
-        )
+        start, end = arrivals.first - self.gap, arrivals.last + self.gap
+        in_range = (F.col("last_ts") >= moment(start)) & (F.col("first_ts") <= moment(end))
+        stale = self.alerts.read(before=batch, low=start).where(in_range)
+        first, last = stale.agg(F.min("first_ts"), F.max("last_ts")).first()
+        points = self.points.read(low=min(start, first or start), high=max(end, last or end))
         fresh = streaks(points, SERIES, F.col("value") >= self.threshold, self.gap)
-        self.alerts.swap(stale, fresh.where(ends_late & starts_early), batch)
+        self.alerts.swap(stale, fresh.where(in_range), batch)
 
     def read(self) -> DataFrame:
         alerts = self.alerts.read().select("*", *views_of_label_set())

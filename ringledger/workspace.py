@@ -54,12 +54,9 @@ class Kept:
 
     rows: DataFrame
     path: str
+    count: int
     figures: dict[str, Any]
 
-    @property
-    def count(self) -> int:
-        return self.figures["count"]
-
 
 @dataclass(frozen=True)
 class Scratch:
@@ -75,10 +72,11 @@ class Scratch:
     def keep(self, rows: DataFrame, **aggregates: Column) -> Kept:
         """Write ``rows``, working out their count and the named ``aggregates`` on the way."""
         path, seen = f"{self.path}/{uuid.uuid4().hex}", Observation()
-        aggregates["count"] = F.count(F.lit(1))
-        figures = (aggregate.alias(name) for name, aggregate in aggregates.items())
-        rows.observe(seen, *figures).write.parquet(path)
-        return Kept(self.spark.read.schema(rows.schema).parquet(path), path, seen.get)
+        named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+        rows.observe(seen, F.count(F.lit(1)).alias("count"), *named).write.parquet(path)
+        figures = dict(seen.get)
+        stored = self.spark.read.schema(rows.schema).parquet(path)
+        return Kept(stored, path, figures.pop("count"), figures)
 
     def union(self, tables: Sequence[Kept]) -> DataFrame:
         """The rows of several tables with the same columns, as a single scan."""

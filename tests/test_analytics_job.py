@@ -58,7 +58,7 @@ def test_a_rerun_replaces_all_six_outputs(spark, lake):
     put(lake, "cdr-data/run_2/a.parquet", calls, written_at=2000)
     second = run_analytics(spark, AnalyticsSettings(lake, RUN, single_file=True))
 
-    expected = CallReports.on(frame(spark, CANONICAL_CALLS, calls))
+    expected = CallReports(frame(spark, CANONICAL_CALLS, calls))
     for name in REPORTS:
         assert_rows(second.open(spark).report(name), expected.by_name(name).collect())
     root = Path(lake.path("cdr-report-csv/report"))

@@ -9,7 +9,7 @@ from tests.support import column, frame
 
 
 def reports_on(spark, calls, **options):
-    return CallReports.on(frame(spark, SOURCE_CALLS, calls), **options)
+    return CallReports(frame(spark, SOURCE_CALLS, calls), **options)
 
 
 def test_risk_levels_change_at_five_and_ten_calls(spark):
@@ -45,6 +45,6 @@ def test_exact_reports_keep_the_cents_that_floats_lose(spark):
 
 
 def test_reports_that_share_a_scan_do_not_read_the_calls_again(spark, odd_dir):
-    reports = CallReports.in_one_scan(read_table(spark, odd_dir, "cdr_records"))
+    reports = CallReports(read_table(spark, odd_dir, "cdr_records")).share_scan()
     for report in [reports.summary(), *map(reports.by_name, REPORTS)]:
         assert "cdr_records" not in str(report.inputFiles())

@@ -26,6 +26,7 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 def test_scratch_removes_its_own_folder_and_no_other(spark):
     with scratch(spark) as outer:
         with scratch(spark) as inner:
-            assert inner.keep(spark.range(4), top=F.max("id")).figures == {"top": 3, "count": 4}
+            kept = inner.keep(spark.range(4), top=F.max("id"))
+            assert (kept.count, kept.figures) == (4, {"top": 3})
         assert not Path(inner.path).exists()
         assert Path(outer.path).exists()
