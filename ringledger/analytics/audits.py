@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.analytics.reports import REPORTS, SUMMARY
-from ringledger.functions.object_keys import PARQUET_SUFFIX, SUCCESS_MARKER
+from ringledger.functions.object_keys import PARQUET_SUFFIX, SUCCESS_MARKER, folder_of
+from ringledger.functions.times import DAY, seconds_between, slot_of
+from ringledger.operators.ordered import with_greatest_before
 from ringledger.settings import LakeLayout
 
 OUTPUT_SUFFIXES = dict.fromkeys(REPORTS, ".csv") | {SUMMARY: ".json"}
@@ -55,6 +57,44 @@ def audit_report_runs(objects: DataFrame, prefix: str = LakeLayout.report_prefix
     )
 
 
+def report_lineage(
+    objects: DataFrame,
+    cdr_prefix: str = LakeLayout.cdr_prefix,
+    report_prefix: str = LakeLayout.report_prefix,
+) -> DataFrame:
+    """Each analytics run with the run of calls that was newest when it wrote its first file.
+
+    The analytics job takes whichever run is newest, so after a failed or empty extract it reports
+    on old calls again without a word. ``source_age_seconds`` shows when that happened.
+    """
+    key, at = F.col("object_key"), F.col("last_modified")
+    reports = (
+        _split_keys(objects, "run_id", rf"\Q{report_prefix}\E/([^/]*)")
+        .groupBy("run_id")
+        .agg(F.min(at).alias("last_modified"))
+    )
+    extracts = (
+        objects.where(key.startswith(f"{cdr_prefix}/") & key.endswith(PARQUET_SUFFIX))
+        .groupBy(at)
+        .agg(F.struct(at, F.max(key).alias("key")).alias("source"))
+    )
+    # Extracts have no run id, so they sort before the reports of the same second.
+    timeline = with_greatest_before(
+        reports.unionByName(extracts, allowMissingColumns=True),
+        keys=[],
+        order=["last_modified", "run_id"],
+        block=slot_of(at, DAY),
+        value=F.col("source"),
+    )
+    age = seconds_between(F.col("greatest.last_modified"), at).cast("double")
+    return timeline.dropna(subset="run_id").select(
+        "run_id",
+        at.alias("published_at"),
+        folder_of(F.col("greatest.key")).alias("source_folder"),
+        age.alias("source_age_seconds"),
+    )
+
+
 def _split_keys(objects: DataFrame, name: str, folder_pattern: str) -> DataFrame:
     """The objects below a matching folder, with the pattern's group and the ``rest`` of the key."""
     pattern = rf"(?s)\A{folder_pattern}/(.*)"

@@ -1,4 +1,4 @@
-"""Checks on the source's calls: broken records, repeats and late arrivals."""
+"""Checks on the source's calls: broken records, repeats, overlaps and late arrivals."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ringledger.functions.money import exact_total
 from ringledger.functions.times import DAY, HOUR, MINUTE, WEEK, day_of, seconds_between, slot_of
 from ringledger.operators.joins import salted_join, with_group_aggregates
+from ringledger.operators.ordered import with_greatest_before
 
 REQUIRED_COLUMNS = ("customer_id", "call_start_time", "call_end_time", "duration_seconds", "cost")
 # What a record says about the call itself; its id and arrival time say nothing. The start comes
@@ -25,6 +26,7 @@ CALL_FACTS = (
     "cost",
     "destination_number",
 )
+CONVERSATIONS = ("voice", "video")
 WAITS = (MINUTE, 5 * MINUTE, 15 * MINUTE, HOUR, 6 * HOUR, DAY, 3 * DAY, WEEK)
 
 
@@ -62,6 +64,33 @@ def duplicate_calls(calls: DataFrame) -> DataFrame:
     )
 
 
+def overlapping_calls(calls: DataFrame, call_types: Sequence[str] = CONVERSATIONS) -> DataFrame:
+    """The conversations that begin while the same customer is still in an earlier one.
+
+    On a single line that points to a cloned card or a faulty record. Each call is listed once,
+    with the earlier call that ends last and the seconds that the two share.
+    """
+    start, end = F.col("call_start_time"), F.col("call_end_time")
+    conversations = calls.where(
+        F.col("call_type").isin(*call_types) & F.isnotnull("customer_id") & (end > start)
+    )
+    compared = with_greatest_before(
+        conversations,
+        keys=["customer_id"],
+        order=["call_start_time", "cdr_id"],
+        block=slot_of(start, HOUR),
+        value=F.struct(end, "cdr_id"),
+    )
+    busy_until = F.col("greatest.call_end_time")
+    return compared.where(busy_until > start).select(
+        "cdr_id",
+        "customer_id",
+        start,
+        F.col("greatest.cdr_id").alias("earlier_cdr_id"),
+        seconds_between(start, F.least(end, busy_until)).cast("double").alias("overlap_seconds"),
+    )
+
+
 def late_calls_missed(calls: DataFrame, period: timedelta = HOUR) -> DataFrame:
     """Per day and service, what extracts by start time never see because it arrives too late.
 

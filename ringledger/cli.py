@@ -6,7 +6,7 @@ import os
 from collections.abc import Callable, Sequence
 
 from ringledger import entrypoints
-from ringledger.plans.catalog import QUERIES
+from ringledger.plans.catalog import QUERIES, STREAMS
 from ringledger.session import job_session
 from ringledger.settings import SettingsError
 from ringledger.sources.lake import NoInputError
@@ -28,6 +28,8 @@ def main(argv: Sequence[str] | None = None) -> None:
                 print(f"{name:33}{_purpose(query)}")
         elif arguments.command == "query":
             _run_query(arguments.name, arguments.data_dir, arguments.output)
+        elif arguments.command == "stream":
+            _run_stream(arguments.name, arguments.data_dir, arguments.folder)
         else:
             JOBS[arguments.command]()
     except (SettingsError, NoInputError) as error:
@@ -44,6 +46,10 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name", help="as shown by 'list'")
     query.add_argument("data_dir", help="the folder that holds <table>.parquet")
     query.add_argument("--output", help="a new folder for the result; without it, show a preview")
+    stream = commands.add_parser("stream", help="Bring a streaming job's table up to date.")
+    stream.add_argument("name", choices=STREAMS, metavar="name", help=", ".join(STREAMS))
+    stream.add_argument("data_dir", help="the folder in which the tables' files arrive")
+    stream.add_argument("folder", help="the job's table and checkpoint; the same folder resumes")
     return parser
 
 
@@ -56,5 +62,10 @@ def _run_query(name: str, data_dir: str, output: str | None) -> None:
             result.show(truncate=False)
 
 
+def _run_stream(name: str, data_dir: str, folder: str) -> None:
+    with job_session(name, None, os.environ) as spark:
+        STREAMS[name](spark, data_dir, folder)
+
+
 def _purpose(function: Callable) -> str:
     return inspect.getdoc(function).partition("\n")[0]

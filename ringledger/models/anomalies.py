@@ -28,7 +28,8 @@ def unusual_usage(calls: DataFrame, customers: DataFrame, flag_from: float = 4.0
     days = materialize(daily_usage(calls))
     findings = [_finding(signal) for signal in SIGNALS]
     return (
-        days.join(_habits(days, customers), "customer_id")
+        days.join(_baselines(_habits(days, customers)), "customer_id")
+        .withColumns({f"{signal}_log": F.log1p(signal) for signal in SIGNALS})
         .withColumn("finding", F.greatest(*findings))
         .select("customer_id", "call_date", "plan_type", *SIGNALS, "finding.*")
         .withColumn("flagged", F.col("score") >= flag_from)
@@ -67,19 +68,32 @@ def _habits(days: DataFrame, customers: DataFrame) -> DataFrame:
     return with_group_aggregates(materialize(per_customer), ["plan_type"], **peers)
 
 
+def _baselines(habits: DataFrame) -> DataFrame:
+    """Per customer and signal, the sums over their own days and a few typical days of the plan."""
+
+    def pooled(signal: str) -> Column:
+        mean, peer_mean = F.col(f"{signal}_mean"), F.col(f"{signal}_peer_mean")
+        peer_variance = F.zeroifnull(F.try_divide(f"{signal}_peer_squares", "peer_freedom"))
+        return F.struct(
+            mean.alias("own_mean"),
+            (mean * F.col("days") + PEER_DAYS_FOR_MEAN * peer_mean).alias("total"),
+            (F.col(f"{signal}_squares") + PEER_DAYS_FOR_VARIANCE * peer_variance).alias("squares"),
+        ).alias(f"{signal}_baseline")
+
+    return habits.select("customer_id", "plan_type", "days", *map(pooled, SIGNALS))
+
+
 def _finding(signal: str) -> Column:
-    """How far one signal of a day lies above what the other days and the peers lead to expect."""
-    value, mean, days = F.log1p(signal), F.col(f"{signal}_mean"), F.col("days")
-    others = days - 1
-    weight = others + PEER_DAYS_FOR_MEAN
-    expected = (mean * days - value + PEER_DAYS_FOR_MEAN * F.col(f"{signal}_peer_mean")) / weight
-    own_share = F.zeroifnull(F.try_divide((value - mean) ** 2 * days, others))
-    peer_variance = F.zeroifnull(F.try_divide(f"{signal}_peer_squares", "peer_freedom"))
-    squares = F.col(f"{signal}_squares") - own_share + PEER_DAYS_FOR_VARIANCE * peer_variance
-    variance = squares / (F.greatest(others - 1, F.lit(0)) + PEER_DAYS_FOR_VARIANCE)
-    spread = F.sqrt(F.greatest(variance, F.lit(LEAST_VARIANCE)) * (1 + 1 / weight))
+    """How far one signal of a day lies above its baseline, with the day itself taken out."""
+    value, baseline, days = F.col(f"{signal}_log"), F.col(f"{signal}_baseline"), F.col("days")
+    weight = days + (PEER_DAYS_FOR_MEAN - 1)
+    expected = (baseline["total"] - value) / weight
+    deviation = value - baseline["own_mean"]
+    own_squares = deviation * deviation * days / F.greatest(days - 1, F.lit(1))
+    freedom = F.greatest(days - 2, F.lit(0)) + PEER_DAYS_FOR_VARIANCE
+    variance = F.greatest((baseline["squares"] - own_squares) / freedom, F.lit(LEAST_VARIANCE))
     return F.struct(
-        ((value - expected) / spread).alias("score"),
+        ((value - expected) / F.sqrt(variance * (1 + 1 / weight))).alias("score"),
         F.lit(signal).alias("reason"),
         F.expm1(F.greatest(expected, F.lit(0.0))).alias("usual"),
     )

@@ -1,15 +1,16 @@
 """The probability that a customer makes no call in the coming period."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.functions.times import DAY, day_of, moment
+from ringledger.functions.times import day_of, moment
 from ringledger.workspace import materialize
 
+RECENT_DAYS = 31
 # Slight shrinkage keeps the fit stable although the features are strongly correlated.
 REGULARIZATION = 0.01
 
@@ -23,17 +24,23 @@ def churn_scores(
     were then silent until the midnight ``now``; it is applied to how they look at ``now``. Later
     calls only fill ``went_silent``, against which the scores can be judged.
     """
-    daily = materialize(
+    activity = (
         calls.where(F.col("call_start_time") < moment(until))
         .groupBy("customer_id", day_of("call_start_time").alias("day"))
         .agg(F.count("*").alias("calls"))
+        .groupBy("customer_id")
+        .agg(
+            F.min("day").alias("first_day"),
+            _activity_around(previous, now).alias("earlier"),
+            _activity_around(now, until).alias("current"),
+        )
     )
-    training = materialize(customers_as_of(daily, customers, previous, now))
-    return customers_as_of(daily, customers, now, until).select(
-        "customer_id",
-        "recent_calls",
-        "went_silent",
-        learn_probability(training).alias("churn_probability"),
+    registered = customers.select("customer_id", day_of("registration_date").alias("registered"))
+    known = materialize(registered.join(activity, "customer_id", "left"))
+    history_start = known.agg(F.min("first_day")).first()[0] or previous.date()
+    model = learn_probability(_examples(known, F.col("earlier"), previous.date(), history_start))
+    return _examples(known, F.col("current"), now.date(), history_start).select(
+        "customer_id", "recent_calls", "went_silent", model.alias("churn_probability")
     )
 
 
@@ -52,38 +59,36 @@ def learn_probability(training: DataFrame) -> Column:
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
-def customers_as_of(
-    daily: DataFrame, customers: DataFrame, cutoff: datetime, until: datetime, recent_days: int = 31
-) -> DataFrame:
-    """Each customer's ``features`` from before ``cutoff``, and if they ``went_silent`` after it.
-
-    The features are the recent days with calls, the long-run rate of calls, the days since the
-    last call, and how much of the recent days they have been a customer for.
-    """
+def _activity_around(cutoff: datetime, until: datetime) -> Column:
+    """Aggregate a customer's daily calls before ``cutoff``, and their days with calls after it."""
     age = F.datediff(F.lit(cutoff.date()), "day")
-    past, recent = age > 0, age.between(1, recent_days)
-    activity = daily.groupBy("customer_id").agg(
+    past, recent = age > 0, age.between(1, RECENT_DAYS)
+    return F.struct(
         F.sum(F.when(past, F.col("calls"))).alias("past_calls"),
         F.sum(F.when(recent, F.col("calls"))).alias("recent_calls"),
         F.count_if(recent).alias("active_days"),
         F.min(F.when(past, age)).alias("idle_days"),
-        F.count_if(~past & (-age < (until - cutoff) // DAY)).alias("later_days"),
+        F.count_if(~past & (F.col("day") < until.date())).alias("later_days"),
     )
-    history_days = F.greatest(daily.agg(F.max(age)).scalar(), F.lit(1))
-    tenure = F.datediff(F.lit(cutoff.date()), day_of("registration_date"))
+
+
+def _examples(known: DataFrame, activity: Column, cutoff: date, history_start: date) -> DataFrame:
+    """Each customer's ``features`` from before ``cutoff``, and if they ``went_silent`` after it.
+
+    The features are the recent days with calls, the long-run rate of calls, the days since the
+    last call, and how much of the recent days they have been a customer for.
+    """
+    history_days = max((cutoff - history_start).days, 1)
+    tenure = F.datediff(F.lit(cutoff), "registered")
     features = F.array(
-        F.log1p(F.zeroifnull("active_days")),
-        F.log1p(F.zeroifnull("past_calls") * recent_days / history_days),
-        F.least("idle_days", F.lit(recent_days)),
-        F.least(tenure, F.lit(recent_days)),
+        F.log1p(F.zeroifnull(activity["active_days"])),
+        F.log1p(F.zeroifnull(activity["past_calls"]) * (RECENT_DAYS / history_days)),
+        F.least(activity["idle_days"], F.lit(RECENT_DAYS)),
+        F.least(tenure, F.lit(RECENT_DAYS)),
     )
-    return (
-        customers.where(F.isnull("registration_date") | (tenure > 0))
-        .join(activity, "customer_id", "left")
-        .select(
-            "customer_id",
-            F.zeroifnull("recent_calls").alias("recent_calls"),
-            (F.zeroifnull("later_days") == 0).alias("went_silent"),
-            features.alias("features"),
-        )
+    return known.where(F.isnull("registered") | (tenure > 0)).select(
+        "customer_id",
+        F.zeroifnull(activity["recent_calls"]).alias("recent_calls"),
+        (F.zeroifnull(activity["later_days"]) == 0).alias("went_silent"),
+        features.alias("features"),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.times import moment
 from ringledger.operators.joins import salted_join
-from ringledger.workspace import Scratch, materialize, new_folder
+from ringledger.workspace import materialize
 
 PRODUCT = ["call_type", "service_type"]
 MODIFIERS = ["plan_type", "hour"]
@@ -52,10 +52,9 @@ class Tariff:
     @classmethod
     def learn(cls, priced: DataFrame) -> Self:
         """Fit by weighted least squares, from sums that one pass over the calls collects."""
-        store = Scratch(priced.sparkSession, new_folder(priced.sparkSession, "tariff"))
         cells = materialize(_weighted_sums(priced))
-        lines = store.keep(_fit_lines(cells)).rows
-        return cls(lines, store.keep(_fit_factors(_with_line(cells, lines, "hour"))).rows)
+        lines = materialize(_fit_lines(cells))
+        return cls(lines, materialize(_fit_factors(_with_line(cells, lines, "hour"))))
 
     def price(self, calls: DataFrame) -> DataFrame:
         """Add ``predicted_cost``, which is never null or negative."""

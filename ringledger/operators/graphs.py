@@ -6,14 +6,13 @@ costs one step at most. The edges of a hub are never brought into one task.
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import reduce
 from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.operators.joins import SALT, BusyKeys, with_group_aggregates
-from ringledger.workspace import materialize, measure, scratch
+from ringledger.operators.joins import SALT, BusyKeys, is_small, with_group_aggregates
+from ringledger.workspace import materialize, scratch
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -53,6 +52,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
         .where(neighbour > node)
         .select(neighbour, smallest, smallest != node)
         .toDF("source", "target", "moved")
+        .distinct()
     )
 
 
@@ -61,7 +61,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     node, neighbour, smallest = F.col("source"), F.col("target"), F.col("smallest")
     moves = neighbour != smallest
     return (
-        with_group_aggregates(edges.distinct(), ["source"], smallest=F.min(neighbour))
+        with_group_aggregates(edges, ["source"], smallest=F.min(neighbour))
         .select(F.when(moves, neighbour).otherwise(node), smallest, moves)
         .toDF("source", "target", "moved")
     )
@@ -108,23 +108,17 @@ def page_rank(
     shares = with_group_aggregates(edges, ["source"], sent=F.sum("weight")).select(
         "source", "target", (damping * F.col("weight") / F.col("sent")).alias("share")
     )
-    amount = F.col("amount")
-    walks, totals = [nodes.toDF("node").withColumn("amount", F.lit(1.0))], [nodes.count()]
-    with _pinned(shares, hubs=BusyKeys(edges, "source")) as send_along_edges:
+    start = nodes.toDF("node").withColumns({"length": F.lit(0), "amount": F.lit(1.0)})
+    one_edge_on = (F.max("length") + 1, F.sum(F.col("amount") * F.col("share")))
+    total = F.zeroifnull(F.sum("amount"))
+    with scratch(nodes.sparkSession) as steps, _pinned(steps.keep(shares).rows) as send_along_edges:
+        walks = [steps.keep(start, total=total)]
         for _ in range(iterations):
-            arrived = (
-                send_along_edges(walks[-1])
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.sum(amount * F.col("share")).alias("amount"))
-            )
-            walk, total = measure(arrived, F.zeroifnull(F.sum(amount)))
-            walks.append(walk)
-            totals.append(total)
-    weighted = (
-        walk.select("node", (amount * weight).alias("score"))
-        for walk, weight in zip(walks, _walk_weights(totals))
-    )
-    return reduce(DataFrame.union, weighted).groupBy("node").agg(F.sum("score").alias("score"))
+            longer = send_along_edges(walks[-1].rows).groupBy("target").agg(*one_edge_on)
+            walks.append(steps.keep(longer.toDF(*start.columns), total=total))
+        weights = F.lit(_walk_weights([walk.figures["total"] for walk in walks]))
+        score = F.sum(weights[F.col("length")] * F.col("amount"))
+        return materialize(steps.union(walks).groupBy("node").agg(score.alias("score")))
 
 
 def _walk_weights(totals: list[float]) -> list[float]:
@@ -138,14 +132,16 @@ def _walk_weights(totals: list[float]) -> list[float]:
 
 
 @contextmanager
-def _pinned(
-    edges: DataFrame, hubs: BusyKeys | None = None
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def _pinned(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that joins one row per ``node`` to that node's outgoing edges.
 
-    The edges are partitioned once, hubs salted, and stay in place; each use shuffles only nodes.
+    Unless they are few enough to broadcast, the edges are partitioned once, hubs salted, and stay
+    in place; each use then shuffles only the nodes.
     """
-    hubs = hubs or BusyKeys(edges, "source")
+    if is_small(edges):
+        yield lambda per_node: edges.join(per_node.withColumnRenamed("node", "source"), "source")
+        return
+    hubs = BusyKeys(edges, "source")
     placed = hubs.spread(edges, "source", "target").repartition("source", SALT).persist()
 
     def send_along_edges(per_node: DataFrame) -> DataFrame:

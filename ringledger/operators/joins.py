@@ -13,11 +13,13 @@ BUSY_SHARE = 0.001
 # Split this many ways, a key with a third of the rows weighs about as much as one that is not busy.
 SALTS = 256
 SALT = "_salt"
+# A table of this size counts as small even in a session that has automatic broadcasts off.
+ALWAYS_SMALL_BYTES = 128 * 1024
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate of a table's size is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    threshold = max(rows.sparkSession._jconf.autoBroadcastJoinThreshold(), ALWAYS_SMALL_BYTES)
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
@@ -71,12 +73,14 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left or semi join for facts that cannot be aggregated by ``key`` beforehand.
 
-    Spark broadcasts a lookup that passes its size check, and the facts stay where they are. Any
-    other is joined by a shuffle in which busy keys are split. Pass ``busy`` to share one search
-    for them between several joins.
+    A lookup that passes the size check is broadcast, and the facts stay where they are. Any other
+    is joined by a shuffle in which busy keys are split. Pass ``busy`` to share one search for them
+    between several joins.
     """
+    if is_small(lookup):
+        return facts.join(F.broadcast(lookup), key, how)
     busy = busy or BusyKeys(facts, key)
-    if is_small(lookup) or not busy.fingerprints:
+    if not busy.fingerprints:
         return facts.join(lookup, key, how)
     spread = busy.spread(facts, key, spread_by)
     return spread.join(busy.repeat(lookup, key), [key, SALT], how).drop(SALT)

@@ -36,6 +36,30 @@ def with_previous(
     )
 
 
+def with_greatest_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: Column
+) -> DataFrame:
+    """Add ``greatest``: the greatest ``value`` among the key's earlier rows, null without any.
+
+    ``order`` is never null, and ``block`` rises with it. Each block gets one extra row, sorted
+    first, that hands it the greatest value of all blocks before.
+    """
+    earlier = (Window.unboundedPreceding, -1)
+    across = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*earlier)
+    inside = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(*earlier)
+    blocked = rows.withColumns({"_block": block, "_value": value})
+    handovers = (
+        blocked.groupBy(*keys, "_block")
+        .agg(F.max("_value").alias("_value"))
+        .withColumn("_value", F.max("_value").over(across))
+    )
+    return (
+        blocked.unionByName(handovers, allowMissingColumns=True)
+        .select(*rows.columns, F.max("_value").over(inside).alias("greatest"))
+        .where(F.isnotnull(order[0]))
+    )
+
+
 def totals_as_of(
     events: DataFrame,
     versions: DataFrame,

@@ -23,6 +23,8 @@ LOOKBACK = 5 * MINUTE
 RATE_WINDOW = 5 * MINUTE
 # A series is cut into blocks of this many steps, so no task sorts more than a block of it.
 BLOCK_STEPS = 30
+# With a hash as its first key, a sort seldom has to compare labels.
+BLOCK = ("block_hash", *SERIES, "block")
 
 
 def finite_value() -> Column:
@@ -50,7 +52,7 @@ def current_values(
     usable = samples.where(finite_value().isNotNull())
     newest = _last_per_slot(usable, slot_from(F.col("ts"), step), F.struct("ts", "value"))
     blocks = _into_blocks(newest, F.col("slot"), F.col("slot") + _steps_in(lookback, step) - 1)
-    replaced_at = F.lead("slot").over(Window.partitionBy(*SERIES, "block").orderBy("slot"))
+    replaced_at = F.lead("slot").over(Window.partitionBy(*BLOCK).orderBy("slot"))
     return (
         blocks.withColumn("last_step", F.least("last_step", replaced_at - 1))
         .where(F.col("first_step") <= F.col("last_step"))
@@ -83,7 +85,7 @@ def counter_rates(
     # Grouping by the block too keeps this aggregate in the window function's partitions.
     return (
         slots.withColumn("step", F.explode(F.sequence("first_step", "last_step")))
-        .groupBy(*SERIES, "block", "step")
+        .groupBy(*BLOCK, "step")
         .agg(
             F.sum(F.col("inner_rise") + entry).alias("increase"),
             F.min("first_ts").alias("first_ts"),
@@ -178,8 +180,7 @@ def histogram_quantiles(
 def _last_per_slot(samples: DataFrame, slot: Column, sample: Column) -> DataFrame:
     """The greatest ``sample`` of each series and ``slot``."""
     keyed = samples.withColumns({"label_set": label_set(), "slot": slot})
-    # Spark sorts the rows to find a greatest struct. With a hash as the first key, that sort
-    # hardly ever has to compare labels.
+    # Spark finds a greatest struct by sorting the rows, so this too has a hash as its first key.
     groups = keyed.groupBy(F.xxhash64(*SERIES, "slot").alias("hash"), *SERIES, "slot")
     return groups.agg(F.max(sample).alias("sample")).drop("hash")
 
@@ -189,7 +190,7 @@ def _rises_per_slot(blocks: DataFrame) -> DataFrame:
 
     That earlier slot is ``entered_from``; a window counts the entry only if it holds both slots.
     """
-    in_order = Window.partitionBy(*SERIES, "block").orderBy("ts")
+    in_order = Window.partitionBy(*BLOCK).orderBy("ts")
     value, before = F.col("value"), F.lag("value").over(in_order)
     rise, is_inner = F.col("rise"), F.col("rise_from") == F.col("slot")
     return (
@@ -199,7 +200,7 @@ def _rises_per_slot(blocks: DataFrame) -> DataFrame:
                 "rise_from": F.lag("slot").over(in_order),
             }
         )
-        .groupBy(*SERIES, "block", "slot", "first_step", "last_step")
+        .groupBy(*BLOCK, "slot", "first_step", "last_step")
         .agg(
             F.sum(F.when(is_inner, rise).otherwise(0.0)).alias("inner_rise"),
             F.sum(F.when(~is_inner, rise).otherwise(0.0)).alias("entry_rise"),
@@ -226,6 +227,7 @@ def _into_blocks(rows: DataFrame, first: Column, last: Column) -> DataFrame:
     block_start = F.col("block") * BLOCK_STEPS
     return rows.withColumn("block", F.explode(blocks)).withColumns(
         {
+            "block_hash": F.xxhash64(*SERIES, "block"),
             "first_step": F.greatest(first, block_start),
             "last_step": F.least(last, block_start + BLOCK_STEPS - 1),
         }

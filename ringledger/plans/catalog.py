@@ -2,8 +2,9 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from ringledger.plans import (
     business,
@@ -18,22 +19,17 @@ from ringledger.plans import (
     streams,
 )
 
-AREAS = (
-    reports,
-    extracts,
-    lake,
-    quality,
-    business,
-    estimates,
-    monitoring,
-    streams,
-    network,
-    models,
-)
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for area in AREAS
-    for name, function in inspect.getmembers(area, inspect.isfunction)
-    if function.__module__ == area.__name__ and not name.startswith("_")
-}
+def _public_functions(*areas: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: function
+        for area in areas
+        for name, function in inspect.getmembers(area, inspect.isfunction)
+        if function.__module__ == area.__name__ and not name.startswith("_")
+    }
+
+
+STREAMS = _public_functions(streams)
+QUERIES = _public_functions(
+    reports, extracts, lake, quality, business, estimates, monitoring, streams, network, models
+)

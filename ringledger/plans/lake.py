@@ -35,6 +35,11 @@ def report_output_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_report_runs(read_table(spark, data_dir, "lake_objects"))
 
 
+def report_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run of calls behind each analytics run, and how old it was by then."""
+    return audits.report_lineage(read_table(spark, data_dir, "lake_objects"))
+
+
 def lake_merge_runs(
     spark: SparkSession, data_dir: str, first_merge_at: datetime = datetime(2024, 11, 15)
 ) -> DataFrame:

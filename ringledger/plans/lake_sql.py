@@ -76,6 +76,18 @@ SELECT run_id, output, data_files,
 FROM found
 """
 
+REPORT_LINEAGE = f"""
+WITH reports AS (
+    SELECT split_part(object_key, '/', 2) AS run_id, min(last_modified) AS published_at
+    FROM lake_objects WHERE object_key LIKE 'cdr-report-csv/%/%' GROUP BY run_id
+)
+SELECT run_id, published_at, {_folder("object_key")} AS source_folder,
+       (epoch_us(published_at) - epoch_us(last_modified)) / 1e6 AS source_age_seconds
+FROM reports LEFT JOIN lake_objects
+  ON object_key LIKE 'cdr-data/%.parquet' AND last_modified <= published_at
+QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY last_modified DESC, object_key DESC) = 1
+"""
+
 LAKE_MERGE_RUNS = f"""
 SELECT * EXCLUDE (last_modified) FROM ({VALID_COPIES})
 QUALIFY row_number() OVER (PARTITION BY cdr_id ORDER BY last_modified DESC, object_key DESC) = 1

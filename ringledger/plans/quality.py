@@ -30,6 +30,11 @@ def duplicate_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_calls(read_table(spark, data_dir, "cdr_records"))
 
 
+def overlapping_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversations that begin while the same customer is still in another."""
+    return quality.overlapping_calls(read_table(spark, data_dir, "cdr_records"))
+
+
 def late_calls_missed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls and revenue that hourly extracts by start time never pick up."""
     return quality.late_calls_missed(read_table(spark, data_dir, "cdr_records"))

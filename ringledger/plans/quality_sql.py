@@ -36,6 +36,20 @@ WINDOW same_call AS (PARTITION BY customer_id, call_start_time, call_end_time, d
 QUALIFY cdr_id > original_cdr_id
 """
 
+OVERLAPPING_CALLS = """
+WITH talks AS (
+    SELECT cdr_id, customer_id, call_start_time AS opens, call_end_time AS closes FROM cdr_records
+    WHERE call_type IN ('voice', 'video') AND call_end_time > call_start_time
+)
+SELECT own.cdr_id, own.customer_id, own.opens AS call_start_time, other.cdr_id AS earlier_cdr_id,
+       (epoch_us(least(own.closes, other.closes)) - epoch_us(own.opens)) / 1e6 AS overlap_seconds
+FROM talks own JOIN talks other
+  ON own.customer_id = other.customer_id AND other.opens <= own.opens AND own.opens < other.closes
+WHERE other.opens < own.opens OR other.cdr_id < own.cdr_id
+QUALIFY row_number() OVER (
+    PARTITION BY own.cdr_id ORDER BY other.closes DESC, other.cdr_id DESC) = 1
+"""
+
 LATE_CALLS_MISSED = """
 SELECT CAST(call_start_time AS DATE) AS call_date, service_type, count(*) AS calls,
        count(*) FILTER (missed) AS missed_calls,

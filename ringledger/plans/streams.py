@@ -1,4 +1,8 @@
-"""The streaming jobs, each run until it has taken in its whole table."""
+"""The streaming jobs, each run until it has taken in its whole table.
+
+A job keeps its table and checkpoint in ``folder``. Given the folder of an earlier run, finished or
+stopped, it resumes there and reads only what is new; without one it starts afresh.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,51 +11,57 @@ from ringledger.streaming import calls, lake, metrics
 from ringledger.workspace import new_folder
 
 
-def stream_cdr_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cdr_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Arriving calls appended to a lake table by date."""
-    job = calls.CallIngest(spark, new_folder(spark, "call-ingest"))
+    job = calls.CallIngest(spark, folder or new_folder(spark, "call-ingest"))
     return job.catch_up(stream_table(spark, data_dir, "cdr_records"))
 
 
-def stream_hourly_service_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_service_metrics(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Hourly figures per service, corrected for late calls."""
-    job = calls.HourlyServiceMetrics(spark, new_folder(spark, "hourly-services"))
+    job = calls.HourlyServiceMetrics(spark, folder or new_folder(spark, "hourly-services"))
     return job.catch_up(stream_table(spark, data_dir, "cdr_records"))
 
 
-def stream_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_churn_risk(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each customer's activity and risk of leaving."""
-    job = calls.ChurnRisk(spark, new_folder(spark, "churn-risk"))
+    job = calls.ChurnRisk(spark, folder or new_folder(spark, "churn-risk"))
     return job.catch_up(stream_table(spark, data_dir, "cdr_records"))
 
 
-def stream_plan_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_plan_revenue(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Daily revenue per plan."""
     customers = read_table(spark, data_dir, "customers")
-    job = calls.PlanRevenue(spark, new_folder(spark, "plan-revenue"), customers)
+    job = calls.PlanRevenue(spark, folder or new_folder(spark, "plan-revenue"), customers)
     return job.catch_up(stream_table(spark, data_dir, "cdr_records"))
 
 
-def stream_call_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_call_sessions(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each customer's bursts of calls."""
-    job = calls.CallSessions(spark, new_folder(spark, "call-sessions"))
+    job = calls.CallSessions(spark, folder or new_folder(spark, "call-sessions"))
     return job.catch_up(stream_table(spark, data_dir, "cdr_records"))
 
 
-def stream_lake_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lake_revenue(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Revenue per service over all lake runs, with each call counted once."""
     objects = read_table(spark, data_dir, "lake_objects")
-    job = lake.LakeRevenue(spark, new_folder(spark, "lake-revenue"), objects)
+    job = lake.LakeRevenue(spark, folder or new_folder(spark, "lake-revenue"), objects)
     return job.catch_up(stream_table(spark, data_dir, "lake_cdr"))
 
 
-def stream_counter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_counter_rate(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The work queues' add and retry rates."""
-    job = metrics.QueueRates(spark, new_folder(spark, "queue-rates"))
+    job = metrics.QueueRates(spark, folder or new_folder(spark, "queue-rates"))
     return job.catch_up(stream_table(spark, data_dir, "metric_samples"))
 
 
-def stream_queue_depth_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_queue_depth_alerts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """One alert per stretch in which a work queue stays in the red."""
-    job = metrics.QueueDepthAlerts(spark, new_folder(spark, "queue-alerts"))
+    job = metrics.QueueDepthAlerts(spark, folder or new_folder(spark, "queue-alerts"))
     return job.catch_up(stream_table(spark, data_dir, "metric_samples"))

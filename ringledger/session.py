@@ -14,7 +14,6 @@ from ringledger.settings import Env, ObjectStore
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of each column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job that writes many reports compiles more classes than the default cache of 100 holds.

@@ -66,6 +66,14 @@ class Folder:
         if not self._files.rename(self._locate(name), target):
             raise OSError(f"Could not move {self / name} to {self / new_name}")
 
+    def temporary(self) -> str:
+        """The name of a new subfolder; it is removed when the application ends."""
+        name = f"temporary-{uuid.uuid4().hex}"
+        own = self._locate(name)
+        self._files.mkdirs(own)
+        self._files.deleteOnExit(own)
+        return name
+
     @contextmanager
     def staging(self) -> Iterator[str]:
         """The name of a new subfolder that listings skip; it is removed on leaving the block."""

@@ -1,4 +1,8 @@
-"""Room for intermediate results that must outlive any one executor."""
+"""Room for intermediate results that must outlive any one executor.
+
+They are written as Parquet tables. Unlike a checkpoint, such a table is read by column and tells
+Spark its true size, so Spark can broadcast a small one before it shuffles the other side of a join.
+"""
 
 import tempfile
 import uuid
@@ -22,30 +26,26 @@ def shared_root(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="ringledger-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="ringledger-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
+    """A path in the shared folder that nothing has used yet. What is written there stays."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so later steps do not repeat the work."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """:func:`materialize` the rows, and work out an aggregate of them in the same pass."""
-    seen = Observation()
-    return materialize(rows.observe(seen, aggregate.alias("figure"))), seen.get["figure"]
+    """Compute ``rows`` once, into a table that lasts until the application ends."""
+    spark = rows.sparkSession
+    root = Folder(spark, shared_root(spark))
+    path = root / f"{root.temporary()}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -60,11 +60,7 @@ class Kept:
 
 @dataclass(frozen=True)
 class Scratch:
-    """A folder for the steps of one iterative job or micro-batch.
-
-    Unlike a checkpoint, a written table tells Spark its true size, so Spark can choose to
-    broadcast a small one before it starts to shuffle the other side of a join.
-    """
+    """A folder for the steps of one iterative job or micro-batch."""
 
     spark: SparkSession
     path: str

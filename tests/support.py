@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -110,7 +111,8 @@ def without_broadcast(spark):
     """Treat every table as large, so that joins shuffle and busy keys get salted."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        yield
+        with patch("ringledger.operators.joins.ALWAYS_SMALL_BYTES", -1):
+            yield
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 

@@ -8,6 +8,7 @@ import pytest
 
 from ringledger import cli, entrypoints
 from ringledger.plans.catalog import QUERIES
+from ringledger.session import job_session
 from tests.support import assert_matches_sql, files_in, numbered, sql_of, write_tables
 
 
@@ -75,3 +76,18 @@ def test_a_query_result_can_be_written(spark, env, tmp_path):
     source, output = env["SOURCE_FOLDER"], str(tmp_path / "result")
     cli.main(["query", "summary", source, "--output", output])
     assert_matches_sql(spark.read.parquet(output), source, sql_of("summary"))
+
+
+def test_a_stream_resumes_from_its_folder(spark, env, tmp_path):
+    name, source, folder = "stream_cdr_ingest", env["SOURCE_FOLDER"], str(tmp_path / "job")
+    cli.main(["stream", name, source, folder])
+    written = files_in(folder, "**/*.parquet")
+    assert_matches_sql(QUERIES[name](spark, source, folder), source, sql_of(name))
+    assert files_in(folder, "**/*.parquet") == written
+
+
+def test_store_settings_reach_the_file_system_layer(spark):
+    session = spark.newSession()
+    with job_session("test", session, {"S3_BUCKET": "b", "S3_ENDPOINT": "store.invalid"}):
+        hadoop = session._jsparkSession.sessionState().newHadoopConf()
+        assert hadoop.get("fs.s3a.bucket.b.endpoint") == "store.invalid"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.times import DAY, MINUTE, slot_of
 from ringledger.operators.intervals import daily_peak_overlap, streaks
-from ringledger.operators.ordered import totals_as_of, with_previous
+from ringledger.operators.ordered import totals_as_of, with_greatest_before, with_previous
 from tests.support import assert_rows, at, frame
 
 START = at("2025-01-01")
@@ -39,6 +39,17 @@ def test_previous_rows_cross_blocks(spark, block):
     assert_rows(linked.select("key", "ts", "previous.value"), expected)
 
 
+@any_block
+def test_the_greatest_earlier_value_crosses_blocks(spark, block):
+    rows = [(key, ts, value + ts.minute) for key, ts, value in points(6)]
+    expected = [
+        (key, ts, value, max((v for k, t, v in rows if k == key and t < ts), default=None))
+        for key, ts, value in rows
+    ]
+    table, in_block = frame(spark, POINTS, rows), slot_of(F.col("ts"), block)
+    assert_rows(with_greatest_before(table, ["key"], ["ts"], in_block, F.col("value")), expected)
+
+
 @any_block
 def test_events_meet_the_version_in_force(spark, block):
     versions = points(2, per_key=6)

@@ -4,14 +4,14 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from ringledger.workspace import measure, new_folder, scratch, shared_root
+from ringledger.workspace import materialize, new_folder, scratch, shared_root
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     root = spark.conf.get("spark.checkpoint.dir")
-    rows, total = measure(spark.range(5), F.sum("id"))
-    assert (rows.count(), total) == (5, 10)
-    assert root in spark.sparkContext.getCheckpointDir()
+    rows = materialize(spark.range(5))
+    assert rows.count() == 5
+    assert all(root in file for file in rows.inputFiles())
     assert new_folder(spark, "test").startswith(root)
 
 
