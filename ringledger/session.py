@@ -8,12 +8,13 @@ from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkRuntimeError
 from pyspark.sql import SparkSession
 
-from ringledger.settings import Env, ObjectStore
+from ringledger.settings import Env, ObjectStore, flag
 
 # No result depends on these; the library gives the same answers in a caller's own session.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.ui.enabled": "false",
     # Recording the Python call site of each column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job that writes many reports compiles more classes than the default cache of 100 holds.
@@ -34,7 +35,9 @@ def job_session(job: str, spark: SparkSession | None, env: Env) -> Iterator[Spar
     """
     with ExitStack() as own:
         session = spark or _running_session()
-        session = session or own.enter_context(builder(f"ringledger-{job}").getOrCreate())
+        if session is None:
+            new = builder(f"ringledger-{job}").config("spark.ui.enabled", flag(env, "SHOW_UI"))
+            session = own.enter_context(new.getOrCreate())
         use_object_store(session, ObjectStore.from_env(env))
         yield session
 

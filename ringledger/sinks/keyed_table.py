@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
+from ringledger.functions.object_keys import SUCCESS_MARKER
 from ringledger.functions.times import MINUTE, moment, slot_of
 from ringledger.operators.conform import conform, no_rows
 from ringledger.operators.joins import join_with_nulls
@@ -174,7 +175,12 @@ class KeyedTable:
         return conform(stamped, self._stored_schema)
 
     def _write(self, rows: DataFrame, span: Span) -> None:
+        # Sorted files let a bound on the first key skip most of their pages.
         ordered = rows.sortWithinPartitions(self.keys[0])
         if self._by_time:
             ordered = ordered.withColumn(SLOT, slot_of(F.col(self.keys[0]), MINUTE))
         ordered.write.parquet(self.folder / span.name, "overwrite")
+        marker = f"{span.name}/{SUCCESS_MARKER}"
+        if not self.folder.holds(marker):
+            # Some clusters switch Spark's own markers off.
+            self.folder.write_text(marker)
