@@ -9,7 +9,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringledger.functions.casts import parse
 from ringledger.functions.money import AMOUNT, exact_total, or_zero
 from ringledger.functions.times import day_of, month_of, time_text
 from ringledger.operators.conform import conform
@@ -139,7 +138,7 @@ def revenue_by_plan_at_call_time(lake_calls: DataFrame, snapshots: DataFrame) ->
     start is not in the canonical time format.
     """
     text = F.col("call_start_time")
-    start = parse(text, TIME)
+    start = text.try_cast(TIME)
     events = lake_calls.select(
         "customer_id",
         F.when(time_text(start) == text, start).alias("at"),

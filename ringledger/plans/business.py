@@ -12,32 +12,32 @@ FEBRUARY = TimeRange(datetime(2025, 2, 1), datetime(2025, 3, 1))
 
 
 def hourly_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The analytics summary for every clock hour."""
+    """The analytics summary for every clock hour at once, in place of one job run per hour."""
     return traffic.hourly_summaries(read_table(spark, data_dir, "cdr_records"))
 
 
 def peak_concurrent_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each service's daily peak of simultaneous calls."""
+    """Each service's daily peak of simultaneous calls, for capacity planning."""
     return traffic.peak_concurrent_calls(read_table(spark, data_dir, "cdr_records"))
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue by month, service and call type, with every subtotal."""
+    """Revenue by month, service and call type with every subtotal, as one table to drill into."""
     return revenue.revenue_cube(read_table(spark, data_dir, "cdr_records"))
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each service's daily revenue with its running totals."""
+    """Each service's daily revenue with weekly and monthly totals, to see where it is heading."""
     return revenue.daily_revenue_trend(read_table(spark, data_dir, "cdr_records"))
 
 
 def top_customers_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten biggest spenders of each service and month."""
+    """The ten biggest spenders of each service and month: the accounts to look after."""
     return revenue.top_customers_by_service(read_table(spark, data_dir, "cdr_records"))
 
 
 def revenue_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and reach per plan and status."""
+    """Revenue, reach and revenue per customer by plan and status, to compare what plans earn."""
     return revenue.revenue_by_plan(*read_tables(spark, data_dir, "cdr_records", "customers"))
 
 
@@ -47,16 +47,16 @@ def monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention_list(spark: SparkSession, data_dir: str, recent: TimeRange = FEBRUARY) -> DataFrame:
-    """Active customers who hardly called lately, with their contact data."""
+    """Active customers who hardly called lately, or not at all, and how to reach them."""
     customers, calls = read_tables(spark, data_dir, "customers", "cdr_records")
     return retention.retention_list(customers, calls, recent)
 
 
 def churn_level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How customers move between risk levels from month to month."""
+    """How many customers move between risk levels each month, to see drift before it is loss."""
     return retention.churn_level_transitions(read_table(spark, data_dir, "cdr_records"))
 
 
 def cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activity and revenue of each registration month, month by month."""
+    """Who of each registration month still calls and what they spend, to compare intakes."""
     return retention.cohort_activity(*read_tables(spark, data_dir, "customers", "cdr_records"))

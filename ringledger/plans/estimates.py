@@ -9,7 +9,7 @@ from ringledger.workspace import new_folder
 
 
 def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct customers and destinations per month and service."""
+    """Distinct customers and destinations per month and service, estimated to spare a shuffle."""
     return estimates.monthly_reach(read_table(spark, data_dir, "cdr_records"))
 
 
@@ -21,10 +21,10 @@ def approx_rolling_active_customers(spark: SparkSession, data_dir: str) -> DataF
 
 
 def approx_call_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of duration and cost per service and call type."""
+    """Typical and extreme duration and cost per service and call type, which averages hide."""
     return estimates.call_quantiles(read_table(spark, data_dir, "cdr_records"))
 
 
 def approx_heavy_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers that receive a large share of all calls."""
+    """The numbers that receive a large share of all calls, without counting every number."""
     return estimates.heavy_destinations(read_table(spark, data_dir, "cdr_records"))

@@ -68,7 +68,11 @@ def etl_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_rerun_wider_window(
     spark: SparkSession, data_dir: str, clock: datetime = datetime(2025, 3, 3, 12)
 ) -> DataFrame:
-    """Extract and report for an hour, a week, and an hour again; returns how each attempt went."""
+    """Recover from an empty extract by widening its window; returns how each attempt went.
+
+    Extracts and reports for an hour, a week, and an hour again. An extract without calls leaves
+    no folder, so the analytics job then finds no input, or reports on the wider run once more.
+    """
     lake, source = _new_lake(spark), TableFolder(data_dir)
 
     def attempt(run_id: str, hours: int) -> DataFrame:

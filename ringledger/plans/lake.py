@@ -16,22 +16,22 @@ from ringledger.workspace import new_folder
 
 
 def latest_object(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest Parquet object and its run folder under each prefix."""
+    """The newest Parquet object under each prefix, and so the run that a job would pick."""
     return newest_objects(read_table(spark, data_dir, "lake_objects"))
 
 
 def latest_run_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All calls of the newest run."""
+    """All calls of the newest run, not only of its newest file: the analytics job's input."""
     return newest_run(CatalogLake.in_folder(spark, data_dir), LakeLayout.cdr_prefix).calls
 
 
 def lake_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completeness, size and leftovers of every extract run."""
+    """Completeness, size and leftovers of every extract run, to find those that broke off."""
     return audits.audit_extract_runs(*read_tables(spark, data_dir, "lake_objects", "lake_cdr"))
 
 
 def report_output_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state of all six outputs of every analytics run."""
+    """The state of all six outputs of every analytics run, to find reports that never came."""
     return audits.audit_report_runs(read_table(spark, data_dir, "lake_objects"))
 
 
@@ -52,7 +52,7 @@ def lake_merge_runs(
 
 
 def lake_repriced_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The copies of calls whose cost changed from one run to the next."""
+    """Calls whose cost changed between runs, which explains why reports on a period differ."""
     return copies.repriced_calls(_valid_copies(spark, data_dir))
 
 
@@ -84,7 +84,7 @@ def customer_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer snapshots as a written history with validity periods."""
+    """The snapshots as a written history with validity periods, to look up any past state."""
     path = new_folder(spark, "customer-history")
     return write_history(read_table(spark, data_dir, "lake_customers"), path)
 

@@ -21,21 +21,21 @@ def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each calling customer's usage, and one of five segments."""
+    """Each calling customer's usage and one of five segments, to aim offers at similar users."""
     return segments.usage_segments(read_table(spark, data_dir, "cdr_records"))
 
 
 def call_cost_model(spark: SparkSession, data_dir: str, cutoff: datetime = FEBRUARY) -> DataFrame:
-    """The predicted cost of new and of unpriced calls."""
+    """Costs predicted from the learned tariff, to fill in missing ones and check new ones."""
     calls, customers = read_tables(spark, data_dir, "cdr_records", "customers")
     return tariff.estimate_costs(calls, customers, cutoff)
 
 
 def traffic_forecast(spark: SparkSession, data_dir: str, start: datetime = LAST_WEEK) -> DataFrame:
-    """A week's forecast of calls per hour and service, beside what happened."""
+    """A week's calls per hour and service, forecast for sizing, beside what happened."""
     return forecast.forecast_week(read_table(spark, data_dir, "cdr_records"), start)
 
 
 def unusual_usage_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each customer's every calling day was, and why."""
+    """How unusual each customer's every calling day was and why, for fraud and billing checks."""
     return anomalies.unusual_usage(*read_tables(spark, data_dir, "cdr_records", "customers"))

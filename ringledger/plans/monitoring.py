@@ -9,17 +9,17 @@ from ringledger.workspace import new_folder
 
 
 def application_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every panel of the application dashboard."""
+    """Every panel on running applications: pods, requested resources, memory and schedulers."""
     return dashboards.application_dashboard(_samples(spark, data_dir))
 
 
 def operator_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every panel of the operator dashboard."""
+    """Every panel on the job operator: job counts, run times and both work queues."""
     return dashboards.operator_dashboard(_samples(spark, data_dir))
 
 
 def label_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries of the dashboards' menus."""
+    """The namespaces, pods and endpoints that fill the dashboards' menus."""
     return dashboards.menu_values(_samples(spark, data_dir))
 
 
@@ -34,7 +34,7 @@ def resource_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def namespace_resource_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requested core-hours and GiB-hours per namespace and date."""
+    """Requested core-hours and GiB-hours per namespace and date, to charge back cluster cost."""
     return applications.resource_hours(_samples(spark, data_dir))
 
 
@@ -44,17 +44,17 @@ def metric_regex_select(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def executor_heap_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each executor's used and maximum heap per minute."""
+    """Each executor's used and maximum heap per minute, to see memory running short."""
     return applications.executor_heap_usage(_samples(spark, data_dir))
 
 
 def scheduler_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each application's scheduler and listener figures per minute."""
+    """Each application's scheduler and listener figures per minute, to see a backlog build."""
     return applications.scheduler_activity(_samples(spark, data_dir))
 
 
 def driver_memory_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The memory that each driver pod requested, against its peak use."""
+    """The memory that each driver pod requested against its peak use, to size jobs better."""
     return applications.memory_sizing(_samples(spark, data_dir))
 
 
@@ -69,22 +69,22 @@ def metric_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failed_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Jobs submitted but not succeeded per minute."""
+    """Jobs submitted but not succeeded per minute, which the dashboard shows as failed."""
     return job_operator.failed_jobs(_samples(spark, data_dir))
 
 
 def counter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every counter's rate over sliding five-minute windows."""
+    """Every counter's rate over sliding five-minute windows, allowing for restarts."""
     return job_operator.all_counter_rates(_samples(spark, data_dir))
 
 
 def mean_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean run time of successful jobs per window."""
+    """The mean run time of successful jobs per window, as the ratio of two counter rates."""
     return job_operator.mean_job_duration(_samples(spark, data_dir))
 
 
 def bucket_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The work queues' histogram rates per bound and window."""
+    """The work queues' histogram rates per bound and window, from which percentiles are read."""
     return job_operator.queue_bucket_rates(_samples(spark, data_dir))
 
 
@@ -94,17 +94,17 @@ def histogram_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def last_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last known value of each work queue statistic per dashboard range."""
+    """The last known value of each work queue statistic per range, for the single figures."""
     return job_operator.queue_statistics(_samples(spark, data_dir))
 
 
 def threshold_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each work queue's last depth and colour per dashboard range."""
+    """Each work queue's last depth per dashboard range, red from 80 items and else green."""
     return job_operator.queue_depth_gauges(_samples(spark, data_dir))
 
 
 def metric_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All series condensed into a written hourly table."""
+    """All series condensed into a written hourly table, small enough to keep for long."""
     return roll_up_metrics(_samples(spark, data_dir), new_folder(spark, "hourly-metrics"))
 
 

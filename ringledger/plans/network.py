@@ -7,15 +7,15 @@ from ringledger.sources.tables import read_tables
 
 
 def calling_circles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's circle of mutual contacts, and its size."""
+    """Each customer's circle of mutual contacts and its size, for group offers."""
     return network.calling_circles(*read_tables(spark, data_dir, "cdr_records", "customers"))
 
 
 def customer_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's weight in the network."""
+    """Each customer's weight in the network, to see whose leaving would matter most."""
     return network.influence_rank(*read_tables(spark, data_dir, "cdr_records", "customers"))
 
 
 def churn_exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's distance to the nearest one who has cancelled."""
+    """Each customer's distance to the nearest one who has cancelled, as leaving spreads."""
     return network.churn_exposure(*read_tables(spark, data_dir, "cdr_records", "customers"))

@@ -21,12 +21,12 @@ def cdr_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdr_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing, blank and distinct values of each column."""
+    """Missing, blank and distinct values of each column, for a first look at the calls."""
     return column_profile(read_table(spark, data_dir, "cdr_records"))
 
 
 def duplicate_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calls that were recorded again under another id."""
+    """Calls that were recorded again under another id, and so inflate the revenue reports."""
     return quality.duplicate_calls(read_table(spark, data_dir, "cdr_records"))
 
 

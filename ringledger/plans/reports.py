@@ -27,12 +27,12 @@ def customer_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's calls, spending and variety."""
+    """Each customer's calls, spending and variety, on which the risk of leaving is rated."""
     return _reports(spark, data_dir).customer_activity()
 
 
 def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's activity and risk of leaving."""
+    """Each customer's activity and risk of leaving: high below 5 calls, medium below 10."""
     return _reports(spark, data_dir).churn_risk()
 
 
@@ -47,7 +47,7 @@ def summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def call_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each call's length in seconds and in minutes."""
+    """Each call's length in seconds and in minutes, the unit of the usage reports."""
     calls = read_table(spark, data_dir, "cdr_records")
     return with_minutes(calls.select("cdr_id", "customer_id", "duration_seconds"))
 

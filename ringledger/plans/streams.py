@@ -12,7 +12,7 @@ from ringledger.workspace import new_folder
 
 
 def stream_cdr_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Arriving calls appended to a lake table by date."""
+    """The extract as a stream: each arriving call appended once to a lake table by date."""
     job = calls.CallIngest(spark, folder or new_folder(spark, "call-ingest"))
     return job.catch_up(stream_table(spark, data_dir, "cdr_records"))
 
@@ -26,13 +26,13 @@ def stream_hourly_service_metrics(
 
 
 def stream_churn_risk(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Each customer's activity and risk of leaving."""
+    """Each customer's activity and risk of leaving, kept current without a nightly rerun."""
     job = calls.ChurnRisk(spark, folder or new_folder(spark, "churn-risk"))
     return job.catch_up(stream_table(spark, data_dir, "cdr_records"))
 
 
 def stream_plan_revenue(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Daily revenue per plan."""
+    """Daily revenue per plan, with each call's plan looked up as it arrives."""
     customers = read_table(spark, data_dir, "customers")
     job = calls.PlanRevenue(spark, folder or new_folder(spark, "plan-revenue"), customers)
     return job.catch_up(stream_table(spark, data_dir, "cdr_records"))
@@ -41,7 +41,7 @@ def stream_plan_revenue(spark: SparkSession, data_dir: str, folder: str | None =
 def stream_call_sessions(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Each customer's bursts of calls."""
+    """Each customer's bursts of calls at most 30 minutes apart; a late call may unite two."""
     job = calls.CallSessions(spark, folder or new_folder(spark, "call-sessions"))
     return job.catch_up(stream_table(spark, data_dir, "cdr_records"))
 
@@ -54,7 +54,7 @@ def stream_lake_revenue(spark: SparkSession, data_dir: str, folder: str | None =
 
 
 def stream_counter_rate(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """The work queues' add and retry rates."""
+    """The work queues' add and retry rates per five minutes, corrected for late samples."""
     job = metrics.QueueRates(spark, folder or new_folder(spark, "queue-rates"))
     return job.catch_up(stream_table(spark, data_dir, "metric_samples"))
 
