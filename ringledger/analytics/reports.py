@@ -168,11 +168,18 @@ def _per_service(tallies: DataFrame) -> DataFrame:
 
 
 def _per_customer(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy("customer_id").agg(
+    # Two distinct counts would make Spark triple the rows. Two grouping sets only double them, and
+    # the set by service carries the sums.
+    kinds = ("service_type", "call_type")
+    by_service = F.grouping("service_type") == 0
+    pairs = tallies.groupingSets([["customer_id", kind] for kind in kinds], *GRAIN).agg(
+        *(F.when(by_service, F.sum(name)).alias(name) for name in MEASURES)
+    )
+    return pairs.groupBy("customer_id").agg(
         F.sum("calls").alias("total_calls"),
         (F.sum("seconds") / 60).alias("total_minutes"),
         F.sum("revenue").alias("total_spent"),
-        *(F.count_distinct(kind).alias(f"{kind}s_used") for kind in ("service_type", "call_type")),
+        *(F.count(kind).alias(f"{kind}s_used") for kind in kinds),
     )
 
 

@@ -49,10 +49,9 @@ def current_values(
     There is an evaluation every ``step``. A sample stays current until a newer one comes or it
     is ``lookback`` old.
     """
-    usable = samples.where(finite_value().isNotNull())
-    newest = _last_per_slot(usable, slot_from(F.col("ts"), step), F.struct("ts", "value"))
+    newest = _newest_per_step(samples, step)
     blocks = _into_blocks(newest, F.col("slot"), F.col("slot") + _steps_in(lookback, step) - 1)
-    replaced_at = F.lead("slot").over(Window.partitionBy(*BLOCK).orderBy("slot"))
+    replaced_at = F.lead("slot").over(Window.partitionBy(*BLOCK).orderBy("sample"))
     return (
         blocks.withColumn("last_step", F.least("last_step", replaced_at - 1))
         .where(F.col("first_step") <= F.col("last_step"))
@@ -110,12 +109,17 @@ def last_in_range(samples: DataFrame, length: timedelta, skip_nulls: bool) -> Da
     """
     sample = F.struct("ts", finite_value().alias("value"))
     candidate = F.when(finite_value().isNotNull(), sample) if skip_nulls else sample
-    return _last_per_slot(samples, slot_of(F.col("ts"), length), candidate).select(
-        "metric",
-        *views_of_label_set(),
-        slot_start(F.col("slot"), length).alias("range_start"),
-        F.col("sample.ts").alias("sample_ts"),
-        F.col("sample.value").alias("value"),
+    return (
+        samples.withColumns({"label_set": label_set(), "slot": slot_of(F.col("ts"), length)})
+        .groupBy("slot", *SERIES)
+        .agg(F.max(candidate).alias("sample"))
+        .select(
+            "metric",
+            *views_of_label_set(),
+            slot_start(F.col("slot"), length).alias("range_start"),
+            F.col("sample.ts").alias("sample_ts"),
+            F.col("sample.value").alias("value"),
+        )
     )
 
 
@@ -177,12 +181,27 @@ def histogram_quantiles(
     return ladder.groupBy(*keys).agg(*(quantile(q).alias(name) for name, q in quantiles.items()))
 
 
-def _last_per_slot(samples: DataFrame, slot: Column, sample: Column) -> DataFrame:
-    """The greatest ``sample`` of each series and ``slot``."""
-    keyed = samples.withColumns({"label_set": label_set(), "slot": slot})
-    # Spark finds a greatest struct by sorting the rows, so this too has a hash as its first key.
-    groups = keyed.groupBy(F.xxhash64(*SERIES, "slot").alias("hash"), *SERIES, "slot")
-    return groups.agg(F.max(sample).alias("sample")).drop("hash")
+def _newest_per_step(samples: DataFrame, step: timedelta) -> DataFrame:
+    """Each series' newest usable ``sample`` in the step that leads up to each ``slot``.
+
+    Sorting labels is the dearest step per row, so it waits until the samples are thinned out. A
+    series whose labels come in several orders may therefore keep a sample for each.
+    """
+    keys = ("metric", "names", "values", "slot")
+    spelled = samples.where(finite_value().isNotNull()).withColumns(
+        {
+            "names": F.map_keys("labels"),
+            "values": F.map_values("labels"),
+            "slot": slot_from(F.col("ts"), step),
+        }
+    )
+    # Spark sorts rows to find a greatest struct, so here too a hash is the first key.
+    return (
+        spelled.groupBy(F.xxhash64(*keys), *keys)
+        .agg(F.max(F.struct("ts", "value")).alias("sample"))
+        .withColumn("labels", F.map_from_arrays("names", "values"))
+        .select("metric", label_set().alias("label_set"), "slot", "sample")
+    )
 
 
 def _rises_per_slot(blocks: DataFrame) -> DataFrame:
