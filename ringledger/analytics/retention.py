@@ -47,55 +47,64 @@ def churn_level_transitions(calls: DataFrame) -> DataFrame:
     customer; those who stay silent are what remains of the total.
     """
     month, level = F.col("month"), F.col("level")
-    in_order = Window.partitionBy("customer_id").orderBy(month)
+    active = materialize(_active_months(calls))
+    first, last, everyone = active.agg(F.min(month), F.max(month), F.sum("in_last_month")).first()
+    first, last = (F.lit(day).cast("date") for day in (first, last))
+
+    # Every month starts with everyone staying silent; each real move is taken out of that count.
+    all_silent = F.transform(
+        F.sequence(first, last, F.expr("INTERVAL 1 MONTH")),
+        lambda each_month: _move(each_month, SILENT, SILENT, F.lit(everyone)),
+    )
+    customers, pausing, next_month = F.col("customers"), F.col("pausing"), F.add_months(month, 1)
+    real_moves = F.array(
+        _move(month, F.col("level_before"), level, customers),
+        _move(month, SILENT, SILENT, -customers),
+        _move(next_month, level, SILENT, pausing),
+        _move(next_month, SILENT, SILENT, -pausing),
+    )
+    return (
+        active.select(F.inline(real_moves))
+        .unionByName(calls.sparkSession.tvf.inline(all_silent))
+        .where((F.col("call_month") > first) & (F.col("call_month") <= last))
+        .groupBy("call_month", "from_level", "to_level")
+        .agg(F.sum("customer_count").alias("customer_count"))
+        .where(F.col("customer_count") > 0)
+    )
+
+
+def _active_months(calls: DataFrame) -> DataFrame:
+    """The ``customers`` who called, by ``month``, ``level`` and ``level_before``.
+
+    Of them, ``pausing`` make no call in the next month, and ``in_last_month`` never again.
+    """
+    month, in_order = F.col("month"), Window.partitionBy("customer_id").orderBy("month")
     follows = F.lag(month).over(in_order) == F.add_months(month, -1)
-    months = (
+    return (
         calls.dropna(subset=["customer_id", "call_start_time"])
         .groupBy("customer_id", month_of("call_start_time").alias("month"))
         .agg(risk_level(F.count("*")).alias("level"))
         .withColumns(
             {
-                "level_before": F.when(follows, F.lag(level).over(in_order)).otherwise(SILENT),
+                "level_before": F.when(follows, F.lag("level").over(in_order)).otherwise(SILENT),
                 "next_active": F.lead(month).over(in_order),
             }
         )
-    )
-    steps = materialize(
-        months.groupBy(month, "level_before", level).agg(
+        .groupBy(month, "level_before", "level")
+        .agg(
             F.count("*").alias("customers"),
             F.count_if(~F.col("next_active").eqNullSafe(F.add_months(month, 1))).alias("pausing"),
             F.count_if(F.isnull("next_active")).alias("in_last_month"),
         )
     )
-    first, last, everyone = steps.agg(F.min(month), F.max(month), F.sum("in_last_month")).first()
-    first, last = (F.lit(day).cast("date") for day in (first, last))
 
-    def move(when: Column, before: Column | str, after: Column | str, customers: Column) -> Column:
-        return F.struct(
-            when.alias("call_month"),
-            F.lit(before).alias("from_level"),
-            F.lit(after).alias("to_level"),
-            customers.cast("long").alias("customer_count"),
-        )
 
-    customers, pausing, next_month = F.col("customers"), F.col("pausing"), F.add_months(month, 1)
-    listed_moves = F.array(
-        move(month, F.col("level_before"), level, customers),
-        move(month, SILENT, SILENT, -customers),
-        move(next_month, level, SILENT, pausing),
-        move(next_month, SILENT, SILENT, -pausing),
-    )
-    all_silent = F.transform(
-        F.sequence(first, last, F.expr("INTERVAL 1 MONTH")),
-        lambda each_month: move(each_month, SILENT, SILENT, F.lit(everyone)),
-    )
-    return (
-        steps.select(F.inline(listed_moves))
-        .unionByName(calls.sparkSession.tvf.inline(all_silent))
-        .where((F.col("call_month") > first) & (F.col("call_month") <= last))
-        .groupBy("call_month", "from_level", "to_level")
-        .agg(F.sum("customer_count").alias("customer_count"))
-        .where(F.col("customer_count") > 0)
+def _move(month: Column, before: Column | str, after: Column | str, customers: Column) -> Column:
+    return F.struct(
+        month.alias("call_month"),
+        F.lit(before).alias("from_level"),
+        F.lit(after).alias("to_level"),
+        customers.cast("long").alias("customer_count"),
     )
 
 

@@ -34,26 +34,7 @@ def streaks(
     ``points`` has one ``value`` per key and ``ts``. Gives ``first_ts``, ``last_ts``, ``samples``
     and ``peak``. Runs are found per block, and only those at a block's edge are then linked.
     """
-    inside = Window.partitionBy(*keys, "_block").orderBy("ts")
-    pieces = (
-        points.withColumns({"_block": slot_of(F.col("ts"), block), "_holds": holds})
-        .withColumns({"_before": F.lag("ts").over(inside), "_after": F.lead("ts").over(inside)})
-        .withColumn(
-            "_breaks",
-            (F.col("_holds") != F.lag("_holds").over(inside))
-            | (F.col("ts") > F.col("_before") + F.lit(gap)),
-        )
-        .withColumn("_piece", F.count_if("_breaks").over(inside))
-        .groupBy(*keys, "_block", "_piece", "_holds")
-        .agg(
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.count("*").alias("samples"),
-            F.max("value").alias("peak"),
-            F.max(F.col("_before").isNull()).alias("_opens_block"),
-            F.max(F.col("_after").isNull()).alias("_closes_block"),
-        )
-    )
+    marked = points.withColumns({"_block": slot_of(F.col("ts"), block), "_holds": holds})
     across = Window.partitionBy(*keys, "_interior_of").orderBy("first_ts")
     continues = (
         F.col("_opens_block")
@@ -62,7 +43,8 @@ def streaks(
     )
     at_edge = F.col("_opens_block") | F.col("_closes_block")
     return (
-        pieces.withColumn("_interior_of", F.when(~at_edge, F.col("_block")))
+        _runs_per_block(marked, keys, gap)
+        .withColumn("_interior_of", F.when(~at_edge, F.col("_block")))
         .withColumn("_breaks", ~continues)
         .withColumn("_streak", F.count_if("_breaks").over(across))
         .where("_holds")
@@ -77,6 +59,27 @@ def streaks(
     )
 
 
+def _runs_per_block(marked: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
+    """The unbroken runs inside each block, both those in which the condition holds and the rest."""
+    inside = Window.partitionBy(*keys, "_block").orderBy("ts")
+    flips = F.col("_holds") != F.lag("_holds").over(inside)
+    neighbours = {"_before": F.lag("ts").over(inside), "_after": F.lead("ts").over(inside)}
+    return (
+        marked.withColumns({**neighbours, "_flips": flips})
+        .withColumn("_breaks", F.col("_flips") | (F.col("ts") > F.col("_before") + F.lit(gap)))
+        .withColumn("_run", F.count_if("_breaks").over(inside))
+        .groupBy(*keys, "_block", "_run", "_holds")
+        .agg(
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.count("*").alias("samples"),
+            F.max("value").alias("peak"),
+            F.bool_or(F.isnull("_before")).alias("_opens_block"),
+            F.bool_or(F.isnull("_after")).alias("_closes_block"),
+        )
+    )
+
+
 def daily_peak_overlap(
     spans: DataFrame, keys: Sequence[str], start: str, end: str, block: timedelta = 15 * MINUTE
 ) -> DataFrame:
@@ -84,7 +87,7 @@ def daily_peak_overlap(
 
     Gives ``peak`` and ``peak_at``. The level is a running sum of starts and ends. Each block
     finds its own highest point relative to where it began; a running sum over the blocks' net
-    changes then makes those absolute.
+    changes then makes those absolute. A day must be a whole number of blocks.
     """
     edges = F.array(
         F.struct(F.col(start).alias("at"), F.lit(1).alias("change")),
@@ -97,13 +100,26 @@ def daily_peak_overlap(
         .agg(F.sum("change").alias("change"))
         .withColumn("block", slot_of(F.col("at"), block))
     )
-    inside = Window.partitionBy(*keys, "block").orderBy("at")
+    return (
+        _peak_candidates(_levels_per_block(changes, keys))
+        .where(F.col("level") > 0)
+        .groupBy(*keys, "day")
+        .agg(
+            F.max("level").alias("peak"),
+            F.min_by("at", F.struct(-F.col("level"), "at")).alias("peak_at"),
+        )
+    )
+
+
+def _levels_per_block(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each block's ``best`` level and its time, its ``closing`` level, and the next change."""
+    inside = Window.partitionBy("block", *keys).orderBy("at")
     earlier_best = F.max("rise").over(inside.rowsBetween(Window.unboundedPreceding, -1))
     across = Window.partitionBy(*keys).orderBy("block")
-    blocks = (
+    return (
         changes.withColumn("rise", F.sum("change").over(inside))
         .withColumn("is_record", F.coalesce(F.col("rise") > earlier_best, F.lit(True)))
-        .groupBy(*keys, "block")
+        .groupBy("block", *keys)
         .agg(
             F.min("at").alias("first_at"),
             F.sum("change").alias("net"),
@@ -113,30 +129,18 @@ def daily_peak_overlap(
         .withColumns(
             {"closing": F.sum("net").over(across), "next_at": F.lead("first_at").over(across)}
         )
+        .withColumn("best", F.col("closing") - F.col("net") + F.col("best_rise"))
     )
-    # Spans that are still open after a block set the level at each midnight before the next change.
+
+
+def _peak_candidates(blocks: DataFrame) -> DataFrame:
+    """Each block's best point, and every midnight that its open spans last through unchanged."""
     last_quiet_day = (F.col("next_at") - F.lit(timedelta.resolution)).cast("date")
     midnights = F.when(F.col("closing") > 0, F.datediff(last_quiet_day, day_of("first_at")))
-    in_block = F.col("days_on") == 0
-    candidates = (
+    in_block, midnight = F.col("days_on") == 0, F.col("day").cast("timestamp_ntz")
+    return (
         blocks.withColumn("days_on", F.explode(F.sequence(F.lit(0), midnights.otherwise(0))))
         .withColumn("day", F.date_add(day_of("first_at"), "days_on"))
-        .select(
-            *keys,
-            "day",
-            (
-                F.col("closing") + F.when(in_block, F.col("best_rise") - F.col("net")).otherwise(0)
-            ).alias("level"),
-            F.when(in_block, F.col("best_at"))
-            .otherwise(F.col("day").cast("timestamp_ntz"))
-            .alias("at"),
-        )
-    )
-    return (
-        candidates.where(F.col("level") > 0)
-        .groupBy(*keys, "day")
-        .agg(
-            F.max("level").alias("peak"),
-            F.min_by("at", F.struct(-F.col("level"), "at")).alias("peak_at"),
-        )
+        .withColumn("level", F.when(in_block, F.col("best")).otherwise(F.col("closing")))
+        .withColumn("at", F.when(in_block, F.col("best_at")).otherwise(midnight))
     )

@@ -24,7 +24,7 @@ def with_previous(
     ``order`` must have no ties within a key, and ``block`` must cut that order into contiguous
     stretches, as the hour of a leading timestamp does.
     """
-    inside = Window.partitionBy(*keys, "_block").orderBy(*order)
+    inside = Window.partitionBy("_block", *keys).orderBy(*order)
     # The first and last rows of a key's blocks meet in one partition; the others stay apart.
     across = Window.partitionBy(*keys, "_interior_of").orderBy(*order)
     interior = F.col("_before").isNotNull() & F.col("_after").isNotNull()
@@ -46,7 +46,7 @@ def with_greatest_before(
     """
     earlier = (Window.unboundedPreceding, -1)
     across = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*earlier)
-    inside = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(*earlier)
+    inside = Window.partitionBy("_block", *keys).orderBy(*order).rowsBetween(*earlier)
     blocked = rows.withColumns({"_block": block, "_value": value})
     handovers = (
         blocked.groupBy(*keys, "_block")
@@ -80,7 +80,7 @@ def totals_as_of(
         allowMissingColumns=True,
     )
     # Range frames include peers, so a version also covers the events at its own instant.
-    inside = Window.partitionBy(key, "_block").orderBy(time)
+    inside = Window.partitionBy("_block", key).orderBy(time)
     across = Window.partitionBy(key).orderBy("_block", "version")
     return (
         timeline.withColumns(

@@ -29,13 +29,13 @@ CANONICAL_CUSTOMERS = f"""
 SELECT * REPLACE ({time_text("registration_date")} AS registration_date) FROM customers
 """
 
-CANONICAL_LEGACY_CALLS = rf"""
-SELECT cdr_id, customer_id, {_legacy_time("call_start_time")}, {_legacy_time("call_end_time")},
-       CASE WHEN regexp_full_match(duration_seconds, ' *[+-]?\d+(\.\d*)? *')
-            THEN TRY_CAST(split_part(duration_seconds, '.', 1) AS INTEGER) END AS duration_seconds,
-       call_type, service_type,
-       CASE WHEN regexp_full_match(cost, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
-            THEN TRY_CAST(cost AS FLOAT) END AS cost,
-       CAST(NULL AS VARCHAR) AS destination_number, {_legacy_time("created_at")}
-FROM cdr_legacy
+# The ten canonical columns of a row of ``cdr_legacy``.
+LEGACY_COLUMNS = rf"""
+cdr_id, customer_id, {_legacy_time("call_start_time")}, {_legacy_time("call_end_time")},
+CASE WHEN regexp_full_match(duration_seconds, ' *[+-]?\d+(\.\d*)? *')
+     THEN TRY_CAST(split_part(duration_seconds, '.', 1) AS INTEGER) END AS duration_seconds,
+call_type, service_type,
+CASE WHEN regexp_full_match(cost, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+     THEN TRY_CAST(cost AS FLOAT) END AS cost,
+CAST(NULL AS VARCHAR) AS destination_number, {_legacy_time("created_at")}
 """

@@ -4,7 +4,7 @@ from ringledger.plans import reports_sql
 from ringledger.plans.business_sql import EXACT_REVENUE
 from ringledger.plans.canonical_sql import (
     CANONICAL_CUSTOMERS,
-    CANONICAL_LEGACY_CALLS,
+    LEGACY_COLUMNS,
     canonical_calls,
     time_text,
 )
@@ -130,4 +130,4 @@ NORMALIZE_CDR = canonical_calls()
 
 NORMALIZE_CUSTOMERS = CANONICAL_CUSTOMERS
 
-SAFE_CAST_MISSING = CANONICAL_LEGACY_CALLS
+SAFE_CAST_MISSING = f"SELECT {LEGACY_COLUMNS} FROM cdr_legacy"

@@ -1,10 +1,6 @@
 """DuckDB statements of the queries in :mod:`ringledger.plans.lake`."""
 
-from ringledger.plans.canonical_sql import (
-    CANONICAL_CUSTOMERS,
-    CANONICAL_LEGACY_CALLS,
-    canonical_calls,
-)
+from ringledger.plans.canonical_sql import CANONICAL_CUSTOMERS, LEGACY_COLUMNS, canonical_calls
 
 
 def _folder(key: str) -> str:
@@ -117,8 +113,8 @@ WITH everything AS (
     SELECT *, 'source' AS origin FROM ({canonical_calls()})
     UNION ALL BY NAME SELECT *, 'lake' AS origin FROM ({LAKE_MERGE_RUNS})
     WHERE cdr_id NOT IN (SELECT CAST(cdr_id AS VARCHAR) FROM cdr_records)
-    UNION ALL BY NAME SELECT *, 'legacy' AS origin
-    FROM ({CANONICAL_LEGACY_CALLS.replace("cdr_legacy", "(SELECT DISTINCT * FROM cdr_legacy)")})
+    UNION ALL BY NAME SELECT {LEGACY_COLUMNS}, 'legacy' AS origin
+    FROM (SELECT DISTINCT * FROM cdr_legacy)
 )
 SELECT CAST(date_trunc('month', TRY_CAST(call_start_time AS TIMESTAMP)) AS DATE) AS call_month,
        service_type, origin, count(*) AS total_calls, count(*) - count(cost) AS unpriced_calls,

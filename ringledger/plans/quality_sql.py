@@ -1,6 +1,6 @@
 """DuckDB statements of the queries in :mod:`ringledger.plans.quality`."""
 
-from ringledger.plans.canonical_sql import CANONICAL_LEGACY_CALLS
+from ringledger.plans.canonical_sql import LEGACY_COLUMNS
 from ringledger.schemas import SOURCE_CALLS
 
 CDR_VALIDATION = """
@@ -71,14 +71,13 @@ ARRIVAL_DELAYS = "UNION ALL".join(
     for minutes in (1, 5, 15, 60, 360, 1440, 4320, 10080)
 )
 
-_LEGACY_WITH_ORIGINALS = CANONICAL_LEGACY_CALLS.replace("SELECT", "SELECT cdr_legacy AS raw,", 1)
-
 LEGACY_CAST_LOSSES = "UNION ALL".join(
     f"""
     SELECT '{name}' AS column_name, {name != "destination_number"} AS in_source,
            count(text) AS filled_values, count(text) - count(value) AS lost_values,
            min(text) FILTER (value IS NULL) AS example
-    FROM (SELECT to_json(raw) ->> '{name}' AS text, {name} AS value FROM ({_LEGACY_WITH_ORIGINALS}))
+    FROM (SELECT to_json(raw) ->> '{name}' AS text, {name} AS value
+          FROM (SELECT cdr_legacy AS raw, {LEGACY_COLUMNS} FROM cdr_legacy))
     """
     for name in SOURCE_CALLS.names
 )
