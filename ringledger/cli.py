@@ -16,6 +16,7 @@ JOBS = {
     "analytics": entrypoints.analytics,
     "backfill": entrypoints.backfill,
     "arrivals": entrypoints.arrivals,
+    "merge": entrypoints.merge,
 }
 
 

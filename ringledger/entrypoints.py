@@ -16,6 +16,7 @@ from ringledger.jobs.analytics import Publication, run_analytics
 from ringledger.jobs.arrivals import Advance, ArrivalExtract
 from ringledger.jobs.backfill import Backfill, run_backfill
 from ringledger.jobs.extract import Manifest, run_extract
+from ringledger.jobs.merge import Merge, run_merge
 from ringledger.session import job_session
 from ringledger.settings import AnalyticsSettings, Env, ExtractSettings, LakeLayout, Run
 from ringledger.sources.database import Database
@@ -54,6 +55,13 @@ def arrivals(spark: SparkSession | None = None, env: Env = os.environ) -> Advanc
         return _announce(ArrivalExtract(session, source, lake).run(run.clock))
 
 
+def merge(spark: SparkSession | None = None, env: Env = os.environ) -> Merge:
+    """Fold the runs that finished since the last merge into a table with each call once."""
+    lake = LakeLayout.from_env(env)
+    with job_session("merge", spark, env) as session:
+        return _announce(run_merge(session, lake))
+
+
 def _source(env: Env) -> Source:
     folder = env.get("SOURCE_FOLDER")
     return TableFolder(folder) if folder else Database.from_env(env)

@@ -14,7 +14,7 @@ from ringledger.session import run_together
 from ringledger.settings import LakeLayout, Run
 from ringledger.sinks.files import write_parquet
 from ringledger.sources.lake import FileLake
-from ringledger.sources.storage import Folder, glob_escape
+from ringledger.sources.storage import Folder
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ def run_backfill(calls: DataFrame, lake: LakeLayout) -> Backfill:
     """
     spark = calls.sparkSession
     root = Folder(spark, lake.root)
-    day, finished = day_of("call_start_time"), _finished_days(root, lake)
+    day, finished = day_of("call_start_time"), _finished_days(spark, lake)
     missing = canonical_calls(calls.where(day.isNotNull() & ~day.isin(finished)))
 
     def publish(staged: str) -> str:
@@ -60,10 +60,9 @@ def run_backfill(calls: DataFrame, lake: LakeLayout) -> Backfill:
 
 def describe_runs(spark: SparkSession, lake: LakeLayout) -> DataFrame:
     """The calls, first and last start and revenue of every finished run, from its files."""
-    folders = Folder(spark, lake.root).finished(_runs_like(lake, "*"))
+    files = FileLake(spark, lake.root)
     return (
-        FileLake(spark, lake.root)
-        .runs(folders)
+        files.runs(files.finished_runs(lake.cdr_prefix))
         .groupBy(F.concat(F.lit(f"{lake.cdr_prefix}/"), "run").alias("run_folder"))
         .agg(
             F.count("*").alias("calls"),
@@ -74,11 +73,7 @@ def describe_runs(spark: SparkSession, lake: LakeLayout) -> DataFrame:
     )
 
 
-def _runs_like(lake: LakeLayout, run_id: str) -> str:
-    return f"{glob_escape(lake.cdr_prefix)}/[0-9]*/[0-9]*/[0-9]*/run_{run_id}"
-
-
-def _finished_days(root: Folder, lake: LakeLayout) -> list[date]:
-    folders = root.finished(_runs_like(lake, "*_000000"))
+def _finished_days(spark: SparkSession, lake: LakeLayout) -> list[date]:
+    folders = FileLake(spark, lake.root).finished_runs(lake.cdr_prefix)
     dated = ((date(*map(int, folder.split("/")[-4:-1])), folder) for folder in folders)
     return [day for day, folder in dated if folder == daily_run_folder(lake, day)]

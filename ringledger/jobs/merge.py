@@ -1,21 +1,42 @@
 """The merge job: fold overlapping runs into one table that holds each call once."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ringledger.analytics.copies import (
-    COPY_ORDER,
-    finished_files,
-    later_than_stored,
-    newest_copies,
-    valid_copies,
-)
+from ringledger.analytics.copies import COPY_ORDER, later_than_stored, newest_copies, valid_copies
+from ringledger.functions.object_keys import folder_of
 from ringledger.schemas import LAKE_CALLS, TIME, schema_of
+from ringledger.settings import LakeLayout
 from ringledger.sinks.keyed_table import KeyedTable
+from ringledger.sources.lake import FileLake
 from ringledger.workspace import scratch
 
 STORED_COPIES = schema_of(*LAKE_CALLS, last_modified=TIME)
 
 
+@dataclass(frozen=True)
+class Merge:
+    """The record of one merge: the run folders that it took in, and the path of the table."""
+
+    merged: list[str]
+    table: str
+
+
+def run_merge(spark: SparkSession, layout: LakeLayout) -> Merge:
+    """Merge the lake's finished runs that are new or were written again; no other run is read."""
+    lake, path = FileLake(spark, layout.root), layout.path(layout.merged_prefix)
+    table = MergedCalls(spark, path)
+    folder = folder_of(F.col("object_key"))
+    finished = folder.isin(lake.finished_runs(layout.cdr_prefix))
+    files = lake.objects(layout.cdr_prefix).where(finished)
+    runs = sorted(run for (run,) in table.unmerged(files).select(folder).distinct().collect())
+    if runs:
+        table.merge(lake.calls(*runs), files)
+    return Merge(runs, path)
+
+
 class MergedCalls:
     """The newest valid copy of every call, kept up to date by merging further runs into it.
 
@@ -29,23 +50,28 @@ class MergedCalls:
             spark, f"{path}/files", "object_key string, last_modified timestamp_ntz", ["object_key"]
         )
 
-    def merge(self, lake_calls: DataFrame, objects: DataFrame, compact: bool = False) -> None:
-        """Apply the finished runs in a listing, skipping the files that were merged before.
+    def unmerged(self, files: DataFrame) -> DataFrame:
+        return files.select(*COPY_ORDER).join(self.merged_files.read(), list(COPY_ORDER), "anti")
+
+    def merge(self, lake_calls: DataFrame, files: DataFrame, compact: bool = False) -> None:
+        """Apply the calls in some ``files`` of finished runs, skipping those merged before.
 
         Only new and changed calls are written, unless ``compact`` asks for the whole table in one
         folder. Files are ticked off last, so a stopped merge picks them up again.
         """
-        unmerged = finished_files(objects).join(self.merged_files.read(), list(COPY_ORDER), "anti")
+        key = F.col("object_key")
         with scratch(self.calls.spark) as steps:
-            files = steps.keep(unmerged).rows
-            copies = valid_copies(lake_calls, files)
+            new = steps.keep(self.unmerged(files), low=F.min(key), high=F.max(key))
+            # Keys begin with their date, so this range lets the scan skip the older runs.
+            nearby = lake_calls.where(key.between(new.figures["low"], new.figures["high"]))
+            copies = valid_copies(nearby, new.rows)
             if compact or self.calls.next_version() == 0:
                 self.calls.replace(newest_copies(self.calls.read().unionByName(copies)))
             else:
                 arriving = steps.keep(newest_copies(copies)).rows
                 stored = self.calls.read(matching=arriving.select("cdr_id"))
                 self.calls.upsert(later_than_stored(arriving, stored), self.calls.next_version())
-            self.merged_files.upsert(files, self.merged_files.next_version())
+            self.merged_files.upsert(new.rows, self.merged_files.next_version())
 
     def read(self) -> DataFrame:
         return self.calls.read().select(*LAKE_CALLS.names)

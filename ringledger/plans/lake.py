@@ -46,8 +46,9 @@ def lake_merge_runs(
     """Each call once, in its newest version: a first merge, then an upsert of all later runs."""
     calls, objects = read_tables(spark, data_dir, "lake_cdr", "lake_objects")
     table = MergedCalls(spark, new_folder(spark, "merged-calls"))
-    table.merge(calls, objects.where(F.col("last_modified") < moment(first_merge_at)))
-    table.merge(calls, objects, compact=True)
+    files = copies.finished_files(objects)
+    table.merge(calls, files.where(F.col("last_modified") < moment(first_merge_at)))
+    table.merge(calls, files, compact=True)
     return table.read()
 
 

@@ -81,6 +81,7 @@ class LakeLayout:
     report_prefix: str = "cdr-report-csv"
     manifest_prefix: str = "run-manifests"
     mark_prefix: str = "extract-marks"
+    merged_prefix: str = "merged-calls"
     validation_prefix: str = "validated-calls"
 
     @classmethod

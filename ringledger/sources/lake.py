@@ -46,29 +46,28 @@ class FileLake:
             F.col("length").alias("size_bytes"),
         )
 
-    def calls(self, folder: str, recursive: bool = False) -> DataFrame:
-        """With ``recursive``, the calls of every run below ``folder``, finished or not."""
-        root = Folder(self.spark, self.root)
-        if not root.holds(folder):
-            return no_rows(self.spark, LAKE_CALLS)
+    def finished_runs(self, prefix: str) -> list[str]:
+        """The dated run folders below a prefix that hold the marker of a completed write."""
+        dated = f"{glob_escape(prefix)}/[0-9]*/[0-9]*/[0-9]*/run_*"
+        return Folder(self.spark, self.root).finished(dated)
+
+    def calls(self, *folders: str) -> DataFrame:
         # The path comes as a URI, in which a plus sign stands for itself and not for a space.
         path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        return self._scan([folder], recursive).withColumn("object_key", _key_below(root, path))
+        key = _key_below(Folder(self.spark, self.root), path)
+        return self._scan(folders).withColumn("object_key", key)
 
     def runs(self, folders: Sequence[str]) -> DataFrame:
-        """The calls in some run folders, each with its ``run`` as ``YYYY/MM/DD/run_<id>``."""
+        """The calls in some run folders or none, each with its ``run``: ``YYYY/MM/DD/run_<id>``."""
         if not folders:
             return no_rows(self.spark, schema_of(*CANONICAL_CALLS, run=TEXT))
         run = F.substring_index(F.substring_index("_metadata.file_path", "/", -5), "/", 4)
-        return self._scan(folders, recursive=False).withColumn("run", run)
+        return self._scan(folders).withColumn("run", run)
 
-    def _scan(self, folders: Sequence[str], recursive: bool) -> DataFrame:
-        root = Folder(self.spark, self.root)
-        return self.spark.read.schema(CANONICAL_CALLS).parquet(
-            *(glob_escape(root / folder) for folder in folders),
-            pathGlobFilter=f"*{PARQUET_SUFFIX}",
-            recursiveFileLookup=recursive,
-        )
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        paths = (glob_escape(f"{self.root.rstrip('/')}/{folder}") for folder in folders)
+        reader = self.spark.read.schema(CANONICAL_CALLS)
+        return reader.parquet(*paths, pathGlobFilter=f"*{PARQUET_SUFFIX}")
 
 
 def _key_below(root: Folder, path: Column) -> Column:

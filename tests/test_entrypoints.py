@@ -7,9 +7,11 @@ from pathlib import Path
 import pytest
 
 from ringledger import cli, entrypoints
+from ringledger.functions.object_keys import folder_of
+from ringledger.jobs.merge import MergedCalls
 from ringledger.plans.catalog import QUERIES
 from ringledger.session import job_session
-from tests.support import assert_matches_sql, files_in, numbered, sql_of, write_tables
+from tests.support import assert_matches_sql, assert_rows, files_in, numbered, sql_of, write_tables
 
 
 @pytest.fixture
@@ -45,6 +47,24 @@ def test_extracts_by_arrival_report_their_mark(spark, env, capsys):
     assert json.loads(capsys.readouterr().out) == {"mark": "2025-01-01T00:30:00", "calls": 3}
 
 
+def test_the_merge_takes_each_finished_run_once(spark, env, lake):
+    def extract(**settings):
+        return entrypoints.extract(spark, env | settings).outputs["cdr_path"]
+
+    assert entrypoints.merge(spark, env).merged == []
+    hourly = extract(RUN_ID="hourly")
+    stopped = extract(RUN_ID="stopped", EXTRACT_MODE="full")
+    Path(lake.path(stopped), "_SUCCESS").unlink()
+    assert entrypoints.merge(spark, env).merged == [hourly]
+
+    overlapping = extract(RUN_ID="overlapping", RUN_CLOCK="2025-01-01 01:00")
+    record = entrypoints.merge(spark, env)
+    assert record.merged == [overlapping]
+    merged = MergedCalls(spark, record.table).read()
+    origins = merged.select("cdr_id", folder_of(merged["object_key"]))
+    assert_rows(origins, [("2", hourly), ("3", overlapping)])
+
+
 def test_a_job_runs_as_its_own_process(env, lake):
     submit = "--master local[2] --conf spark.ui.enabled=false pyspark-shell"
     done = subprocess.run(

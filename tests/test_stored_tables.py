@@ -7,6 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from ringledger.analytics.copies import finished_files
 from ringledger.jobs.customers import CustomerTable
 from ringledger.jobs.merge import MergedCalls
 from ringledger.jobs.rollups import roll_up_metrics, store_caller_sketches
@@ -59,12 +60,12 @@ def test_merging_runs_newest_first_after_a_stop_and_twice_gives_the_same_table(
     spark, odd_dir, tmp_path
 ):
     calls, objects = read_tables(spark, odd_dir, "lake_cdr", "lake_objects")
-    table = MergedCalls(spark, str(tmp_path))
-    table.merge(calls, objects.where(F.col("object_key") > "cdr-data/2024/11/02"))
-    table.merge(calls, objects)
+    table, files = MergedCalls(spark, str(tmp_path)), finished_files(objects)
+    table.merge(calls, files.where(F.col("object_key") > "cdr-data/2024/11/02"))
+    table.merge(calls, files)
     # As if that merge had stopped after writing its calls, before ticking off its files.
     max(tmp_path.glob("files/*/_SUCCESS")).unlink()
-    table.merge(calls, objects)
+    table.merge(calls, files)
     assert_matches_sql(table.read(), odd_dir, LAKE_MERGE_RUNS)
 
 
