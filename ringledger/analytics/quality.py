@@ -12,6 +12,7 @@ from ringledger.functions.money import exact_total
 from ringledger.functions.times import DAY, HOUR, MINUTE, WEEK, day_of, seconds_between, slot_of
 from ringledger.operators.joins import salted_join, with_group_aggregates
 from ringledger.operators.ordered import with_greatest_before
+from ringledger.workspace import materialize
 
 REQUIRED_COLUMNS = ("customer_id", "call_start_time", "call_end_time", "duration_seconds", "cost")
 # What a record says about the call itself; its id and arrival time say nothing. The start comes
@@ -31,9 +32,14 @@ WAITS = (MINUTE, 5 * MINUTE, 15 * MINUTE, HOUR, 6 * HOUR, DAY, 3 * DAY, WEEK)
 
 
 def with_broken_rules(calls: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add ``reasons``: the names of the rules that a call breaks, empty if it is valid."""
-    known = customers.select("customer_id", F.lit(True).alias("known"))
-    looked_up = salted_join(calls, known, "customer_id", spread_by="cdr_id", how="left")
+    """Add ``reasons``: the names of the rules that a call breaks, empty if it is valid.
+
+    Calls are looked up among the unknown callers rather than among the customers. Those are
+    usually few enough to broadcast, so the calls themselves need no shuffle.
+    """
+    callers = calls.select("customer_id").dropna().distinct()
+    strangers = callers.join(customers, "customer_id", "anti").withColumn("unknown", F.lit(True))
+    looked_up = salted_join(calls, materialize(strangers), "customer_id", "cdr_id", "left")
     verdicts = [F.when(broken, name) for name, broken in _rules().items()]
     return looked_up.select(*calls.columns, F.array_compact(F.array(*verdicts)).alias("reasons"))
 
@@ -44,7 +50,7 @@ def _rules() -> dict[str, Column]:
     start, end = F.col("call_start_time"), F.col("call_end_time")
     return {
         "missing_value": reduce(or_, map(F.isnull, REQUIRED_COLUMNS)),
-        "unknown_customer": F.isnotnull("customer_id") & F.isnull("known"),
+        "unknown_customer": F.col("unknown"),
         "ends_before_start": end < start,
         "negative_duration": duration < 0,
         "duration_mismatch": F.abs(seconds_between(start, end) - duration) > 1,

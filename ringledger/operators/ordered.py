@@ -49,7 +49,7 @@ def with_greatest_before(
     inside = Window.partitionBy("_block", *keys).orderBy(*order).rowsBetween(*earlier)
     blocked = rows.withColumns({"_block": block, "_value": value})
     handovers = (
-        blocked.groupBy(*keys, "_block")
+        blocked.groupBy("_block", *keys)
         .agg(F.max("_value").alias("_value"))
         .withColumn("_value", F.max("_value").over(across))
     )
