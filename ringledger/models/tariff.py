@@ -2,7 +2,8 @@
 
 A call costs ``(fee + rate × minutes) × plan factor × hour factor``. The fee and rate belong to
 its product, that is its call type and service. An unseen product takes those of its call type, or
-else of all calls; an unseen plan or hour has the factor one.
+else of all calls; an unseen plan or hour has the factor one. Billing stops somewhere for a call
+that was never hung up, so no prediction exceeds the most that its product has ever cost.
 """
 
 from dataclasses import dataclass
@@ -64,7 +65,8 @@ class Tariff:
             factors = self.factors.where(F.col("modifier") == name).select(name, "factor")
             priced = _look_up(priced, factors.toDF(name, f"{name}_factor"), [name], "cdr_id")
             cost *= F.coalesce(f"{name}_factor", F.lit(1.0))
-        return priced.select(*calls.columns, F.greatest(cost, F.lit(0.0)).alias("predicted_cost"))
+        plausible = F.greatest(F.least(cost, "line.dearest"), F.lit(0.0))
+        return priced.select(*calls.columns, plausible.alias("predicted_cost"))
 
 
 def estimate_costs(calls: DataFrame, customers: DataFrame, cutoff: datetime) -> DataFrame:
@@ -88,7 +90,11 @@ def _weighted_sums(priced: DataFrame) -> DataFrame:
     return (
         priced.dropna(subset="minutes")
         .groupBy(*PRODUCT, *MODIFIERS)
-        .agg(F.count("*").alias("calls"), *(F.sum(term).alias(n) for n, term in terms.items()))
+        .agg(
+            F.count("*").alias("calls"),
+            F.max(y).alias("dearest"),
+            *(F.sum(term).alias(name) for name, term in terms.items()),
+        )
     )
 
 
@@ -109,6 +115,7 @@ def _fit_lines(cells: DataFrame) -> DataFrame:
         (mean("wy") - rate * mean("wx")).alias("fee"),
         rate.alias("rate"),
         mean("wx").alias("usual_minutes"),
+        F.max("dearest").alias("dearest"),
     )
     detail = len(PRODUCT) - F.bit_count(F.grouping_id())
     return cells.rollup(*PRODUCT).agg(detail.alias("detail"), line.alias("line"))
