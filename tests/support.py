@@ -121,6 +121,12 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(collected):
+    """How many rows the only scan of a query delivered when it was collected."""
+    scan = collected._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.longMetric("numOutputRows").value()
+
+
 def _order(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

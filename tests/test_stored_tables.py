@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringledger.analytics.copies import finished_files
+from ringledger.functions.times import MINUTE, moment
 from ringledger.jobs.customers import CustomerTable
 from ringledger.jobs.merge import MergedCalls
 from ringledger.jobs.rollups import roll_up_metrics, store_caller_sketches
@@ -17,7 +18,7 @@ from ringledger.schemas import METRIC_SAMPLES, SOURCE_CALLS
 from ringledger.settings import Run
 from ringledger.sinks.keyed_table import REMOVED, KeyedTable
 from ringledger.sources.tables import read_tables
-from tests.support import assert_matches_sql, assert_rows, at, frame, sample
+from tests.support import assert_matches_sql, assert_rows, at, frame, rows_scanned, sample
 
 PAIRS = "key string, value bigint"
 
@@ -56,6 +57,15 @@ def test_a_version_counts_once_and_only_when_finished(spark, table, tmp_path):
     assert_rows(table.read(), [("a", 6), ("b", 1)])
 
 
+def test_a_read_between_two_times_skips_most_of_the_table(spark, tmp_path):
+    shuffled_minutes = moment(at("2025-01-01")) + F.lit(MINUTE) * (F.col("id") * 7 % 200_000)
+    table = KeyedTable(spark, str(tmp_path), "ts timestamp_ntz", ["ts"])
+    table.replace(spark.range(200_000, numPartitions=1).select(shuffled_minutes.alias("ts")))
+    one_hour = table.read(low=at("2025-02-01 00:00"), high=at("2025-02-01 01:00"))
+    assert len(one_hour.collect()) == 61
+    assert rows_scanned(one_hour) < 50_000
+
+
 def test_merging_runs_newest_first_after_a_stop_and_twice_gives_the_same_table(
     spark, odd_dir, tmp_path
 ):
