@@ -26,9 +26,9 @@ def run_validation(calls: DataFrame, customers: DataFrame, lake: LakeLayout, run
     """
     path = lake.path(run_folder(lake.validation_prefix, run.clock.date(), run.id))
     verdict = F.when(F.size("reasons") == 0, "accepted").otherwise("quarantined")
-    judged = with_broken_rules(calls, customers).withColumn("verdict", verdict)
-    judged.write.parquet(path, "overwrite", partitionBy="verdict")
-    stored = calls.sparkSession.read.schema(judged.schema).parquet(path)
+    checked = with_broken_rules(calls, customers).withColumn("verdict", verdict)
+    checked.write.parquet(path, "overwrite", partitionBy="verdict")
+    stored = calls.sparkSession.read.schema(checked.schema).parquet(path)
     return Validated(
         accepted=stored.where(F.col("verdict") == "accepted").drop("verdict", "reasons"),
         quarantined=stored.where(F.col("verdict") == "quarantined").drop("verdict"),

@@ -77,6 +77,11 @@ def test_the_database_address_is_built_or_given():
     assert Database.from_env({"JDBC_URL": "jdbc:x", "MYSQL_HOST": "db.invalid"}).url == "jdbc:x"
 
 
+def test_a_database_needs_a_connection():
+    with pytest.raises(SettingsError):
+        Database.from_env({"JDBC_CONNECTIONS": "0"})
+
+
 def test_secrets_stay_out_of_logs():
     env = KEYS | {"MYSQL_PASSWORD": "made-up-password"}
     assert "made-up" not in repr((ObjectStore.from_env(env), Database.from_env(env)))
