@@ -6,13 +6,19 @@ costs one step at most. The edges of a hub are never brought into one task.
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.operators.joins import SALT, BusyKeys, is_small, with_group_aggregates
-from ringledger.workspace import materialize, scratch
+from ringledger.operators.joins import (
+    SALT,
+    BusyKeys,
+    busy_fingerprints,
+    is_small,
+    salted_join,
+    with_group_aggregates,
+)
+from ringledger.workspace import Kept, materialize, scratch
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -23,47 +29,66 @@ def both_ways(links: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For each ``node`` with a link: its ``component``, named by its smallest node, and ``size``.
+    """The rows of :func:`component_labels` with the ``size`` of their component."""
+    return with_group_aggregates(component_labels(links), ["component"], size=F.count("*"))
+
+
+def component_labels(links: DataFrame) -> DataFrame:
+    """For each ``node`` with a link to another: its ``component``, named by its smallest node.
 
     Edges point from the greater to the smaller node. The large-star and small-star steps of
-    Kiveris et al. (2014) take turns to rewire them, until every node points at the smallest of
-    its component. Edges never multiply, and a chain's length halves with each pair of steps.
+    Kiveris et al. (2014) rewire them until every node points at the smallest of its component.
+    Edges never multiply, and a chain's length halves with each pair of steps. One aggregate per
+    pair gives the new targets, the hubs, and whether anything is left to do.
     """
     ends = ("source", "target")
     downwards = links.select(F.greatest(*ends), F.least(*ends)).toDF(*ends)
+    neither_root_nor_leaf = (F.col("outgoing") > 0) & (F.col("outgoing") + F.col("incoming") > 1)
     with scratch(links.sparkSession) as steps:
-        edges = steps.keep(downwards.where(F.col("source") != F.col("target"))).rows
-        rewirings, calm_steps = cycle((_large_star, _small_star)), 0
-        while calm_steps < 2:
-            rewired = steps.keep(next(rewirings)(edges), moved=F.count_if("moved"))
-            edges = rewired.rows.select(*ends)
-            calm_steps = 0 if rewired.figures["moved"] else calm_steps + 1
-        roots = edges.select("target", "target").distinct()
-        members = edges.union(roots).toDF("node", "component")
-        return materialize(with_group_aggregates(members, ["component"], size=F.count("*")))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Point each node's greater neighbours at the smallest node of its neighbourhood."""
-    node, neighbour, smallest = F.col("source"), F.col("target"), F.col("smallest")
-    around = both_ways(edges)
+        edges = steps.keep(downwards.where(F.col("source") != F.col("target")))
+        while True:
+            nodes = steps.keep(
+                _neighbourhoods(edges.rows),
+                unsettled=F.count_if(neither_root_nor_leaf),
+                sources=busy_fingerprints("node", "outgoing", edges.count),
+                targets=busy_fingerprints("node", "incoming", edges.count),
+            )
+            if not nodes.figures["unsettled"]:
+                return materialize(nodes.rows.select("node", F.col("smallest").alias("component")))
+            edges = steps.keep(_small_star(_large_star(edges.rows, nodes), nodes))
+
+
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    """For each ``node``: the ``smallest`` of it and its neighbours, and its counts of edges."""
+    node, neighbour = F.col("source"), F.col("target")
     return (
-        with_group_aggregates(around, ["source"], smallest=F.min(F.least(node, neighbour)))
-        .where(neighbour > node)
-        .select(neighbour, smallest, smallest != node)
-        .toDF("source", "target", "moved")
-        .distinct()
+        both_ways(edges)
+        .groupBy(node.alias("node"))
+        .agg(
+            F.min(F.least(node, neighbour)).alias("smallest"),
+            F.count_if(neighbour < node).alias("outgoing"),
+            F.count_if(neighbour > node).alias("incoming"),
+        )
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, nodes: Kept) -> DataFrame:
+    """Point each edge at the smallest node around its target. Sources keep their edge counts."""
+    hubs = BusyKeys(edges, "target", known=nodes.figures["targets"])
+    around = nodes.rows.select(F.col("node").alias("target"), "smallest")
+    moved = salted_join(edges, around, "target", "source", busy=hubs)
+    return moved.select("source", F.col("smallest").alias("target"))
+
+
+def _small_star(edges: DataFrame, nodes: Kept) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
     node, neighbour, smallest = F.col("source"), F.col("target"), F.col("smallest")
-    moves = neighbour != smallest
+    hubs = BusyKeys(edges, "source", known=nodes.figures["sources"])
     return (
-        with_group_aggregates(edges, ["source"], smallest=F.min(neighbour))
-        .select(F.when(moves, neighbour).otherwise(node), smallest, moves)
-        .toDF("source", "target", "moved")
+        with_group_aggregates(edges, ["source"], hubs, smallest=F.min(neighbour))
+        .select(F.when(neighbour != smallest, neighbour).otherwise(node), smallest)
+        .toDF("source", "target")
+        .distinct()
     )
 
 

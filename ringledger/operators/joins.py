@@ -13,33 +13,43 @@ BUSY_SHARE = 0.001
 # Split this many ways, a key with a third of the rows weighs about as much as one that is not busy.
 SALTS = 256
 SALT = "_salt"
-# A table of this size counts as small even in a session that has automatic broadcasts off.
-ALWAYS_SMALL_BYTES = 128 * 1024
+# A key with fewer rows than salts is not worth splitting, whatever its share.
+FEWEST_BUSY_ROWS = SALTS
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate of a table's size is within the session's broadcast threshold."""
-    threshold = max(rows.sparkSession._jconf.autoBroadcastJoinThreshold(), ALWAYS_SMALL_BYTES)
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def busy_fingerprints(key: str, rows: str, total: int) -> Column:
+    """Aggregate, from each key's count of ``rows``, what :class:`BusyKeys` would sketch."""
+    is_busy = F.col(rows) >= max(BUSY_SHARE * total, FEWEST_BUSY_ROWS)
+    return F.collect_set(F.when(is_busy, F.xxhash64(key)))
+
+
 class BusyKeys:
     """The keys that hold a large share of a table, found by one sketching pass on first use.
 
-    They only steer where rows go: results are the same whichever keys are taken as busy.
+    They only steer where rows go: results are the same whichever keys are taken as busy. A caller
+    that has counted the keys anyway passes their fingerprints as ``known`` and saves the pass.
     """
 
-    def __init__(self, rows: DataFrame, *keys: str) -> None:
+    def __init__(self, rows: DataFrame, *keys: str, known: Sequence[int] | None = None) -> None:
         self._rows = rows
         self._keys = keys
+        self._known = known
 
     @cached_property
     def fingerprints(self) -> list[int]:
         """The hashes of the keys. A small table cannot overload a task, so it has none."""
+        if self._known is not None:
+            return list(self._known)
         if is_small(self._rows):
             return []
-        found = heavy_hitters(self._rows, F.xxhash64(*self._keys), BUSY_SHARE)
-        return [row["item"] for row in found.collect()]
+        found = heavy_hitters(self._rows, F.xxhash64(*self._keys), BUSY_SHARE).collect()
+        return [row["item"] for row in found if row["estimate"] >= FEWEST_BUSY_ROWS]
 
     def include(self, *keys: str) -> Column:
         if not self.fingerprints:
@@ -93,17 +103,19 @@ def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+def with_group_aggregates(
+    rows: DataFrame, keys: Sequence[str], busy: BusyKeys | None = None, **aggregates: Column
+) -> DataFrame:
     """Give every row the named aggregates of its group, as window functions would.
 
     Ordinary groups do go through a window, which takes one shuffle. Busy groups are not shuffled
     at all: their aggregates, at most ``2 / BUSY_SHARE`` rows, are broadcast to their rows.
     """
-    busy, group = BusyKeys(rows, *keys).include(*keys), Window.partitionBy(*keys)
-    ordinary = rows.where(~busy).withColumns(
+    is_busy, group = (busy or BusyKeys(rows, *keys)).include(*keys), Window.partitionBy(*keys)
+    ordinary = rows.where(~is_busy).withColumns(
         {name: aggregate.over(group) for name, aggregate in aggregates.items()}
     )
-    crowded = rows.where(busy)
+    crowded = rows.where(is_busy)
     totals = crowded.groupBy(*keys).agg(
         *(aggregate.alias(name) for name, aggregate in aggregates.items())
     )

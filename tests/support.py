@@ -111,7 +111,7 @@ def without_broadcast(spark):
     """Treat every table as large, so that joins shuffle and busy keys get salted."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        with patch("ringledger.operators.joins.ALWAYS_SMALL_BYTES", -1):
+        with patch("ringledger.operators.joins.FEWEST_BUSY_ROWS", 2):
             yield
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
