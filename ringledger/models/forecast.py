@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringledger.functions.times import HOUR, WEEK, moment, slot_of
@@ -12,22 +12,24 @@ from ringledger.workspace import materialize
 HOURS_PER_WEEK = WEEK // HOUR
 # At this many calls, a service's own weekly rhythm counts as much as that of all services.
 CALLS_TO_TRUST = 5000
-# The trend is read from this many recent weeks, and may at most halve or double the volume.
-TREND_WEEKS = 6
-GROWTH_LIMIT = 2.0
+# A week of this age counts half: for the usual rhythm, and for the trend.
+RHYTHM_HALF_WEEKS = 12
+TREND_HALF_WEEKS = 2
+# A trend is pulled towards none, as if volumes typically changed by this share in a week.
+TYPICAL_WEEKLY_CHANGE = 0.03
 
 
-def forecast_week(calls: DataFrame, start: datetime, weeks: int = 12) -> DataFrame:
+def forecast_week(calls: DataFrame, start: datetime) -> DataFrame:
     """For each service seen before ``start`` and each of the next 168 hours, the expected calls.
 
-    The forecast is the usual count for that hour of the week over the last ``weeks``, times the
-    trend of the weekly totals. A service with few calls borrows the weekly rhythm of all services.
-    Later calls only fill ``actual_calls``.
+    The forecast is the usual count for that hour of the week, times the trend of the volume. All
+    of the history counts, each week the less the older it is. A service with few calls borrows
+    the weekly rhythm of all services. Later calls only fill ``actual_calls``.
     """
     service = Window.partitionBy("service_type")
     evidence = F.zeroifnull(F.sum("tamed").over(service))
     coming = (
-        _with_growth(_with_usual_calls(_hourly_calls(calls, start, weeks)))
+        _with_growth(_with_usual_calls(_hourly_calls(calls, start)))
         .withColumn("trust", evidence / (evidence + CALLS_TO_TRUST))
         .where(F.col("week") == 0)
         .withColumn("of_all", F.sum("usual").over(Window.partitionBy("hour_of_week")))
@@ -46,57 +48,71 @@ def forecast_week(calls: DataFrame, start: datetime, weeks: int = 12) -> DataFra
 def _with_usual_calls(hours: DataFrame) -> DataFrame:
     """Add the past hours' ``tamed`` counts, and their ``usual`` mean per hour of the week.
 
-    A count far above its hour's median is replaced by that median, so that a surge like New
-    Year's Eve is not expected again.
+    A count far above what its hour and its week suggest is replaced by that, so that a surge like
+    New Year's Eve is not expected again. A week that was busier throughout is no surge.
     """
-    past_calls = F.when(F.col("week") < 0, F.col("calls"))
+    is_past = F.col("week") < 0
+    past_calls = F.when(is_past, F.col("calls"))
+    weight = F.when(is_past, 1 / (1 + (F.col("week") / RHYTHM_HALF_WEEKS) ** 2))
     same_hour = Window.partitionBy("service_type", "hour_of_week")
-    median = F.col("median")
-    is_surge = past_calls > 1.25 * median + 4 * F.sqrt(median + 1)
+    same_week = Window.partitionBy("service_type", "week")
+    median = F.percentile(past_calls, F.lit(0.5), F.zeroifnull(F.ceil(1000 * weight)))
+    busier = F.median((past_calls + 1) / (F.col("median") + 1)).over(same_week)
+    expected = F.col("expected")
+    is_surge = past_calls > 1.25 * expected + 4 * F.sqrt(expected + 1)
+    weighted = F.sum(weight * F.col("tamed")).over(same_hour)
     return (
-        hours.withColumn("median", F.median(past_calls).over(same_hour))
-        .withColumn("tamed", F.when(is_surge, median).otherwise(past_calls))
-        .withColumn("usual", F.zeroifnull(F.avg("tamed").over(same_hour)))
+        hours.withColumn("median", median.over(same_hour))
+        .withColumn("expected", F.col("median") * F.greatest(busier, F.lit(1.0)))
+        .withColumn("tamed", F.when(is_surge, expected).otherwise(past_calls))
+        .withColumn("usual", F.zeroifnull(weighted / F.sum(weight).over(same_hour)))
     )
 
 
 def _with_growth(hours: DataFrame) -> DataFrame:
-    """Add ``growth``: where a line through the recent whole weeks puts the next, against usual."""
-    same_week = Window.partitionBy("service_type", "week")
-    is_whole = F.count("tamed").over(same_week) == HOURS_PER_WEEK
-    level = F.try_divide(F.sum("tamed").over(same_week), F.sum("usual").over(same_week))
-    trend = F.regr_intercept("level", "week").over(Window.partitionBy("service_type"))
-    at_least = F.greatest(F.coalesce(trend, F.lit(1.0)), F.lit(1 / GROWTH_LIMIT))
-    recent = hours.withColumn("level", F.when(is_whole & (F.col("week") >= -TREND_WEEKS), level))
-    return recent.withColumn("growth", F.least(at_least, F.lit(GROWTH_LIMIT)))
+    """Add ``growth``: where a ridge regression of volume against usual puts the coming week."""
+    week = F.col("week").cast("double")
+    recency = F.when(week < 0, F.pow(2, week / TREND_HALF_WEEKS))
+
+    def total(calls: str, power: int) -> Column:
+        return F.sum(recency * F.col(calls) * week**power).over(Window.partitionBy("service_type"))
+
+    spread = total("usual", 2) + TYPICAL_WEEKLY_CHANGE**-2
+    level = F.try_divide(
+        total("tamed", 0) * spread - total("tamed", 1) * total("usual", 1),
+        total("usual", 0) * spread - total("usual", 1) ** 2,
+    )
+    # A falling line would cross zero; this curve has the same slope at first and never does.
+    growth = F.when(F.col("level") < 1, 1 / (2 - F.col("level"))).otherwise(F.col("level"))
+    return hours.withColumn("level", F.coalesce(level, F.lit(1.0))).withColumn("growth", growth)
 
 
-def _hourly_calls(calls: DataFrame, start: datetime, weeks: int) -> DataFrame:
+def _hourly_calls(calls: DataFrame, start: datetime) -> DataFrame:
     """Each known service's calls in every ``hour``, counted from ``start``, quiet hours included.
 
-    The hours reach back ``weeks``, but not before the first call, and ahead one week. So a
-    service has a fixed number of rows, however many calls it has.
+    The hours run from the first call to a week ahead. A past week without any call at all is taken
+    as not recorded, so one stray date adds one week and not the centuries in between.
     """
-    time = F.col("call_start_time")
-    hour = slot_of(time, HOUR) - slot_of(moment(start), HOUR)
+    time, hour = F.col("call_start_time"), F.col("hour")
+    week = F.floor(hour / HOURS_PER_WEEK)
     counts = materialize(
         calls.where(time < moment(start + WEEK))
-        .groupBy("service_type", hour.alias("hour"))
+        .withColumn("hour", slot_of(time, HOUR) - slot_of(moment(start), HOUR))
+        .groupBy("service_type", "hour")
         .agg(F.count("*").alias("calls"))
     )
-    history = counts.where(F.col("hour") < 0)
-    first = F.greatest(history.agg(F.min("hour")).scalar(), F.lit(-weeks * HOURS_PER_WEEK))
+    history = counts.where(hour < 0)
+    recorded = F.struct(F.collect_set(week).alias("weeks"), F.min(hour).alias("first"))
+    begin = F.col("week") * HOURS_PER_WEEK
     grid = (
         history.select("service_type")
         .distinct()
-        .withColumn("first", first)
-        .withColumn("hour", F.explode(F.sequence("first", F.lit(HOURS_PER_WEEK - 1))))
-        .drop("first")
+        .withColumn("recorded", history.agg(recorded).scalar())
+        .select("*", F.explode(F.array_append("recorded.weeks", 0)).alias("week"))
+        .select("*", F.explode(F.sequence(begin, begin + HOURS_PER_WEEK - 1)).alias("hour"))
+        .where(hour >= F.col("recorded.first"))
+        .select("service_type", "hour")
     )
     return join_with_nulls(grid, counts, grid.columns, "left").withColumns(
-        {
-            "calls": F.zeroifnull("calls"),
-            "week": F.floor(F.col("hour") / HOURS_PER_WEEK),
-            "hour_of_week": F.pmod("hour", F.lit(HOURS_PER_WEEK)),
-        }
+        {"calls": F.zeroifnull("calls"), "week": week, "hour_of_week": F.pmod(hour, HOURS_PER_WEEK)}
     )

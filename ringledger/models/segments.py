@@ -28,14 +28,15 @@ def usage_segments(calls: DataFrame, segments: int = 5, seed: int = 7) -> DataFr
         )
     )
     logs = [F.log1p(name) for name in USAGE]
-    customers, *moments = usage.agg(
-        F.count("*"), *(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)
+    patterns, *moments = usage.agg(
+        F.count_distinct(*USAGE), *(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)
     ).first()
-    if not customers:
+    if patterns < 2:
         return usage.withColumn("segment", F.lit(0))
     scaled = [(log - mean) / (spread or 1.0) for log, (mean, spread) in zip(logs, moments)]
     points = usage.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005).fit(points)
+    # Spark's k-means fails when it is asked for more clusters than there are distinct points.
+    model = KMeans(k=min(segments, patterns), seed=seed, maxIter=50, tol=0.005).fit(points)
     weights = [center.sum() for center in model.clusterCenters()]
     lightest_first = sorted(range(len(weights)), key=weights.__getitem__)
     segment = F.array_position(F.lit(lightest_first), F.col("prediction")) - 1

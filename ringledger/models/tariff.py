@@ -2,8 +2,8 @@
 
 A call costs ``(fee + rate × minutes) × plan factor × hour factor``. The fee and rate belong to
 its product, that is its call type and service. An unseen product takes those of its call type, or
-else of all calls; an unseen plan or hour has the factor one. Billing stops somewhere for a call
-that was never hung up, so no prediction exceeds the most that its product has ever cost.
+else of all calls; an unseen plan or hour has the factor one. A call without a usable duration is
+priced like the others of its product that had none.
 """
 
 from dataclasses import dataclass
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.times import moment
-from ringledger.operators.joins import salted_join
+from ringledger.operators.joins import join_with_nulls, salted_join
 from ringledger.workspace import materialize
 
 PRODUCT = ["call_type", "service_type"]
@@ -55,24 +55,36 @@ class Tariff:
         """Fit by weighted least squares, from sums that one pass over the calls collects."""
         cells = materialize(_weighted_sums(priced))
         lines = materialize(_fit_lines(cells))
-        return cls(lines, materialize(_fit_factors(_with_line(cells, lines, "hour"))))
+        return cls(lines, materialize(_fit_factors(_with_line(cells, lines))))
 
     def price(self, calls: DataFrame) -> DataFrame:
-        """Add ``predicted_cost``, which is never null or negative."""
-        cost = F.col("line.fee") + F.col("line.rate") * F.coalesce("minutes", "line.usual_minutes")
-        priced = _with_line(calls, self.lines, "cdr_id")
+        """Add ``predicted_cost``, which is never null or negative, to a stored table of calls.
+
+        The price list is worked out per product, plan and hour, so the calls take one join.
+        """
+        offers = _with_line(calls.select(*PRODUCT, *MODIFIERS).distinct(), self.lines)
+        factor = F.lit(1.0)
         for name in MODIFIERS:
             factors = self.factors.where(F.col("modifier") == name).select(name, "factor")
-            priced = _look_up(priced, factors.toDF(name, f"{name}_factor"), [name], "cdr_id")
-            cost *= F.coalesce(f"{name}_factor", F.lit(1.0))
-        plausible = F.greatest(F.least(cost, "line.dearest"), F.lit(0.0))
-        return priced.select(*calls.columns, plausible.alias("predicted_cost"))
+            offers = join_with_nulls(offers, factors.toDF(name, f"{name}_factor"), [name], "left")
+            factor *= F.coalesce(f"{name}_factor", F.lit(1.0))
+        # In a struct, a null matches a null.
+        offer = F.struct(*PRODUCT, *MODIFIERS).alias("offer")
+        price_list = materialize(offers.select(offer, "line.*", factor.alias("factor")))
+        cost = F.coalesce(F.col("fee") + F.col("rate") * F.col("minutes"), "untimed_price")
+        predicted = F.greatest(cost * F.col("factor"), F.lit(0.0)).alias("predicted_cost")
+        priced = salted_join(calls.select("*", offer), price_list, "offer", "cdr_id", "left")
+        return priced.select(*calls.columns, predicted)
 
 
 def estimate_costs(calls: DataFrame, customers: DataFrame, cutoff: datetime) -> DataFrame:
     """Price the calls from ``cutoff`` on, and those without a cost, by the tariff before it."""
-    described = describe_calls(calls, customers)
-    is_new = F.col("call_start_time") >= moment(cutoff)
+    is_new = F.col("is_new")
+    described = materialize(
+        describe_calls(calls, customers)
+        .withColumn("is_new", F.col("call_start_time") >= moment(cutoff))
+        .select("cdr_id", *PRODUCT, *MODIFIERS, "minutes", "cost", is_new)
+    )
     tariff = Tariff.learn(described.where(~is_new & (F.col("cost") >= 0)))
     wanted = described.where(is_new | F.isnull("cost"))
     return tariff.price(wanted).select("cdr_id", "cost", "predicted_cost")
@@ -82,19 +94,15 @@ def _weighted_sums(priced: DataFrame) -> DataFrame:
     """Per product, plan and hour, the sums that a regression of cost (y) on minutes (x) needs.
 
     Errors grow with the price, so a call's weight (w) falls with its length. That also keeps a
-    few absurd durations from bending a line.
+    few absurd durations from bending a line. Calls without minutes have sums of their own.
     """
     x, y = F.col("minutes"), F.col("cost").cast("double")
     w = 1 / ((1 + x) * (1 + x))
     terms = {"w": w, "wx": w * x, "wy": w * y, "wxx": w * x * x, "wxy": w * x * y, "wyy": w * y * y}
-    return (
-        priced.dropna(subset="minutes")
-        .groupBy(*PRODUCT, *MODIFIERS)
-        .agg(
-            F.count("*").alias("calls"),
-            F.max(y).alias("dearest"),
-            *(F.sum(term).alias(name) for name, term in terms.items()),
-        )
+    terms |= {"untimed": F.when(x.isNull(), 1), "untimed_y": F.when(x.isNull(), y)}
+    return priced.groupBy(*PRODUCT, *MODIFIERS).agg(
+        F.count(x).alias("calls"),
+        *(F.zeroifnull(F.sum(term)).alias(name) for name, term in terms.items()),
     )
 
 
@@ -102,7 +110,7 @@ def _fit_lines(cells: DataFrame) -> DataFrame:
     """A line per product, per call type and overall. It is flat unless time is charged for."""
 
     def mean(term: str) -> Column:
-        return F.sum(term) / F.sum("w")
+        return F.try_divide(F.sum(term), F.sum("w"))
 
     def covariance(a: str, b: str) -> Column:
         return mean(f"w{a}{b}") - mean(f"w{a}") * mean(f"w{b}")
@@ -111,11 +119,12 @@ def _fit_lines(cells: DataFrame) -> DataFrame:
     slope = F.when(xx > 1e-9, F.try_divide(xy, xx))
     explained = F.try_divide(slope * xy, yy)
     rate = F.when((slope > 0) & (explained >= LEAST_EXPLAINED), slope).otherwise(0.0)
+    flat = (F.sum("wy") + F.sum("untimed_y")) / (F.sum("w") + F.sum("untimed"))
+    untimed = F.when(rate > 0, F.try_divide(F.sum("untimed_y"), F.sum("untimed")))
     line = F.struct(
-        (mean("wy") - rate * mean("wx")).alias("fee"),
+        F.when(rate > 0, mean("wy") - rate * mean("wx")).otherwise(flat).alias("fee"),
         rate.alias("rate"),
-        mean("wx").alias("usual_minutes"),
-        F.max("dearest").alias("dearest"),
+        F.coalesce(untimed, flat).alias("untimed_price"),
     )
     detail = len(PRODUCT) - F.bit_count(F.grouping_id())
     return cells.rollup(*PRODUCT).agg(detail.alias("detail"), line.alias("line"))
@@ -132,19 +141,12 @@ def _fit_factors(cells: DataFrame) -> DataFrame:
     )
 
 
-def _with_line(rows: DataFrame, lines: DataFrame, spread_by: str) -> DataFrame:
-    """Add each row's most detailed ``line``."""
-    found = rows.withColumn("line", lines.where(F.col("detail") == 0).select("line").scalar())
+def _with_line(offers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the most detailed ``line`` to each combination of product, plan and hour."""
+    found = offers.withColumn("line", lines.where(F.col("detail") == 0).select("line").scalar())
     for detail in range(1, len(PRODUCT) + 1):
         keys = PRODUCT[:detail]
         closer = lines.where(F.col("detail") == detail).select(*keys, F.col("line").alias("closer"))
-        found = _look_up(found, closer, keys, spread_by)
+        found = join_with_nulls(found, closer, keys, "left")
         found = found.withColumn("line", F.coalesce("closer", "line")).drop("closer")
     return found
-
-
-def _look_up(rows: DataFrame, entries: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
-    """A left join on the keys as one struct, in which a null matches a null."""
-    key = F.struct(*keys)
-    lookup = entries.withColumn("_key", key).drop(*keys)
-    return salted_join(rows.withColumn("_key", key), lookup, "_key", spread_by, "left").drop("_key")
