@@ -3,36 +3,60 @@
 A row is a point of one line: ``section``, ``panel``, ``kind`` and ``legend`` say which line,
 ``label_text`` names the series (null where a line sums several), and ``eval_time`` and ``value``
 place the point. A graph has a point per minute. A stat or a gauge has one per 15-minute range,
-the range's last, and a gauge also has its colour in ``band``.
+the range's last. Without a time range ``during`` which to draw, a dashboard covers all samples.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.labels import label, metric_in
 from ringledger.functions.text import matches_whole
+from ringledger.functions.times import TimeRange
 from ringledger.monitoring import applications as app
 from ringledger.monitoring import job_operator as op
 from ringledger.monitoring.panels import GAUGE, GRAPH, STAT, Line, Panel, draw
-from ringledger.operators.series import RATE_WINDOW
-
-
-def application_dashboard(samples: DataFrame, namespaces: str | None = None) -> DataFrame:
+from ringledger.operators.series import LOOKBACK, RATE_WINDOW, last_in_range
+from ringledger.workspace import materialize
+
+# The title, kind and unit of the panel that shows each figure of a work queue.
+QUEUE_PANELS = {
+    op.QUEUE_ADDS: ["adds", STAT, "items"],
+    op.QUEUE_RETRIES: ["retries", STAT, "items"],
+    op.QUEUE_DEPTH: ["depth", GAUGE, "items"],
+    op.QUEUE_UNFINISHED: ["unfinished work", STAT, "seconds"],
+    op.QUEUE_LONGEST_RUNNING: ["longest running processor", STAT, "seconds"],
+}
+
+
+def application_dashboard(
+    samples: DataFrame, namespaces: str | None = None, during: TimeRange | None = None
+) -> DataFrame:
     """Running pods, requested resources, memory and scheduler activity.
 
-    Each row also has its ``namespace``; the pattern ``namespaces`` picks some of them.
+    Each row also has its ``namespace``; the pattern ``namespaces`` picks some of them. Pods and
+    resources are also summed over all picked namespaces, in rows where ``overall`` is true.
     """
     namespace = F.coalesce(label("app_namespace"), label("namespace"))
     if namespaces is not None:
         samples = samples.where(matches_whole(F.coalesce(namespace, F.lit("")), namespaces))
     panels = [*_cluster_panels(), *_memory_panels(), *_scheduler_panels()]
-    return draw(samples, panels, namespace=namespace)
+    return draw(_samples_for(samples, during), panels, during, namespace=namespace)
 
 
-def operator_dashboard(samples: DataFrame) -> DataFrame:
-    """Job counts, run times and the health of both work queues; each queue is a section."""
-    panels = [*_job_panels(), *(panel for queue in op.QUEUES for panel in _queue_panels(queue))]
-    return draw(samples, panels).unionByName(_duration_graphs(samples), allowMissingColumns=True)
+def operator_dashboard(samples: DataFrame, during: TimeRange | None = None) -> DataFrame:
+    """Job counts, run times and the health of both work queues; each queue is a section.
+
+    A gauge also has its colour in ``band``. The samples are scanned once, for the operator's own.
+    """
+    own = materialize(_samples_for(samples, during).where(op.scraped()))
+    parts = [
+        draw(own, _job_panels(), during),
+        _queue_figures(own.where(during.holds("ts") if during else "true")),
+        _duration_graphs(own).where(during.holds("eval_time") if during else "true"),
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def menu_values(samples: DataFrame) -> DataFrame:
@@ -51,9 +75,18 @@ def menu_values(samples: DataFrame) -> DataFrame:
     )
 
 
+def _samples_for(samples: DataFrame, during: TimeRange | None) -> DataFrame:
+    """The samples that the points of a time range depend on."""
+    if during is None:
+        return samples
+    start = during.start and during.start - max(LOOKBACK, RATE_WINDOW)
+    return samples.where(TimeRange(start, during.end).holds("ts"))
+
+
 def _cluster_panels() -> list[Panel]:
     def running(role: str) -> Panel:
-        line = Line("pods", app.POD_LABELS, app.pods(role), summed=True)
+        any_pod = app.pods(*app.ROLES)
+        line = Line("pods", app.POD_LABELS, app.pods(role), summed=True, zero_beside=any_pod)
         return Panel("cluster", f"{role}s running", STAT, [line])
 
     def requested(resource: str) -> Panel:
@@ -114,23 +147,29 @@ def _job_panels() -> list[Panel]:
     ]
 
 
-def _queue_panels(queue: str) -> list[Panel]:
-    def figure(title: str, kind: str, unit: str, metric: str) -> Panel:
-        line = Line(unit, metric, op.of_work_queues(queues=(queue,)))
-        return Panel(queue, title, kind, [line])
+def _queue_figures(samples: DataFrame) -> DataFrame:
+    """Each queue's figures per range, drawn at the time of the sample that they show.
 
-    return [
-        figure("adds", STAT, "items", op.QUEUE_ADDS),
-        figure("retries", STAT, "items", op.QUEUE_RETRIES),
-        figure("depth", GAUGE, "items", op.QUEUE_DEPTH),
-        figure("unfinished work", STAT, "seconds", op.QUEUE_UNFINISHED),
-        figure("longest running processor", STAT, "seconds", op.QUEUE_LONGEST_RUNNING),
-    ]
+    A stat shows its last known value, or zero at the start of a range that has none. The depth
+    gauge shows its very last sample, even if that has no value.
+    """
+    is_gauge = metric_in(op.QUEUE_DEPTH)
+    shown = F.coalesce(*(F.when(metric_in(m), F.lit(names)) for m, names in QUEUE_PANELS.items()))
+    selected = samples.where(op.of_work_queues(*QUEUE_PANELS))
+    return last_in_range(selected, op.DASHBOARD_RANGE, skip_nulls=~is_gauge).select(
+        label("controller").alias("section"),
+        *(shown[place].alias(name) for place, name in enumerate(("panel", "kind", "legend"))),
+        "label_text",
+        F.coalesce("sample_ts", "range_start").alias("eval_time"),
+        F.when(is_gauge, F.col("value")).otherwise(F.zeroifnull("value")).alias("value"),
+        F.when(is_gauge, op.band(F.col("value"))).alias("band"),
+    )
 
 
 def _duration_graphs(samples: DataFrame) -> DataFrame:
     """The graphs that come from counter rates. A window's figure is drawn at the window's end."""
-    job_times = op.mean_job_duration(samples).select(
+    rates = materialize(op.summed_rates(samples, op.timed_successes() | op.queue_buckets()))
+    job_times = op.mean_duration_from(rates).select(
         F.lit("jobs").alias("section"),
         F.lit("time per successful job").alias("panel"),
         "window_start",
@@ -139,7 +178,7 @@ def _duration_graphs(samples: DataFrame) -> DataFrame:
     )
     title = F.when(metric_in(op.QUEUE_WAIT_BUCKETS), "waiting time").otherwise("processing time")
     queue_times = (
-        op.queue_time_quantiles(samples)
+        op.quantiles_from(rates)
         .withColumns({"section": F.col("controller"), "panel": title})
         .unpivot(["section", "panel", "window_start"], list(op.QUANTILES), "legend", "value")
     )

@@ -102,15 +102,39 @@ def all_counter_rates(samples: DataFrame) -> DataFrame:
     )
 
 
+def timed_successes() -> Column:
+    """Selects the counters of successful jobs and of their seconds."""
+    return scraped(SUCCESS_SECONDS, SUCCESSES_TIMED)
+
+
+def queue_buckets() -> Column:
+    """Selects the queues' histograms of waiting and processing time."""
+    return of_work_queues(QUEUE_WAIT_BUCKETS, QUEUE_WORK_BUCKETS)
+
+
+def summed_rates(samples: DataFrame, selected: Column) -> DataFrame:
+    """Each window's ``rate`` summed over pods, by metric, ``controller`` and bucket ``bound``."""
+    bound = series.bucket_bound(label("le")).alias("bound")
+    return (
+        _rates(samples, selected)
+        .groupBy("metric", *label_columns("controller"), "window_start", bound)
+        .agg(F.sum("rate_per_second").alias("rate"))
+    )
+
+
 def mean_job_duration(samples: DataFrame) -> DataFrame:
     """The mean run time of the jobs that succeeded in each window; null if none did."""
+    return mean_duration_from(summed_rates(samples, timed_successes()))
+
+
+def mean_duration_from(rates: DataFrame) -> DataFrame:
+    """:func:`mean_job_duration` from :func:`summed_rates` that include what it needs."""
 
     def total_rate(metric: str) -> Column:
-        return F.sum(F.when(metric_in(metric), F.col("rate_per_second")))
+        return F.sum(F.when(metric_in(metric), F.col("rate")))
 
     return (
-        _rates(samples, scraped(SUCCESS_SECONDS, SUCCESSES_TIMED))
-        .groupBy("window_start")
+        rates.groupBy("window_start")
         .agg(
             total_rate(SUCCESS_SECONDS).alias("seconds_rate"),
             total_rate(SUCCESSES_TIMED).alias("jobs_rate"),
@@ -122,9 +146,8 @@ def mean_job_duration(samples: DataFrame) -> DataFrame:
 
 def queue_bucket_rates(samples: DataFrame) -> DataFrame:
     """The queues' waiting and processing histograms as rates per bound, summed over pods."""
-    buckets = of_work_queues(QUEUE_WAIT_BUCKETS, QUEUE_WORK_BUCKETS) & label("le").isNotNull()
     return (
-        _rates(samples, buckets)
+        _rates(samples, queue_buckets() & label("le").isNotNull())
         .groupBy("metric", *label_columns("controller"), "window_start", *label_columns("le"))
         .agg(F.sum("rate_per_second").alias("rate_per_second"), F.count("*").alias("series_count"))
     )
@@ -132,16 +155,14 @@ def queue_bucket_rates(samples: DataFrame) -> DataFrame:
 
 def queue_time_quantiles(samples: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of waiting and processing time in both queues."""
-    keys = ["metric", "controller", "window_start"]
-    bound = series.bucket_bound(label("le"))
-    buckets = (
-        _rates(samples, of_work_queues(QUEUE_WAIT_BUCKETS, QUEUE_WORK_BUCKETS))
-        .withColumns({"controller": label("controller"), "bound": bound})
-        .groupBy(*keys, "bound")
-        .agg(F.sum("rate_per_second").alias("cumulative"))
-        .dropna(subset="bound")
-    )
-    return series.histogram_quantiles(buckets, keys, QUANTILES)
+    return quantiles_from(summed_rates(samples, queue_buckets()))
+
+
+def quantiles_from(rates: DataFrame) -> DataFrame:
+    """:func:`queue_time_quantiles` from :func:`summed_rates` that include what it needs."""
+    histograms = rates.where(metric_in(QUEUE_WAIT_BUCKETS, QUEUE_WORK_BUCKETS))
+    buckets = histograms.dropna(subset="bound").withColumnRenamed("rate", "cumulative")
+    return series.histogram_quantiles(buckets, ["metric", "controller", "window_start"], QUANTILES)
 
 
 def queue_statistics(samples: DataFrame) -> DataFrame:

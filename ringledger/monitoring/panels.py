@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.labels import metric_in
-from ringledger.functions.times import floor_time
-from ringledger.monitoring.job_operator import DASHBOARD_RANGE, band
+from ringledger.functions.times import TimeRange, floor_time
+from ringledger.monitoring.job_operator import DASHBOARD_RANGE
 from ringledger.operators.series import current_values
 
 GRAPH, STAT, GAUGE = "graph", "stat", "gauge"
@@ -17,7 +17,8 @@ GRAPH, STAT, GAUGE = "graph", "stat", "gauge"
 class Line:
     """The current values of a ``metric``: one line per series that ``where`` selects, or their sum.
 
-    A sum may subtract the metric ``minus``; it then needs both to have a value.
+    A sum may subtract the metric ``minus``; it then needs both to have a value. A sum of no series
+    is zero wherever one that ``zero_beside`` selects has a value.
     """
 
     legend: str
@@ -25,14 +26,21 @@ class Line:
     where: Column | bool = True
     summed: bool = False
     minus: str | None = None
+    zero_beside: Column | None = None
 
-    def signs(self) -> dict[str, int]:
-        return {self.metric: 1, self.minus: -1} if self.minus else {self.metric: 1}
+    def terms(self) -> list[tuple[Column, int]]:
+        """The selectors of the series that take part, each with the factor for their values."""
+        terms = [(metric_in(self.metric) & self.where, 1)]
+        if self.minus:
+            terms.append((metric_in(self.minus) & self.where, -1))
+        if self.zero_beside is not None:
+            terms.append((self.zero_beside, 0))
+        return terms
 
 
 @dataclass(frozen=True)
 class Panel:
-    """A graph shows a point per minute; a stat or a gauge only the last of each dashboard range."""
+    """A graph shows a point per minute, a stat only the last of each dashboard range."""
 
     section: str
     title: str
@@ -40,11 +48,14 @@ class Panel:
     lines: list[Line]
 
 
-def draw(samples: DataFrame, panels: list[Panel], **split_by: Column) -> DataFrame:
+def draw(
+    samples: DataFrame, panels: list[Panel], during: TimeRange | None = None, **split_by: Column
+) -> DataFrame:
     """The points of all ``panels``, kept apart by the named label expressions in ``split_by``.
 
-    Each series is evaluated once, however many lines show it. Only a line's number goes through
-    the shuffles; its names are attached at the end.
+    With such labels, a sum is also drawn across all their values, marked by ``overall``. Each
+    series is evaluated once, however many lines show it. Only a line's number goes through the
+    shuffles; its names are attached at the end.
     """
     placed = [(panel, line) for panel in panels for line in panel.lines]
     names = {
@@ -53,37 +64,42 @@ def draw(samples: DataFrame, panels: list[Panel], **split_by: Column) -> DataFra
         "kind": _by_line([panel.kind for panel, _ in placed]),
         "legend": _by_line([line.legend for _, line in placed]),
     }
-    time, kind = F.col("eval_time"), names["kind"]
-    shown_at = F.when(kind == GRAPH, time).otherwise(floor_time(time, DASHBOARD_RANGE))
+    groups = [*split_by, "overall"] if split_by else []
+    time = F.col("eval_time")
+    shown_at = F.when(names["kind"] == GRAPH, time).otherwise(floor_time(time, DASHBOARD_RANGE))
     return (
         _points(samples, [line for _, line in placed], split_by)
-        .groupBy("line", *split_by, "label_text", shown_at.alias("shown_at"))
+        .where(during.holds("eval_time") if during else "true")
+        .groupBy("line", *groups, "label_text", shown_at.alias("shown_at"))
         .agg(F.max(time).alias("eval_time"), F.max_by("value", time).alias("value"))
-        .withColumns({**names, "band": F.when(kind == GAUGE, band(F.col("value")))})
-        .select(*names, *split_by, "label_text", "eval_time", "value", "band")
+        .withColumns(names)
+        .select(*names, *groups, "label_text", "eval_time", "value")
     )
 
 
 def _points(samples: DataFrame, lines: list[Line], split_by: dict[str, Column]) -> DataFrame:
     """Every line's ``value`` at each minute."""
+
+    def use(**fields: int | bool) -> Column:
+        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
     uses = [
-        F.when(
-            metric_in(metric) & line.where,
-            F.struct(F.lit(number).alias("line"), F.lit(sign).alias("sign")),
-        )
+        F.when(selected, use(line=number, factor=factor, overall=overall))
         for number, line in enumerate(lines)
-        for metric, sign in line.signs().items()
+        for selected, factor in line.terms()
+        for overall in ((False, True) if line.summed and split_by else (False,))
     ]
-    metrics = sorted({metric for line in lines for metric in line.signs()})
+    metrics = sorted({metric for line in lines for metric in (line.metric, line.minus) if metric})
     own_series = F.when(~_by_line([line.summed for line in lines]), F.col("label_text"))
+    own_groups = {name: F.when(~F.col("overall"), value) for name, value in split_by.items()}
     return (
         current_values(samples.where(metric_in(*metrics)))
         .select("*", F.inline(F.array_compact(F.array(*uses))))
-        .withColumns({**split_by, "label_text": own_series})
-        .groupBy("line", *split_by, "label_text", "eval_time")
+        .withColumns({**own_groups, "label_text": own_series})
+        .groupBy("line", *split_by, "overall", "label_text", "eval_time")
         .agg(
-            F.sum(F.col("sign") * F.col("value")).alias("value"),
-            (F.min("sign") != F.max("sign")).alias("has_both_sides"),
+            F.sum(F.col("factor") * F.col("value")).alias("value"),
+            (F.min("factor") * F.max("factor") < 0).alias("has_both_sides"),
         )
         .where(F.col("has_both_sides") | _by_line([line.minus is None for line in lines]))
     )

@@ -101,14 +101,14 @@ def counter_rates(
     )
 
 
-def last_in_range(samples: DataFrame, length: timedelta, skip_nulls: bool) -> DataFrame:
+def last_in_range(samples: DataFrame, length: timedelta, skip_nulls: Column | bool) -> DataFrame:
     """Each series' last ``value`` and its ``sample_ts`` in every range that holds a sample.
 
-    With ``skip_nulls`` that is the last usable value, and both are null if there is none.
-    Without, it is the value of the very last sample, even if that is null.
+    For series where ``skip_nulls`` holds, that is the last usable value, and both are null if there
+    is none. For others it is the value of the very last sample, even if that is null.
     """
     sample = F.struct("ts", finite_value().alias("value"))
-    candidate = F.when(finite_value().isNotNull(), sample) if skip_nulls else sample
+    candidate = F.when(finite_value().isNotNull() | ~F.lit(skip_nulls), sample)
     return (
         samples.withColumns({"label_set": label_set(), "slot": slot_of(F.col("ts"), length)})
         .groupBy("slot", *SERIES)

@@ -2,10 +2,12 @@
 
 import pytest
 
+from ringledger.functions.times import TimeRange
 from ringledger.monitoring.dashboards import application_dashboard, operator_dashboard
 from ringledger.plans import monitoring_sql as charts
+from ringledger.schemas import METRIC_SAMPLES
 from ringledger.sources.tables import read_table
-from tests.support import assert_rows, run_sql
+from tests.support import assert_rows, at, frame, run_sql, sample
 
 LAST_OF_RANGE = """
 QUALIFY eval_time = max(eval_time) OVER (
@@ -42,26 +44,39 @@ def test_every_line_is_drawn(spark, data_dir, draw, lines):
     assert dashboard.select("section", "panel", "legend").distinct().count() == lines
 
 
-def test_requested_resources(applications, assert_shows):
+def test_requested_resources_per_namespace_and_overall(applications, assert_shows):
     statement = f"""
-    SELECT eval_time, namespace, legend, value FROM ({charts.RESOURCE_REQUESTS})
-    UNPIVOT (value FOR legend IN (
+    SELECT eval_time, namespace, grouping(namespace) = 1 AS overall, legend, sum(amount) AS value
+    FROM ({charts.RESOURCE_REQUESTS})
+    UNPIVOT (amount FOR legend IN (
         driver_amount AS drivers, executor_amount AS executors, total_amount AS total))
-    WHERE resource = 'cpu'
+    WHERE resource = 'cpu' GROUP BY eval_time, legend, ROLLUP (namespace)
     """
     assert_shows(applications, "cpu requested", statement)
 
 
 def test_a_stat_shows_the_last_point_of_each_range(applications, assert_shows):
-    statement = f"""{charts.SERIES}
+    statement = f"""
     SELECT * FROM (
-        SELECT eval_time, labels['namespace'] AS namespace, sum(value) AS value FROM instants
-        WHERE metric = 'kube_pod_labels' AND labels['label_spark_role'] = 'executor' GROUP BY ALL
-    ) {LAST_OF_RANGE.format("namespace")}
+        SELECT eval_time, namespace, grouping(namespace) = 1 AS overall, sum(executors) AS value
+        FROM ({charts.RUNNING_PODS}) GROUP BY eval_time, ROLLUP (namespace)
+    ) {LAST_OF_RANGE.format("namespace, overall")}
     """
     assert_shows(applications, "executors running", statement)
 
 
+def test_absent_pods_count_as_zero(spark):
+    pods = [
+        sample("2025-01-01", "kube_pod_labels", 1.0, namespace=name, label_spark_role="driver")
+        for name in "ab"
+    ]
+    dashboard = application_dashboard(frame(spark, METRIC_SAMPLES, pods))
+    drivers = {"a": 1.0, "b": 1.0, None: 2.0}
+    expected = [("drivers running", *count) for count in drivers.items()]
+    expected += [("executors running", name, 0.0) for name in drivers]
+    assert_rows(dashboard.select("panel", "namespace", "value"), expected)
+
+
 def test_memory_panels_show_each_series(applications, assert_shows):
     statement = f"SELECT eval_time, label_text, value FROM ({charts.METRIC_REGEX_SELECT})"
     assert_shows(applications, "driver ", statement)
@@ -87,7 +102,19 @@ def test_application_series_are_placed_by_their_own_namespace_label(
 
 def test_the_namespace_menu_narrows_every_panel(spark, odd_dir, applications):
     narrowed = application_dashboard(read_table(spark, odd_dir, "metric_samples"), "a|z")
-    assert_rows(narrowed, [row for row in applications if row.namespace == "a"])
+    expected = [row for row in applications if row.namespace == "a"]
+    assert_rows(narrowed.where("NOT overall"), expected)
+    sums = [(row.panel, row.eval_time, row.value) for row in expected if row.section == "cluster"]
+    assert_rows(narrowed.where("overall").select("panel", "eval_time", "value"), sums)
+
+
+@pytest.mark.parametrize("draw", [application_dashboard, operator_dashboard])
+def test_a_time_range_shows_just_its_own_points(spark, data_dir, draw):
+    samples = read_table(spark, data_dir, "metric_samples")
+    quarter = TimeRange(at("2025-02-28 00:00"), at("2025-02-28 00:15"))
+    expected = draw(samples).where(quarter.holds("eval_time")).collect()
+    assert expected
+    assert_rows(draw(samples, during=quarter), expected)
 
 
 def test_failed_jobs_need_both_sides(operator, assert_shows):
@@ -97,15 +124,22 @@ def test_failed_jobs_need_both_sides(operator, assert_shows):
     assert_shows(operator, "jobs failed", statement)
 
 
-def test_gauges_have_their_colour(operator, assert_shows):
-    statement = f"""{charts.SERIES}
-    SELECT labels['name'] AS section, eval_time, value, if(value >= 80, 'red', 'green') AS band
-    FROM instants WHERE metric = 'workqueue_depth' AND {charts.WORK_QUEUE}
-    {LAST_OF_RANGE.format("labels")}
+def test_gauges_show_the_very_last_depth_with_its_colour(operator, assert_shows):
+    statement = f"""
+    SELECT label_text, sample_ts AS eval_time, depth AS value, band FROM ({charts.THRESHOLD_BAND})
     """
     assert_shows(operator, "depth", statement)
 
 
+def test_queue_stats_show_the_last_known_value(operator, assert_shows):
+    statement = f"""
+    SELECT label_text, coalesce(sample_ts, range_start) AS eval_time, value
+    FROM ({charts.LAST_NOT_NULL})
+    """
+    stats = [row for row in operator if row.kind == "stat" and row.section != "jobs"]
+    assert_shows(stats, "", statement)
+
+
 def test_rates_are_drawn_at_the_end_of_their_window(operator, assert_shows):
     at_end = "window_start + INTERVAL 5 MINUTE AS eval_time"
     means = f"""
