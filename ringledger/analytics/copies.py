@@ -4,13 +4,11 @@ A copy is valid if its file is listed and its run finished. Copies are ordered b
 was written, then by its key.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringledger.functions.object_keys import SUCCESS_MARKER, file_name, folder_of
-from ringledger.functions.times import MINUTE, slot_of
 from ringledger.operators.joins import salted_join
-from ringledger.operators.ordered import with_previous
 
 COPY_ORDER = ("last_modified", "object_key")
 # Each marker is offered to its folder's files in this many tasks.
@@ -53,15 +51,12 @@ def later_than_stored(arriving: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def repriced_calls(copies: DataFrame) -> DataFrame:
-    """Every copy whose cost differs from that of the copy before it; null counts as a value."""
-    minute_written = slot_of(F.col("last_modified"), MINUTE)
-    paired = with_previous(
-        copies.select("cdr_id", "cost", *COPY_ORDER),
-        keys=["cdr_id"],
-        order=COPY_ORDER,
-        block=minute_written,
-        columns=["object_key", "cost"],
-    )
+    """Every copy whose cost differs from that of the copy before it; null counts as a value.
+
+    A call has at most one copy per file, and in practice one per run, so one sort takes them all.
+    """
+    in_order = Window.partitionBy("cdr_id").orderBy(*COPY_ORDER)
+    paired = copies.withColumn("previous", F.lag(F.struct("object_key", "cost")).over(in_order))
     changed = F.isnotnull("previous") & ~F.col("cost").eqNullSafe(F.col("previous.cost"))
     return paired.where(changed).select(
         "cdr_id",

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.money import exact_total
+from ringledger.functions.text import plainly_spelled
 from ringledger.functions.times import DAY, HOUR, MINUTE, WEEK, day_of, seconds_between, slot_of
 from ringledger.operators.joins import salted_join, with_group_aggregates
 from ringledger.operators.ordered import with_greatest_before
@@ -74,26 +75,37 @@ def overlapping_calls(calls: DataFrame, call_types: Sequence[str] = CONVERSATION
     """The conversations that begin while the same customer is still in an earlier one.
 
     On a single line that points to a cloned card or a faulty record. Each call is listed once,
-    with the earlier call that ends last and the seconds that the two share.
+    with the earlier call that ends last and the seconds that the two share. Two columns set the
+    harmless cases apart: ``is_repeat`` marks a record that merely repeats another, and a high
+    ``customer_overlap_share``, of the conversations that are no repeats, marks an account with many
+    lines. Call types match in any ASCII case and with outer spaces.
     """
     start, end = F.col("call_start_time"), F.col("call_end_time")
     conversations = calls.where(
-        F.col("call_type").isin(*call_types) & F.isnotnull("customer_id") & (end > start)
+        plainly_spelled("call_type").isin(*call_types) & F.isnotnull("customer_id") & (end > start)
+    )
+    marked = with_group_aggregates(conversations, CALL_FACTS, original=F.min("cdr_id")).select(
+        "cdr_id", "customer_id", start, end, (F.col("cdr_id") != F.col("original")).alias("repeat")
     )
     compared = with_greatest_before(
-        conversations,
+        marked,
         keys=["customer_id"],
         order=["call_start_time", "cdr_id"],
         block=slot_of(start, HOUR),
         value=F.struct(end, "cdr_id"),
     )
     busy_until = F.col("greatest.call_end_time")
-    return compared.where(busy_until > start).select(
+    judged = materialize(compared.withColumn("overlapping", busy_until > start))
+    share = (F.count_if("overlapping") / F.count("*")).alias("customer_overlap_share")
+    shares = judged.where(~F.col("repeat")).groupBy("customer_id").agg(share)
+    return salted_join(judged.where("overlapping"), shares, "customer_id", "cdr_id").select(
         "cdr_id",
         "customer_id",
         start,
         F.col("greatest.cdr_id").alias("earlier_cdr_id"),
         seconds_between(start, F.least(end, busy_until)).cast("double").alias("overlap_seconds"),
+        F.col("repeat").alias("is_repeat"),
+        "customer_overlap_share",
     )
 
 

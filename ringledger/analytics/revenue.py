@@ -160,7 +160,8 @@ def revenue_history(calls: DataFrame, lake_calls: DataFrame, legacy: DataFrame)
     """Calls and revenue per month and service, across every ``origin`` that still holds calls.
 
     ``lake_calls`` has each call once; one that the source has not purged yet counts for the
-    source. The legacy table has no reliable ids, so only its wholly repeated rows are dropped.
+    source. The legacy table has no reliable ids, so only its wholly repeated rows are dropped. As
+    in the revenue reports, a call recorded again under a new id counts again.
     """
     in_source = calls.select(F.col("cdr_id").cast("string"))
     origins = {

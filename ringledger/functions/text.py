@@ -11,9 +11,14 @@ def digits_of(number: str) -> Column:
     return F.nullif(F.regexp_replace(number, "[^0-9]+", ""), F.lit(""))
 
 
+def plainly_spelled(column: str) -> Column:
+    """The text without outer spaces, and with ASCII letters in lower case."""
+    return F.translate(F.trim(column), ascii_uppercase, ascii_lowercase)
+
+
 def has_status(status: str) -> Column:
-    """Whether a customer has the lower-case ``status``, ignoring ASCII case and outer spaces."""
-    return F.translate(F.trim("status"), ascii_uppercase, ascii_lowercase) == status
+    """Whether a customer has the lower-case ``status``, however it is spelled."""
+    return plainly_spelled("status") == status
 
 
 def matches_whole(text: Column, pattern: str) -> Column:

@@ -75,7 +75,11 @@ def totals_as_of(
     null if there is none or the events lack a key or a time. Callers group the result further.
     """
     attributes = [name for name in versions.columns if name not in (key, time)]
-    timeline = events.select(key, time, *measures).unionByName(
+    sums = [F.sum(name).alias(name) for name in measures]
+    # These can match no version, and without a time they would all share one block.
+    unplaced = events.where(F.isnull(key) | F.isnull(time)).groupBy(key).agg(*sums)
+    placed = events.select(key, time, *measures).dropna(subset=[key, time])
+    timeline = placed.unionByName(
         versions.select(key, time, F.struct(time, *attributes).alias("version")),
         allowMissingColumns=True,
     )
@@ -88,8 +92,9 @@ def totals_as_of(
         )
         .withColumn("version", F.max("version").over(inside))
         .groupBy(key, "_block", "version")
-        .agg(F.max("_is_event").alias("_has_events"), *(F.sum(m).alias(m) for m in measures))
+        .agg(F.max("_is_event").alias("_has_events"), *sums)
         .withColumn("version", F.max("version").over(across))
         .where("_has_events")
         .select(key, "version", *measures)
+        .unionByName(unplaced, allowMissingColumns=True)
     )

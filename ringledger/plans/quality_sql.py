@@ -38,16 +38,29 @@ QUALIFY cdr_id > original_cdr_id
 
 OVERLAPPING_CALLS = """
 WITH talks AS (
-    SELECT cdr_id, customer_id, call_start_time AS opens, call_end_time AS closes FROM cdr_records
-    WHERE call_type IN ('voice', 'video') AND call_end_time > call_start_time
+    SELECT cdr_id, customer_id, call_start_time AS opens, call_end_time AS closes,
+           cdr_id > min(cdr_id) OVER (
+               PARTITION BY customer_id, call_start_time, call_end_time, duration_seconds,
+                            call_type, service_type, cost, destination_number) AS is_repeat
+    FROM cdr_records
+    WHERE lower(trim(call_type, ' ')) IN ('voice', 'video') AND call_end_time > call_start_time
+), found AS (
+    SELECT own.cdr_id, own.customer_id, own.opens AS call_start_time,
+           other.cdr_id AS earlier_cdr_id,
+           (epoch_us(least(own.closes, other.closes)) - epoch_us(own.opens)) / 1e6
+               AS overlap_seconds,
+           own.is_repeat
+    FROM talks own JOIN talks other ON own.customer_id = other.customer_id
+     AND other.opens <= own.opens AND own.opens < other.closes
+    WHERE other.opens < own.opens OR other.cdr_id < own.cdr_id
+    QUALIFY row_number() OVER (
+        PARTITION BY own.cdr_id ORDER BY other.closes DESC, other.cdr_id DESC) = 1
 )
-SELECT own.cdr_id, own.customer_id, own.opens AS call_start_time, other.cdr_id AS earlier_cdr_id,
-       (epoch_us(least(own.closes, other.closes)) - epoch_us(own.opens)) / 1e6 AS overlap_seconds
-FROM talks own JOIN talks other
-  ON own.customer_id = other.customer_id AND other.opens <= own.opens AND own.opens < other.closes
-WHERE other.opens < own.opens OR other.cdr_id < own.cdr_id
-QUALIFY row_number() OVER (
-    PARTITION BY own.cdr_id ORDER BY other.closes DESC, other.cdr_id DESC) = 1
+SELECT found.*,
+       count(*) FILTER (NOT is_repeat) OVER (PARTITION BY customer_id) / originals
+           AS customer_overlap_share
+FROM found JOIN (SELECT customer_id, count(*) AS originals FROM talks WHERE NOT is_repeat GROUP BY 1)
+USING (customer_id)
 """
 
 LATE_CALLS_MISSED = """
