@@ -15,6 +15,7 @@ JOBS = {
     "extract": entrypoints.extract,
     "analytics": entrypoints.analytics,
     "backfill": entrypoints.backfill,
+    "repair": entrypoints.repair,
     "arrivals": entrypoints.arrivals,
     "merge": entrypoints.merge,
 }

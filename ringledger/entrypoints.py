@@ -17,6 +17,7 @@ from ringledger.jobs.arrivals import Advance, ArrivalExtract
 from ringledger.jobs.backfill import Backfill, run_backfill
 from ringledger.jobs.extract import Manifest, run_extract
 from ringledger.jobs.merge import Merge, run_merge
+from ringledger.jobs.repair import Repair, run_repair
 from ringledger.session import job_session
 from ringledger.settings import AnalyticsSettings, Env, ExtractSettings, LakeLayout, Run
 from ringledger.sources.database import Database
@@ -28,7 +29,7 @@ def extract(spark: SparkSession | None = None, env: Env = os.environ) -> Manifes
     """Copy the source's calls and customers into a dated run in the lake."""
     settings, source = ExtractSettings.from_env(env), _source(env)
     with job_session("extract", spark, env) as session:
-        return _announce(run_extract(session, source, settings))
+        return announce(run_extract(session, source, settings))
 
 
 def analytics(spark: SparkSession | None = None, env: Env = os.environ) -> Publication:
@@ -36,7 +37,7 @@ def analytics(spark: SparkSession | None = None, env: Env = os.environ) -> Publi
     settings, tables = AnalyticsSettings.from_env(env), env.get("LAKE_TABLES")
     with job_session("analytics", spark, env) as session:
         lake = CatalogLake.in_folder(session, tables) if tables else None
-        return _announce(run_analytics(session, settings, lake))
+        return announce(run_analytics(session, settings, lake))
 
 
 def backfill(spark: SparkSession | None = None, env: Env = os.environ) -> Backfill:
@@ -45,21 +46,28 @@ def backfill(spark: SparkSession | None = None, env: Env = os.environ) -> Backfi
     past_days = TimeRange(None, datetime.combine(Run.from_env(env).clock, time()))
     with job_session("backfill", spark, env) as session:
         calls = source.read(session, "cdr_records", past_days.sql("call_start_time"))
-        return _announce(run_backfill(calls, lake))
+        return announce(run_backfill(calls, lake))
+
+
+def repair(spark: SparkSession | None = None, env: Env = os.environ) -> Repair:
+    """Extract the periods before the clock that no finished run covers."""
+    lake, source, run = LakeLayout.from_env(env), _source(env), Run.from_env(env)
+    with job_session("repair", spark, env) as session:
+        return announce(run_repair(session, source, lake, run.clock))
 
 
 def arrivals(spark: SparkSession | None = None, env: Env = os.environ) -> Advance:
     """Extract the calls that arrived since the last such run, however long ago they started."""
     lake, source, run = LakeLayout.from_env(env), _source(env), Run.from_env(env)
     with job_session("arrivals", spark, env) as session:
-        return _announce(ArrivalExtract(session, source, lake).run(run.clock))
+        return announce(ArrivalExtract(session, source, lake).run(run.clock))
 
 
 def merge(spark: SparkSession | None = None, env: Env = os.environ) -> Merge:
     """Fold the runs that finished since the last merge into a table with each call once."""
     lake = LakeLayout.from_env(env)
     with job_session("merge", spark, env) as session:
-        return _announce(run_merge(session, lake))
+        return announce(run_merge(session, lake))
 
 
 def _source(env: Env) -> Source:
@@ -67,6 +75,7 @@ def _source(env: Env) -> Source:
     return TableFolder(folder) if folder else Database.from_env(env)
 
 
-def _announce[Record](record: Record) -> Record:
+def announce[Record](record: Record) -> Record:
+    """Print a job's record as one line of JSON."""
     print(json.dumps(asdict(record)))
     return record

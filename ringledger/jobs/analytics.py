@@ -14,6 +14,7 @@ from ringledger.session import run_together
 from ringledger.settings import AnalyticsSettings
 from ringledger.sinks.files import read_csv, write_csv, write_json
 from ringledger.sources.lake import FileLake, Lake, newest_run
+from ringledger.workspace import offer_shared_root
 
 SUMMARY_SCHEMA = """
     generated_at string, source_object string, total_records bigint, unique_customers bigint,
@@ -44,6 +45,7 @@ def run_analytics(
     six outputs, which replace those of an earlier run with the same id.
     """
     layout = settings.lake
+    offer_shared_root(spark, layout.path(layout.workspace_prefix))
     run = newest_run(lake or FileLake(spark, layout.root), layout.cdr_prefix)
     reports = CallReports(run.calls).share_scan()
     root = layout.path(f"{layout.report_prefix}/{settings.run.id}")

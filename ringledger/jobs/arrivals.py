@@ -1,9 +1,10 @@
 """Extracts by arrival time, which also catch the calls that reach the source late."""
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import pairwise
+from itertools import pairwise, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,19 @@ from pyspark.sql import functions as F
 from ringledger.functions.object_keys import run_folder
 from ringledger.functions.times import TimeRange
 from ringledger.operators.conform import canonical_calls
+from ringledger.operators.joins import salted_join
+from ringledger.schemas import TEXT, schema_of
 from ringledger.settings import RUN_ID_FORMAT, LakeLayout, Run
-from ringledger.sinks.files import write_parquet
+from ringledger.sinks.files import read_records
+from ringledger.sinks.runs import write_unless_empty
 from ringledger.sources.lake import FileLake
 from ringledger.sources.storage import Folder
 from ringledger.sources.tables import Source
 
+# Keeps the folders of these runs apart from those of an extract or a backfill at the same clock.
+RUN_SUFFIX = "_arrivals"
+FINISHED_RUNS = schema_of(run_id=TEXT, mark=TEXT)
+
 
 @dataclass(frozen=True)
 class Advance:
@@ -41,9 +49,9 @@ def arrived_in(window: TimeRange) -> str:
 class ArrivalExtract:
     """A chain of runs, each taking the calls that arrived since the one before.
 
-    A run leaves one empty file when it starts and another when its calls are written, both named
-    after its clock. The newest finished clock is the high-water mark. A run that was stopped is
-    redone with its own window before any later one, so no call is lost or written twice.
+    A run leaves one small file when it starts and another when its calls are written, both named
+    after its clock and filed by month. The newest finished clock is the high-water mark. A stopped
+    run is redone with its own window before any later one, so no call is lost or written twice.
     """
 
     def __init__(self, spark: SparkSession, source: Source, lake: LakeLayout) -> None:
@@ -54,42 +62,41 @@ class ArrivalExtract:
 
     def mark(self) -> datetime | None:
         """The time before which all arrivals are in the lake."""
-        return max(self._clocks("finished"), default=None)
+        return next(self._latest_first("finished"), None)
 
     def run(self, clock: datetime) -> Advance:
         """Move the mark to ``clock``, unless it is there or beyond already."""
-        self.state.write_text(f"started/{Run.at(clock).id}")
+        self.state.write_text(_state_file("started", clock))
         mark = self.mark()
-        ends = [mark, *(end for end in self._clocks("started") if mark is None or end > mark)]
+        due = takewhile(lambda end: mark is None or end > mark, self._latest_first("started"))
+        ends = [mark, *sorted(due)]
         written = sum(self._extract(TimeRange(start, end)) for start, end in pairwise(ends))
         return Advance(ends[-1].isoformat(), written)
 
     def read(self) -> DataFrame:
         """The calls of all finished runs, with their ``run_id`` and the ``mark`` it began at."""
-        root = Folder(self.spark, self.lake.root)
-        windows = (TimeRange(*ends) for ends in pairwise([None, *self._clocks("finished")]))
-        written = [window for window in windows if root.holds(self._folder(window))]
-        marks = {Run.at(window.end).id: str(window.start) for window in written if window.start}
-        mark_of = F.from_json(F.lit(json.dumps(marks)), "map<string, string>")
-        return (
-            FileLake(self.spark, self.lake.root)
-            .runs([self._folder(window) for window in written])
-            .withColumn("run_id", F.substring_index("run", "/run_", -1))
-            .withColumn("mark", mark_of[F.col("run_id")])
-            .drop("run")
-        )
+        files = FileLake(self.spark, self.lake.root)
+        calls = files.runs(files.finished_runs(files.days(self.lake.cdr_prefix), f"*{RUN_SUFFIX}"))
+        named = calls.withColumn("run_id", F.regexp_extract("run", f"/run_(.*){RUN_SUFFIX}", 1))
+        finished = read_records(self.spark, self.state / "finished", FINISHED_RUNS).drop("file")
+        return salted_join(named, finished, "run_id", "cdr_id").drop("run")
 
     def _extract(self, window: TimeRange) -> int:
         calls = canonical_calls(self.source.read(self.spark, "cdr_records", arrived_in(window)))
-        path = self.lake.path(self._folder(window))
-        written = 0 if calls.isEmpty() else write_parquet(calls, path)
-        self.state.write_text(f"finished/{Run.at(window.end).id}")
+        day, run_id = (window.start or window.end).date(), Run.at(window.end).id
+        folder = run_folder(self.lake.cdr_prefix, day, run_id + RUN_SUFFIX)
+        written = write_unless_empty(calls, self.lake, folder)
+        record = {"run_id": run_id, "mark": window.start and str(window.start)}
+        self.state.write_text(_state_file("finished", window.end), json.dumps(record))
         return written
 
-    def _folder(self, window: TimeRange) -> str:
-        day = (window.start or window.end).date()
-        return run_folder(self.lake.cdr_prefix, day, Run.at(window.end).id)
+    def _latest_first(self, stage: str) -> Iterator[datetime]:
+        """The clocks of a stage; an earlier month is listed only when it is reached."""
+        for month in reversed(self.state.names(f"{stage}/[0-9]*")):
+            for name in reversed(self.state.names(f"{month}/[0-9]*")):
+                yield datetime.strptime(name, f"{month}/{RUN_ID_FORMAT}")
+
 
-    def _clocks(self, stage: str) -> list[datetime]:
-        names = self.state.names(f"{stage}/[0-9]*")
-        return [datetime.strptime(name, f"{stage}/{RUN_ID_FORMAT}") for name in names]
+def _state_file(stage: str, clock: datetime) -> str:
+    run = Run.at(clock)
+    return f"{stage}/{run.clock:%Y%m}/{run.id}"

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.functions.object_keys import SUCCESS_MARKER, run_folder
-from ringledger.functions.times import DAY, day_of
+from ringledger.functions.times import DAY, TimeRange, day_of
 from ringledger.operators.conform import canonical_calls
 from ringledger.session import run_together
 from ringledger.settings import LakeLayout, Run
-from ringledger.sinks.files import write_parquet
+from ringledger.sinks.runs import RunWindows, staged_by
 from ringledger.sources.lake import FileLake
 from ringledger.sources.storage import Folder
 
@@ -27,42 +27,40 @@ class Backfill:
 
 def daily_run_folder(lake: LakeLayout, day: date) -> str:
     """The folder that a 24-hour extract at the midnight after ``day`` would write."""
-    return run_folder(lake.cdr_prefix, day, Run.at(datetime.combine(day, time()) + DAY).id)
+    return run_folder(lake.cdr_prefix, day, Run.at(_whole(day).end).id)
 
 
 def run_backfill(calls: DataFrame, lake: LakeLayout) -> Backfill:
     """Write the daily runs that the lake still lacks; ``calls`` must hold whole days.
 
-    One pass over the source writes all missing days to a staging folder, from where each day is
-    moved into place and marked as finished. A restart skips the finished days and redoes others.
+    A day is finished only if the window recorded for its folder is that whole day, since an hourly
+    extract at midnight uses the same folder. One pass over the source stages all other days, and
+    executors then add to each folder the calls that it lacks. Nothing is replaced, so neither a
+    restart nor another run's files can lose or double a call.
     """
     spark = calls.sparkSession
-    root = Folder(spark, lake.root)
-    day, finished = day_of("call_start_time"), _finished_days(spark, lake)
-    missing = canonical_calls(calls.where(day.isNotNull() & ~day.isin(finished)))
+    root, windows = Folder(spark, lake.root), RunWindows(spark, lake)
 
-    def publish(staged: str) -> str:
-        folder = daily_run_folder(lake, date.fromisoformat(staged.rpartition("=")[2]))
+    def publish(day: date, staged: DataFrame) -> str:
+        folder = daily_run_folder(lake, day)
         if root.holds(folder):
-            write_parquet(spark.read.parquet(root / staged), root / folder)
-        else:
-            root.move(staged, folder)
-            root.write_text(f"{folder}/{SUCCESS_MARKER}")
+            staged = staged.join(FileLake(spark, lake.root).calls(folder), "cdr_id", "anti")
+        staged.write.parquet(root / folder, "append")
+        windows.record(folder, _whole(day))
         return folder
 
-    with root.staging() as staging:
-        by_day = missing.withColumn("day", day).hint("rebalance", "day")
-        by_day.write.parquet(root / f"{staging}/calls", partitionBy="day")
-        days = root.names(f"{staging}/calls/day=*")
-        written = run_together(spark, [partial(publish, staged) for staged in days])
-    return Backfill(written, len(finished))
+    start_day, finished = day_of("call_start_time"), _finished_days(windows, root, lake)
+    missing = canonical_calls(calls.where(start_day.isNotNull() & ~start_day.isin(finished)))
+    with staged_by(missing, start_day, lake) as days:
+        steps = [partial(publish, date.fromisoformat(day), rows) for day, rows in days.items()]
+        return Backfill(run_together(spark, steps), len(finished))
 
 
-def describe_runs(spark: SparkSession, lake: LakeLayout) -> DataFrame:
-    """The calls, first and last start and revenue of every finished run, from its files."""
+def describe_runs(spark: SparkSession, lake: LakeLayout, run_id: str = "*") -> DataFrame:
+    """The calls, first and last start and revenue of the finished runs that match a glob."""
     files = FileLake(spark, lake.root)
     return (
-        files.runs(files.finished_runs(lake.cdr_prefix))
+        files.runs(files.finished_runs(files.days(lake.cdr_prefix), run_id))
         .groupBy(F.concat(F.lit(f"{lake.cdr_prefix}/"), "run").alias("run_folder"))
         .agg(
             F.count("*").alias("calls"),
@@ -73,7 +71,17 @@ def describe_runs(spark: SparkSession, lake: LakeLayout) -> DataFrame:
     )
 
 
-def _finished_days(spark: SparkSession, lake: LakeLayout) -> list[date]:
-    folders = FileLake(spark, lake.root).finished_runs(lake.cdr_prefix)
-    dated = ((date(*map(int, folder.split("/")[-4:-1])), folder) for folder in folders)
-    return [day for day, folder in dated if folder == daily_run_folder(lake, day)]
+def _whole(day: date) -> TimeRange:
+    midnight = datetime.combine(day, time())
+    return TimeRange(midnight, midnight + DAY)
+
+
+def _finished_days(windows: RunWindows, root: Folder, lake: LakeLayout) -> list[date]:
+    day_long = windows.read().where(F.col("end") - F.col("start") == F.lit(DAY))
+    return [
+        start.date()
+        for folder, start in day_long.select("folder", "start").collect()
+        if start.time() == time()
+        and folder == daily_run_folder(lake, start.date())
+        and root.holds(f"{folder}/{SUCCESS_MARKER}")
+    ]

@@ -1,6 +1,7 @@
 """Jobs that keep the customer tables: the current state, and the history."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ringledger.analytics.snapshots import customer_history, merge_customers
 from ringledger.operators.conform import canonical_customers
@@ -16,6 +17,10 @@ class CustomerTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = KeyedTable(spark, path, MERGED_CUSTOMERS, ["customer_id"])
 
+    def load(self, snapshot: DataFrame) -> None:
+        """Start over from a canonical snapshot, with every value exactly as it is there."""
+        self.table.replace(snapshot.withColumn("change_type", F.lit("inserted")))
+
     def merge(self, customers: DataFrame) -> None:
         """Merge a full list of customers; the table changes all at once or not at all."""
         self.table.replace(merge_customers(self.table.read(), canonical_customers(customers)))

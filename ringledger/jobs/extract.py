@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.functions.object_keys import run_folder
+from ringledger.functions.times import TimeRange
 from ringledger.operators.conform import canonical_calls, canonical_customers
 from ringledger.schemas import CANONICAL_CALLS
 from ringledger.session import run_together
 from ringledger.settings import ExtractSettings, LakeLayout
 from ringledger.sinks.files import write_parquet
+from ringledger.sinks.runs import RunWindows, write_unless_empty
 from ringledger.sources.storage import Folder
 from ringledger.sources.tables import Source
 
@@ -50,8 +52,11 @@ def run_extract(spark: SparkSession, source: Source, settings: ExtractSettings)
     """Write the run's calls and all customers, then store and return the run's manifest.
 
     A run with the same id and date replaces the folders that it writes, so a stopped run is
-    simply started again.
+    simply started again. Only once all is written does the run count as covering its window.
     """
+    windows = RunWindows(spark, settings.lake)
+    folder = _folder_under(settings.lake.cdr_prefix, settings)
+    windows.withdraw(folder)
     calls, customers = run_together(
         spark, [partial(step, spark, source, settings) for step in (write_calls, write_customers)]
     )
@@ -67,21 +72,25 @@ def run_extract(spark: SparkSession, source: Source, settings: ExtractSettings)
     )
     name = f"{_folder_under(settings.lake.manifest_prefix, settings)}.json"
     Folder(spark, settings.lake.root).write_text(name, json.dumps(asdict(manifest)))
+    everything = TimeRange(None, settings.run.clock)
+    windows.record(folder, everything if settings.mode == "full" else settings.window)
     return manifest
 
 
-def calls_to_extract(spark: SparkSession, source: Source, settings: ExtractSettings) -> DataFrame:
-    """The run's calls in canonical form: all of them, or those that start in its window."""
-    in_window = settings.window.sql("call_start_time") if settings.mode == "incremental" else None
-    return canonical_calls(source.read(spark, "cdr_records", in_window))
-
-
 def write_calls(spark: SparkSession, source: Source, settings: ExtractSettings) -> Written:
-    """A run without calls leaves no folder, so that it does not become the lake's newest run."""
-    calls = calls_to_extract(spark, source, settings)
-    if calls.isEmpty():
-        return Written(None, 0)
-    return _write(calls, settings.lake.cdr_prefix, settings)
+    """All calls, or those that start in the run's window, in canonical form.
+
+    A run without calls leaves no folder, so that it does not become the lake's newest run.
+    """
+    lake, window = settings.lake, settings.window
+    if settings.mode == "full":
+        calls = canonical_calls(source.read(spark, "cdr_records"))
+        # With no window to search for, the very first row answers this.
+        return Written(None, 0) if calls.isEmpty() else _write(calls, lake.cdr_prefix, settings)
+    calls = source.read(spark, "cdr_records", window.sql("call_start_time"), window)
+    folder = _folder_under(lake.cdr_prefix, settings)
+    rows = write_unless_empty(canonical_calls(calls), lake, folder, settings.single_file)
+    return Written(folder if rows else None, rows)
 
 
 def write_customers(spark: SparkSession, source: Source, settings: ExtractSettings) -> Written:

@@ -11,7 +11,7 @@ from ringledger.schemas import LAKE_CALLS, TIME, schema_of
 from ringledger.settings import LakeLayout
 from ringledger.sinks.keyed_table import KeyedTable
 from ringledger.sources.lake import FileLake
-from ringledger.workspace import scratch
+from ringledger.workspace import offer_shared_root, scratch
 
 STORED_COPIES = schema_of(*LAKE_CALLS, last_modified=TIME)
 
@@ -27,14 +27,15 @@ class Merge:
 def run_merge(spark: SparkSession, layout: LakeLayout) -> Merge:
     """Merge the lake's finished runs that are new or were written again; no other run is read."""
     lake, path = FileLake(spark, layout.root), layout.path(layout.merged_prefix)
-    table = MergedCalls(spark, path)
-    folder = folder_of(F.col("object_key"))
-    finished = folder.isin(lake.finished_runs(layout.cdr_prefix))
-    files = lake.objects(layout.cdr_prefix).where(finished)
-    runs = sorted(run for (run,) in table.unmerged(files).select(folder).distinct().collect())
-    if runs:
-        table.merge(lake.calls(*runs), files)
-    return Merge(runs, path)
+    offer_shared_root(spark, layout.path(layout.workspace_prefix))
+    table, folder, merged = MergedCalls(spark, path), folder_of(F.col("object_key")), []
+    for days in lake.stretches(layout.cdr_prefix):
+        files = lake.objects(days).where(folder.isin(lake.finished_runs(days)))
+        runs = sorted(run for (run,) in table.unmerged(files).select(folder).distinct().collect())
+        if runs:
+            table.merge(lake.calls(*runs), files)
+        merged += runs
+    return Merge(merged, path)
 
 
 class MergedCalls:
@@ -53,11 +54,11 @@ class MergedCalls:
     def unmerged(self, files: DataFrame) -> DataFrame:
         return files.select(*COPY_ORDER).join(self.merged_files.read(), list(COPY_ORDER), "anti")
 
-    def merge(self, lake_calls: DataFrame, files: DataFrame, compact: bool = False) -> None:
+    def merge(self, lake_calls: DataFrame, files: DataFrame) -> None:
         """Apply the calls in some ``files`` of finished runs, skipping those merged before.
 
-        Only new and changed calls are written, unless ``compact`` asks for the whole table in one
-        folder. Files are ticked off last, so a stopped merge picks them up again.
+        Only new and changed calls are written; the table compacts itself every few merges. Files
+        are ticked off last, so a stopped merge picks them up again.
         """
         key = F.col("object_key")
         with scratch(self.calls.spark) as steps:
@@ -65,8 +66,8 @@ class MergedCalls:
             # Keys begin with their date, so this range lets the scan skip the older runs.
             nearby = lake_calls.where(key.between(new.figures["low"], new.figures["high"]))
             copies = valid_copies(nearby, new.rows)
-            if compact or self.calls.next_version() == 0:
-                self.calls.replace(newest_copies(self.calls.read().unionByName(copies)))
+            if self.calls.next_version() == 0:
+                self.calls.replace(newest_copies(copies))
             else:
                 arriving = steps.keep(newest_copies(copies)).rows
                 stored = self.calls.read(matching=arriving.select("cdr_id"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ringledger import entrypoints
 from ringledger.analytics.reconciliation import reconcile
-from ringledger.jobs import analytics, backfill, extract
+from ringledger.jobs import analytics, backfill, extract, repair
 from ringledger.jobs.arrivals import ArrivalExtract
 from ringledger.operators.conform import canonical_calls
 from ringledger.schemas import CANONICAL_CUSTOMERS
@@ -119,6 +119,23 @@ def etl_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.describe_runs(spark, lake)
 
 
+def etl_gap_repair(
+    spark: SparkSession, data_dir: str, clock: datetime = datetime(2025, 3, 1)
+) -> DataFrame:
+    """Fill what three finished extracts and a stopped one left uncovered; returns each gap."""
+    lake, source = _new_lake(spark), TableFolder(data_dir)
+    attempts = [
+        (extract.run_extract, datetime(2024, 12, 20), 240),
+        (extract.run_extract, datetime(2024, 12, 25), 168),
+        (extract.run_extract, datetime(2025, 1, 1), 1),
+        (extract.write_calls, datetime(2025, 2, 1), 24),
+    ]
+    runs = ((job, ExtractSettings(lake, Run.at(end), hours=hours)) for job, end, hours in attempts)
+    run_together(spark, [partial(job, spark, source, settings) for job, settings in runs])
+    repair.run_repair(spark, source, lake, clock)
+    return repair.describe_repairs(spark, lake)
+
+
 def extract_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three monthly extracts by arrival; returns which run took each call, and if it was late."""
     job = ArrivalExtract(spark, TableFolder(data_dir), _new_lake(spark))

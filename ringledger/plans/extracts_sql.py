@@ -107,6 +107,21 @@ SELECT strftime(call_start_time, 'cdr-data/%Y/%m/%d/run_')
 FROM {reports_sql.CALLS} WHERE call_start_time IS NOT NULL GROUP BY run_folder
 """
 
+ETL_GAP_REPAIR = """
+WITH gaps(gap_start, gap_end) AS (VALUES
+    (NULL, TIMESTAMP '2024-12-10'),
+    (TIMESTAMP '2024-12-25', TIMESTAMP '2024-12-31 23:00:00'),
+    (TIMESTAMP '2025-01-01', TIMESTAMP '2025-03-01')
+)
+SELECT gap_start, gap_end, count(cdr_id) AS calls,
+       strftime(min(call_start_time), '%Y-%m-%d %H:%M:%S') AS first_start,
+       strftime(max(call_start_time), '%Y-%m-%d %H:%M:%S') AS last_start,
+       coalesce(sum(CAST(CAST(CAST(cost AS VARCHAR) AS FLOAT) AS DOUBLE)), 0) AS total_revenue
+FROM gaps LEFT JOIN cdr_records
+  ON call_start_time >= coalesce(gap_start, TIMESTAMP '-infinity') AND call_start_time < gap_end
+GROUP BY ALL
+"""
+
 EXTRACT_HIGH_WATER_MARK = """
 WITH assigned AS (
     SELECT *, greatest(date_trunc('month', coalesce(created_at, call_start_time)),

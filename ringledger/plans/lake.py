@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.analytics import audits, copies, revenue, snapshots
+from ringledger.entrypoints import announce
 from ringledger.functions.times import moment
 from ringledger.jobs.customers import CustomerTable, write_history
+from ringledger.jobs.erasure import Archive
 from ringledger.jobs.merge import MergedCalls
+from ringledger.schemas import LAKE_CALLS
 from ringledger.settings import LakeLayout
 from ringledger.sources.lake import CatalogLake, newest_objects, newest_run
 from ringledger.sources.tables import read_table, read_tables
@@ -48,7 +51,7 @@ def lake_merge_runs(
     table = MergedCalls(spark, new_folder(spark, "merged-calls"))
     files = copies.finished_files(objects)
     table.merge(calls, files.where(F.col("last_modified") < moment(first_merge_at)))
-    table.merge(calls, files, compact=True)
+    table.merge(calls, files)
     return table.read()
 
 
@@ -79,7 +82,7 @@ def revenue_by_plan_at_call_time(spark: SparkSession, data_dir: str) -> DataFram
 def customer_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's last customer snapshot with the source's current customers merged into it."""
     table = CustomerTable(spark, new_folder(spark, "customers"))
-    table.merge(snapshots.last_snapshot(read_table(spark, data_dir, "lake_customers")))
+    table.load(snapshots.last_snapshot(read_table(spark, data_dir, "lake_customers")))
     table.merge(read_table(spark, data_dir, "customers"))
     return table.read()
 
@@ -90,6 +93,14 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_history(read_table(spark, data_dir, "lake_customers"), path)
 
 
+def lake_customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase cancelled customers from a copy of the lake; returns the calls that remain."""
+    archive = Archive(spark, new_folder(spark, "archive"))
+    archive.store(*read_tables(spark, data_dir, "lake_cdr", "lake_customers"))
+    announce(archive.erase_cancelled(read_table(spark, data_dir, "customers")))
+    return archive.calls.read().select(LAKE_CALLS.names)
+
+
 def _valid_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     calls, objects = read_tables(spark, data_dir, "lake_cdr", "lake_objects")
     return copies.valid_copies(calls, copies.finished_files(objects))

@@ -163,3 +163,18 @@ WITH calendar AS (
 SELECT customer_id, valid_from, snapshot_at AS valid_to, {ATTRIBUTES}
 FROM stretches LEFT JOIN calendar USING (number)
 """
+
+LAKE_CUSTOMER_ERASURE = """
+WITH erased AS (
+    SELECT customer_id FROM customers WHERE lower(trim(status, ' ')) = 'cancelled'
+), numbers AS (
+    SELECT regexp_replace(phone_number, '[^0-9]', '', 'g') AS digits
+    FROM (SELECT customer_id, phone_number FROM customers
+          UNION SELECT customer_id, phone_number FROM lake_customers)
+    SEMI JOIN erased USING (customer_id) WHERE digits <> ''
+)
+SELECT * REPLACE (
+    if(regexp_replace(destination_number, '[^0-9]', '', 'g') IN (FROM numbers),
+       NULL, destination_number) AS destination_number)
+FROM lake_cdr ANTI JOIN erased USING (customer_id)
+"""

@@ -80,6 +80,8 @@ class LakeLayout:
     customer_prefix: str = "customer-data"
     report_prefix: str = "cdr-report-csv"
     manifest_prefix: str = "run-manifests"
+    window_prefix: str = "run-windows"
+    workspace_prefix: str = "workspace"
     mark_prefix: str = "extract-marks"
     merged_prefix: str = "merged-calls"
     validation_prefix: str = "validated-calls"

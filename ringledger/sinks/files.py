@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ringledger.operators.conform import no_rows
+from ringledger.sources.storage import Folder, glob_escape
+
 # Standard CSV (RFC 4180), with outer spaces kept. Null is an empty field, empty text is "".
 CSV_FORMAT = {
     "header": True,
@@ -49,3 +52,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def write_json(rows: DataFrame, path: str) -> None:
     """Write one JSON object per line, nulls included."""
     rows.write.json(path, "overwrite", ignoreNullFields=False)
+
+
+def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The JSON objects below a folder that may not exist yet, each with its ``file``."""
+    if not Folder(spark, path).holds(""):
+        return no_rows(spark, schema).withColumn("file", F.lit(""))
+    records = spark.read.json(glob_escape(path), schema, recursiveFileLookup=True)
+    return records.withColumn("file", F.col("_metadata.file_path"))

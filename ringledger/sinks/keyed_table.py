@@ -1,24 +1,25 @@
 """Upserts on plain Parquet, for clusters without a transactional table format."""
 
-from collections.abc import Callable, Sequence
-from operator import ge, le
-from typing import Any, NamedTuple
+from collections.abc import Sequence
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
 from ringledger.functions.object_keys import SUCCESS_MARKER
-from ringledger.functions.times import MINUTE, moment, slot_of
 from ringledger.operators.conform import conform, no_rows
 from ringledger.operators.joins import join_with_nulls
 from ringledger.schemas import TIME, schema_of
+from ringledger.sinks.periods import Periods, minute_of
 from ringledger.sources.storage import Folder
 
 VERSION = "_version"
 REMOVED = "_removed"
-# Spark cannot skip Parquet pages by a zone-free timestamp, so such a key is also kept as a number.
-SLOT = "_slot"
+# Spark cannot skip Parquet pages by a zone-free timestamp, so a row's time is also kept as numbers.
+MINUTES = ("_first_minute", "_last_minute")
+# Names the folders in use, so that no read lists them all. It is whole if it has its last word.
+INDEX, END_OF_INDEX = "_index", "end"
 
 
 class Span(NamedTuple):
@@ -27,6 +28,10 @@ class Span(NamedTuple):
     first: int
     last: int
 
+    @classmethod
+    def named(cls, name: str) -> Self:
+        return cls(*map(int, name.split("-")))
+
     @property
     def name(self) -> str:
         return f"{self.first:010d}-{self.last:010d}"
@@ -40,8 +45,12 @@ class KeyedTable:
     exists does nothing, which makes a replayed micro-batch or a restarted job harmless.
 
     Every ``fan_in``-th version takes in the ``fan_in`` before it, every ``fan_in²``-th that many,
-    and so on. A read thus opens few folders, and a row is rewritten few times. Nothing is
-    deleted; :meth:`superseded` tells what housekeeping may remove. There is one writer at a time.
+    and so on. A read thus opens few folders, and a row is rewritten few times. The writer, of which
+    there is one at a time, removes its own folders once the last two versions do not need them.
+    :meth:`superseded` tells housekeeping what earlier writers left behind.
+
+    If the first key is a time, rows can be read by period. A row then lasts from the time in the
+    key ``since``, if one is named, to that first key.
     """
 
     def __init__(
@@ -51,6 +60,7 @@ class KeyedTable:
         schema: StructType | str,
         keys: Sequence[str],
         fan_in: int = 8,
+        since: str | None = None,
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -59,7 +69,8 @@ class KeyedTable:
         self.fan_in = fan_in
         bookkeeping = {VERSION: LongType(), REMOVED: BooleanType()}
         self._stored_schema = schema_of(*self.schema, **bookkeeping)
-        self._by_time = self.schema[self.keys[0]].dataType == TIME
+        by_time = self.schema[self.keys[0]].dataType == TIME
+        self._times = dict(zip(MINUTES, (since or self.keys[0], self.keys[0]))) if by_time else {}
 
     def next_version(self) -> int:
         return max((span.last + 1 for span in self._spans()), default=0)
@@ -67,18 +78,18 @@ class KeyedTable:
     def read(
         self,
         before: int | None = None,
-        low: Any = None,
-        high: Any = None,
+        during: Periods | None = None,
+        where: Column | str = "true",
         matching: DataFrame | None = None,
     ) -> DataFrame:
-        """The table as it is, or as it was ``before`` a version.
+        """The table as it is, or as it was ``before`` its newest version or a later one.
 
-        ``low`` and ``high`` bound the first key, both included; the scan skips what lies outside.
-        ``matching`` is a table of wanted values of key columns. These narrow the rows before
-        versions are compared, so only those rows are shuffled for it.
+        The scan skips what lies outside the periods ``during`` or fails ``where``, a condition on
+        the keys. ``matching`` is a table of wanted values of key columns. These narrow the rows
+        before versions are compared, so only those rows are shuffled for it.
         """
-        spans = self._current(before)
-        rows = self._load(spans, self._bound(ge, low) & self._bound(le, high))
+        spans = _fewest(self._spans(), before)
+        rows = self._load(spans, during).where(where)
         if matching is not None:
             rows = join_with_nulls(rows, matching.distinct(), matching.columns, "semi")
         if len(spans) > 1:
@@ -87,7 +98,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace rows by key; a row whose ``REMOVED`` column is true deletes its key."""
-        spans = self._current()
+        spans = _fewest(self._spans())
         if spans and spans[0].last >= version:
             return
         reach = version + 1 - self._versions_to_fold(version)
@@ -111,10 +122,13 @@ class KeyedTable:
         differing = both.where(~F.col("old").eqNullSafe(F.col("new")))
         self.upsert(differing.select(*self.keys, "new.*", F.isnull("new").alias(REMOVED)), version)
 
-    def add(self, amounts: DataFrame, version: int) -> None:
-        """Add to a table of totals, whose other columns are all sums. Keys may repeat."""
+    def add(self, amounts: DataFrame, version: int, during: Periods | None = None) -> None:
+        """Add to a table of totals, whose other columns are all sums. Keys may repeat.
+
+        Given periods ``during`` which all amounts lie, no other totals are read.
+        """
         sums = (F.sum(name).alias(name) for name in self.schema.names if name not in self.keys)
-        both = self.read(before=version).unionByName(
+        both = self.read(version, during).unionByName(
             amounts.withColumn("_touched", F.lit(True)), allowMissingColumns=True
         )
         totals = both.groupBy(*self.keys).agg(*sums, F.max("_touched").alias("_touched"))
@@ -127,8 +141,8 @@ class KeyedTable:
 
     def superseded(self) -> list[str]:
         """The folders that neither the newest version nor a replay of it needs."""
-        needed = {*self._current(), *self._current(self.next_version() - 1)}
-        return [self.folder / span.name for span in self._spans() if span not in needed]
+        stored = self._listed_spans()
+        return [self.folder / span.name for span in sorted(set(stored) - _in_use(stored))]
 
     def _versions_to_fold(self, version: int) -> int:
         size = 1
@@ -137,31 +151,20 @@ class KeyedTable:
         return size
 
     def _spans(self) -> list[Span]:
-        return [Span(*map(int, name.split("-"))) for name in self.folder.finished("[0-9]*-[0-9]*")]
-
-    def _current(self, before: int | None = None) -> list[Span]:
-        """The fewest folders that hold all versions below ``before``, newest first."""
-        chosen = []
-        for span in sorted(self._spans(), key=lambda span: (-span.last, span.first)):
-            if before is None or span.last < before:
-                chosen.append(span)
-                before = span.first
-        return chosen
-
-    def _bound(self, compare: Callable[[Column, Any], Column], value: Any) -> Column:
-        key = F.col(self.keys[0])
-        if value is None:
-            return F.lit(True)
-        if not self._by_time:
-            return compare(key, value)
-        return compare(key, moment(value)) & compare(F.col(SLOT), slot_of(moment(value), MINUTE))
-
-    def _load(self, spans: list[Span], condition: Column | str = "true") -> DataFrame:
+        *names, last_word = (self.folder.read_text(INDEX) or "").split(" ")
+        if last_word != END_OF_INDEX:
+            return self._listed_spans()
+        return [Span.named(name) for name in names if self.folder.holds(f"{name}/{SUCCESS_MARKER}")]
+
+    def _listed_spans(self) -> list[Span]:
+        return list(map(Span.named, self.folder.finished("[0-9]*-[0-9]*")))
+
+    def _load(self, spans: list[Span], during: Periods | None = None) -> DataFrame:
         if not spans:
             return no_rows(self.spark, self._stored_schema)
-        reader = self.spark.read.schema(schema_of(*self._stored_schema, **{SLOT: LongType()}))
-        rows = reader.parquet(*(self.folder / span.name for span in spans))
-        return rows.where(condition).drop(SLOT)
+        schema = schema_of(*self._stored_schema, **dict.fromkeys(self._times, LongType()))
+        rows = self.spark.read.schema(schema).parquet(*(self.folder / span.name for span in spans))
+        return rows.where(during.meet(*map(F.col, MINUTES)) if during else "true").drop(*MINUTES)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(VERSION)))
@@ -175,12 +178,33 @@ class KeyedTable:
         return conform(stamped, self._stored_schema)
 
     def _write(self, rows: DataFrame, span: Span) -> None:
+        known = self._spans()
+        # The index names the new folder ahead of time; it counts once it has its marker.
+        indexed = (own.name for own in sorted({*_in_use(known), span}))
+        self.folder.write_text(INDEX, " ".join([*indexed, END_OF_INDEX]))
+        self.folder.claim(span.name)
         # Sorted files let a bound on the first key skip most of their pages.
         ordered = rows.sortWithinPartitions(self.keys[0])
-        if self._by_time:
-            ordered = ordered.withColumn(SLOT, slot_of(F.col(self.keys[0]), MINUTE))
-        ordered.write.parquet(self.folder / span.name, "overwrite")
+        minutes = (minute_of(time).alias(name) for name, time in self._times.items())
+        ordered.select("*", *minutes).write.parquet(self.folder / span.name, "overwrite")
         marker = f"{span.name}/{SUCCESS_MARKER}"
         if not self.folder.holds(marker):
             # Some clusters switch Spark's own markers off.
             self.folder.write_text(marker)
+        for retired in set(known) - _in_use([*known, span]):
+            self.folder.release(retired.name)
+
+
+def _fewest(spans: list[Span], before: int | None = None) -> list[Span]:
+    """The fewest folders that hold all versions below ``before``, newest first."""
+    chosen = []
+    for span in sorted(spans, key=lambda span: (-span.last, span.first)):
+        if before is None or span.last < before:
+            chosen.append(span)
+            before = span.first
+    return chosen
+
+
+def _in_use(spans: list[Span]) -> set[Span]:
+    """The folders that the newest version or a replay of it reads."""
+    return {*_fewest(spans), *_fewest(spans, max((span.last for span in spans), default=0))}

@@ -1,7 +1,8 @@
 """The lake: its listing, the calls in its runs, and which run is the newest."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import Protocol, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,18 +11,21 @@ from pyspark.sql import functions as F
 from ringledger.functions.object_keys import PARQUET_SUFFIX, folder_of, prefix_of
 from ringledger.functions.times import in_utc
 from ringledger.operators.conform import conform, no_rows
-from ringledger.schemas import CANONICAL_CALLS, LAKE_CALLS, LAKE_OBJECTS, TEXT, schema_of
+from ringledger.schemas import CANONICAL_CALLS, LAKE_CALLS, TEXT, schema_of
 from ringledger.sources.storage import Folder, glob_escape
 from ringledger.sources.tables import read_tables
 
+# Spark holds the names of all files that it lists, so the lake is listed this many days at a time.
+DAYS_PER_LISTING = 32
+
 
 class NoInputError(RuntimeError):
     """A job found nothing to work on."""
 
 
 class Lake(Protocol):
-    def objects(self, prefix: str) -> DataFrame:
-        """The ``object_key``, ``last_modified`` and ``size_bytes`` of the files below a prefix."""
+    def listings(self, prefix: str) -> Iterator[DataFrame]:
+        """In parts: the ``object_key``, ``last_modified`` and ``size_bytes`` below a prefix."""
 
     def calls(self, folder: str) -> DataFrame:
         """The ten canonical columns and the ``object_key`` of the calls in one folder."""
@@ -34,22 +38,38 @@ class FileLake:
     spark: SparkSession
     root: str
 
-    def objects(self, prefix: str) -> DataFrame:
+    def listings(self, prefix: str) -> Iterator[DataFrame]:
+        return map(self.objects, self.stretches(prefix))
+
+    def stretches(self, prefix: str) -> Iterator[tuple[str, ...]]:
+        """The :meth:`days` below a prefix, as many at a time as one listing may take."""
+        return batched(self.days(prefix), DAYS_PER_LISTING)
+
+    def days(self, prefix: str) -> Iterator[str]:
+        """The day folders below a prefix, and whatever lies beside them."""
+        root = Folder(self.spark, self.root)
+
+        def below(folder: str, levels: int) -> Iterator[str]:
+            for entry in root.names(f"{glob_escape(folder)}/[!_.]*"):
+                is_year_or_month = levels and entry.rpartition("/")[2].isdigit()
+                yield from below(entry, levels - 1) if is_year_or_month else [entry]
+
+        return below(prefix, levels=2)
+
+    def objects(self, folders: Sequence[str]) -> DataFrame:
         """Spark's listing leaves out empty files and hidden names, such as unfinished writes."""
         root = Folder(self.spark, self.root)
-        if not root.holds(prefix):
-            return no_rows(self.spark, LAKE_OBJECTS)
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return files.load(glob_escape(root / prefix)).select(
+        return files.load([glob_escape(root / folder) for folder in folders]).select(
             _key_below(root, F.col("path")).alias("object_key"),
             in_utc(F.col("modificationTime")).alias("last_modified"),
             F.col("length").alias("size_bytes"),
         )
 
-    def finished_runs(self, prefix: str) -> list[str]:
-        """The dated run folders below a prefix that hold the marker of a completed write."""
-        dated = f"{glob_escape(prefix)}/[0-9]*/[0-9]*/[0-9]*/run_*"
-        return Folder(self.spark, self.root).finished(dated)
+    def finished_runs(self, days: Iterable[str], run_id: str = "*") -> list[str]:
+        """The runs in some day folders that match a glob and hold the marker of a full write."""
+        root = Folder(self.spark, self.root)
+        return [run for day in days for run in root.finished(f"{glob_escape(day)}/run_{run_id}")]
 
     def calls(self, *folders: str) -> DataFrame:
         # The path comes as a URI, in which a plus sign stands for itself and not for a space.
@@ -85,8 +105,8 @@ class CatalogLake:
     def in_folder(cls, spark: SparkSession, folder: str) -> Self:
         return cls(*read_tables(spark, folder, "lake_objects", "lake_cdr"))
 
-    def objects(self, prefix: str) -> DataFrame:
-        return self.listing.where(F.col("object_key").startswith(f"{prefix}/"))
+    def listings(self, prefix: str) -> Iterator[DataFrame]:
+        yield self.listing.where(F.col("object_key").startswith(f"{prefix}/"))
 
     def calls(self, folder: str) -> DataFrame:
         key = F.col("object_key")
@@ -116,7 +136,8 @@ class NewestRun:
 
 def newest_run(lake: Lake, prefix: str) -> NewestRun:
     """The whole run that holds the newest Parquet object below ``prefix``."""
-    found = newest_objects(lake.objects(prefix)).first()
+    winners = (row for part in lake.listings(prefix) for row in newest_objects(part).collect())
+    found = max(winners, key=lambda row: (row["last_modified"], row["object_key"]), default=None)
     if found is None:
         raise NoInputError(f"The lake holds no Parquet object under {prefix}/")
     return NewestRun(found["object_key"], found["run_folder"], lake.calls(found["run_folder"]))

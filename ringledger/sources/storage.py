@@ -27,6 +27,7 @@ class Folder:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._new_path(path).getFileSystem(configuration)
+        self._claimed: set[str] = set()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -50,6 +51,16 @@ class Folder:
         markers = self.names(f"{pattern}/{SUCCESS_MARKER}")
         return [marker.removesuffix(f"/{SUCCESS_MARKER}") for marker in markers]
 
+    def read_text(self, name: str) -> str | None:
+        """The content of a small file, if it exists."""
+        if not self.holds(name):
+            return None
+        stream = self._files.open(self._locate(name))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def write_text(self, name: str, text: str = "") -> None:
         stream = self._files.create(self._locate(name), True)
         try:
@@ -57,14 +68,17 @@ class Folder:
         finally:
             stream.close()
 
-    def move(self, name: str, new_name: str) -> None:
-        """Give a file or folder a name that is still free."""
-        target = self._locate(new_name)
-        if self._files.exists(target):
-            raise FileExistsError(self / new_name)
-        self._files.mkdirs(target.getParent())
-        if not self._files.rename(self._locate(name), target):
-            raise OSError(f"Could not move {self / name} to {self / new_name}")
+    def claim(self, name: str) -> None:
+        """Make a subfolder. Unless it was there already, :meth:`release` can remove it again."""
+        if not self.holds(name):
+            self._files.mkdirs(self._locate(name))
+            self._claimed.add(name)
+
+    def release(self, name: str) -> None:
+        """Remove a subfolder if this very object made it; any other is left alone."""
+        if name in self._claimed:
+            self._files.delete(self._locate(name), True)
+            self._claimed.remove(name)
 
     def temporary(self) -> str:
         """The name of a new subfolder; it is removed when the application ends."""
@@ -78,12 +92,11 @@ class Folder:
     def staging(self) -> Iterator[str]:
         """The name of a new subfolder that listings skip; it is removed on leaving the block."""
         name = f"_staging-{uuid.uuid4().hex}"
-        own = self._locate(name)
-        self._files.mkdirs(own)
+        self.claim(name)
         try:
             yield name
         finally:
-            self._files.delete(own, True)
+            self.release(name)
 
     def _locate(self, name: str) -> JavaObject:
         return self._new_path(self / name)

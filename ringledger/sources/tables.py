@@ -5,10 +5,14 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ringledger.functions.times import ORIGIN, TimeRange, moment
 from ringledger.operators.conform import conform
 from ringledger.schemas import TABLES
 from ringledger.sources.storage import glob_escape
 
+# By default Spark skips a file that is a week older than the newest, as restored files can be.
+ANY_FILE_AGE = "365000d"
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -30,24 +34,46 @@ def stream_table(
     """A table as a stream with its fixed schema: the files that are there, then new ones."""
     # The file source refuses a plain path to a single file, but accepts a glob that matches one.
     pattern = f"{glob_escape(folder.rstrip('/'))}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    return reader.schema(TABLES[name]).parquet(pattern)
 
 
 class Source(Protocol):
     """Where an extract gets ``customers`` and ``cdr_records`` from."""
 
-    def read(self, spark: SparkSession, table: str, condition: str | None = None) -> DataFrame:
-        """The rows that meet a SQL condition on the times; a missing column comes as null."""
+    def read(
+        self,
+        spark: SparkSession,
+        table: str,
+        condition: str | None = None,
+        starts: TimeRange | None = None,
+    ) -> DataFrame:
+        """The rows that meet a SQL condition on the times; a missing column comes as null.
+
+        ``starts`` tells a source that is divided by date that all wanted calls start in it.
+        """
 
 
 @dataclass(frozen=True)
 class TableFolder:
-    """A dump of the source database, which an extract can read in the database's place."""
+    """A dump of the source database, which an extract can read in the database's place.
+
+    Spark cannot skip Parquet rows by a zone-free time. Keep a large dump's calls in folders
+    ``call_date=<date of the start>``; an extract then opens only the days that it needs.
+    """
 
     path: str
 
-    def read(self, spark: SparkSession, table: str, condition: str | None = None) -> DataFrame:
+    def read(
+        self,
+        spark: SparkSession,
+        table: str,
+        condition: str | None = None,
+        starts: TimeRange | None = None,
+    ) -> DataFrame:
         dumped = spark.read.parquet(table_path(self.path, table))
+        if starts and "call_date" in dumped.columns:
+            days = (moment(time).cast("date") for time in (starts.start or ORIGIN, starts.end))
+            dumped = dumped.where(dumped["call_date"].between(*days))
         rows = conform(dumped, TABLES[table], times_only=True)
         return rows.where(condition) if condition else rows

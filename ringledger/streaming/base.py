@@ -5,8 +5,6 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ringledger.sinks.keyed_table import KeyedTable
-
 
 class StreamJob(ABC):
     """A table that a stream keeps current. Its rows, state and checkpoint lie in ``folder``.
@@ -42,16 +40,3 @@ class StreamJob(ABC):
         finally:
             query.stop()
         return self.read()
-
-
-def upsert_into(table: KeyedTable, aggregates: DataFrame) -> DataStreamWriter:
-    """Write the groups of a streaming aggregation that each micro-batch changes."""
-
-    def apply(changed: DataFrame, batch: int) -> None:
-        if batch < table.next_version():
-            # The table has this batch already, but Spark saves its state only if it is computed.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.upsert(changed, batch)
-
-    return aggregates.writeStream.outputMode("update").foreachBatch(apply)

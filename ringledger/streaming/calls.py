@@ -16,22 +16,29 @@ from ringledger.operators.intervals import number_islands
 from ringledger.operators.joins import join_with_nulls
 from ringledger.schemas import CANONICAL_CALLS, schema_of
 from ringledger.sinks.keyed_table import KeyedTable
+from ringledger.sinks.periods import Periods, touched_hours
 from ringledger.sources.storage import Folder
-from ringledger.streaming.base import StreamJob, upsert_into
+from ringledger.streaming.base import StreamJob
 from ringledger.workspace import scratch
 
 
 class CallIngest(StreamJob):
     """The extract as a stream: each call once, in canonical form, in a folder per ``call_date``.
 
-    The file sink logs the files of each finished batch, and readers see only those.
+    The file sink logs the files of each finished batch, and readers see only those. However many
+    tasks read a batch, it adds at most ``files_per_date`` files to a date.
     """
 
     SCHEMA = schema_of(*CANONICAL_CALLS, call_date=DateType())
 
+    def __init__(self, spark: SparkSession, folder: str, files_per_date: int = 4) -> None:
+        super().__init__(spark, folder)
+        self.files_per_date = files_per_date
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         calls = canonical_calls(stream).withColumn("call_date", day_of("call_start_time"))
-        sink = calls.writeStream.format("parquet").partitionBy("call_date")
+        regrouped = calls.repartition("call_date", F.pmod(F.hash("cdr_id"), self.files_per_date))
+        sink = regrouped.writeStream.format("parquet").partitionBy("call_date")
         return sink.option("path", f"{self.folder}/calls")
 
     def read(self) -> DataFrame:
@@ -68,22 +75,23 @@ class HourlyServiceMetrics(StreamJob):
         return calls.writeStream.foreachBatch(self.apply)
 
     def apply(self, calls: DataFrame, batch: int) -> None:
-        keys, hour = self.callers.keys, F.col("window_start")
+        keys = self.callers.keys
         per_caller = calls.groupBy(*keys).agg(
             F.count("*").alias("total_calls"),
             F.sum("duration_seconds").alias("total_seconds"),
             F.sum("cost").alias("total_revenue"),
         )
         with scratch(self.spark) as steps:
-            arriving = steps.keep(per_caller, low=F.min(hour), high=F.max(hour))
+            arriving = steps.keep(per_caller, hours=touched_hours("window_start"))
             if not arriving.count:
                 return
             callers = arriving.rows.dropna(subset="customer_id").select(*keys)
-            known = self.callers.read(before=batch, **arriving.figures)
+            touched = Periods.of_hours(arriving.figures["hours"])
+            known = self.callers.read(before=batch, during=touched)
             newcomers = join_with_nulls(callers, known, keys, "anti")
             volume = arriving.rows.withColumn("unique_customers", F.lit(0))
             reach = newcomers.withColumn("unique_customers", F.lit(1))
-            self.hours.add(volume.unionByName(reach, allowMissingColumns=True), batch)
+            self.hours.add(volume.unionByName(reach, allowMissingColumns=True), batch, touched)
             self.callers.upsert(newcomers, batch)
 
     def read(self) -> DataFrame:
@@ -91,28 +99,51 @@ class HourlyServiceMetrics(StreamJob):
 
 
 class ChurnRisk(StreamJob):
-    """Each calling customer's activity and risk of leaving; a batch writes only its own callers."""
+    """Each calling customer's activity and risk of leaving; a batch writes only its own callers.
+
+    The job remembers one row of fixed size per customer and product, so no customer's state grows
+    with the variety of what they use.
+    """
 
     SCHEMA = f"""
         customer_id string, total_calls bigint, total_spent {AMOUNT}, service_types_used bigint,
         call_types_used bigint, last_call_time timestamp_ntz, churn_risk_level string
     """
+    USAGE = f"""
+        customer_id string, service_type string, call_type string, total_calls bigint,
+        total_spent {AMOUNT}, last_call_time timestamp_ntz
+    """
+    USAGE_KEYS = ("customer_id", "service_type", "call_type")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.customers = KeyedTable(spark, f"{folder}/customers", self.SCHEMA, ["customer_id"])
+        self.usage = KeyedTable(spark, f"{folder}/usage", self.USAGE, self.USAGE_KEYS)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        # The sets hold product names, so they grow with the catalogue and not with the calls.
-        activity = stream.groupBy("customer_id").agg(
-            F.count("*").alias("total_calls"),
-            F.sum("cost").alias("total_spent"),
-            F.size(F.collect_set("service_type")).alias("service_types_used"),
-            F.size(F.collect_set("call_type")).alias("call_types_used"),
-            F.max("call_start_time").alias("last_call_time"),
+        single_calls = stream.select(*self.USAGE_KEYS, F.lit(1), "cost", "call_start_time")
+        return single_calls.toDF(*self.usage.schema.names).writeStream.foreachBatch(self.apply)
+
+    def apply(self, calls: DataFrame, batch: int) -> None:
+        totals = (
+            F.sum("total_calls").alias("total_calls"),
+            F.sum("total_spent").alias("total_spent"),
+            F.max("last_call_time").alias("last_call_time"),
         )
-        rated = activity.withColumn("churn_risk_level", risk_level(F.col("total_calls")))
-        return upsert_into(self.customers, rated)
+        variety = (F.count_distinct(name).alias(f"{name}s_used") for name in self.USAGE_KEYS[1:])
+        with scratch(self.spark) as steps:
+            arriving = steps.keep(calls.groupBy(*self.USAGE_KEYS).agg(*totals)).rows
+            stored = self.usage.read(before=batch, matching=arriving.select("customer_id"))
+            usage = steps.keep(
+                arriving.withColumn("changed", F.lit(True))
+                .unionByName(stored, allowMissingColumns=True)
+                .groupBy(*self.USAGE_KEYS)
+                .agg(*totals, F.max("changed").alias("changed"))
+            ).rows
+            activity = usage.groupBy("customer_id").agg(*totals, *variety)
+            rated = activity.withColumn("churn_risk_level", risk_level(F.col("total_calls")))
+            self.customers.upsert(rated, batch)
+            self.usage.upsert(usage.where("changed"), batch)
 
     def read(self) -> DataFrame:
         return self.customers.read()
@@ -155,12 +186,13 @@ class CallSessions(StreamJob):
         customer_id string, first_start timestamp_ntz, last_start timestamp_ntz, calls bigint,
         total_cost {AMOUNT}
     """
-    KEYS = ("last_start", "customer_id")
+    KEYS = ("last_start", "customer_id", "first_start")
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = 30 * MINUTE) -> None:
         super().__init__(spark, folder)
         self.gap = gap
-        self.sessions = KeyedTable(spark, f"{folder}/sessions", self.SCHEMA, self.KEYS)
+        path = f"{folder}/sessions"
+        self.sessions = KeyedTable(spark, path, self.SCHEMA, self.KEYS, since="first_start")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         single_calls = stream.dropna(subset=["customer_id", "call_start_time"]).select(
@@ -177,12 +209,13 @@ class CallSessions(StreamJob):
         # shuffle. However busy a customer is, that leaves a few dozen rows a day to sort.
         slotted = calls.withColumn("slot", slot_of(F.col("first_start"), self.gap))
         with scratch(self.spark) as steps:
-            arriving = steps.keep(self._united(slotted, "slot"), earliest=F.min("first_start"))
+            arriving = steps.keep(self._united(slotted, "slot"), hours=touched_hours("first_start"))
             if not arriving.count:
                 return
             within_reach = self.sessions.read(
                 before=batch,
-                low=arriving.figures["earliest"] - self.gap,
+                # A slot's calls begin within one gap, and reach one gap further.
+                during=Periods.of_hours(arriving.figures["hours"], margin=2 * self.gap),
                 matching=arriving.rows.select("customer_id"),
             )
             spans = within_reach.unionByName(arriving.rows)

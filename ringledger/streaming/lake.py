@@ -1,5 +1,7 @@
 """A streaming job on calls as their runs land in the lake."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,8 +11,9 @@ from ringledger.sinks.keyed_table import KeyedTable
 from ringledger.streaming.base import StreamJob
 from ringledger.workspace import scratch
 
-# Running totals are decimals, so that taking a cost back out leaves no rounding trace.
-RUNNING_TOTAL = "decimal(38,18)"
+# Costs are summed as whole numbers of a unit, so that taking one back out leaves no rounding trace.
+# Floats whose exponents lie in one band share a unit, a little finer than their last bit.
+BAND_BITS, PRECISION_BITS = 32, 25
 
 
 class LakeRevenue(StreamJob):
@@ -24,13 +27,13 @@ class LakeRevenue(StreamJob):
         cdr_id string, last_modified timestamp_ntz, object_key string, service_type string,
         cost float
     """
-    TOTALS = f"service_type string, calls bigint, priced_calls bigint, revenue {RUNNING_TOTAL}"
+    TOTALS = "service_type string, unit double, calls bigint, units decimal(38,0)"
 
     def __init__(self, spark: SparkSession, folder: str, objects: DataFrame) -> None:
         super().__init__(spark, folder)
         self.files = copies.finished_files(objects)
         self.counted = KeyedTable(spark, f"{folder}/calls", self.CALLS, ["cdr_id"])
-        self.totals = KeyedTable(spark, f"{folder}/totals", self.TOTALS, ["service_type"])
+        self.totals = KeyedTable(spark, f"{folder}/totals", self.TOTALS, ["service_type", "unit"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         calls = stream.select("cdr_id", "object_key", "service_type", "cost")
@@ -43,7 +46,8 @@ class LakeRevenue(StreamJob):
             if not arriving.count:
                 return
             ids = arriving.rows.select("cdr_id")
-            stored = self.counted.read(before=batch, matching=ids, **arriving.figures)
+            nearby = F.col("cdr_id").between(arriving.figures["low"], arriving.figures["high"])
+            stored = self.counted.read(before=batch, where=nearby, matching=ids)
             changes = copies.later_than_stored(arriving.rows, stored)
             replaced = F.col("replaces")
             shares = F.array(
@@ -54,24 +58,31 @@ class LakeRevenue(StreamJob):
             self.counted.upsert(changes, batch)
 
     def read(self) -> DataFrame:
-        calls, priced = F.col("calls"), F.col("priced_calls")
+        calls, unit = F.col("calls"), F.col("unit")
         return (
             self.totals.read()
             .where(calls > 0)
-            .select(
-                "service_type",
-                calls.alias("total_calls"),
-                (calls - priced).alias("unpriced_calls"),
-                F.when(priced > 0, F.col("revenue").cast("double")).alias("total_revenue"),
+            .groupBy("service_type")
+            .agg(
+                F.sum(calls).alias("total_calls"),
+                F.sum(F.when(unit.isNull(), calls).otherwise(0)).alias("unpriced_calls"),
+                F.sum(unit * F.col("units").cast("double")).alias("total_revenue"),
             )
         )
 
 
 def _share(call: Column, sign: int) -> Column:
-    """What a call adds to its service's totals, or with a negative sign takes from them."""
+    """What a call adds to its service's totals, or with a negative sign takes from them.
+
+    A cost that is zero, infinite, NaN or null is a unit of its own.
+    """
+    cost = call["cost"].cast("double")
+    ordinary = (cost != 0) & (F.abs(cost) < math.inf)
+    band = F.floor(F.log2(F.abs(cost)) / BAND_BITS)
+    unit = F.when(ordinary, F.pow(2, band * BAND_BITS - PRECISION_BITS)).otherwise(cost)
     return F.struct(
         call["service_type"].alias("service_type"),
+        unit.alias("unit"),
         F.lit(sign).alias("calls"),
-        F.when(call["cost"].isNotNull(), sign).otherwise(0).alias("priced_calls"),
-        (call["cost"].cast("double") * sign).cast(RUNNING_TOTAL).alias("revenue"),
+        (sign * F.when(ordinary, (cost / unit).cast("long")).otherwise(1)).alias("units"),
     )

@@ -1,23 +1,24 @@
 """Streaming jobs on the work queues' metric samples.
 
 A late sample can change how its neighbours are read, so these jobs keep the samples and work out
-afresh the stretch of time that each batch touches.
+afresh the stretches of time that each batch touches.
 """
 
 from abc import abstractmethod
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ringledger.functions.labels import label_columns, views_of_label_set
-from ringledger.functions.times import MINUTE, moment, slot_of
+from ringledger.functions.times import MINUTE, slot_of
 from ringledger.monitoring import job_operator as op
 from ringledger.operators.intervals import streaks
 from ringledger.operators.series import RATE_WINDOW, SERIES, counter_rates, to_points
 from ringledger.sinks.keyed_table import KeyedTable
+from ringledger.sinks.periods import Periods, minute_of, touched_hours
 from ringledger.streaming.base import StreamJob
 from ringledger.workspace import scratch
 
@@ -26,11 +27,10 @@ SERIES_COLUMNS = "metric string, label_set array<struct<key: string, value: stri
 
 @dataclass(frozen=True)
 class Arrivals:
-    """The points of one batch, and the first and last of their times."""
+    """The points of one batch, and the numbers of the hours that they lie in."""
 
     points: DataFrame
-    first: datetime
-    last: datetime
+    hours: list[int]
 
 
 class SampleJob(StreamJob):
@@ -48,11 +48,11 @@ class SampleJob(StreamJob):
 
     def apply(self, samples: DataFrame, batch: int) -> None:
         with scratch(self.spark) as steps:
-            kept = steps.keep(to_points(samples), first=F.min("ts"), last=F.max("ts"))
+            kept = steps.keep(to_points(samples), hours=touched_hours("ts"))
             if not kept.count:
                 return
             arrivals = Arrivals(kept.rows, **kept.figures)
-            held = self.points.read(before=batch, low=arrivals.first, high=arrivals.last)
+            held = self.points.read(before=batch, during=Periods.of_hours(arrivals.hours))
             greater = kept.rows.join(
                 held.withColumnRenamed("value", "held"), self.points.keys, "left"
             ).where(F.isnull("held") | (F.col("value") > F.col("held")))
@@ -81,7 +81,7 @@ class QueueRates(SampleJob):
     def revise(self, arrivals: Arrivals, batch: int) -> None:
         window = slot_of(F.col("ts"), RATE_WINDOW).alias("window")
         touched = (
-            self.points.read(low=arrivals.first - RATE_WINDOW, high=arrivals.last + RATE_WINDOW)
+            self.points.read(during=Periods.of_hours(arrivals.hours))
             .select("*", window)
             .join(arrivals.points.select(window).distinct(), "window", "semi")
         )
@@ -121,18 +121,23 @@ class QueueDepthAlerts(SampleJob):
         super().__init__(spark, folder)
         self.threshold = threshold
         self.gap = gap
-        self.alerts = KeyedTable(spark, f"{folder}/alerts", self.SCHEMA, ["last_ts", *SERIES])
+        keys = ["last_ts", *SERIES, "first_ts"]
+        self.alerts = KeyedTable(spark, f"{folder}/alerts", self.SCHEMA, keys, since="first_ts")
 
     def revise(self, arrivals: Arrivals, batch: int) -> None:
         # Only alerts within a gap of the new points can change. The new ones in that range reach
         # no further than the stored ones did, so points beyond those need not be read.
-        start, end = arrivals.first - self.gap, arrivals.last + self.gap
-        in_range = (F.col("last_ts") >= moment(start)) & (F.col("first_ts") <= moment(end))
-        stale = self.alerts.read(before=batch, low=start).where(in_range)
-        first, last = stale.agg(F.min("first_ts"), F.max("last_ts")).first()
-        points = self.points.read(low=min(start, first or start), high=max(end, last or end))
+        near = Periods.of_hours(arrivals.hours, margin=self.gap)
+        first, last = minute_of("first_ts"), minute_of("last_ts")
+        stale = self.alerts.read(before=batch, during=near)
+        extents = (
+            F.array(F.min(F.when(meets, first)), F.max(F.when(meets, last)))
+            for meets in near.each_meets(first, last)
+        )
+        reached = [tuple(ends) for ends in stale.agg(*extents).first() if None not in ends]
+        points = self.points.read(during=Periods.covering([*near.minutes, *reached], self.gap))
         fresh = streaks(points, SERIES, F.col("value") >= self.threshold, self.gap)
-        self.alerts.swap(stale, fresh.where(in_range), batch)
+        self.alerts.swap(stale, fresh.where(near.meet(first, last)), batch)
 
     def read(self) -> DataFrame:
         alerts = self.alerts.read().select("*", *views_of_label_set())

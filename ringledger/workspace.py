@@ -4,6 +4,8 @@ They are written as Parquet tables. Unlike a checkpoint, such a table is read by
 Spark its true size, so Spark can broadcast a small one before it shuffles the other side of a join.
 """
 
+import atexit
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -17,25 +19,36 @@ from pyspark.sql import functions as F
 from ringledger.sources.storage import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+FALLBACK_SETTING = "spark.ringledger.workspace"
 
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may go without the setting; it gets a temporary folder.
+    Without the setting, a cluster uses the folder that a job has offered, and a session on a
+    single machine gets a temporary folder that lasts as long as the process.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ringledger-"))
-    return context.getCheckpointDir()
+    if re.fullmatch(r"local(\[.*\])?", context.master):
+        temporary = tempfile.TemporaryDirectory(prefix="ringledger-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        context.setCheckpointDir(temporary.name)
+        return context.getCheckpointDir()
+    if offered := spark.conf.get(FALLBACK_SETTING, None):
+        return offered
+    raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+
+
+def offer_shared_root(spark: SparkSession, path: str) -> None:
+    """Name a folder that all executors reach, for a cluster that has not named one itself."""
+    spark.conf.set(FALLBACK_SETTING, path)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet. What is written there stays."""
+    """A path in the shared folder that nothing has used yet, and that lasts as long as it does."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 

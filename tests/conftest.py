@@ -40,6 +40,8 @@ def no_broadcast(spark):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the table folders of each scale."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

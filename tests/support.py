@@ -12,6 +12,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType, TimestampNTZType
 
@@ -121,6 +122,19 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_writes():
+    """The plans of all Parquet writes in the block, which a query's own plan no longer shows."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        return write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record_and_write):
+        yield plans
+
+
 def rows_scanned(collected):
     """How many rows the only scan of a query delivered when it was collected."""
     scan = collected._jdf.queryExecution().executedPlan().collectLeaves().head()

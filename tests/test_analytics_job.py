@@ -42,6 +42,24 @@ def test_the_newest_file_brings_its_whole_run(spark, lake):
     assert sorted(column(run.calls, "object_key")) == [run.object_key, f"{run.folder}/b.parquet"]
 
 
+def test_a_long_history_is_listed_in_parts_and_still_ordered_by_time(spark, lake, monkeypatch):
+    monkeypatch.setattr("ringledger.sources.lake.DAYS_PER_LISTING", 2)
+    for day, written_at in enumerate([1000, 3000, 3000, 2000, 1000], 1):
+        put(lake, f"cdr-data/202{day}/01/01/run_r/a.parquet", [{}], written_at)
+    files = FileLake(spark, lake.root)
+    assert [len(part.inputFiles()) for part in files.listings("cdr-data")] == [2, 2, 1]
+    assert newest_run(files, "cdr-data").folder == "cdr-data/2023/01/01/run_r"
+
+
+def test_on_a_cluster_the_lake_is_shared_folder_enough(spark, lake, monkeypatch):
+    monkeypatch.setattr("ringledger.workspace.CHECKPOINT_SETTING", "spark.not.set")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    put(lake, "cdr-data/run_1/a.parquet", [{}])
+    assert run_analytics(spark, AnalyticsSettings(lake, RUN)).metrics["total_records"] == 1
+    assert files_in(lake.path("workspace"))
+
+
 def test_without_a_run_the_job_names_the_prefix_and_writes_nothing(spark, lake):
     put(lake, "customer-data/a.parquet", [{}])
     with pytest.raises(NoInputError, match="cdr-data/"):

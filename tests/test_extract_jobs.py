@@ -1,17 +1,30 @@
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
+from ringledger.functions.times import TimeRange, day_of
 from ringledger.jobs import arrivals
 from ringledger.jobs.arrivals import ArrivalExtract
 from ringledger.jobs.backfill import describe_runs, run_backfill
 from ringledger.jobs.extract import run_extract, write_calls
+from ringledger.jobs.repair import run_repair
 from ringledger.schemas import CANONICAL_CALLS, SOURCE_CALLS
 from ringledger.settings import ExtractSettings, Run
 from ringledger.sinks.files import write_parquet
+from ringledger.sinks.runs import RunWindows, write_unless_empty
 from ringledger.sources.tables import TableFolder
-from tests.support import assert_rows, at, column, files_in, frame, numbered, write_tables
+from tests.support import (
+    assert_rows,
+    at,
+    column,
+    files_in,
+    frame,
+    numbered,
+    recorded_writes,
+    write_tables,
+)
 
 
 def starting(*times):
@@ -95,7 +108,80 @@ def test_a_restarted_backfill_redoes_only_unfinished_and_missing_days(spark, lak
     assert files_in(lake.path(finished)) == kept
     runs = describe_runs(spark, lake).select("run_folder", "calls")
     assert_rows(runs, [(finished, 1), (unfinished, 2), (missing, 1)])
-    assert [path.name for path in Path(lake.root).iterdir()] == ["cdr-data"]
+    assert {path.name for path in Path(lake.root).iterdir()} == {"cdr-data", "run-windows"}
+
+
+def test_a_backfill_completes_a_day_whose_folder_an_hourly_run_has_taken(spark, tmp_path, lake):
+    calls = starting(*(f"2025-01-01 {hour:02}:30" for hour in range(24)))
+    hourly = ExtractSettings(lake, Run.at(at("2025-01-02")))
+    folder = run_extract(spark, source_with(tmp_path, calls), hourly).outputs["cdr_path"]
+    assert ids_in(spark, lake, folder) == ["24"]
+
+    assert run_backfill(frame(spark, SOURCE_CALLS, calls), lake).written == [folder]
+    assert ids_in(spark, lake, folder) == sorted(map(str, range(1, 25)))
+    assert run_backfill(frame(spark, SOURCE_CALLS, calls), lake).written == []
+
+
+def test_a_backfill_and_extracts_by_arrival_keep_each_others_calls(spark, tmp_path, lake):
+    late = {"call_start_time": "2024-12-01", "created_at": "2025-01-01 05:00"}
+    later = {"call_start_time": "2025-01-01 09:00", "created_at": "2025-01-03"}
+    calls = numbered([late, later])
+    job = ArrivalExtract(spark, source_with(tmp_path, calls), lake)
+    for clock in ("2025-01-01", "2025-01-02"):
+        job.run(at(clock))
+    run_backfill(frame(spark, SOURCE_CALLS, calls), lake)
+
+    assert ids_in(spark, lake, "cdr-data/2025/01/01/run_20250102_000000") == ["2"]
+    assert_rows(job.read().select("cdr_id", "run_id"), [("1", "20250102_000000")])
+
+
+def test_an_empty_window_leaves_an_earlier_folder_as_it_is(spark, tmp_path, lake):
+    source = source_with(tmp_path, starting("2025-01-01 01:30"))
+    write_calls(spark, source, ExtractSettings(lake, Run(at("2025-01-01 02:00"), "r")))
+    before = files_in(lake.root)
+    again = write_calls(spark, source, ExtractSettings(lake, Run(at("2025-01-01 09:00"), "r")))
+    assert (again.folder, files_in(lake.root)) == (None, before)
+
+
+def test_a_window_scans_its_source_once_and_only_its_own_days(spark, tmp_path, lake):
+    calls = frame(spark, SOURCE_CALLS, starting("2025-01-01 01:30", "2025-01-05"))
+    dump = tmp_path / "cdr_records.parquet"
+    dated = calls.withColumn("call_date", day_of("call_start_time"))
+    dated.write.parquet(str(dump), partitionBy="call_date")
+    # The other day's file is deliberately corrupted, so that opening it would fail.
+    next(dump.glob("call_date=2025-01-05/*.parquet")).write_bytes(b"unreadable")
+    settings = ExtractSettings(lake, Run(at("2025-01-01 02:00"), "r"))
+    with recorded_writes() as plans:
+        assert write_calls(spark, TableFolder(str(tmp_path)), settings).rows == 1
+    assert sum("call_date" in plan for plan in plans) == 1
+
+
+def test_a_repair_fills_exactly_the_gaps_even_after_a_stop(spark, tmp_path, lake, monkeypatch):
+    hours = ("00:30", "02:30", "05:00", "06:59:59.9", "07:00", "08:30", "09:30")
+    source = source_with(tmp_path, starting(*(f"2025-01-01 {hour}" for hour in hours), None))
+    for end, length in (("03:00", 1), ("05:00", 2), ("08:00", 1)):
+        run = Run.at(at(f"2025-01-01 {end}"))
+        run_extract(spark, source, ExtractSettings(lake, run, hours=length))
+    finished = set(files_in(lake.root))
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(RunWindows, "record", Mock(side_effect=InterruptedError))
+        run_repair(spark, source, lake, at("2025-01-01 09:00"))
+    repair = run_repair(spark, source, lake, at("2025-01-01 10:00"))
+
+    filled = [ids_in(spark, lake, folder) for folder in repair.written]
+    assert filled == [["1"], ["3", "4"], ["6", "7"]]
+    assert sum(column(describe_runs(spark, lake), "calls")) == 7
+    assert finished < set(files_in(lake.root))
+    assert run_repair(spark, source, lake, at("2025-01-01 10:00")).gaps == 0
+
+
+def test_full_runs_and_backfilled_days_leave_no_gap(spark, tmp_path, lake):
+    source = source_with(tmp_path, [])
+    run_extract(spark, source, ExtractSettings(lake, Run.at(at("2025-01-01")), mode="full"))
+    run_backfill(frame(spark, SOURCE_CALLS, starting("2025-01-01", "2025-01-03")), lake)
+    gaps = RunWindows(spark, lake).gaps(at("2025-01-03 12:00"))
+    assert gaps == [TimeRange(at("2025-01-02"), at("2025-01-03"))]
 
 
 def test_a_run_stopped_before_its_mark_moved_loses_and_doubles_nothing(
@@ -106,12 +192,12 @@ def test_a_run_stopped_before_its_mark_moved_loses_and_doubles_nothing(
     job = ArrivalExtract(spark, source_with(tmp_path, calls), lake)
     job.run(at("2025-01-01"))
 
-    def write_then_stop(rows, path):
-        write_parquet(rows, path)
+    def write_then_stop(*arguments):
+        write_unless_empty(*arguments)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(arrivals, "write_parquet", write_then_stop)
+        patch.setattr(arrivals, "write_unless_empty", write_then_stop)
         job.run(at("2025-01-02"))
     assert job.mark() == at("2025-01-01")
     assert column(job.read(), "cdr_id") == ["1"]

@@ -7,7 +7,7 @@ import pytest
 
 from ringledger.plans.catalog import QUERIES
 from ringledger.sources.lake import NoInputError
-from tests.support import assert_rows, plan_of, run_sql, sql_of, without_broadcast
+from tests.support import assert_rows, plan_of, recorded_writes, run_sql, sql_of, without_broadcast
 
 WITH_SQL = [name for name in QUERIES if sql_of(name)]
 NEED_A_RUN = ("analytics_report_run", "etl_then_analytics", "latest_run_scan")
@@ -40,8 +40,11 @@ def ordinary_answers(request, spark, data_dir):
 
 @pytest.fixture(scope="module")
 def odd_answers(request, spark, odd_dir):
-    with without_broadcast(spark):
-        return answer_all(request, spark, odd_dir)
+    """Also checks the steps that lead to a write, of which the final plan shows only a scan."""
+    with without_broadcast(spark), recorded_writes() as plans:
+        answers = answer_all(request, spark, odd_dir)
+    assert [plan for plan in plans if any(step in plan for step in UNSCALABLE_STEPS)] == []
+    return answers
 
 
 @pytest.fixture(scope="module")

@@ -13,12 +13,22 @@ from ringledger.jobs.customers import CustomerTable
 from ringledger.jobs.merge import MergedCalls
 from ringledger.jobs.rollups import roll_up_metrics, store_caller_sketches
 from ringledger.jobs.validation import run_validation
+from ringledger.plans.lake import customer_snapshot_upsert
 from ringledger.plans.lake_sql import LAKE_MERGE_RUNS
 from ringledger.schemas import METRIC_SAMPLES, SOURCE_CALLS
 from ringledger.settings import Run
-from ringledger.sinks.keyed_table import REMOVED, KeyedTable
+from ringledger.sinks.keyed_table import INDEX, REMOVED, KeyedTable
+from ringledger.sinks.periods import MOST_PERIODS, Periods, touched_hours
 from ringledger.sources.tables import read_tables
-from tests.support import assert_matches_sql, assert_rows, at, frame, rows_scanned, sample
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    frame,
+    rows_scanned,
+    sample,
+    write_tables,
+)
 
 PAIRS = "key string, value bigint"
 
@@ -37,13 +47,26 @@ def test_upserts_and_deletes_behave_like_a_dict_through_compactions(spark, table
         expected |= {key: None if removed else value for key, value, removed in changes}
         history.append([pair for pair in expected.items() if pair[1] is not None])
         assert_rows(table.read(), history[-1])
-    assert_rows(table.read(before=3), history[2])
+        assert_rows(table.read(before=version), history[-2] if version else [])
 
-    assert table.superseded()
-    for folder in table.superseded():
-        Path(folder, "_SUCCESS").unlink()
-    assert_rows(table.read(), history[-1])
-    assert_rows(table.read(before=6), history[-2])
+
+def test_a_writer_retires_its_own_versions_and_leaves_those_of_others(spark, table, tmp_path):
+    def row(version):
+        return spark.range(1, numPartitions=1).selectExpr("'a' AS key", f"{version} AS value")
+
+    table.upsert(row(0), 0)
+    successor = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], fan_in=4)
+    for version in range(1, 100):
+        successor.upsert(row(version), version)
+        assert len(list(tmp_path.glob("[0-9]*"))) <= 12
+    assert [Path(folder).name for folder in successor.superseded()] == ["0000000000-0000000000"]
+    assert_rows(table.read(), [("a", 99)])
+
+
+def test_a_table_whose_index_was_cut_short_is_listed_instead(spark, table):
+    table.upsert(frame(spark, PAIRS, [("a", 1)]), 0)
+    table.folder.write_text(INDEX, "00000")
+    assert_rows(table.read(), [("a", 1)])
 
 
 def test_a_version_counts_once_and_only_when_finished(spark, table, tmp_path):
@@ -57,13 +80,21 @@ def test_a_version_counts_once_and_only_when_finished(spark, table, tmp_path):
     assert_rows(table.read(), [("a", 6), ("b", 1)])
 
 
-def test_a_read_between_two_times_skips_most_of_the_table(spark, tmp_path):
+def test_a_read_of_two_distant_hours_skips_most_of_the_table(spark, tmp_path):
     shuffled_minutes = moment(at("2025-01-01")) + F.lit(MINUTE) * (F.col("id") * 7 % 200_000)
     table = KeyedTable(spark, str(tmp_path), "ts timestamp_ntz", ["ts"])
     table.replace(spark.range(200_000, numPartitions=1).select(shuffled_minutes.alias("ts")))
-    one_hour = table.read(low=at("2025-02-01 00:00"), high=at("2025-02-01 01:00"))
-    assert len(one_hour.collect()) == 61
-    assert rows_scanned(one_hour) < 50_000
+    batch = frame(spark, "ts timestamp_ntz", [("2025-01-02 03:04",), ("2025-05-01",)])
+    two_hours = table.read(during=Periods.of_hours(batch.agg(touched_hours("ts")).first()[0]))
+    assert len(two_hours.collect()) == 120
+    assert rows_scanned(two_hours) < 50_000
+
+
+def test_many_periods_become_few_that_still_cover_them():
+    assert Periods.covering([(5, 6), (1, 2), (20, 20)], MINUTE).minutes == ((0, 7), (19, 21))
+    cubes = [n**3 for n in range(2, 100)]
+    periods = Periods.covering((minute, minute) for minute in cubes).minutes
+    assert periods == ((8, cubes[-MOST_PERIODS]), *((n, n) for n in cubes[1 - MOST_PERIODS :]))
 
 
 def test_merging_runs_newest_first_after_a_stop_and_twice_gives_the_same_table(
@@ -100,6 +131,17 @@ def test_customers_are_marked_by_each_merge_and_never_lost(spark, tmp_path):
     assert merge(c="x")["c"] == ("x", "inserted")
 
 
+def test_the_snapshot_is_kept_exactly_as_it_was_stored(spark, tmp_path):
+    dates = {"a": "2024-01-01", "b": "0000-00-00 00:00:00", "c": ""}
+    stored = [
+        {"customer_id": name, "registration_date": text, "snapshot_at": "2024-12-01"}
+        for name, text in dates.items()
+    ]
+    folder = write_tables(tmp_path, lake_customers=stored, customers=[{"customer_id": "c"}])
+    merged = customer_snapshot_upsert(spark, folder).select("registration_date", "change_type")
+    assert_rows(merged, [(dates["a"], "deleted"), (dates["b"], "deleted"), (None, "updated")])
+
+
 def test_a_rollup_rerun_replaces_its_hours_and_keeps_the_others(spark, tmp_path):
     def roll_up(*samples):
         hourly = roll_up_metrics(frame(spark, METRIC_SAMPLES, samples), str(tmp_path))

@@ -1,17 +1,29 @@
 """Streams must end with the batch answer, whatever the order, batching and restarts."""
 
+import math
+import os
+import time
 from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
-from ringledger.monitoring.job_operator import QUEUE_DEPTH
+from ringledger.monitoring.job_operator import QUEUE_ADDS, QUEUE_DEPTH
 from ringledger.schemas import TABLES
 from ringledger.sources.tables import read_tables, stream_table
 from ringledger.streaming import calls, lake, metrics
 from tests.odd_tables import odd_tables
-from tests.support import arrow_table, assert_matches_sql, sample, sql_of
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    files_in,
+    frame,
+    numbered,
+    sample,
+    sql_of,
+)
 
 JOBS = {
     "stream_cdr_ingest": (calls.CallIngest, "cdr_records"),
@@ -34,9 +46,10 @@ class Feed:
         self.files.mkdir()
         self.stream = stream_table(spark, str(folder), table, files_per_batch=1)
 
-    def add(self, rows):
-        number = len(list(self.files.iterdir()))
-        pq.write_table(arrow_table(self.schema, rows)[0], self.files / f"{number}.parquet")
+    def add(self, rows, days_old=0):
+        path = self.files / f"{len(list(self.files.iterdir()))}.parquet"
+        pq.write_table(arrow_table(self.schema, rows)[0], path)
+        os.utime(path, 2 * (time.time() - days_old * 86_400,))
         return self.stream
 
 
@@ -49,7 +62,9 @@ def lose_last_commit(job):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_shuffled_batches_and_a_replay_end_in_the_batch_answer(spark, odd_dir, tmp_path, name):
+def test_shuffled_batches_a_replay_and_an_old_file_end_in_the_batch_answer(
+    spark, odd_dir, tmp_path, name
+):
     job_class, table, *lookups = JOBS[name]
     rows, feed = odd_tables()[table], Feed(spark, tmp_path, table)
     Random(2).shuffle(rows)
@@ -61,7 +76,8 @@ def test_shuffled_batches_and_a_replay_end_in_the_batch_answer(spark, odd_dir, t
     feed.add(rows[0::3])
     stopped.catch_up(feed.add(rows[1::3]))
     lose_last_commit(stopped)
-    assert_matches_sql(start().catch_up(feed.add(rows[2::3])), odd_dir, sql_of(name))
+    resumed = start().catch_up(feed.add(rows[2::3], days_old=30))
+    assert_matches_sql(resumed, odd_dir, sql_of(name))
 
 
 def test_a_late_call_unites_two_sessions(spark, tmp_path):
@@ -93,3 +109,73 @@ def test_late_samples_unite_and_split_alerts(spark, tmp_path):
     assert alerts_after(red) == [(0, 10), (20, 30), (50, 50)]
     assert alerts_after({15: 80.0, 20: 1.0}) == [(0, 30), (50, 50)]
     assert alerts_after({27: 79.0}) == [(0, 25), (30, 30), (50, 50)]
+
+
+def test_a_late_call_finds_a_session_that_began_and_ends_hours_away(spark, tmp_path):
+    job = calls.CallSessions(spark, str(tmp_path / "job"))
+    feed = Feed(spark, tmp_path, "cdr_records")
+
+    def calls_after(*times):
+        rows = [{"customer_id": "a", "call_start_time": time} for time in times]
+        return sorted(row.calls for row in job.catch_up(feed.add(rows)).select("calls").collect())
+
+    all_day = [f"2025-01-01 {hour:02}:{minute}" for hour in range(1, 24) for minute in ("00", "30")]
+    assert calls_after(*all_day) == [46]
+    assert calls_after("2025-01-01 12:10", "0001-01-01", "9999-12-31 23:59") == [1, 1, 47]
+    assert calls_after("2025-01-01 00:40", "0001-01-01 00:10") == [1, 2, 48]
+
+
+def test_samples_far_apart_in_one_batch_revise_only_their_own_alerts(spark, tmp_path):
+    job = metrics.QueueDepthAlerts(spark, str(tmp_path / "job"))
+    feed = Feed(spark, tmp_path, "metric_samples")
+
+    def lengths_after(depth, minutes):
+        times = (f"2025-01-01 {minute // 60:02}:{minute % 60:02}" for minute in minutes)
+        rows = [sample(time, QUEUE_DEPTH, depth, endpoint="metrics") for time in times]
+        return [row.samples for row in job.catch_up(feed.add(rows)).orderBy("first_ts").collect()]
+
+    assert lengths_after(90.0, [*range(0, 400, 4), 600, *range(900, 1300, 4)]) == [100, 1, 100]
+    assert lengths_after(1.0, [1, 1101]) == [1, 99, 1, 51, 49]
+    assert lengths_after(1.0, [901]) == [1, 99, 1, 1, 50, 49]
+
+
+@pytest.mark.parametrize(
+    ("job_class", "metric"),
+    [(metrics.QueueRates, QUEUE_ADDS), (metrics.QueueDepthAlerts, QUEUE_DEPTH)],
+)
+def test_samples_at_the_ends_of_the_calendar_count(spark, tmp_path, job_class, metric):
+    times = ["0001-01-01 00:00", "0001-01-01 00:01", "9999-12-31 23:58", "9999-12-31 23:59"]
+    rows = [sample(time, metric, 90.0, endpoint="metrics") for time in times]
+    job = job_class(spark, str(tmp_path / "job"))
+    assert job.catch_up(Feed(spark, tmp_path, "metric_samples").add(rows)).count() == 2
+
+
+def test_extreme_costs_count_and_leave_no_trace_once_corrected(spark, tmp_path):
+    keys = ["run/_SUCCESS", "run/1.parquet", "run/2.parquet"]
+    objects = frame(spark, TABLES["lake_objects"], [(key, "2025-01-01", 1) for key in keys])
+    job = lake.LakeRevenue(spark, str(tmp_path / "job"), objects)
+    feed = Feed(spark, tmp_path, "lake_cdr")
+
+    def revenue_after(key, **costs):
+        rows = [
+            {"cdr_id": name, "service_type": name[0], "cost": cost, "object_key": key}
+            for name, cost in costs.items()
+        ]
+        totals = job.catch_up(feed.add(rows)).orderBy("service_type").collect()
+        return [repr(row.total_revenue) for row in totals]
+
+    costs = {"a1": 2.0**70, "a2": 0.25, "b1": math.inf, "b2": 2.0**-100, "c1": math.nan, "d1": 0.0}
+    assert revenue_after(keys[1], **costs) == [repr(2.0**70), "inf", "nan", "0.0"]
+    corrected = revenue_after(keys[2], a1=0.5, b1=None, c1=None)
+    assert corrected == ["0.75", repr(2.0**-100), "None", "0.0"]
+
+
+def test_a_batch_of_many_files_adds_few_to_a_date(spark, tmp_path):
+    rows = numbered({"call_start_time": "2025-01-01"} for _ in range(60))
+    feed = Feed(spark, tmp_path, "cdr_records")
+    for part in range(12):
+        feed.add(rows[part::12])
+    job = calls.CallIngest(spark, str(tmp_path / "job"), files_per_date=2)
+    stored = job.catch_up(stream_table(spark, str(tmp_path), "cdr_records"))
+    assert_rows(stored.select("cdr_id"), [(str(row["cdr_id"]),) for row in rows])
+    assert len(files_in(job.folder, "calls/*/*.parquet")) <= 2
