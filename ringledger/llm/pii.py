@@ -49,10 +49,11 @@ class PersonalData:
         )
         return self._with_learned(rows).select("document.doc_id", "format_spans", "learned_spans")
 
-    def redacted(self) -> DataFrame:
+    def redacted(self, length_column: str = "n_chars") -> DataFrame:
         """Every input row, with ``[EMAIL]``, ``[IDENTIFIER]`` and so on in place of its spans.
 
-        A text without spans, null included, stays exactly as it is.
+        A changed text's ``length_column``, if there is one, is counted again. A row without spans,
+        one with a null text included, stays exactly as it is.
         """
 
         def redact(text: Column) -> Column:
@@ -63,9 +64,16 @@ class PersonalData:
         rows = self.docs.where(suspect).select(
             document_key().alias("document"), F.struct("*").alias("row")
         )
-        text = F.coalesce(bind(F.make_valid_utf8("row.text"), redact), "row.text")
-        changed = self._with_learned(rows).select(F.col("row").withField("text", text).alias("row"))
-        return self.docs.where(~suspect).union(changed.select("row.*"))
+        changed = F.col("row").withField("text", F.col("text"))
+        if length_column in self.docs.columns:
+            length = F.length("text").cast(self.docs.schema[length_column].dataType)
+            changed = changed.withField(length_column, length)
+        examined = (
+            self._with_learned(rows)
+            .withColumn("text", bind(F.make_valid_utf8("row.text"), redact))
+            .select(F.when(F.isnull("text"), F.col("row")).otherwise(changed).alias("row"))
+        )
+        return self.docs.where(~suspect).union(examined.select("row.*"))
 
     def _with_learned(self, rows: DataFrame) -> DataFrame:
         joined = rows.join(self.added, "document", "left")

@@ -109,6 +109,12 @@ def test_redaction_merges_overlaps_and_copes_with_many_spans(spark):
     assert redact(spark, texts) == ["\ufeff🙂 [EMAIL] and\ufeff[IP]\ufeff [IP].", "é [IP];" * 20_000]
 
 
+def test_only_a_changed_text_has_its_length_counted_again(spark):
+    rows = [(1, "at 10.0.0.1", 11), (2, "version 2", None), (3, None, 7)]
+    docs = frame(spark, "doc_id long, text string, n_chars int", rows)
+    assert_rows(pii.find_personal_data(docs).redacted(), [(1, "at [IP]", 7), *rows[1:]])
+
+
 def test_awkward_rows_have_no_spans_and_stay_as_they_are(awkward, awkward_rows):
     found = pii.find_personal_data(awkward)
     assert_rows(found.spans(), [(doc_id, [], []) for doc_id, _ in awkward_rows])
