@@ -5,10 +5,16 @@ result is written as Parquet to the session's shared folder and read again by th
 lost executor never sends the work back further than one stage.
 """
 
+import argparse
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringledger.functions.object_keys import SUCCESS_MARKER
 from ringledger.llm import bpe, pii, recipe, simhash, toxicity
+from ringledger.session import job_session
+from ringledger.sources.storage import Folder
 from ringledger.sources.tables import read_table
 from ringledger.workspace import materialize
 
@@ -25,8 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document, with tags in place of personal data and ``n_chars`` counted again."""
-    redacted = pii.find_personal_data(docs).redacted()
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    return pii.find_personal_data(docs).redacted()
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +59,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. No documents give no rows."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``. No documents give no rows.
+
+    With an ``output`` folder, each stage's result stays there under the stage's name, and a second
+    run into the same folder skips the stages that are finished.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if output is None:
+            docs = materialize(stage(spark, docs, sf_dir))
+            continue
+        results = Folder(spark, output)
+        if not results.holds(f"{name}/{SUCCESS_MARKER}"):
+            stage(spark, docs, sf_dir).write.parquet(results / name, "overwrite")
+        docs = spark.read.parquet(results / name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the stages' results; the same one resumes")
+    arguments = parser.parse_args()
+    with job_session("corpus", None, os.environ) as spark:
+        run(spark, arguments.data_dir, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
