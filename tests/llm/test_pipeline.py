@@ -1,5 +1,6 @@
 import hashlib
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,6 +66,18 @@ def test_a_whole_run_gives_the_ids_of_the_mixed_texts(spark, data_dir, after):
     assert_rows(result, [(*row, hashlib.sha256(row[1]).hexdigest()) for row in texts])
 
 
+def test_a_second_run_into_a_folder_redoes_only_unfinished_stages(
+    spark, data_dir, tmp_path, monkeypatch
+):
+    first, second = Mock(return_value=spark.range(2)), Mock(side_effect=InterruptedError)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, data_dir, str(tmp_path))
+    second.side_effect = lambda spark, docs, folder: docs
+    assert_rows(corpus_pipeline.run(spark, data_dir, str(tmp_path)), [(0,), (1,)])
+    assert first.call_count == 1
+
+
 def test_awkward_rows_pass_through_all_stages(spark, data_dir, awkward):
     docs = awkward.withColumns({"source": F.lit(None).cast("string"), "n_chars": F.lit(2**40)})
     results = apply_stages(spark, docs, data_dir)
