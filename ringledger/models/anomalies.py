@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringledger.analytics.quality import CALL_FACTS
 from ringledger.functions.money import exact_total
 from ringledger.functions.times import day_of
 from ringledger.operators.joins import with_group_aggregates
 from ringledger.workspace import materialize
 
-SIGNALS = ("calls", "night_calls", "minutes", "spent", "credited")
+SIGNALS = ("calls", "night_calls", "minutes", "spent", "credited", "repeats")
 NIGHT_ENDS_AT = 6
 # How many of a customer's own days their plan's mean and variance count for.
 PEER_DAYS_FOR_MEAN = 1
@@ -37,7 +38,10 @@ def unusual_usage(calls: DataFrame, customers: DataFrame, flag_from: float = 4.0
 
 
 def daily_usage(calls: DataFrame) -> DataFrame:
-    """The ``SIGNALS`` per customer and date; none is ever null or negative."""
+    """The ``SIGNALS`` per customer and date; none is ever null or negative.
+
+    ``repeats`` are the records that bill a call a second time.
+    """
     zero, cost = F.lit(0), F.col("cost")
     return (
         calls.dropna(subset=["customer_id", "call_start_time"])
@@ -48,6 +52,7 @@ def daily_usage(calls: DataFrame) -> DataFrame:
             (F.sum(F.greatest("duration_seconds", zero)) / 60).alias("minutes"),
             exact_total(F.greatest(cost, zero)).alias("spent"),
             exact_total(F.greatest(-cost, zero)).alias("credited"),
+            (F.count("*") - F.count_distinct(F.xxhash64(*CALL_FACTS))).alias("repeats"),
         )
     )
 

@@ -59,7 +59,8 @@ WITH talks AS (
 SELECT found.*,
        count(*) FILTER (NOT is_repeat) OVER (PARTITION BY customer_id) / originals
            AS customer_overlap_share
-FROM found JOIN (SELECT customer_id, count(*) AS originals FROM talks WHERE NOT is_repeat GROUP BY 1)
+FROM found
+JOIN (SELECT customer_id, count(*) AS originals FROM talks WHERE NOT is_repeat GROUP BY 1)
 USING (customer_id)
 """
 

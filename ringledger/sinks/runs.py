@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.functions.times import ORIGIN, TimeRange, moment, month_of
-from ringledger.operators.conform import no_rows
 from ringledger.operators.ordered import with_greatest_before
 from ringledger.schemas import TIME, schema_of
 from ringledger.settings import LakeLayout

@@ -16,6 +16,7 @@ CALLS = [
     (2, "LEAVER", "unknown"),
     (3, "stayer", "+9 000"),
 ]
+SNAPSHOTS = [(1, "leaver", "+9 444"), (2, "leaver", "none"), (2, "stayer", "1")]
 REMAINING = [("stayer", None), (None, None), ("LEAVER", "unknown"), ("stayer", "+9 000")]
 
 
@@ -34,7 +35,7 @@ def archive(spark, tmp_path):
     ]
     snapshots = [
         {"snapshot_at": f"2024-11-0{day}", "customer_id": name, "phone_number": number}
-        for day, name, number in [(1, "leaver", "+9 444"), (2, "leaver", "none"), (2, "stayer", "1")]
+        for day, name, number in SNAPSHOTS
     ]
     archive = Archive(spark, str(tmp_path))
     archive.store(frame(spark, LAKE_CALLS, calls), frame(spark, LAKE_CUSTOMERS, snapshots))
