@@ -97,7 +97,8 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its address."""
     pages = read_table(spark, data_dir, "pages")
-    return url_filter.judge_urls(pages, url_filter.page_lexicon(pages), recipe.URL_RULES)
+    rules = url_filter.rule_table(spark, recipe.URL_RULES)
+    return url_filter.judge_urls(pages, url_filter.page_lexicon(pages), rules)
 
 
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from ringledger.llm import mixing, toxicity
 from ringledger.llm.bpe import Vocabulary
 from ringledger.llm.subword_model import SubwordModel
 from ringledger.llm.token_counts import ByteLevelTokenizer
-from ringledger.llm.url_filter import Rule
 from ringledger.settings import SettingsError
 from ringledger.sources.tables import read_table
 
@@ -20,11 +19,11 @@ SOURCE_WEIGHTS = (5, 2, 1)
 BUDGET_SHARE = 1.5
 EPOCHS = 2
 URL_RULES = (
-    Rule("allow", "com", "/"),
-    Rule("block", "example.com", "/en/"),
-    Rule("allow", "www.example.com", "/en/"),
-    Rule("block", "net", "/es/"),
-    Rule("block", "net", "/fr/"),
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
 )
 
 

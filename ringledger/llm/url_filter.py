@@ -6,10 +6,10 @@ from labelled hosts; without labels, a host counts as unwanted if one of its wor
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Literal
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.llm.segmentation import Lexicon, names_in, segment
@@ -17,7 +17,7 @@ from ringledger.operators.joins import salted_join
 from ringledger.workspace import materialize
 
 HOST_AND_PATH = r"://([^/?#]*+)([^?#]*+)"
-ALPHABET = "abcdefghijklmnopqrstuvwxyz"
+VERDICTS = ("allow", "block")
 # Scripts, styles, tags and entities.
 MARKUP = r"(?is)<(?:(script|style)\b.*?(?:</\1>|\z)|[^<>]*+>)|&\w++;"
 # Host words of advertising, adult, gambling, drug and spam sites.
@@ -41,24 +41,14 @@ SEED_TERMS = (
 SMOOTHING = 0.01
 
 
-@dataclass(frozen=True)
-class Rule:
-    """A ``verdict`` for a host and its subdomains, where the path starts with ``path``."""
-
-    verdict: Literal["allow", "block"]
-    host: str
-    path: str = ""
-
-    def __post_init__(self) -> None:
-        if self.verdict not in ("allow", "block"):
-            raise ValueError(f"A verdict is allow or block, not {self.verdict!r}")
-
-    @property
-    def name(self) -> str:
-        return self.host + self.path
-
-    def fits(self, host: Column, path: Column) -> Column:
-        return ((host == self.host) | host.endswith(f".{self.host}")) & path.startswith(self.path)
+def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """A short list of ``(verdict, host, path)`` as the table that :func:`judge_urls` takes."""
+    if unknown := {verdict for verdict, _, _ in rules} - set(VERDICTS):
+        raise ValueError(f"A verdict is allow or block, not {unknown.pop()!r}")
+    columns = ("verdict", "host", "path")
+    schema = pa.schema(dict.fromkeys(columns, pa.string()))
+    records = [dict(zip(columns, rule)) for rule in rules]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
 
 
 def page_lexicon(pages: DataFrame, terms: Sequence[str] = SEED_TERMS) -> Lexicon:
@@ -69,47 +59,57 @@ def page_lexicon(pages: DataFrame, terms: Sequence[str] = SEED_TERMS) -> Lexicon
 def judge_urls(
     pages: DataFrame,
     lexicon: Lexicon,
-    rules: Sequence[Rule] = (),
+    rules: DataFrame,
     labels: DataFrame | None = None,
     terms: Sequence[str] = SEED_TERMS,
 ) -> DataFrame:
     """One row per row of ``(page_id, url)``: ``page_id, host, path, rule, verdict, log_odds``.
 
-    The longest fitting rule decides, and of equally long ones the first listed. Without one, a
-    page is blocked if its ``log_odds`` are positive. The classifier learns from
-    ``labels (host, blocked)`` where these are given, and from the ``terms`` otherwise.
+    ``rules (verdict, host, path)`` may be of any size. A rule fits its host and all subdomains, if
+    the page's path starts with the rule's. The longest fitting one decides, and on a tie a block;
+    rules with a null or another verdict are ignored. Without one, a page is blocked if its
+    ``log_odds`` are positive. The classifier learns from ``labels (host, blocked)`` where these are
+    given, and from the ``terms`` otherwise.
 
     A null url or one without ``://`` has an empty host and path. An address without letters has
     null odds and is allowed; so are all if only one class has examples. Null and repeated ids keep
     their rows, and no rows give no rows.
     """
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), HOST_AND_PATH, n) for n in (1, 2))
-    parsed = pages.select("page_id", F.translate(host, ALPHABET.upper(), ALPHABET), path)
+    parsed = pages.select("page_id", F.translate(host, ascii_uppercase, ascii_lowercase), path)
     # Addresses that differ only in digits or punctuation of the path are scored once.
     address = F.struct("host", names_in("path").alias("path_names"))
     addressed = parsed.toDF("page_id", "host", "path").withColumn("address", address)
 
     tokens = _tokens(addressed.select("address").distinct(), lexicon)
-    scores = materialize(_log_odds(tokens, _seed_labels(tokens, terms) if labels is None else labels))
-    rule = _longest_fit(rules)
+    examples = _seed_labels(tokens, terms) if labels is None else labels
+    for_host = _rules_by_host(addressed.select("host").distinct(), rules)
+    scores = materialize(_log_odds(tokens, examples))
+    scored = salted_join(addressed, scores, "address", "page_id", "left")
+    rule = F.array_max(F.filter("rules", lambda own: F.col("path").startswith(own["path"])))
     guess = F.when(F.col("log_odds") > 0, "block").otherwise("allow")
-    return salted_join(addressed, scores, "address", "page_id", "left").select(
+    return salted_join(scored, for_host, "host", "page_id", "left").select(
         "page_id",
         "host",
         "path",
-        rule[0].alias("rule"),
-        F.coalesce(rule[1], guess).alias("verdict"),
+        rule["name"].alias("rule"),
+        F.coalesce(rule["verdict"], guess).alias("verdict"),
         "log_odds",
     )
 
 
-def _longest_fit(rules: Sequence[Rule]) -> Column:
-    """The name and verdict of the deciding rule, or null."""
-    fitting = (
-        F.when(rule.fits(F.col("host"), F.col("path")), F.lit([rule.name, rule.verdict]))
-        for rule in sorted(rules, key=lambda rule: -len(rule.name))
-    )
-    return F.coalesce(*fitting, F.lit(None).cast("array<string>"))
+def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each ``host`` with the ``rules`` for itself and its parents; the greater takes precedence."""
+    name = F.concat("host", "path").alias("name")
+    usable = rules.dropna(subset=["host", "path"]).where(F.col("verdict").isin(*VERDICTS))
+    rule = F.struct(F.length(name).alias("length"), "verdict", name, "path")
+    # No rule can fit an ending with more labels than the deepest rule has.
+    (dots,) = usable.agg(F.zeroifnull(F.max(F.regexp_count("host", F.lit(r"\."))))).first()
+    endings = (F.substring_index("host", ".", -labels) for labels in range(1, dots + 2))
+    parents = hosts.withColumn("parent", F.explode(F.array_distinct(F.array(*endings))))
+    listed = usable.select("host", rule).toDF("parent", "rule")
+    fitting = salted_join(parents, listed, "parent", "host")
+    return materialize(fitting.groupBy("host").agg(F.collect_set("rule").alias("rules")))
 
 
 def _tokens(addresses: DataFrame, lexicon: Lexicon) -> DataFrame:

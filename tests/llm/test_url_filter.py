@@ -7,7 +7,7 @@ import pytest
 
 from ringledger.llm import queries, recipe
 from ringledger.llm.segmentation import LETTER_PROBABILITY, Lexicon, segment, viterbi
-from ringledger.llm.url_filter import Rule, judge_urls, page_lexicon
+from ringledger.llm.url_filter import judge_urls, page_lexicon, rule_table
 from tests.llm.corpus import documents, with_clashing_columns
 from tests.support import assert_rows, frame
 
@@ -19,9 +19,9 @@ def lexicon(spark):
     return Lexicon.of(documents(spark, [(1, f"{WORDS} " * 50)]), ["casino", "ads", "pills"])
 
 
-def judged(spark, lexicon, urls, **options):
+def judged(spark, lexicon, urls, rules=(), **options):
     pages = with_clashing_columns(frame(spark, "page_id long, url string", enumerate(urls)))
-    return judge_urls(pages, lexicon, **options).orderBy("page_id").collect()
+    return sorted(judge_urls(pages, lexicon, rule_table(spark, rules), **options).collect())
 
 
 def test_viterbi_finds_the_likeliest_of_all_splits():
@@ -69,7 +69,8 @@ def test_the_longest_fitting_rule_decides(spark, lexicon):
 
 
 def test_words_that_come_with_seed_terms_block_other_hosts(spark, lexicon, no_broadcast):
-    ordinary = ["".join(p) for p in itertools.permutations("garden news daily city shop".split(), 2)]
+    harmless = "garden news daily city shop".split()
+    ordinary = ["".join(pair) for pair in itertools.permutations(harmless, 2)]
     gambling = ["".join(p) for p in itertools.permutations(["lucky", "jackpot", "casino"])]
     names = [*ordinary, "crossroads", *gambling, "luckyjackpot"]
     rows = judged(spark, lexicon, [f"https://{name}.example/" for name in names])
@@ -89,14 +90,20 @@ def test_given_labels_teach_host_and_path_words(spark, lexicon):
 def test_repeated_rows_null_ids_long_urls_and_no_rows(spark, lexicon):
     rows = [(1, "http://casino.example/")] * 2 + [(None, f"http://{'news' * 5000}.example/")]
     pages = frame(spark, "page_id long, url string", rows)
-    verdicts = judge_urls(pages, lexicon).select("page_id", "verdict")
+    verdicts = judge_urls(pages, lexicon, rule_table(spark, [])).select("page_id", "verdict")
     assert_rows(verdicts, [(1, "block"), (1, "block"), (None, "allow")])
     assert judged(spark, lexicon, []) == []
 
 
-def test_a_rule_needs_a_known_verdict():
+def test_of_equally_long_rules_the_block_wins(spark, lexicon, no_broadcast):
+    rules = [("allow", "a.b", "/"), ("block", "b", "/xy"), ("allow", None, ""), ("allow", "b", "")]
+    rows = judged(spark, lexicon, ["x://a.b/xy", "x://a.b/x", "x://b"], rules)
+    assert [row[3:5] for row in rows] == [("b/xy", "block"), ("a.b/", "allow"), ("b", "allow")]
+
+
+def test_a_rule_needs_a_known_verdict(spark):
     with pytest.raises(ValueError, match="allow or block"):
-        Rule("deny", "example.com")
+        rule_table(spark, [("deny", "example.com", "/")])
 
 
 def test_the_report_blocks_unwanted_hosts_that_no_rule_covers(spark, data_root):
