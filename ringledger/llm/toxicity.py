@@ -1,7 +1,10 @@
 """Learn what toxic text looks like from labelled documents, and score a whole corpus."""
 
+from dataclasses import fields
+
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringledger.llm.batches import bound_batches
@@ -51,6 +54,18 @@ def train(
     return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), training)
 
 
+def save_model(spark: SparkSession, model: SubwordModel, path: str) -> None:
+    """Write a model to a new folder, so that later runs can score without training."""
+    arrays = {part.name: [getattr(model, part.name).ravel()] for part in fields(model)}
+    spark.createDataFrame(pa.table(arrays)).write.parquet(path)
+
+
+def load_model(spark: SparkSession, path: str) -> SubwordModel:
+    buckets, embeddings, weights, bias = map(np.array, spark.read.parquet(path).first())
+    weights = weights.reshape(-1, len(bias))
+    return SubwordModel(buckets.astype(int), embeddings.reshape(-1, len(weights)), weights, bias)
+
+
 def score_documents(docs: DataFrame, model: SubwordModel) -> DataFrame:
     """One row per input row, without a shuffle: ``doc_id`` and a ``score`` from 0 to 1.
 

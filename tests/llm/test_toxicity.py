@@ -74,6 +74,12 @@ def test_labels_that_teach_nothing_reject_nothing(spark, awkward, awkward_rows,
     assert toxicity.drop_toxic(awkward, model).count() == len(awkward_rows)
 
 
+def test_a_saved_model_scores_as_before(spark, model, tmp_path):
+    toxicity.save_model(spark, model, str(tmp_path / "model"))
+    loaded, texts = toxicity.load_model(spark, str(tmp_path / "model")), ["blocked", prose(1, 50)]
+    assert scores(spark, loaded, texts) == scores(spark, model, texts)
+
+
 def test_the_training_sample_keeps_to_its_bounds(examples):
     with patch("ringledger.llm.toxicity.fit") as fit:
         toxicity.train(*examples, docs_per_class=10)
