@@ -62,18 +62,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the folder's ``documents``. No documents give no rows.
 
-    With an ``output`` folder, each stage's result stays there under the stage's name, and a second
-    run into the same folder skips the stages that are finished.
+    With an ``output`` folder, each stage's result stays there as ``<stage>-<attempt>``. A second
+    run into the same folder skips the stages that are finished. Nothing there is ever replaced.
     """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         if output is None:
             docs = materialize(stage(spark, docs, sf_dir))
             continue
-        results = Folder(spark, output)
-        if not results.holds(f"{name}/{SUCCESS_MARKER}"):
-            stage(spark, docs, sf_dir).write.parquet(results / name, "overwrite")
-        docs = spark.read.parquet(results / name)
+        results, attempts = Folder(spark, output), f"{name}-[0-9]*"
+        if not results.finished(attempts):
+            path = results / f"{name}-{len(results.names(attempts)) + 1}"
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(results / results.finished(attempts)[0])
     return docs
 
 
