@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ringledger.llm.bootstrap import Caution, Learned, bootstrap, patterns_around
 from ringledger.llm.columns import bind, document_key, whole_text
 from ringledger.llm.pii_formats import FORMATS, Format
-from ringledger.llm.spans import replace_spans
+from ringledger.llm.spans import narrowed, replace_spans
 from ringledger.operators.joins import salted_join
 from ringledger.workspace import materialize
 
@@ -107,7 +107,7 @@ def find_personal_data(
 def format_spans(text: Column) -> Column:
     """The spans ``(kind, start, end)`` of all values in one of the ``FORMATS``."""
     found = F.concat(*(known.spans(text) for known in FORMATS))
-    bare = F.transform(found, lambda s: F.struct(*(s[f].alias(f) for f in ("kind", "start", "end"))))
+    bare = narrowed(found, "kind", "start", "end")
     return F.when(text.rlike(TELLTALE), bare).otherwise(F.array())
 
 

@@ -56,7 +56,8 @@ def replace_spans(text: Column, spans: Column) -> Column:
 
         def up_to_and_with(span: Column, at: Column) -> Column:
             tag = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            return F.when(span["start"] >= ends[at], F.concat(between(ends[at], span["start"]), tag))
+            covered, start = ends[at], span["start"]
+            return F.when(start >= covered, F.concat(between(covered, start), tag))
 
         rest = F.substr(text, F.element_at(ends, -1) + 1)
         return F.concat(F.array_join(F.transform(ordered, up_to_and_with), ""), rest)
@@ -67,9 +68,12 @@ def replace_spans(text: Column, spans: Column) -> Column:
         wide = F.encode(text, "UTF-32")
         return bind(covered, lambda ends: bind(wide, lambda own: rewritten(ordered, ends, own)))
 
-    fields = ("start", "end", "kind")
-    by_start = F.transform(spans, lambda span: F.struct(*(span[f].alias(f) for f in fields)))
-    return bind(F.sort_array(by_start), with_order)
+    return bind(F.sort_array(narrowed(spans, "start", "end", "kind")), with_order)
+
+
+def narrowed(spans: Column, *fields: str) -> Column:
+    """The spans with only these fields, in this order."""
+    return F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in fields)))
 
 
 def listed(spans: Column) -> Column:

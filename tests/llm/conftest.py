@@ -24,7 +24,8 @@ def corpus(data_dir):
 def awkward_rows():
     """Ids and texts, among them a repeated row, an id with two texts, and rows without an id."""
     numbered = list(enumerate(AWKWARD_TEXTS))
-    return [*numbered, numbered[-1], numbered[5], (5, "Another text."), (None, "No id."), (None, None)]
+    repeated = [numbered[-1], numbered[5], (5, "Another text.")]
+    return [*numbered, *repeated, (None, "No id."), (None, None)]
 
 
 @pytest.fixture

@@ -14,7 +14,8 @@ def reshared(sizes, budget):
     weights, full = {source: (5, 2, 1)[n % 3] for n, source in enumerate(ordered)}, {}
     while True:
         rest = {source: weight for source, weight in weights.items() if source not in full}
-        targets = {s: (budget - sum(full.values())) * w / sum(rest.values()) for s, w in rest.items()}
+        level = (budget - sum(full.values())) / sum(rest.values())
+        targets = {source: level * weight for source, weight in rest.items()}
         over = {s: 2.0 * sizes[s] for s, target in targets.items() if target > 2 * sizes[s]}
         if not over:
             return targets | full
@@ -44,7 +45,8 @@ def three_sources(spark):
 
 def test_the_report_follows_its_targets(spark, data_dir, corpus):
     rows = queries.source_mix(spark, data_dir).collect()
-    assert_rows([row[:2] for row in rows], [(d["doc_id"], len(words_of(d["text"]))) for d in corpus])
+    sizes = [(doc["doc_id"], len(words_of(doc["text"]))) for doc in corpus]
+    assert_rows([row[:2] for row in rows], sizes)
     assert_follows_targets(rows)
 
 

@@ -106,7 +106,8 @@ def test_known_identifiers_serve_as_seeds(spark):
 
 def test_redaction_merges_overlaps_and_copes_with_many_spans(spark):
     texts = ["\ufeff🙂 a@1.2.3.4.example and\ufeff9.9.9.9\ufeff 8.8.8.8.", "é 10.0.0.1;" * 20_000]
-    assert redact(spark, texts) == ["\ufeff🙂 [EMAIL] and\ufeff[IP]\ufeff [IP].", "é [IP];" * 20_000]
+    expected = ["\ufeff🙂 [EMAIL] and\ufeff[IP]\ufeff [IP].", "é [IP];" * 20_000]
+    assert redact(spark, texts) == expected
 
 
 def test_only_a_changed_text_has_its_length_counted_again(spark):
