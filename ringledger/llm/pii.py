@@ -1,17 +1,17 @@
 """Find and redact personal data, with built-in expressions only.
 
-Values in a known format are found by that format. They are also the seeds from which
-:mod:`ringledger.llm.bootstrap` learns the wordings that announce personal data, such as
-"call me at", and so finds identifiers in formats that nobody listed.
+Values in a known format are found by that format. Together with strings that are plainly keys,
+they are the seeds from which :mod:`ringledger.llm.bootstrap` learns the wordings that announce
+personal data, such as "call me at" or "password", and so finds identifiers that no format lists.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.llm.bootstrap import Caution, Learned, bootstrap, patterns_around
-from ringledger.llm.columns import bind, document_key, whole_text
+from ringledger.llm.columns import bind, document_key, scan, whole_text
 from ringledger.llm.pii_formats import FORMATS, Format
 from ringledger.llm.spans import narrowed, replace_spans
 from ringledger.operators.joins import salted_join
@@ -26,6 +26,8 @@ CANDIDATE = Format(
     rf"(?:(?:[{JOINER}]++|(?<=[0-9]) (?=[0-9]))[{ALPHANUMERIC}]++)*+",
     lambda value: F.length(value) >= 6,
 )
+# A candidate that is plainly a key: a cloud access key id, or a long jumble of letters and digits.
+EVIDENT_KEY = r"^(?:AKIA[A-Z2-7]{16}$|(?=\p{Alnum}{16,}+$)(?:\p{Alpha}*+[0-9]++\p{Alpha}){4})"
 # Every value of any format holds one of these, so other texts need no closer look.
 TELLTALE = "[0-9@]"
 
@@ -92,7 +94,7 @@ def find_personal_data(
     texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
     mentions = materialize(_mentions(texts))
     is_candidate = F.col("kind") == CANDIDATE.kind
-    seeds = mentions.where(~is_candidate).select("value")
+    seeds = mentions.where(~is_candidate | F.col("value").rlike(EVIDENT_KEY)).select("value")
     if known is not None:
         seeds = seeds.union(known.select("value").dropna())
     learned = bootstrap(mentions, seeds, texts, caution)
@@ -113,16 +115,28 @@ def format_spans(text: Column) -> Column:
 
 def _mentions(texts: DataFrame) -> DataFrame:
     """Each value in a known format, and each candidate that overlaps none, with its patterns."""
-    text, start, end = F.col("text"), F.col("start"), F.col("end")
+    text = F.col("text")
     found = F.concat(*(known.spans(text) for known in (*FORMATS, CANDIDATE)))
-    formatted = F.col("kind") != CANDIDATE.kind
-    document = Window.partitionBy("document")
-    reach = F.max(F.when(formatted, end)).over(document.orderBy(start))
-    upcoming = F.min(F.when(formatted, start)).over(document.orderBy(start.desc()))
+    apart = bind(F.sort_array(found), _without_covered_candidates)
     return (
-        texts.select("document", F.inline(F.when(text.rlike(TELLTALE), found)))
-        .withColumn("overlaps", F.coalesce((reach > start) | (upcoming < end), F.lit(False)))
-        .where(formatted | ~F.col("overlaps"))
+        texts.select("document", F.inline(F.when(text.rlike(TELLTALE), apart)))
         .withColumn("patterns", patterns_around(F.col("before"), F.col("after")))
         .select("document", "kind", "start", "end", "value", "patterns")
     )
+
+
+def _without_covered_candidates(spans: Column) -> Column:
+    """Of spans in the order of their starts, drop the candidates that a known format overlaps."""
+
+    def formatted(field: str) -> Column:
+        return F.transform(spans, lambda span: F.when(span["kind"] != CANDIDATE.kind, span[field]))
+
+    def unless_covered(place: Column) -> Column:
+        span = place["span"]
+        overlaps = (place["reach"] > span["start"]) | (place["upcoming"] < span["end"])
+        return F.when((span["kind"] == CANDIDATE.kind) & overlaps, None).otherwise(span)
+
+    reach = scan(formatted("end"), F.greatest).alias("reach")
+    upcoming = F.reverse(scan(F.reverse(formatted("start")), F.least)).alias("upcoming")
+    places = F.arrays_zip(spans.alias("span"), reach, upcoming)
+    return F.array_compact(F.transform(places, unless_covered))

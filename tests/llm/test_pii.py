@@ -30,6 +30,7 @@ PLAIN_FORMATS = {
     "card": (r"[0-9]([ -]?[0-9])+", is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
 }
+CREDENTIAL = re.compile(r'(?:(?<=password=)|(?<=token = "))\w+|\bAKIA(?=[A-Z]*[0-9])\w+')
 
 
 def plain_spans(text):
@@ -55,11 +56,13 @@ def lessons():
     return texts + ["We met at noon at home, at last."] * 40
 
 
-def test_the_report_equals_plain_patterns(spark, data_dir, corpus):
+def test_the_report_has_the_plain_patterns_spans_and_adds_only_credentials(spark, data_dir, corpus):
     def expected(doc):
-        spans = plain_spans(doc["text"])
-        counts = (spans.count(kind) for kind in PLAIN_FORMATS)
-        return doc["doc_id"], *counts, hashlib.sha256(spans.encode()).hexdigest(), spans
+        base = plain_spans(doc["text"])
+        keys = [f"identifier:{key.start()}:{key.end()}" for key in CREDENTIAL.finditer(doc["text"])]
+        counts = (base.count(kind) for kind in PLAIN_FORMATS)
+        everything = ",".join(filter(None, [base, *keys]))
+        return doc["doc_id"], *counts, hashlib.sha256(base.encode()).hexdigest(), everything
 
     report = queries.personal_data(spark, data_dir)
     assert not re.search("Python|Arrow|Pandas", plan_of(report))
@@ -98,6 +101,18 @@ def test_copies_of_one_seed_do_not_make_a_pattern(spark):
     assert redact(spark, texts)[:2] == ["server build-2024", "server [IP]"]
 
 
+def test_evident_keys_teach_the_wording_of_weaker_ones(spark):
+    texts = ["password=hunter22", *(f"password={n}a2b3c4d5e6f7a8b9" for n in range(3))]
+    assert redact(spark, texts) == ["password=[IDENTIFIER]"] * 4
+
+
+def test_a_learned_span_never_overlaps_one_of_a_known_format(spark):
+    known = frame(spark, "value string", [("ab-10.0.0.1",), ("555-0100",)])
+    docs = documents(spark, [(1, "ab-10.0.0.1 +1 (202) 555-0100 or 555-0100")])
+    spans = pii.find_personal_data(docs, known).spans().select(listed(F.col("learned_spans")))
+    assert_rows(spans, [("identifier:33:41",)])
+
+
 def test_known_identifiers_serve_as_seeds(spark):
     known = frame(spark, "value string", [(f"C{n}",) for n in range(10000, 10004)] + [(None,)])
     texts = [f"Account C{n}" for n in range(10000, 10006)]

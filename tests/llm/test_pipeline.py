@@ -45,6 +45,7 @@ def test_one_document_of_each_group_stays(after):
 
 def test_personal_data_goes_and_other_documents_stay_as_they_are(after):
     private = F.size(pii.format_spans(F.col("text"))) > 0
+    private |= F.col("text").rlike(r'password=\w|token = "\w|AKIA[A-Z]*[0-9]')
     before, redacted = after["simhash_near_dedup"], after["pii"]
     changed = before.exceptAll(redacted).collect()
     assert changed and redacted.count() == before.count()
