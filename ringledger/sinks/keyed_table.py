@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
 from ringledger.functions.object_keys import SUCCESS_MARKER
 from ringledger.operators.conform import conform, no_rows
 from ringledger.operators.joins import join_with_nulls
-from ringledger.schemas import TIME, schema_of
-from ringledger.sinks.periods import Periods, minute_of
+from ringledger.schemas import TEXT, TIME, schema_of
+from ringledger.sinks.periods import Periods, minute_of, near_values
 from ringledger.sources.storage import Folder
 
 VERSION = "_version"
@@ -79,18 +79,19 @@ class KeyedTable:
         self,
         before: int | None = None,
         during: Periods | None = None,
-        where: Column | str = "true",
         matching: DataFrame | None = None,
     ) -> DataFrame:
         """The table as it is, or as it was ``before`` its newest version or a later one.
 
-        The scan skips what lies outside the periods ``during`` or fails ``where``, a condition on
-        the keys. ``matching`` is a table of wanted values of key columns. These narrow the rows
-        before versions are compared, so only those rows are shuffled for it.
+        ``matching`` is a stored table of wanted values of key columns. The scan skips pages that
+        lie outside the periods ``during`` or, if the first key is text, far from all wanted values.
+        Rows are narrowed before versions are compared, so only those are shuffled for it.
         """
         spans = _fewest(self._spans(), before)
-        rows = self._load(spans, during).where(where)
-        if matching is not None:
+        rows, first = self._load(spans, during), self.schema[self.keys[0]]
+        if matching is not None and spans:
+            if first.dataType == TEXT and first.name in matching.columns:
+                rows = rows.where(near_values(matching, first.name))
             rows = join_with_nulls(rows, matching.distinct(), matching.columns, "semi")
         if len(spans) > 1:
             rows = self._newest(rows)

@@ -1,19 +1,22 @@
-"""The stretches of time that a batch touches, in a form that Parquet scans can skip pages by."""
+"""The stretches of times or keys that a batch touches, by which Parquet scans can skip pages."""
 
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
+from itertools import batched
 from operator import or_
 from typing import Self
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.times import HOUR, MINUTE, slot_of
 
 MOST_PERIODS = 32
+# Keys are grouped by this many leading bytes, so there are at most 65,536 groups.
+LEADING_BYTES = 2
 
 
 def minute_of(time: str) -> Column:
@@ -57,3 +60,12 @@ class Periods:
 
     def meet(self, first: Column, last: Column) -> Column:
         return reduce(or_, self.each_meets(first, last), F.lit(False))
+
+
+def near_values(wanted: DataFrame, name: str) -> Column:
+    """Whether a text key is null or in one of a few ranges that hold all its ``wanted`` values."""
+    key = F.col(name)
+    groups = wanted.dropna(subset=name).groupBy(F.substring(key.cast("binary"), 1, LEADING_BYTES))
+    ranges = sorted(ends for _, *ends in groups.agg(F.min(key), F.max(key)).collect())
+    neighbours = batched(ranges, 1 + len(ranges) // MOST_PERIODS)
+    return reduce(or_, (key.between(some[0][0], some[-1][1]) for some in neighbours), key.isNull())

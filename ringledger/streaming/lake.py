@@ -42,12 +42,10 @@ class LakeRevenue(StreamJob):
     def apply(self, calls: DataFrame, batch: int) -> None:
         newest = copies.newest_copies(copies.valid_copies(calls, self.files))
         with scratch(self.spark) as steps:
-            arriving = steps.keep(newest, low=F.min("cdr_id"), high=F.max("cdr_id"))
+            arriving = steps.keep(newest)
             if not arriving.count:
                 return
-            ids = arriving.rows.select("cdr_id")
-            nearby = F.col("cdr_id").between(arriving.figures["low"], arriving.figures["high"])
-            stored = self.counted.read(before=batch, where=nearby, matching=ids)
+            stored = self.counted.read(before=batch, matching=arriving.rows.select("cdr_id"))
             changes = copies.later_than_stored(arriving.rows, stored)
             replaced = F.col("replaces")
             shares = F.array(

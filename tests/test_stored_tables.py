@@ -18,7 +18,7 @@ from ringledger.plans.lake_sql import LAKE_MERGE_RUNS
 from ringledger.schemas import METRIC_SAMPLES, SOURCE_CALLS
 from ringledger.settings import Run
 from ringledger.sinks.keyed_table import INDEX, REMOVED, KeyedTable
-from ringledger.sinks.periods import MOST_PERIODS, Periods, touched_hours
+from ringledger.sinks.periods import MOST_PERIODS, Periods, near_values, touched_hours
 from ringledger.sources.tables import read_tables
 from tests.support import (
     assert_matches_sql,
@@ -90,6 +90,13 @@ def test_a_read_of_two_distant_hours_skips_most_of_the_table(spark, tmp_path):
     assert rows_scanned(two_hours) < 50_000
 
 
+def test_distant_keys_get_ranges_of_their_own(spark):
+    wanted = frame(spark, "key string", [("1005",), ("1007",), ("9000",), (None,)])
+    keys = spark.range(1000, 10_000).selectExpr("nullif(string(id), '5000') AS key")
+    near = keys.where(near_values(wanted, "key"))
+    assert_rows(near, [("1005",), ("1006",), ("1007",), ("9000",), (None,)])
+
+
 def test_many_periods_become_few_that_still_cover_them():
     assert Periods.covering([(5, 6), (1, 2), (20, 20)], MINUTE).minutes == ((0, 7), (19, 21))
     cubes = [n**3 for n in range(2, 100)]
