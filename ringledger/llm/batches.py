@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Working arrays take about thirty times the bytes of the texts that they describe.
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2**20
 
 
 def bound_batches(spark: SparkSession) -> None:
