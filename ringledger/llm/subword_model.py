@@ -5,17 +5,22 @@ words', and a linear softmax reads that. Embeddings and softmax are trained toge
 that training never saw still shares most of its n-grams, and so its vector, with the proper one.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from ringledger.llm.subwords import BUCKETS, Subwords, Words
 
 PASSAGE_WORDS = 256
 # Shorter texts count as padded to this length, so that one stray n-gram cannot decide them.
 FEWEST_WORDS = 32
+# Training prepares this much text at a time, which keeps its working arrays small.
+SLICE_BYTES = 2**19
 # A softmax over two classes depends only on the second logit minus the first.
 CONTRAST = np.array([-1.0, 1.0])
 
@@ -136,32 +141,54 @@ def _features(
 ) -> tuple[np.ndarray, np.ndarray, _Bags, _Bags]:
     """The buckets to embed, their evidence, and the averages from them to words and to texts."""
     text, word, share, distinct = _word_shares(texts)
-    subwords = Subwords.of(distinct)
-    uses = np.zeros((2, BUCKETS), np.float32)
-    for label in (0, 1):
-        texts_with = np.bincount(word[(labels == label)[text]], minlength=len(distinct))
-        np.add.at(uses[label], subwords.bucket, texts_with.astype(np.float32)[subwords.word])
-    seen = np.flatnonzero(uses.any(axis=0))
-    evidence = _evidence(uses[:, seen])
-    best = np.argsort(-evidence, kind="stable")[:embedded]
-
-    row = np.full(BUCKETS, -1, np.int32)
-    row[seen[best]] = np.arange(len(best))
-    kept = (row >= 0)[subwords.bucket]
-    owner, item = subwords.word[kept], row[subwords.bucket[kept]]
-    words = _Bags(owner, item, 1 / subwords.per_word[owner], (len(distinct), len(best)))
-    telling = np.isin(word, owner)
+    texts_with = [np.bincount(word[(labels == c)[text]], minlength=len(distinct)) for c in (0, 1)]
+    buckets, evidence = _most_telling(distinct, np.array(texts_with, np.float32), embedded)
+
+    row, entries = np.full(BUCKETS, -1, np.int32), []
+    row[buckets] = np.arange(len(buckets))
+    for first, some in _slices(distinct):
+        subwords = Subwords.of(some)
+        item = row[subwords.bucket]
+        owner = subwords.word[item >= 0]
+        entries.append((first + owner, item[item >= 0], 1 / subwords.per_word[owner]))
+    words = _Bags(*map(np.concatenate, zip(*entries)), (len(distinct), len(buckets)))
+    telling = (np.bincount(words.bag, minlength=len(distinct)) > 0)[word]
     passages = _Bags(text[telling], word[telling], share[telling], (len(texts), len(distinct)))
-    return seen[best], evidence[best], words, passages
+    return buckets, evidence, words, passages
 
 
 def _word_shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
     """Each pair of text and word with the word's share of that text, and the distinct words."""
-    words = Words.of(texts)
-    pairs, times = np.unique(words.text.astype(np.int64) << 32 | words.word, return_counts=True)
-    text, word = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
-    lengths = np.maximum(np.bincount(text, times, len(texts)), FEWEST_WORDS)
-    return text, word, (times / lengths[text]).astype(np.float32), words.distinct
+    owners, spelled, shares = [], [], []
+    for first, some in _slices(texts):
+        words = Words.of(some)
+        pairs, times = np.unique(words.text.astype(np.int64) << 32 | words.word, return_counts=True)
+        text = (pairs >> 32).astype(np.int32)
+        owners.append(first + text)
+        spelled.append(pa.DictionaryArray.from_arrays(pairs.astype(np.int32), words.distinct))
+        shares.append(np.float32(times / np.maximum(np.bincount(words.text), FEWEST_WORDS)[text]))
+    word = pa.chunked_array(spelled).combine_chunks()
+    return np.concatenate(owners), word.indices.to_numpy(), np.concatenate(shares), word.dictionary
+
+
+def _most_telling(words: pa.Array, texts_with: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
+    """The buckets with the most evidence, and that evidence, from each word's texts per class."""
+    uses = np.zeros((2, BUCKETS), np.float32)
+    for first, some in _slices(words):
+        subwords = Subwords.of(some)
+        for totals, per_word in zip(uses, texts_with):
+            np.add.at(totals, subwords.bucket, per_word[first + subwords.word])
+    seen = np.flatnonzero(uses.any(axis=0))
+    evidence = _evidence(uses[:, seen])
+    best = np.argsort(-evidence, kind="stable")[:most]
+    return seen[best], evidence[best]
+
+
+def _slices(strings: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """One or more slices of about ``SLICE_BYTES``, each with the index of its first string."""
+    place = np.cumsum(pc.binary_length(strings).to_numpy()) // SLICE_BYTES
+    borders = [0, *(1 + np.flatnonzero(np.diff(place))).tolist(), len(strings)]
+    return ((first, strings[first:end]) for first, end in pairwise(borders))
 
 
 def _evidence(uses: np.ndarray, prior_uses: float = 4, doubt: float = 10) -> np.ndarray:
