@@ -1,8 +1,8 @@
-"""Column expressions that several corpus operators share."""
+"""Expressions and keys that several corpus operators share."""
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # In Java's patterns, white space is the space and U+0009 to U+000D.
@@ -32,6 +32,14 @@ def document_key(*also: str) -> Column:
     )
 
 
+def rows_for(docs: DataFrame, wanted: DataFrame, *also: str) -> DataFrame:
+    """Give each row of ``wanted`` the whole input ``row`` that has its ``document`` key."""
+    # With the very same type on both sides, one shuffle of the texts serves both steps.
+    key = document_key(*also).cast(wanted.schema["document"].dataType)
+    rows = docs.select(key.alias("document"), F.struct("*").alias("row"))
+    return rows.dropDuplicates(["document"]).join(wanted, "document")
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` worked out once, even if a lambda of the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

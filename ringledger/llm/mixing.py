@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringledger.llm.columns import WORD, count_matches, document_key, whole_text
+from ringledger.llm.columns import WORD, count_matches, document_key, rows_for, whole_text
 from ringledger.llm.offsets import hash_progress, with_offsets
 from ringledger.operators.joins import salted_join
 from ringledger.workspace import materialize
@@ -54,9 +54,7 @@ class Mix:
 
     def documents(self) -> DataFrame:
         """The mixed corpus in its order: the input's rows, each as often as it is used."""
-        rows = self.docs.select(document_key("source"), F.struct("*")).toDF("document", "row")
-        uses = self.schedule.select("document", "position")
-        mixed = rows.dropDuplicates(["document"]).join(uses, "document")
+        mixed = rows_for(self.docs, self.schedule.select("document", "position"), "source")
         return mixed.orderBy("position").select("row.*")
 
 

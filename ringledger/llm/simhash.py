@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 
 from ringledger.llm.batches import bound_batches
 from ringledger.llm.cells import join_in_cells, leaders
-from ringledger.llm.columns import document_key
+from ringledger.llm.columns import document_key, rows_for
 from ringledger.llm.pigeonhole import BITS, Partition, plan_partitions, unpack_bits
 from ringledger.operators.joins import salted_join
 from ringledger.workspace import materialize
@@ -67,9 +67,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of :func:`near_duplicate_groups`: one that names it."""
     classes = hamming_groups(_fingerprints(docs, shingle_words), max_distance)
-    staying = classes.where(F.col("first") == F.col("leader")).select("first")
-    rows = docs.select(document_key().alias("first"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["first"]).join(staying, "first").select("row.*")
+    staying = classes.where(F.col("first") == F.col("leader")).select("first").toDF("document")
+    return rows_for(docs, staying).select("row.*")
 
 
 def hamming_groups(prints: DataFrame, max_distance: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
