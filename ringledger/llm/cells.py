@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.operators.graphs import component_labels
-from ringledger.operators.joins import salted_join, with_group_aggregates
+from ringledger.operators.joins import salted_join
 from ringledger.workspace import materialize
 
 # Given a tile's members and visitors, yields the row numbers of linked ones, some at a time.
@@ -67,8 +67,8 @@ def leaders(classes: DataFrame, found: DataFrame) -> DataFrame:
     """For each linked ``node``, its ``leader``: the least ``first`` of the classes it reaches."""
     links = found.select(F.col("node").alias("source"), F.col("root").alias("target"))
     linked = materialize(component_labels(links).join(classes.select("node", "first"), "node"))
-    led = with_group_aggregates(linked, ["component"], leader=F.min("first"))
-    return led.select("node", "leader")
+    least = linked.groupBy("component").agg(F.min("first").alias("leader"))
+    return salted_join(linked, least, "component", "node").select("node", "leader")
 
 
 def _tiled(rows: DataFrame, block_rows: int) -> DataFrame:
