@@ -8,6 +8,7 @@ import json
 import re
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +25,7 @@ from ringledger.workspace import materialize
 
 COMMON_PRETOKENS = 2**18
 COMMON_BYTES = 64
+GRADES_PER_DOUBLING = 8
 
 
 @dataclass(frozen=True)
@@ -96,16 +98,15 @@ def count_tokens(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, and the ``n_bytes`` and ``n_tokens`` of its whole text.
 
-    The join of frequencies and piece counts has two parts. The ``common_pretokens`` most frequent
-    of at most ``COMMON_BYTES`` bytes, which would be its hot keys, are broadcast and joined where
-    the text is read. All others are joined by a shuffle, so the bound never changes a count.
+    The join of frequencies and piece counts has two parts. The most frequent pre-tokens, which
+    would be its hot keys, are broadcast and joined where the text is read: ``common_pretokens`` at
+    most. All others are joined by a shuffle, so the bound never changes a count.
 
     A special string in a text is one token. A null or empty text has no tokens, null and repeated
     ids keep their rows, and no rows give no rows.
     """
     pieces = materialize(piece_counts(docs, tokenizer))
-    short = pieces.where(F.octet_length("pretoken") <= COMMON_BYTES)
-    common = short.orderBy(F.desc("frequency")).limit(common_pretokens).drop("frequency").toArrow()
+    common = _most_frequent(pieces, common_pretokens)
     # Row numbers are stored before anything is joined on them, so a retry cannot change them.
     partly_counted = materialize(
         _count_common(docs, tokenizer, common).withColumn("row", F.monotonically_increasing_id())
@@ -122,6 +123,16 @@ def count_tokens(
     )
 
 
+def _most_frequent(pieces: DataFrame, most: int) -> pa.Table:
+    """Up to ``most`` short pre-tokens, cut off by a histogram so that no task has to sort them."""
+    short = pieces.where(F.octet_length("pretoken") <= COMMON_BYTES)
+    graded = short.withColumn("grade", F.floor(GRADES_PER_DOUBLING * F.log2("frequency")))
+    sizes = sorted(graded.groupBy("grade").count().collect(), reverse=True)
+    totals = accumulate(size for _, size in sizes)
+    fitting = [grade for (grade, _), total in zip(sizes, totals) if total <= most]
+    return graded.where(F.col("grade").isin(fitting)).select("pretoken", "pieces").toArrow()
+
+
 def _count_common(docs: DataFrame, tokenizer: ByteLevelTokenizer, common: pa.Table) -> DataFrame:
     """Each text's ``common_tokens``, and the frequencies of its ``rare`` pre-tokens as a map."""
     lookup = docs.sparkSession.sparkContext.broadcast(common.combine_chunks())
