@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ringledger.llm.batches import bound_batches
 from ringledger.llm.cells import join_in_cells, leaders
+from ringledger.llm.offsets import hash_progress
 from ringledger.operators.joins import salted_join
 from ringledger.workspace import materialize
 
@@ -55,8 +56,7 @@ def near_duplicate_vectors(
         .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    wanted = pivots or min(MOST_PIVOTS, 4 + math.isqrt(classes.count()) // 16)
-    routed = _routed(classes, choose_pivots(classes, wanted), math.sqrt(2 - 2 * min_cosine))
+    routed = _routed(classes, choose_pivots(classes, pivots), math.sqrt(2 - 2 * min_cosine))
     found = join_in_cells(routed, partial(_similar, min_cosine), block_rows)
 
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("others"))
@@ -70,10 +70,14 @@ def near_duplicate_vectors(
     )
 
 
-def choose_pivots(vectors: DataFrame, wanted: int) -> np.ndarray:
+def choose_pivots(vectors: DataFrame, wanted: int | None = None) -> np.ndarray:
     """Unit vectors that lie far apart, picked farthest first from a sample drawn by hash."""
-    drawn = vectors.select("embedding").orderBy(F.xxhash64("embedding"))
-    sample = drawn.limit(wanted * SAMPLE_PER_PIVOT).toArrow()["embedding"].combine_chunks()
+    count = vectors.count()
+    wanted = wanted or min(MOST_PIVOTS, 4 + math.isqrt(count) // 16)
+    size = wanted * SAMPLE_PER_PIVOT
+    drawn = vectors.select("embedding", F.xxhash64("embedding").alias("draw"))
+    likely = drawn.where(hash_progress("draw") * count < 2 * size)
+    sample = likely.orderBy("draw").limit(size).toArrow()["embedding"].combine_chunks()
     if not len(sample):
         return np.ones((1, 1))
     units = _unit(_matrix(sample))
@@ -114,8 +118,9 @@ def _routed(classes: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame:
     bound_batches(classes.sparkSession)
     routes = F.arrow_udf(route_batch, "struct<home: long, visits: array<long>>")
     stops = F.posexplode(F.array_prepend("route.visits", F.col("route.home")))
+    # Stored, so that a task which runs again cannot round a tie between pivots the other way.
     return (
-        classes.withColumn("route", routes("embedding"))
+        materialize(classes.withColumn("route", routes("embedding")))
         .select("*", stops.alias("stop", "pivot"))
         .select(
             (F.size("embedding").cast("long") * len(pivots) + F.col("pivot")).alias("cell"),
