@@ -78,11 +78,13 @@ def judge_urls(
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), HOST_AND_PATH, n) for n in (1, 2))
     parsed = pages.select("page_id", F.translate(host, ascii_uppercase, ascii_lowercase), path)
     # Addresses that differ only in digits or punctuation of the path are scored once.
-    address = F.struct("host", names_in("path").alias("path_names"))
+    path_names = names_in("path").alias("path_names")
+    address = _digest(F.concat_ws("/", "host", path_names))
     addressed = parsed.toDF("page_id", "host", "path").withColumn("address", address)
 
-    tokens = _tokens(addressed.select("address").distinct(), lexicon)
-    examples = _seed_labels(tokens, terms) if labels is None else labels
+    site = _digest(F.col("host")).alias("site")
+    tokens = _tokens(addressed.select("address", site, "host", path_names).distinct(), lexicon)
+    examples = _seed_labels(tokens, terms) if labels is None else labels.select(site, "blocked")
     for_host = _rules_by_host(addressed.select("host").distinct(), rules)
     scores = materialize(_log_odds(tokens, examples))
     scored = salted_join(addressed, scores, "address", "page_id", "left")
@@ -98,6 +100,11 @@ def judge_urls(
     )
 
 
+def _digest(text: Column) -> Column:
+    """A key of fixed size; a long address would otherwise be repeated beside each of its words."""
+    return F.unhex(F.sha2(text, 224))
+
+
 def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     """Each ``host`` with the ``rules`` for itself and its parents; the greater takes precedence."""
     name = F.concat("host", "path").alias("name")
@@ -114,24 +121,19 @@ def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _tokens(addresses: DataFrame, lexicon: Lexicon) -> DataFrame:
     """A row per word of each ``address``. A ``token`` is a word and the part it stands in."""
-    parts = F.create_map(
-        F.lit("host"), names_in("address.host"), F.lit("path"), "address.path_names"
-    )
-    names = materialize(
-        addresses.select("address", F.explode(parts).alias("part", "names")).select(
-            "address", "part", F.explode("names").alias("name")
-        )
-    )
+    parts = F.create_map(F.lit("host"), names_in("host"), F.lit("path"), "path_names")
+    per_part = addresses.select("address", "site", F.explode(parts).alias("part", "names"))
+    names = materialize(per_part.withColumn("name", F.explode("names")).drop("names"))
     return materialize(
         salted_join(names, materialize(segment(names, lexicon)), "name", "address")
         .withColumn("word", F.explode("words"))
-        .select("address", "address.host", F.struct("part", "word").alias("token"))
+        .select("address", "site", F.struct("part", "word").alias("token"))
     )
 
 
 def _seed_labels(tokens: DataFrame, terms: Sequence[str]) -> DataFrame:
     is_seed = (F.col("token.part") == "host") & F.col("token.word").isin(*terms)
-    return tokens.groupBy("host").agg(F.bool_or(is_seed).alias("blocked"))
+    return tokens.groupBy("site").agg(F.bool_or(is_seed).alias("blocked"))
 
 
 def _log_odds(tokens: DataFrame, labels: DataFrame) -> DataFrame:
@@ -139,15 +141,14 @@ def _log_odds(tokens: DataFrame, labels: DataFrame) -> DataFrame:
 
     A host is one example with each of its tokens once, so a huge site weighs no more than others.
     """
-    hosts = labels.groupBy("host").agg(F.bool_or("blocked").alias("blocked")).dropna()
-    examples = materialize(
-        salted_join(tokens.select("host", "token").distinct(), materialize(hosts), "host", "token")
-    )
+    sites = materialize(labels.dropna().groupBy("site").agg(F.bool_or("blocked").alias("blocked")))
+    uses = tokens.select("site", "token").distinct()
+    examples = materialize(salted_join(uses, sites, "site", "token"))
     blocked = F.col("blocked")
     counts = examples.groupBy("token").agg(
         F.count_if(blocked).alias("in_blocked"), F.count_if(~blocked).alias("in_allowed")
     )
-    sizes = examples.groupBy("blocked").agg(F.count_distinct("host"), F.count("*")).collect()
+    sizes = examples.groupBy("blocked").agg(F.count_distinct("site"), F.count("*")).collect()
     if len(sizes) < 2:
         return tokens.select("address", F.lit(None).cast("double").alias("log_odds")).distinct()
     (_, allowed_hosts, allowed_tokens), (_, blocked_hosts, blocked_tokens) = sorted(sizes)

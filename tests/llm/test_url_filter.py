@@ -88,7 +88,8 @@ def test_given_labels_teach_host_and_path_words(spark, lexicon):
 
 
 def test_repeated_rows_null_ids_long_urls_and_no_rows(spark, lexicon):
-    rows = [(1, "http://casino.example/")] * 2 + [(None, f"http://{'news' * 5000}.example/")]
+    very_long = f"http://{'news' * 50_000}.example{'/garden' * 100_000}"
+    rows = [(1, "http://casino.example/")] * 2 + [(None, very_long)]
     pages = frame(spark, "page_id long, url string", rows)
     verdicts = judge_urls(pages, lexicon, rule_table(spark, [])).select("page_id", "verdict")
     assert_rows(verdicts, [(1, "block"), (1, "block"), (None, "allow")])
