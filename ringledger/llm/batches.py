@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -34,3 +35,9 @@ def map_batches(
             yield pa.record_batch(list(columns_of(batch)), schema=arrow_schema)
 
     return rows.mapInArrow(convert, schema)
+
+
+def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of two arrays of indices in ascending order, and how often each occurs."""
+    pairs, times = np.unique(left.astype(np.int64) << 32 | right, return_counts=True)
+    return (pairs >> 32).astype(np.int32), pairs.astype(np.int32), times

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from ringledger.llm.batches import count_pairs
 from ringledger.llm.subwords import BUCKETS, Subwords, Words
 
 PASSAGE_WORDS = 256
@@ -149,8 +150,8 @@ def _features(
     for first, some in _slices(distinct):
         subwords = Subwords.of(some)
         item = row[subwords.bucket]
-        owner = subwords.word[item >= 0]
-        entries.append((first + owner, item[item >= 0], 1 / subwords.per_word[owner]))
+        owner, item, times = count_pairs(subwords.word[item >= 0], item[item >= 0])
+        entries.append((first + owner, item, times / subwords.per_word[owner]))
     words = _Bags(*map(np.concatenate, zip(*entries)), (len(distinct), len(buckets)))
     telling = (np.bincount(words.bag, minlength=len(distinct)) > 0)[word]
     passages = _Bags(text[telling], word[telling], share[telling], (len(texts), len(distinct)))
@@ -162,10 +163,9 @@ def _word_shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, p
     owners, spelled, shares = [], [], []
     for first, some in _slices(texts):
         words = Words.of(some)
-        pairs, times = np.unique(words.text.astype(np.int64) << 32 | words.word, return_counts=True)
-        text = (pairs >> 32).astype(np.int32)
+        text, word, times = count_pairs(words.text, words.word)
         owners.append(first + text)
-        spelled.append(pa.DictionaryArray.from_arrays(pairs.astype(np.int32), words.distinct))
+        spelled.append(pa.DictionaryArray.from_arrays(word, words.distinct))
         shares.append(np.float32(times / np.maximum(np.bincount(words.text), FEWEST_WORDS)[text]))
     word = pa.chunked_array(spelled).combine_chunks()
     return np.concatenate(owners), word.indices.to_numpy(), np.concatenate(shares), word.dictionary

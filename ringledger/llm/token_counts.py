@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ringledger.llm.batches import map_batches
+from ringledger.llm.batches import count_pairs, map_batches
 from ringledger.llm.columns import whole_text
 from ringledger.llm.pretokens import Pretokens
 from ringledger.workspace import materialize
@@ -140,8 +140,7 @@ def _count_common(docs: DataFrame, tokenizer: ByteLevelTokenizer, common: pa.Tab
     def count(batch: pa.RecordBatch) -> list:
         owners, pretokens, specials = tokenizer.split(batch["text"])
         distinct, known = pretokens.dictionary, lookup.value
-        pairs, times = np.unique(owners << 32 | pretokens.indices.to_numpy(), return_counts=True)
-        text, pretoken = pairs >> 32, pairs & 0xFFFFFFFF
+        text, pretoken, times = count_pairs(owners, pretokens.indices.to_numpy())
         found = known["pieces"].take(pc.index_in(distinct, known["pretoken"]))
         pieces = found.fill_null(0).to_numpy()[pretoken]
         tokens = np.bincount(text, times * pieces, len(batch)).astype(np.int64) + specials
