@@ -4,6 +4,9 @@ A cosine of at least ``c`` is a distance of at most ``r = sqrt(2 - 2c)`` between
 vector is a member of its nearest pivot's cell, and visits only those other cells in which the
 triangle inequality leaves room for a partner. Pivots decide how much work is saved, never what
 is found: clustered vectors stay at home, and evenly spread ones visit many cells.
+
+The vectors within ``r / 2`` of a pivot form a cell of their own, its *core*. They all link with
+each other, so a crowd of near copies is counted without comparing any of its pairs.
 """
 
 import math
@@ -56,8 +59,9 @@ def near_duplicate_vectors(
         .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    routed = _routed(classes, choose_pivots(classes, pivots), math.sqrt(2 - 2 * min_cosine))
-    found = join_in_cells(routed, partial(_similar, min_cosine), block_rows)
+    routed = _routed(classes, choose_pivots(classes, min_cosine, pivots), _distance(min_cosine))
+    compared = join_in_cells(_stops(routed), partial(_similar, min_cosine), block_rows)
+    found = compared.unionByName(_core_links(routed))
 
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("others"))
     per_class = classes.join(degrees.join(leaders(classes, found), "node"), "node", "left")
@@ -70,8 +74,8 @@ def near_duplicate_vectors(
     )
 
 
-def choose_pivots(vectors: DataFrame, wanted: int | None = None) -> np.ndarray:
-    """Unit vectors that lie far apart, picked farthest first from a sample drawn by hash."""
+def choose_pivots(vectors: DataFrame, min_cosine: float, wanted: int | None = None) -> np.ndarray:
+    """From a sample drawn by hash: the centres of its crowds, then the vectors farthest away."""
     count = vectors.count()
     wanted = wanted or min(MOST_PIVOTS, 4 + math.isqrt(count) // 16)
     size = wanted * SAMPLE_PER_PIVOT
@@ -82,57 +86,96 @@ def choose_pivots(vectors: DataFrame, wanted: int | None = None) -> np.ndarray:
         return np.ones((1, 1))
     units = _unit(_matrix(sample))
     chosen, closeness = [], np.full(len(units), -np.inf)
-    while len(chosen) < wanted and closeness.min() < 1 - DISTANCE_SLACK:
-        chosen.append(closeness.argmin())
-        closeness = np.maximum(closeness, units @ units[chosen[-1]])
-    return units[chosen]
+
+    def choose(pivot: np.ndarray) -> None:
+        chosen.append(pivot)
+        np.maximum(closeness, units @ pivot, out=closeness)
+
+    for index, unit in enumerate(units[: 2 * wanted]):
+        crowd = units[units @ unit >= max(min_cosine, 0)]
+        is_new = closeness[index] < min_cosine
+        if is_new and len(crowd) >= SAMPLE_PER_PIVOT and len(chosen) < wanted:
+            choose(_unit(crowd.sum(axis=0, keepdims=True))[0])
+    while len(chosen) < wanted and closeness.min() < min_cosine - COSINE_SLACK:
+        choose(units[closeness.argmin()])
+    return np.array(chosen)
 
 
 def route(embeddings: pa.Array, pivots: np.ndarray, radius: float) -> pa.StructArray:
-    """Each vector's ``home`` cell, and the cells that it ``visits``, its own among them.
+    """Each vector's ``home`` cell, and the cells that it ``visits``.
+
+    Pivot ``p`` has the cell ``2p``, and its core the cell ``2p + 1``. A partner with another pivot
+    is nearer to that one, so by the triangle inequality that pivot is at most two radii farther
+    away than the vector's own, and the plane halfway between both is within one radius. A partner
+    in a core puts its pivot within one and a half radii.
 
-    A partner in another cell is nearer to that cell's pivot, so by the triangle inequality that
-    pivot is at most two radii farther away than the vector's own, and the plane halfway between
-    both pivots is within one radius. Between two cells visits go one way only, by the parity of
-    their numbers, so that each pair meets once and all cells get equally many visitors.
+    Each pair must meet once. So core vectors visit only other cores, and between two cells of one
+    kind visits go one way, by the parity of their pivots, which gives all equally many visitors.
     """
     units = _unit(_matrix(embeddings))
     shared = min(units.shape[1], pivots.shape[1])
     cosines = units[:, :shared] @ pivots[:, :shared].T
-    home, best = cosines.argmax(axis=1), cosines.max(axis=1, keepdims=True)
-    reach = radius + DISTANCE_SLACK
-    near_pivot = _distance(cosines) - _distance(best) <= 2 * reach
-    near_border = best - cosines <= reach * _distance(pivots[home] @ pivots.T)
-    own, cell = home[:, None], np.arange(len(pivots))
-    outbound = (own == cell) | ((own + cell) % 2 == (own < cell))
-    vector, visited = np.nonzero(near_pivot & near_border & outbound)
-    visits = pa.ListArray.from_arrays(np.searchsorted(vector, np.arange(len(home) + 1)), visited)
-    return pa.StructArray.from_arrays([pa.array(home), visits], ["home", "visits"])
+    own, best = cosines.argmax(axis=1, keepdims=True), cosines.max(axis=1, keepdims=True)
+    distances, reach, other = _distance(cosines), radius + DISTANCE_SLACK, np.arange(len(pivots))
+    near_border = best - cosines <= reach * _distance(pivots[own[:, 0]] @ pivots.T)
+    possible = near_border & (distances - _distance(best) <= 2 * reach)
+    in_core = _distance(best) <= radius / 2 - DISTANCE_SLACK
+    outbound = (own != other) & ((own + other) % 2 == (own < other))
+
+    to_cell = possible & ~in_core & (outbound | (own == other))
+    to_core = possible & (distances <= 1.5 * reach) & (outbound | ~in_core)
+    vector, visited = np.nonzero(np.stack([to_cell, to_core], axis=2).reshape(len(units), -1))
+    visits = pa.ListArray.from_arrays(np.searchsorted(vector, np.arange(len(units) + 1)), visited)
+    return pa.StructArray.from_arrays([(2 * own + in_core)[:, 0], visits], ["home", "visits"])
 
 
 def _routed(classes: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame:
+    """Add each vector's ``home`` and ``visits``. Every length of vector has cells of its own.
+
+    The result is stored, so that a task which runs again cannot round a tie the other way.
+    """
+
     def route_batch(embeddings: pa.Array) -> pa.Array:
         stripes = (embeddings[at : at + STRIPE] for at in range(0, len(embeddings), STRIPE))
         return pa.concat_arrays([route(stripe, pivots, radius) for stripe in stripes])
 
     bound_batches(classes.sparkSession)
     routes = F.arrow_udf(route_batch, "struct<home: long, visits: array<long>>")
-    stops = F.posexplode(F.array_prepend("route.visits", F.col("route.home")))
-    # Stored, so that a task which runs again cannot round a tie between pivots the other way.
-    return (
-        materialize(classes.withColumn("route", routes("embedding")))
-        .select("*", stops.alias("stop", "pivot"))
-        .select(
-            (F.size("embedding").cast("long") * len(pivots) + F.col("pivot")).alias("cell"),
-            (F.col("stop") > 0).alias("visiting"),
-            (F.col("pivot") == F.col("route.home")).alias("at_home"),
+    first_cell = F.size("embedding").cast("long") * (2 * len(pivots))
+    return materialize(
+        classes.withColumn("route", routes("embedding")).select(
             "node",
             "copies",
             "embedding",
+            (first_cell + F.col("route.home")).alias("home"),
+            F.transform("route.visits", lambda cell: first_cell + cell).alias("visits"),
         )
     )
 
 
+def _stops(routed: DataFrame) -> DataFrame:
+    """Each vector once as a member of its home, and once for each of its visits."""
+    stops = F.posexplode(F.array_prepend("visits", F.col("home"))).alias("stop", "cell")
+    return routed.select("*", stops).select(
+        "cell",
+        (F.col("stop") > 0).alias("visiting"),
+        (F.col("cell") == F.col("home")).alias("at_home"),
+        "node",
+        "copies",
+        "embedding",
+    )
+
+
+def _core_links(routed: DataFrame) -> DataFrame:
+    """What comparing all pairs within each core would find, in the form that tiles report."""
+    members = routed.where(F.col("home") % 2 == 1).select("home", "node", "copies")
+    totals = F.min("node").alias("root"), F.sum("copies").alias("crowd")
+    cores = materialize(members.groupBy("home").agg(*totals))
+    return salted_join(members, cores, "home", "node").select(
+        "node", "root", (F.col("crowd") - F.col("copies")).alias("n_links")
+    )
+
+
 def _similar(
     min_cosine: float, members: pa.Table, visitors: pa.Table
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -173,5 +216,5 @@ def _cosine(left: np.ndarray, right: np.ndarray) -> float:
     return math.fsum(left * right) / math.sqrt(math.fsum(left**2) * math.fsum(right**2))
 
 
-def _distance(cosines: np.ndarray) -> np.ndarray:
+def _distance(cosines: np.ndarray | float) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosines, 0))

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ringledger.llm import queries
 from ringledger.llm.embedding_dedup import near_duplicate_vectors, route
@@ -28,7 +29,7 @@ def test_the_report_equals_comparing_all_pairs(spark, data_dir):
 
 @pytest.mark.parametrize(
     ("dimensions", "min_cosine", "pivots", "block_rows"),
-    [(3, 0.995, 40, 4096), (8, 0.9, 12, 50), (2, 0.9999, 1, 300)],
+    [(3, 0.995, 40, 4096), (8, 0.9, 12, 50), (2, 0.9999, 1, 300), (3, 0.5, 20, 200)],
 )
 def test_no_link_is_lost_or_doubled_at_borders_or_in_a_crowd(
     spark, dimensions, min_cosine, pivots, block_rows
@@ -44,9 +45,20 @@ def test_no_link_is_lost_or_doubled_at_borders_or_in_a_crowd(
 
 
 def test_only_vectors_near_a_border_are_replicated():
-    inside, at_the_border = [1.0, 0.05, 0.0], [1.0, 0.95, 0.0]
-    routes = route(pa.array([inside, at_the_border]), np.eye(3), radius=0.3).to_pylist()
-    assert routes == [{"home": 0, "visits": [0]}, {"home": 0, "visits": [0, 1]}]
+    vectors = [[1.0, sideways, 0.0] for sideways in (0.05, 0.3, 0.55, 0.95)]
+    routes = route(pa.array(vectors), np.eye(3), radius=0.25).to_pylist()
+    in_core, near_core, inside, at_the_border = (tuple(own.values()) for own in routes)
+    assert (in_core, near_core) == ((1, []), (0, [0, 1]))
+    assert (inside, at_the_border) == ((0, [0]), (0, [0, 2]))
+
+
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark):
+    size, number = 150_000, F.col("id")
+    noise = [F.hash(number, F.lit(axis)) / 2**37 for axis in range(7)]
+    vector = F.array(F.when(number < size, 1.0).otherwise(-1.0), *noise)
+    rows = spark.range(size + 1).select(number.alias("vec_id"), vector.alias("embedding"))
+    groups = near_duplicate_vectors(rows).groupBy("component_id", "n_links").count()
+    assert_rows(groups, [(0, size - 1, size), (size, 0, 1)])
 
 
 def test_odd_vectors(spark, no_broadcast):
