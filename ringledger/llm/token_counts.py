@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 from ringledger.llm.batches import count_pairs, map_batches
 from ringledger.llm.columns import whole_text
 from ringledger.llm.pretokens import Pretokens
+from ringledger.operators.joins import salted_join
 from ringledger.workspace import materialize
 
 COMMON_PRETOKENS = 2**18
@@ -111,9 +112,9 @@ def count_tokens(
     partly_counted = materialize(
         _count_common(docs, tokenizer, common).withColumn("row", F.monotonically_increasing_id())
     )
+    frequencies = partly_counted.select("row", F.explode("rare").alias("pretoken", "times"))
     rare = (
-        partly_counted.select("row", F.explode("rare").alias("pretoken", "times"))
-        .join(pieces, "pretoken")
+        salted_join(frequencies, pieces, "pretoken", "row")
         .groupBy("row")
         .agg(F.sum(F.col("times") * F.col("pieces")).alias("rare_tokens"))
     )

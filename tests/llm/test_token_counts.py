@@ -26,6 +26,12 @@ def test_counts_equal_the_librarys_however_the_join_is_split(
     assert_rows(count_tokens(awkward, tokenizer, common), expected)
 
 
+def test_a_frequent_pretoken_too_long_to_broadcast_counts(spark, tokenizer, counted, no_broadcast):
+    rows = [(n, f"{'-' * 80}\n{n}") for n in range(300)]
+    expected = [(n, *counted(text)) for n, text in rows]
+    assert_rows(count_tokens(documents(spark, rows), tokenizer), expected)
+
+
 def test_each_distinct_pretoken_is_counted_once(spark, tokenizer):
     docs = documents(spark, [(1, "the cat the cat"), (2, " cat<|endoftext|>zqxj")])
     expected = [("the", 1, 1), (" the", 1, 1), (" cat", 3, 1), ("zqxj", 1, 4)]
