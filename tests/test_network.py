@@ -4,13 +4,15 @@ import re
 from collections import Counter, defaultdict
 from itertools import pairwise
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
 from ringledger.operators import graphs
+from ringledger.operators.joins import SALT
 from ringledger.plans import network
 from tests.odd_tables import odd_tables
-from tests.support import assert_rows, frame, numbered, run_sql, write_tables
+from tests.support import assert_rows, frame, numbered, recorded_writes, run_sql, write_tables
 
 
 class Network:
@@ -100,9 +102,17 @@ def test_influence(spark, known):
 
 
 def test_a_long_chain_takes_few_iterations(spark, monkeypatch):
-    steps, large_star = [], graphs._large_star
-    monkeypatch.setattr(graphs, "_large_star", lambda edges: steps.append(1) or large_star(edges))
+    large_star = Mock(wraps=graphs._large_star)
+    monkeypatch.setattr(graphs, "_large_star", large_star)
     chain = Random(1).sample(range(300), 300)
     links = frame(spark, "source int, target int", [*pairwise(chain), (chain[1], chain[0])])
     assert_rows(graphs.connected_components(links), [(node, 0, 300) for node in chain])
-    assert len(steps) <= 10
+    assert large_star.call_count <= 10
+
+
+def test_the_edges_of_a_hub_are_split_without_a_sketching_pass(spark, no_broadcast, monkeypatch):
+    monkeypatch.delattr("ringledger.operators.joins.heavy_hitters")
+    links = spark.range(2000).selectExpr("id AS source", "1000L AS target")
+    with recorded_writes() as plans:
+        assert_rows(graphs.component_labels(links), [(node, 0) for node in range(2000)])
+    assert any(SALT in plan for plan in plans)
