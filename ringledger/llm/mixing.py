@@ -9,14 +9,17 @@ proportions. The mix ends where the budget is spent. Planning moves sizes, never
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.llm.columns import WORD, count_matches, document_key, rows_for, whole_text
-from ringledger.llm.offsets import hash_progress, with_offsets
+from ringledger.llm.offsets import hash_progress, with_offsets, with_sorted_offsets
 from ringledger.operators.joins import salted_join
 from ringledger.workspace import materialize
 
+# Decimals add up to the same total in any order, so reruns give the very same targets.
+WEIGHT_TYPE = "decimal(38, 18)"
+
 
 def weights_by_name(weights: Mapping[str, float], others: float = 0) -> Column:
     """The given weight for each named source, and ``others`` for the rest and for null."""
@@ -27,8 +30,7 @@ def weights_by_name(weights: Mapping[str, float], others: float = 0) -> Column:
 
 def weights_in_turn(weights: Sequence[float]) -> Column:
     """The weights dealt out again and again over the sources in code point order, null last."""
-    rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.lit([float(weight) for weight in weights])[rank % len(weights)]
+    return F.lit([float(weight) for weight in weights])[F.col("source_rank") % len(weights)]
 
 
 @dataclass(frozen=True)
@@ -63,8 +65,9 @@ def plan_mix(
 ) -> Mix:
     """Plan a mix of ``(doc_id, text, source)`` that has ``budget_share`` times its words.
 
-    Sources share the budget by ``weight``, an expression of ``source`` and ``source_size``. No
-    target exceeds ``epochs`` times its source; the excess goes to the others by weight. Documents
+    Sources, of which there may be any number, share the budget by ``weight``: an expression of
+    ``source``, ``source_size`` and ``source_rank``, which counts them in code point order from 0.
+    No target exceeds ``epochs`` times its source; the others share the excess by weight. Documents
     are taken whole, and none again before all of its source were. The same seed gives the same mix.
 
     Null is a source like any other. Sources without a positive weight and documents without words,
@@ -81,8 +84,9 @@ def plan_mix(
             count_matches(whole_text(), WORD).alias("size"),
         )
     )
-    budget = budget_share * sized.agg(F.zeroifnull(F.sum("size"))).first()[0]
-    targets = materialize(_targets(sized, weight, budget, epochs))
+    sources = materialize(_weighed_sources(sized, weight))
+    budget = budget_share * sources.agg(F.zeroifnull(F.sum("source_size"))).first()[0]
+    targets = _with_targets(sources, budget, epochs)
     queued = materialize(_finish_times(sized, targets, epochs, seed))
     # Words finish evenly up to the time 1 and ever more thinly after it.
     merged = with_offsets(
@@ -96,29 +100,34 @@ def plan_mix(
     return Mix(docs, sized, targets, merged.where(F.col("spent") + F.col("size") <= budget))
 
 
-def _targets(sized: DataFrame, weight: Column, budget: float, epochs: int) -> DataFrame:
-    """Water-filling on one row per source.
-
-    Sources fill up in the order of room per weight. Each in turn proposes the level that would
-    hold if all before it were full, and the highest proposal is the true level.
-    """
+def _weighed_sources(sized: DataFrame, weight: Column) -> DataFrame:
     sources = (
         sized.groupBy("queue")
         .agg(F.sum("size").alias("source_size"))
         .withColumn("source", F.col("queue.source"))
-        .withColumn("weight", F.greatest(weight, F.lit(0.0)))
-    )
-    room, own = epochs * F.col("source_size"), F.col("weight")
-    order = [F.try_divide(room, own), F.col("queue")]
-    filled = F.when(own > 0, room).otherwise(0)
-    left = budget - (F.sum(filled).over(Window.orderBy(*order)) - filled)
-    sharing = F.sum(own).over(Window.orderBy(*(key.desc() for key in order)))
-    level = F.max("proposal").over(Window.partitionBy())
-    return (
-        sources.withColumn("proposal", F.try_divide(left, sharing))
-        .withColumn("target", F.least(room, own * F.zeroifnull(level)))
-        .drop("proposal")
     )
+    ranked = with_sorted_offsets(sources, F.asc_nulls_last("source"), source_rank=F.lit(1))
+    return ranked.withColumn("weight", F.greatest(weight, F.lit(0.0)).cast(WEIGHT_TYPE))
+
+
+def _with_targets(sources: DataFrame, budget: float, epochs: int) -> DataFrame:
+    """Water-filling: what the full sources leave of the budget is shared again until none fills.
+
+    Each pass is one aggregate and a step of Newton's method for the ``level``, the words per unit
+    of weight, so a few passes do for millions of sources.
+    """
+    room, weight = epochs * F.col("source_size"), F.col("weight")
+    level, open_before = 0.0, None
+    while True:
+        fits = weight * level < room
+        spent, open_weight = (
+            sources.where(weight > 0)
+            .agg(F.zeroifnull(F.sum(F.when(~fits, room))), F.sum(F.when(fits, weight)))
+            .first()
+        )
+        if open_weight in (None, open_before):
+            return sources.withColumn("target", F.least(room, weight * level))
+        level, open_before = max(level, (budget - spent) / float(open_weight)), open_weight
 
 
 def _finish_times(sized: DataFrame, targets: DataFrame, epochs: int, seed: int) -> DataFrame:

@@ -5,7 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ringledger.workspace import materialize
+
 RANGES_PER_PARTITION = 4
+# A monotonically increasing id holds its partition above this many bits of row number.
+ROW_NUMBER_BITS = 33
 
 
 def hash_progress(hashed: str) -> Column:
@@ -41,3 +45,13 @@ def with_offsets(
     return linked.withColumns(
         {name: F.col("_start")[name] + before(a, ["_range"], order) for name, a in amounts.items()}
     ).drop("_range", "_start")
+
+
+def with_sorted_offsets(rows: DataFrame, order: Column, **amounts: Column) -> DataFrame:
+    """As :func:`with_offsets`, along an order without ties that no number tracks, such as a name.
+
+    Spark samples the range borders here, so the sorted rows are stored before they are linked.
+    """
+    placed = materialize(rows.orderBy(order).withColumn("_place", F.monotonically_increasing_id()))
+    partition = F.shiftright("_place", ROW_NUMBER_BITS)
+    return with_offsets(placed, [], ["_place"], partition, **amounts).drop("_place")

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pytest
@@ -5,7 +6,7 @@ import pytest
 from ringledger.llm import queries
 from ringledger.llm.mixing import plan_mix, weights_by_name, weights_in_turn
 from tests.llm.corpus import documents, words_of
-from tests.support import assert_rows, column
+from tests.support import assert_rows, column, recorded_writes
 
 
 def reshared(sizes, budget):
@@ -57,6 +58,15 @@ def test_sources_weigh_in_code_point_order_with_null_last(spark, no_broadcast):
     assert_follows_targets(mix.per_document().collect())
 
 
+def test_no_task_has_to_sort_all_of_very_many_sources(spark, no_broadcast):
+    rows = [(n, "w " * (1 + n % 40), f"{n * 7919 % 30_011:0>200}") for n in range(30_000)]
+    with recorded_writes() as plans:
+        mix = plan_mix(documents(spark, rows), weights_in_turn([5, 2, 1]), 1.5, epochs=2)
+    assert_follows_targets(mix.per_document().collect())
+    first_keys = re.findall(r"windowspecdefinition\(([a-zA-Z_]+)", "".join(plans))
+    assert first_keys and all(key.startswith("_") for key in first_keys)
+
+
 def test_every_stretch_of_the_mix_has_the_target_proportions(three_sources):
     mix = plan_mix(three_sources, weights_by_name({"web": 1, "books": 3}), budget_share=0.4)
     mixed = mix.documents().collect()
@@ -91,6 +101,11 @@ def test_a_budget_beyond_the_corpus_takes_each_awkward_row_once_per_epoch(awkwar
     assert_rows(mix.documents(), 2 * [row for row in awkward.collect() if words_of(row.text)])
 
 
+def test_without_any_weight_nothing_is_taken(three_sources):
+    mix = plan_mix(three_sources, weights_by_name({"web": -1}))
+    assert_rows(mix.per_document().select("target", "taken").distinct(), [(0.0, 0)])
+
+
 def test_no_documents_give_an_empty_mix(no_documents):
     mix = plan_mix(no_documents, weights_in_turn([1]))
     assert mix.per_document().collect() == mix.documents().collect() == []
