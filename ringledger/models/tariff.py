@@ -3,7 +3,8 @@
 A call costs ``(fee + rate × minutes) × plan factor × hour factor``. The fee and rate belong to
 its product, that is its call type and service. An unseen product takes those of its call type, or
 else of all calls; an unseen plan or hour has the factor one. A call without a usable duration is
-priced like the others of its product that had none.
+priced like the others of its product that had none. Where the priced calls show that billing stops
+after some hours, as for a line left open, that point is learned too; otherwise all minutes count.
 """
 
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.times import moment
 from ringledger.operators.joins import join_with_nulls, salted_join
+from ringledger.session import run_together
 from ringledger.workspace import materialize
 
 PRODUCT = ["call_type", "service_type"]
@@ -24,6 +26,11 @@ PRIOR_CALLS = 20
 # A product counts as priced by time only if minutes explain this share of its costs' variance.
 # A chance slope among messages would otherwise explode on one with an absurd duration.
 LEAST_EXPLAINED = 0.1
+# The points at which billing might stop: from an hour on, this many for each doubling of time.
+EARLIEST_STOP_MINUTES = 60
+STOPS_PER_DOUBLING = 4
+# A stop must remove this much relative error: that of one call billed a third of its line's price.
+LEAST_GAIN = 0.5
 
 
 def describe_calls(calls: DataFrame, customers: DataFrame) -> DataFrame:
@@ -45,17 +52,21 @@ class Tariff:
     """``lines`` holds fees and rates at three levels of ``detail``; ``factors`` the modifiers'.
 
     Both are written tables, so Spark knows their true size when it decides on a broadcast.
+    ``billing_stop`` is in minutes, and ``None`` if billing goes on however long a call lasts.
     """
 
     lines: DataFrame
     factors: DataFrame
+    billing_stop: float | None
 
     @classmethod
     def learn(cls, priced: DataFrame) -> Self:
         """Fit by weighted least squares, from sums that one pass over the calls collects."""
         cells = materialize(_weighted_sums(priced))
         lines = materialize(_fit_lines(cells))
-        return cls(lines, materialize(_fit_factors(_with_line(cells, lines))))
+        lined = _with_line(cells, lines)
+        fits = (lambda: materialize(_fit_factors(lined)), lambda: _fit_billing_stop(lined))
+        return cls(lines, *run_together(priced.sparkSession, fits))
 
     def price(self, calls: DataFrame) -> DataFrame:
         """Add ``predicted_cost``, which is never null or negative, to a stored table of calls.
@@ -71,7 +82,9 @@ class Tariff:
         # In a struct, a null matches a null.
         offer = F.struct(*PRODUCT, *MODIFIERS).alias("offer")
         price_list = materialize(offers.select(offer, "line.*", factor.alias("factor")))
-        cost = F.coalesce(F.col("fee") + F.col("rate") * F.col("minutes"), "untimed_price")
+        minutes = F.col("minutes")
+        billed = F.when(minutes > self.billing_stop, self.billing_stop).otherwise(minutes)
+        cost = F.coalesce(F.col("fee") + F.col("rate") * billed, "untimed_price")
         predicted = F.greatest(cost * F.col("factor"), F.lit(0.0)).alias("predicted_cost")
         priced = salted_join(calls.select("*", offer), price_list, "offer", "cdr_id", "left")
         return priced.select(*calls.columns, predicted)
@@ -94,13 +107,16 @@ def _weighted_sums(priced: DataFrame) -> DataFrame:
     """Per product, plan and hour, the sums that a regression of cost (y) on minutes (x) needs.
 
     Errors grow with the price, so a call's weight (w) falls with its length. That also keeps a
-    few absurd durations from bending a line. Calls without minutes have sums of their own.
+    few absurd durations from bending a line. Calls without minutes have sums of their own, and so
+    have long calls, by the ``last_stop`` that they pass.
     """
     x, y = F.col("minutes"), F.col("cost").cast("double")
     w = 1 / ((1 + x) * (1 + x))
     terms = {"w": w, "wx": w * x, "wy": w * y, "wxx": w * x * x, "wxy": w * x * y, "wyy": w * y * y}
     terms |= {"untimed": F.when(x.isNull(), 1), "untimed_y": F.when(x.isNull(), y)}
-    return priced.groupBy(*PRODUCT, *MODIFIERS).agg(
+    doublings = F.when(x > EARLIEST_STOP_MINUTES, F.log2(x / EARLIEST_STOP_MINUTES))
+    last_stop = F.floor(STOPS_PER_DOUBLING * doublings).alias("last_stop")
+    return priced.groupBy(*PRODUCT, *MODIFIERS, last_stop).agg(
         F.count(x).alias("calls"),
         *(F.zeroifnull(F.sum(term)).alias(name) for name, term in terms.items()),
     )
@@ -141,6 +157,27 @@ def _fit_factors(cells: DataFrame) -> DataFrame:
     )
 
 
+def _fit_billing_stop(cells: DataFrame) -> float | None:
+    """The stop that best explains the calls beyond it, if any clearly does.
+
+    Errors are relative and at most 1, so no single call can outweigh many that were billed in full.
+    """
+    cost, stop = F.try_divide("wy", "w"), F.col("stop")
+
+    def error(minutes: Column) -> Column:
+        price = F.greatest(F.col("line.fee") + F.col("line.rate") * minutes, F.lit(0.0))
+        return F.try_divide(F.abs(price - cost), price + cost)
+
+    gain = F.sum(F.col("calls") * (error(F.try_divide("wx", "w")) - error(stop)))
+    gains = (
+        cells.withColumn("passed", F.explode(F.sequence(F.lit(0), "last_stop")))
+        .withColumn("stop", EARLIEST_STOP_MINUTES * 2 ** (F.col("passed") / STOPS_PER_DOUBLING))
+        .groupBy(stop)
+        .agg(gain.alias("gain"))
+    )
+    return gains.where(F.col("gain") >= LEAST_GAIN).agg(F.max_by(stop, "gain")).first()[0]
+
+
 def _with_line(offers: DataFrame, lines: DataFrame) -> DataFrame:
     """Add the most detailed ``line`` to each combination of product, plan and hour."""
     found = offers.withColumn("line", lines.where(F.col("detail") == 0).select("line").scalar())
