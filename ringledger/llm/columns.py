@@ -40,6 +40,14 @@ def rows_for(docs: DataFrame, wanted: DataFrame, *also: str) -> DataFrame:
     return rows.dropDuplicates(["document"]).join(wanted, "document")
 
 
+def rewritten_row(docs: DataFrame, length_column: str) -> Column:
+    """A ``row`` of ``docs`` with the ``text`` beside it, and any ``length_column`` to match."""
+    row = F.col("row").withField("text", F.col("text"))
+    if length_column not in docs.columns:
+        return row
+    return row.withField(length_column, F.length("text").cast(docs.schema[length_column].dataType))
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` worked out once, even if a lambda of the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.llm.bootstrap import Caution, Learned, bootstrap, patterns_around
-from ringledger.llm.columns import bind, document_key, scan, whole_text
+from ringledger.llm.columns import bind, document_key, rewritten_row, scan, whole_text
 from ringledger.llm.pii_formats import FORMATS, Format
 from ringledger.llm.spans import narrowed, replace_spans
 from ringledger.operators.joins import salted_join
@@ -66,10 +66,7 @@ class PersonalData:
         rows = self.docs.where(suspect).select(
             document_key().alias("document"), F.struct("*").alias("row")
         )
-        changed = F.col("row").withField("text", F.col("text"))
-        if length_column in self.docs.columns:
-            length = F.length("text").cast(self.docs.schema[length_column].dataType)
-            changed = changed.withField(length_column, length)
+        changed = rewritten_row(self.docs, length_column)
         examined = (
             self._with_learned(rows)
             .withColumn("text", bind(F.make_valid_utf8("row.text"), redact))

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.llm.columns import WORD, all_matches, bind, count_matches, whole_text
+from ringledger.llm.columns import WORD, all_matches, bind, count_matches, rewritten_row, whole_text
 
 SYMBOL = r"[#*$%&|<>]"
 # The end of a sentence or of a lead-in, with any closing quotes and brackets.
@@ -81,13 +81,18 @@ def clean_lines(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     return _assessed(docs.select("doc_id", whole_text().alias("text")), "doc_id", limits)
 
 
-def keep_clean(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """The rows that :func:`clean_lines` keeps, with their cleaned ``text``."""
+def keep_clean(
+    docs: DataFrame, limits: Limits = Limits(), length_column: str = "n_chars"
+) -> DataFrame:
+    """The rows that :func:`clean_lines` keeps, with their cleaned ``text``.
+
+    The ``length_column``, if there is one, is counted again.
+    """
     rows = docs.select(F.struct("*").alias("row"), whole_text().alias("text"))
     # A filter would be pushed below the rules and evaluate them a second time.
     if_kept = F.explode(F.when(F.col("kept"), F.array("clean_text"))).alias("text")
     kept = _assessed(rows, "row", limits).select("row", if_kept)
-    return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    return kept.select(rewritten_row(docs, length_column).alias("row")).select("row.*")
 
 
 def failed_rule(line: Column, n_words: Column, limits: Limits = Limits()) -> Column:

@@ -66,6 +66,11 @@ def test_a_document_exactly_at_the_limit_is_kept(spark):
     assert column(keep_clean(docs, Limits(fewest_words=2)), "doc_id") == [1]
 
 
+def test_a_cleaned_text_is_measured_again(spark):
+    docs = documents(spark, [(1, "abcdef.\nxyz")]).selectExpr("*", "length(text) AS n_chars")
+    assert_rows(keep_clean(docs, Limits(fewest_words=2)), [(1, "abcdef.", "web", 7)])
+
+
 def test_other_columns_pass_through(awkward, no_documents):
     assert_rows(keep_clean(awkward), awkward.where("doc_id = 10").collect())
     assert keep_clean(no_documents).collect() == clean_lines(no_documents).collect() == []
