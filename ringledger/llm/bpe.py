@@ -7,6 +7,7 @@ by different tasks. A text that fits one chunk has no seams and is never shuffle
 """
 
 import base64
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from ringledger.llm.batches import map_batches
-from ringledger.llm.columns import document_key, whole_text
+from ringledger.llm.columns import whole_text
 from ringledger.llm.pretokens import CUT_REACH, Pretokens
 
 CHUNK_CHARS = 32_768
@@ -70,15 +71,17 @@ def encode(
     vocabulary: Vocabulary,
     chunk_chars: int = CHUNK_CHARS,
     overlap_chars: int = OVERLAP_CHARS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per input row: ``doc_id`` and the ``token_ids`` of its whole text.
+    """One row per input row: ``doc_id``, the columns to ``carry``, and its text's ``token_ids``.
 
-    The ids do not depend on the sizes of chunk and overlap. There are no special tokens. A null
-    or empty text has no ids, null and repeated ids keep their rows, and no rows give no rows.
+    The ids cover the whole text, without special tokens, and do not depend on the sizes of chunk
+    and overlap. A null or empty text has no ids, null and repeated ids keep their rows, and no rows
+    give no rows. Rows come in any order.
     """
     if not CUT_REACH < overlap_chars <= chunk_chars:
         raise ValueError(f"The overlap must exceed {CUT_REACH} characters and fit in a chunk")
-    texts = docs.select("doc_id", whole_text().alias("text"))
+    texts = docs.select(F.struct("doc_id", *carry).alias("row"), whole_text().alias("text"))
     fits = F.length("text") <= chunk_chars
 
     chunks = _overlapping_chunks(texts.where(~fits), chunk_chars, overlap_chars)
@@ -87,10 +90,10 @@ def encode(
         _encode_text_column(segments, vocabulary)
         .groupBy("document", "copies")
         .agg(F.flatten(_in_order("segment", "token_ids")).alias("token_ids"))
-        .select("document.doc_id", "token_ids", F.explode(F.sequence(F.lit(1), "copies")))
+        .select("document.row", "token_ids", F.explode(F.sequence(F.lit(1), "copies")))
     )
     whole = _encode_text_column(texts.where(fits), vocabulary)
-    return whole.union(reassembled.select(whole.columns))
+    return whole.union(reassembled.select(whole.columns)).select("row.*", "token_ids")
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -116,7 +119,7 @@ def _overlapping_chunks(texts: DataFrame, size: int, overlap: int) -> DataFrame:
     with_lookahead = F.lit(f"(?s)(?=(.{{1,{size + overlap}}}+)).{{1,{size}}}+")
     chunks = F.posexplode(F.regexp_extract_all("text", with_lookahead, 1))
     return (
-        texts.select(document_key().alias("document"), "text")
+        texts.select(F.struct("row", F.xxhash64("text")).alias("document"), "text")
         .select("document", chunks.alias("index", "chunk"))
         .groupBy("document", "index", "chunk")
         .agg(F.count("*").alias("copies"))

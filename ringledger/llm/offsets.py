@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ringledger.operators.joins import salted_join
 from ringledger.workspace import materialize
 
 RANGES_PER_PARTITION = 4
@@ -55,3 +57,26 @@ def with_sorted_offsets(rows: DataFrame, order: Column, **amounts: Column) -> Da
     placed = materialize(rows.orderBy(order).withColumn("_place", F.monotonically_increasing_id()))
     partition = F.shiftright("_place", ROW_NUMBER_BITS)
     return with_offsets(placed, [], ["_place"], partition, **amounts).drop("_place")
+
+
+def with_positions(rows: DataFrame) -> DataFrame:
+    """Add or replace each row's ``position``, from 0, in the order that its table was written in.
+
+    Spark reads files in any order, so that order is restored from their names. Only a number per
+    file is gathered for it. Rows that do not come straight from Parquet files are stored first.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+        located = rows.select(F.struct("*"), origin["file_path"], origin["row_index"])
+    except AnalysisException:
+        return with_positions(materialize(rows))
+    located = located.toDF("row", "path", "index").withColumn("file", F.xxhash64("path"))
+    files = located.groupBy("path", "file").agg((F.max("index") + 1).alias("rows"))
+    # From the 100,000th on, files have longer names.
+    starts = with_sorted_offsets(files, F.struct(F.length("path"), "path"), start=F.col("rows"))
+    position = F.col("start") + F.col("index")
+    return (
+        salted_join(located, materialize(starts.select("file", "start")), "file", "index")
+        .select(F.col("row").withField("position", position).alias("row"))
+        .select("row.*")
+    )

@@ -61,6 +61,12 @@ def test_seams_anywhere_leave_the_ids_unchanged(spark, vocabulary, library, chun
     assert_rows(encoded, [(n, library.encode_ordinary(text)) for n, text in rows])
 
 
+def test_carried_columns_stay_with_short_and_chunked_texts(spark, vocabulary, library):
+    rows = [(1, text, source) for text in ("short", "long " * 20) for source in ("a", "a", None)]
+    encoded = bpe.encode(documents(spark, rows), vocabulary, 32, 12, carry=["source"])
+    assert_rows(encoded, [(n, source, library.encode_ordinary(text)) for n, text, source in rows])
+
+
 def test_decoding_restores_the_bytes(awkward, awkward_rows, vocabulary):
     decoded = bpe.encode(awkward, vocabulary).select("doc_id", bpe.decode("token_ids", vocabulary))
     assert_rows(decoded, [(doc_id, (text or "").encode()) for doc_id, text in awkward_rows])
