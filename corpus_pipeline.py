@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. Its
 result is written as Parquet to the session's shared folder and read again by the next stage, so a
 lost executor never sends the work back further than one stage.
+
+Every stage reads whole texts, however long, and gives no rows for no rows. All but the last pass
+further columns through, whatever their names and nulls.
 """
 
 import argparse
@@ -11,8 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringledger.functions.object_keys import SUCCESS_MARKER
 from ringledger.llm import bpe, pii, recipe, simhash, toxicity
+from ringledger.llm.offsets import with_positions
 from ringledger.session import job_session
 from ringledger.sources.storage import Folder
 from ringledger.sources.tables import read_table
@@ -20,29 +23,47 @@ from ringledger.workspace import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a model of the folder's labels does not find toxic."""
+    """The documents that a model of the folder's labels does not find toxic.
+
+    Only the text counts, so repeated rows stay or go together. A null or empty text scores as one
+    with no telling word. Without labelled documents of both kinds, all stay.
+    """
     return toxicity.drop_toxic(docs, recipe.toxicity_model(spark, docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near copies; texts without words form one group."""
+    """The first document of each group of near copies: that with the least id, null last.
+
+    Null, empty and blank texts form one group. Of repeated rows, one stays.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, with tags in place of personal data and ``n_chars`` counted again."""
+    """Every document, with tags in place of personal data and ``n_chars`` counted again.
+
+    Rows without any, null and empty texts among them, stay as they are; repeated rows all stay.
+    """
     return pii.find_personal_data(docs).redacted()
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order, each as often as the mix takes it; empty ones never."""
+    """The documents in training order, each as often as the mix takes it.
+
+    Null and empty texts are never taken, and null is a source like any other. Repeated rows queue
+    separately, and ties go by ``doc_id``.
+    """
     return recipe.source_mix(docs).documents()
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For each row: ``doc_id``, ``token_ids``, ``n_tokens`` and the digest of the decoded ids."""
+    """For each row: ``doc_id, position, token_ids, n_tokens`` and the digest of the decoded ids.
+
+    ``position`` is the row's place in the training order, from 0, and tells repeated rows apart. A
+    null or empty text has no ids.
+    """
     vocabulary = recipe.vocabulary()
-    return bpe.encode(docs, vocabulary).withColumns(
+    return bpe.encode(with_positions(docs), vocabulary, carry=["position"]).withColumns(
         {
             "n_tokens": F.size("token_ids").cast("long"),
             "decoded_sha256": F.sha2(bpe.decode("token_ids", vocabulary), 256),
