@@ -60,6 +60,11 @@ def test_documents_appear_as_often_as_the_mix_takes_them(after):
     assert set(uses.values()) == {1, 2}
 
 
+def test_encoded_rows_keep_their_place_in_the_mix(after):
+    planned = recipe.source_mix(after["pii"]).schedule.select("document.doc_id", "position")
+    assert_rows(after["bpe"].select("doc_id", "position"), planned.collect())
+
+
 def test_a_whole_run_gives_the_ids_of_the_mixed_texts(spark, data_dir, after):
     texts = [(row.doc_id, row.text.encode()) for row in after["mixing"].collect()]
     decoded = bpe.decode("token_ids", recipe.vocabulary())
