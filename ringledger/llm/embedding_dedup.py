@@ -129,6 +129,21 @@ def route(embeddings: pa.Array, pivots: np.ndarray, radius: float) -> pa.StructA
     return pa.StructArray.from_arrays([(2 * own + in_core)[:, 0], visits], ["home", "visits"])
 
 
+def cosine_ceilings(units: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each unit vector, a number that its cosine with none of the ``others`` exceeds.
+
+    Folding the second half of two vectors into its length can only bring them closer, by the
+    triangle inequality. In single precision, that bound takes a quarter of a cosine's work.
+    """
+    half = units.shape[1] // 2
+    left, right = (
+        np.column_stack([side[:, :half], np.linalg.norm(side[:, half:], axis=1)]).astype(np.float32)
+        for side in (units, others)
+    )
+    rounding = (half + 3) * np.finfo(np.float32).eps
+    return np.concatenate([(stripe @ right.T).max(axis=1) for stripe in _stripes(left)]) + rounding
+
+
 def _routed(classes: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame:
     """Add each vector's ``home`` and ``visits``. Every length of vector has cells of its own.
 
@@ -136,8 +151,7 @@ def _routed(classes: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame:
     """
 
     def route_batch(embeddings: pa.Array) -> pa.Array:
-        stripes = (embeddings[at : at + STRIPE] for at in range(0, len(embeddings), STRIPE))
-        return pa.concat_arrays([route(stripe, pivots, radius) for stripe in stripes])
+        return pa.concat_arrays([route(stripe, pivots, radius) for stripe in _stripes(embeddings)])
 
     bound_batches(classes.sparkSession)
     routes = F.arrow_udf(route_batch, "struct<home: long, visits: array<long>>")
@@ -182,11 +196,12 @@ def _similar(
     """The linked pairs of a tile. Of two vectors with the same home, one counts as the visitor."""
     hosts, guests = (_matrix(side["embedding"].combine_chunks()) for side in (members, visitors))
     host_nodes, guest_nodes = members["node"].to_numpy(), visitors["node"].to_numpy()
-    at_home, host_units = visitors["at_home"].to_numpy(), _unit(hosts)
-    for first in range(0, len(guests), STRIPE):
-        cosines = (_unit(guests[first : first + STRIPE]) @ host_units.T).ravel()
+    at_home, host_units, guest_units = visitors["at_home"].to_numpy(), _unit(hosts), _unit(guests)
+    hopeful = np.flatnonzero(cosine_ceilings(guest_units, host_units) >= min_cosine)
+    for stripe in _stripes(hopeful):
+        cosines = (guest_units[stripe] @ host_units.T).ravel()
         pairs = np.flatnonzero(cosines >= min_cosine - COSINE_SLACK)
-        guest, host = first + pairs // len(hosts), pairs % len(hosts)
+        guest, host = stripe[pairs // len(hosts)], pairs % len(hosts)
         linked = ~at_home[guest] | (guest_nodes[guest] < host_nodes[host])
         # A matrix product rounds by its shape, so pairs on the line are decided one by one.
         for pair in np.flatnonzero(cosines[pairs] < min_cosine + COSINE_SLACK):
@@ -194,6 +209,10 @@ def _similar(
         yield host[linked], guest[linked]
 
 
+def _stripes(rows: np.ndarray | pa.Array) -> Iterator[np.ndarray | pa.Array]:
+    return (rows[at : at + STRIPE] for at in range(0, len(rows), STRIPE))
+
+
 def _has_direction(vector: Column) -> Column:
     finite = F.forall(vector, lambda number: F.abs(number) < math.inf)
     return finite & F.exists(vector, lambda number: number != 0)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringledger.llm import queries
-from ringledger.llm.embedding_dedup import near_duplicate_vectors, route
+from ringledger.llm.embedding_dedup import cosine_ceilings, near_duplicate_vectors, route
 from tests.llm.corpus import smallest_reachable, with_clashing_columns
 from tests.support import assert_rows, frame
 
@@ -52,6 +52,15 @@ def test_only_vectors_near_a_border_are_replicated():
     assert (inside, at_the_border) == ((0, [0]), (0, [0, 2]))
 
 
+@pytest.mark.parametrize("dimensions", [1, 2, 3, 64, 1536])
+def test_no_cosine_exceeds_its_ceiling_even_by_rounding(dimensions):
+    vectors = np.random.default_rng(dimensions).normal(size=(900, dimensions))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    ceilings = cosine_ceilings(units, units[:300])
+    assert (ceilings >= (units @ units[:300].T).max(axis=1)).all()
+    assert dimensions < 64 or (ceilings[300:] < 0.9).mean() > 0.99
+
+
 def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark):
     size, number = 150_000, F.col("id")
     noise = [F.hash(number, F.lit(axis)) / 2**37 for axis in range(7)]
