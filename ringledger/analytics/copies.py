@@ -11,19 +11,15 @@ from ringledger.functions.object_keys import SUCCESS_MARKER, file_name, folder_o
 from ringledger.operators.joins import salted_join
 
 COPY_ORDER = ("last_modified", "object_key")
-# Each marker is offered to its folder's files in this many tasks.
-MARKER_COPIES = 16
 
 
 def finished_files(objects: DataFrame) -> DataFrame:
     """The ``object_key`` and ``last_modified`` of the objects that lie beside a success marker."""
     key = F.col("object_key")
     located = objects.select(*COPY_ORDER, folder_of(key).alias("folder"))
-    markers = located.where(file_name(key) == SUCCESS_MARKER).select(
-        "folder", F.explode(F.sequence(F.lit(0), F.lit(MARKER_COPIES - 1))).alias("salt")
-    )
-    salted = located.withColumn("salt", F.pmod(F.hash(key), F.lit(MARKER_COPIES)))
-    return salted.join(markers, ["folder", "salt"], "semi").select(*COPY_ORDER)
+    markers = located.where(file_name(key) == SUCCESS_MARKER).select("folder")
+    finished = salted_join(located, markers, "folder", spread_by="object_key", how="semi")
+    return finished.select(*COPY_ORDER)
 
 
 def valid_copies(lake_calls: DataFrame, files: DataFrame) -> DataFrame:
