@@ -10,6 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringledger.functions.times import HOUR, slot_of
+from ringledger.operators.partitions import partition_by_size
+
+# Sorting and summing a timeline takes about this many times its stored tables in memory.
+TIMELINE_GROWTH = 16
 
 
 def with_previous(
@@ -86,10 +90,11 @@ def totals_as_of(
     # Range frames include peers, so a version also covers the events at its own instant.
     inside = Window.partitionBy("_block", key).orderBy(time)
     across = Window.partitionBy(key).orderBy("_block", "version")
+    blocked = timeline.withColumns(
+        {"_block": slot_of(F.col(time), block), "_is_event": F.col("version").isNull()}
+    )
     return (
-        timeline.withColumns(
-            {"_block": slot_of(F.col(time), block), "_is_event": F.col("version").isNull()}
-        )
+        partition_by_size(blocked, "_block", key, growth=TIMELINE_GROWTH)
         .withColumn("version", F.max("version").over(inside))
         .groupBy(key, "_block", "version")
         .agg(F.max("_is_event").alias("_has_events"), *sums)

@@ -12,6 +12,7 @@ from tests.support import assert_matches_sql, column, frame, plan_of, recorded_w
 ON_FINISHED_RUNS = [
     "lake_repriced_calls",
     "lake_superseded_runs",
+    "revenue_by_plan_at_call_time",
 ]
 
 
