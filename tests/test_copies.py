@@ -13,6 +13,7 @@ ON_FINISHED_RUNS = [
     "lake_repriced_calls",
     "lake_superseded_runs",
     "revenue_by_plan_at_call_time",
+    "revenue_history",
 ]
 
 
