@@ -14,6 +14,7 @@ ON_FINISHED_RUNS = [
     "lake_superseded_runs",
     "revenue_by_plan_at_call_time",
     "revenue_history",
+    "stream_lake_revenue",
 ]
 
 
