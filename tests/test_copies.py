@@ -15,6 +15,7 @@ ON_FINISHED_RUNS = [
     "revenue_by_plan_at_call_time",
     "revenue_history",
     "stream_lake_revenue",
+    "lake_merge_runs",
 ]
 
 
