@@ -14,9 +14,13 @@ from ringledger.functions.times import day_of, month_of, time_text
 from ringledger.operators.conform import conform
 from ringledger.operators.joins import join_with_nulls
 from ringledger.operators.ordered import totals_as_of
+from ringledger.operators.partitions import partition_by_size
 from ringledger.schemas import PARSED_CALLS, TIME
 from ringledger.workspace import materialize
 
+# Telling customers apart in all eight subtotals takes this many times the stored calls in memory.
+CUBE_GROWTH = 24
+
 
 def revenue_cube(calls: DataFrame) -> DataFrame:
     """Calls, distinct customers and revenue by month, service and call type, with all subtotals.
@@ -29,13 +33,15 @@ def revenue_cube(calls: DataFrame) -> DataFrame:
         name: F.when(F.col("totalled").bitwiseAND(bit) == 0, F.col(name))
         for name, bit in bits.items()
     }
-    # The built-in cube would shuffle all eight copies of each customer's rows. With a customer's
-    # rows already in one place, the copies are counted where they are made.
-    return (
+    per_customer = (
         calls.withColumn("call_month", month_of("call_start_time"))
         .groupBy(*bits, "customer_id")
         .agg(F.count("*").alias("calls"), F.sum("cost").alias("revenue"))
-        .repartition("customer_id")
+    )
+    # The built-in cube would shuffle all eight copies of each customer's rows. With a customer's
+    # rows already in one place, the copies are counted where they are made.
+    return (
+        partition_by_size(per_customer, "customer_id", growth=CUBE_GROWTH)
         .withColumn("totalled", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
         .withColumns(shown)
         .groupBy("totalled", *bits)

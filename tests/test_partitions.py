@@ -13,6 +13,7 @@ from tests.support import assert_rows, plan_of, recorded_writes
 # Each query, with the last key of a shuffle that must follow the size of its tables.
 SIZED_SHUFFLES = [
     ("revenue_by_plan_at_call_time", "customer_id"),
+    ("revenue_cube", "customer_id"),
 ]
 
 
