@@ -17,6 +17,7 @@ from pyspark.sql.types import DoubleType
 from ringledger.functions.casts import parse
 from ringledger.functions.labels import label_set, views_of_label_set
 from ringledger.functions.times import MINUTE, seconds_between, slot_from, slot_of, slot_start
+from ringledger.operators.partitions import partition_by_size
 
 SERIES = ("metric", "label_set")
 LOOKBACK = 5 * MINUTE
@@ -25,6 +26,9 @@ RATE_WINDOW = 5 * MINUTE
 BLOCK_STEPS = 30
 # With a hash as its first key, a sort seldom has to compare labels.
 BLOCK = ("block_hash", *SERIES, "block")
+# Files hold repeated labels once, but sorts and hash tables hold them for every row. Points and
+# rates therefore take about this many times the stored samples in memory.
+POINTS_GROWTH, RATES_GROWTH = 64, 128
 
 
 def finite_value() -> Column:
@@ -34,9 +38,13 @@ def finite_value() -> Column:
 
 def to_points(samples: DataFrame) -> DataFrame:
     """One finite ``value`` per series and ``ts``, with the labels as a groupable ``label_set``."""
+    usable = samples.where(finite_value().isNotNull()).select(
+        "metric", label_set().alias("label_set"), "ts", "value"
+    )
+    # Few samples repeat, so grouping ahead of the shuffle would only hold a whole file in memory.
     return (
-        samples.where(finite_value().isNotNull())
-        .groupBy("metric", label_set().alias("label_set"), "ts")
+        partition_by_size(usable, *SERIES, "ts", growth=POINTS_GROWTH)
+        .groupBy(*SERIES, "ts")
         .agg(F.max("value").alias("value"))
     )
 
@@ -69,16 +77,22 @@ def current_values(
 
 
 def counter_rates(
-    points: DataFrame, window: timedelta = RATE_WINDOW, step: timedelta = MINUTE
+    points: DataFrame,
+    window: timedelta = RATE_WINDOW,
+    step: timedelta = MINUTE,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Each counter's ``increase`` and ``rate_per_second`` in windows that start every ``step``.
 
     Takes the result of :func:`to_points`. A drop means that the counter restarted from zero. The
     rate spans a window's first to last sample, so it needs two; nothing is extrapolated.
+    If the points are a small part of a large table, ``sized_by`` is a table of about their size.
     """
     slot = F.col("slot")
     slotted = points.withColumn("slot", slot_of(F.col("ts"), step))
-    slots = _rises_per_slot(_into_blocks(slotted, slot - _steps_in(window, step) + 1, slot))
+    blocks = _into_blocks(slotted, slot - _steps_in(window, step) + 1, slot)
+    blocks = partition_by_size(blocks, *BLOCK, growth=RATES_GROWTH, sized_by=sized_by)
+    slots = _rises_per_slot(blocks)
     entry = F.when(F.col("entered_from") >= F.col("step"), F.col("entry_rise")).otherwise(0.0)
     seconds = seconds_between(F.col("first_ts"), F.col("last_ts")).cast("double")
     # Grouping by the block too keeps this aggregate in the window function's partitions.

@@ -86,7 +86,7 @@ class QueueRates(SampleJob):
             .join(arrivals.points.select(window).distinct(), "window", "semi")
         )
         rates = (
-            counter_rates(touched, window=RATE_WINDOW, step=RATE_WINDOW)
+            counter_rates(touched, window=RATE_WINDOW, step=RATE_WINDOW, sized_by=arrivals.points)
             .groupBy("metric", *label_columns("controller"), "window_start")
             .agg(
                 F.sum("rate_per_second").alias("rate_per_second"),

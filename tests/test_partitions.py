@@ -14,6 +14,8 @@ from tests.support import assert_rows, plan_of, recorded_writes
 SIZED_SHUFFLES = [
     ("revenue_by_plan_at_call_time", "customer_id"),
     ("revenue_cube", "customer_id"),
+    ("counter_rate", "ts"),
+    ("counter_rate", "block"),
 ]
 
 
