@@ -7,6 +7,7 @@ from ringledger.analytics.quality import CALL_FACTS
 from ringledger.functions.money import exact_total
 from ringledger.functions.times import day_of
 from ringledger.operators.joins import with_group_aggregates
+from ringledger.operators.partitions import partition_by_size
 from ringledger.workspace import materialize
 
 SIGNALS = ("calls", "night_calls", "minutes", "spent", "credited", "repeats")
@@ -16,6 +17,8 @@ PEER_DAYS_FOR_MEAN = 1
 PEER_DAYS_FOR_VARIANCE = 5
 # Without a floor, the first night call or credit of a quiet customer would be infinitely unusual.
 LEAST_VARIANCE = 0.09
+# Telling repeats from first records takes about this many times the stored calls in memory.
+REPEATS_GROWTH = 16
 
 
 def unusual_usage(calls: DataFrame, customers: DataFrame, flag_from: float = 4.0) -> DataFrame:
@@ -43,16 +46,20 @@ def daily_usage(calls: DataFrame) -> DataFrame:
     ``repeats`` are the records that bill a call a second time.
     """
     zero, cost = F.lit(0), F.col("cost")
+    dated = calls.dropna(subset=["customer_id", "call_start_time"]).withColumns(
+        {"call_date": day_of("call_start_time"), "facts": F.xxhash64(*CALL_FACTS)}
+    )
+    # Few calls repeat, so they are shuffled before any grouping. The facts split a busy day.
     return (
-        calls.dropna(subset=["customer_id", "call_start_time"])
-        .groupBy("customer_id", day_of("call_start_time").alias("call_date"))
+        partition_by_size(dated, "customer_id", "call_date", "facts", growth=REPEATS_GROWTH)
+        .groupBy("customer_id", "call_date")
         .agg(
             F.count("*").alias("calls"),
             F.count_if(F.hour("call_start_time") < NIGHT_ENDS_AT).alias("night_calls"),
             (F.sum(F.greatest("duration_seconds", zero)) / 60).alias("minutes"),
             exact_total(F.greatest(cost, zero)).alias("spent"),
             exact_total(F.greatest(-cost, zero)).alias("credited"),
-            (F.count("*") - F.count_distinct(F.xxhash64(*CALL_FACTS))).alias("repeats"),
+            (F.count("*") - F.count_distinct("facts")).alias("repeats"),
         )
     )
 

@@ -16,6 +16,7 @@ SIZED_SHUFFLES = [
     ("revenue_cube", "customer_id"),
     ("counter_rate", "ts"),
     ("counter_rate", "block"),
+    ("unusual_usage_scores", "facts"),
 ]
 
 
