@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.object_keys import SUCCESS_MARKER, file_name, folder_of
 from ringledger.operators.joins import salted_join
+from ringledger.operators.partitions import partition_by_size
 
 COPY_ORDER = ("last_modified", "object_key")
+# A file's long key takes next to no room in Parquet or a shuffle, but a sort holds it once per row.
+COPIES_GROWTH = 20
 
 
 def finished_files(objects: DataFrame) -> DataFrame:
@@ -24,14 +27,19 @@ def finished_files(objects: DataFrame) -> DataFrame:
 
 def valid_copies(lake_calls: DataFrame, files: DataFrame) -> DataFrame:
     """The calls that lie in one of the :func:`finished_files`, with its ``last_modified``."""
-    return salted_join(lake_calls, files, "object_key", spread_by="cdr_id")
+    return salted_join(lake_calls, files, "object_key", spread_by="cdr_id", growth=COPIES_GROWTH)
 
 
 def newest_copies(copies: DataFrame) -> DataFrame:
-    """Each call once, with every column from its last copy, nulls included."""
+    """Each call once, with every column from its last copy, nulls included.
+
+    Picking it takes a sort. A call has few copies, so they are shuffled first and sorted only once,
+    in tasks sized for it.
+    """
     others = [name for name in copies.columns if name not in ("cdr_id", *COPY_ORDER)]
     newest = F.max(F.struct(*COPY_ORDER, *others)).alias("newest")
-    return copies.groupBy("cdr_id").agg(newest).select("cdr_id", "newest.*").select(*copies.columns)
+    calls = partition_by_size(copies, "cdr_id", growth=COPIES_GROWTH).groupBy("cdr_id")
+    return calls.agg(newest).select("cdr_id", "newest.*").select(*copies.columns)
 
 
 def later_than_stored(arriving: DataFrame, stored: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ringledger.operators.partitions import partition_by_size
 from ringledger.operators.sketches import heavy_hitters
 
 # A key with more than this share of the rows is busy, so there are at most a few thousand.
@@ -80,19 +81,25 @@ def salted_join(
     spread_by: str,
     how: str = "inner",
     busy: BusyKeys | None = None,
+    growth: int | None = None,
 ) -> DataFrame:
     """An inner, left or semi join for facts that cannot be aggregated by ``key`` beforehand.
 
     A lookup that passes the size check is broadcast, and the facts stay where they are. Any other
     is joined by a shuffle in which busy keys are split. Pass ``busy`` to share one search for them
-    between several joins.
+    between several joins, and the facts' ``growth`` to size the shuffle of an inner or left join
+    with :func:`partition_by_size`.
     """
+
+    def sized(rows: DataFrame, *keys: str) -> DataFrame:
+        return partition_by_size(rows, *keys, growth=growth) if growth else rows
+
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), key, how)
     busy = busy or BusyKeys(facts, key)
     if not busy.fingerprints:
-        return facts.join(lookup, key, how)
-    spread = busy.spread(facts, key, spread_by)
+        return sized(facts, key).join(lookup, key, how)
+    spread = sized(busy.spread(facts, key, spread_by), key, SALT)
     return spread.join(busy.repeat(lookup, key), [key, SALT], how).drop(SALT)
 
 

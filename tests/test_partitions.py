@@ -5,10 +5,10 @@ from unittest.mock import patch
 
 import pytest
 
-from ringledger.operators import partitions
+from ringledger.operators import joins, partitions
 from ringledger.operators.partitions import partition_by_size, source_bytes
 from ringledger.plans.catalog import QUERIES
-from tests.support import assert_rows, plan_of, recorded_writes
+from tests.support import assert_matches_sql, assert_rows, plan_of, recorded_writes, sql_of
 
 # Each query, with the last key of a shuffle that must follow the size of its tables.
 SIZED_SHUFFLES = [
@@ -17,6 +17,7 @@ SIZED_SHUFFLES = [
     ("counter_rate", "ts"),
     ("counter_rate", "block"),
     ("unusual_usage_scores", "facts"),
+    ("lake_superseded_runs", "cdr_id"),
 ]
 
 
@@ -29,6 +30,16 @@ def tasks_for(rows, **options):
     return fixed_tasks(plan_of(partition_by_size(rows, "id", growth=2, **options)), "id")
 
 
+def steps_if_large(spark, folder, name):
+    """A query's plans and task count if its tables count as large; its rows must match its SQL."""
+    many = spark.sparkContext.defaultParallelism + 16
+    with patch.multiple(partitions, TASK_BYTES=1, MOST_TASKS=many), recorded_writes() as plans:
+        result = QUERIES[name](spark, folder)
+    steps = [*plans, plan_of(result)]
+    assert_matches_sql(result, folder, sql_of(name))
+    return steps, many
+
+
 def test_tasks_grow_with_the_input(spark):
     per_task = partitions.TASK_BYTES // 16
     assert tasks_for(spark.range(1000 * per_task)) == [1000]
@@ -52,3 +63,12 @@ def test_large_tables_get_more_tasks_and_give_the_same_rows(spark, odd_dir, name
         result = QUERIES[name](spark, odd_dir)
     assert fixed_tasks("\n".join([*plans, plan_of(result)]), last_key) == [many]
     assert_rows(result, expected)
+
+
+@pytest.mark.parametrize(("busy_from", "last_key"), [(10**6, "object_key"), (2, joins.SALT)])
+def test_calls_meet_a_large_listing_in_sized_tasks(
+    spark, odd_dir, no_broadcast, busy_from, last_key
+):
+    with patch.object(joins, "FEWEST_BUSY_ROWS", busy_from):
+        (plan,), many = steps_if_large(spark, odd_dir, "lake_superseded_runs")
+    assert fixed_tasks(plan, last_key) == [many, many]
