@@ -20,6 +20,8 @@ from ringledger.workspace import materialize
 
 # Telling customers apart in all eight subtotals takes this many times the stored calls in memory.
 CUBE_GROWTH = 24
+# Matching the lake with the source sorts a few columns; finding repeated rows holds all, as text.
+MATCH_GROWTH, LEGACY_GROWTH = 4, 16
 
 
 def revenue_cube(calls: DataFrame) -> DataFrame:
@@ -169,11 +171,11 @@ def revenue_history(calls: DataFrame, lake_calls: DataFrame, legacy: DataFrame)
     source. The legacy table has no reliable ids, so only its wholly repeated rows are dropped. As
     in the revenue reports, a call recorded again under a new id counts again.
     """
-    in_source = calls.select(F.col("cdr_id").cast("string"))
+    whole_row = (f"`{name.replace('`', '``')}`" for name in legacy.columns)
     origins = {
         "source": calls,
-        "lake": lake_calls.join(in_source, "cdr_id", "anti"),
-        "legacy": legacy.distinct(),
+        "lake": _purged_from(calls, lake_calls),
+        "legacy": partition_by_size(legacy, *whole_row, growth=LEGACY_GROWTH).distinct(),
     }
     parts = (
         conform(rows, PARSED_CALLS).withColumn("origin", F.lit(origin))
@@ -188,3 +190,13 @@ def revenue_history(calls: DataFrame, lake_calls: DataFrame, legacy: DataFrame)
             F.zeroifnull(F.sum("cost")).alias("total_revenue"),
         )
     )
+
+
+def _purged_from(calls: DataFrame, lake_calls: DataFrame) -> DataFrame:
+    """The lake's calls that the source no longer holds, found in tasks sized for both tables."""
+    ids = calls.select(F.col("cdr_id").cast("string"))
+    both = ids.union(lake_calls.select("cdr_id"))
+    archived = partition_by_size(lake_calls, "cdr_id", growth=MATCH_GROWTH, sized_by=both)
+    # Spark would move an anti join ahead of that shuffle, into tasks sized for the lake alone.
+    matched = archived.join(ids.withColumn("_in_source", F.lit(True)), "cdr_id", "left")
+    return matched.where(F.isnull("_in_source")).drop("_in_source")

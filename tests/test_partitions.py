@@ -5,6 +5,7 @@ from unittest.mock import patch
 
 import pytest
 
+from ringledger.analytics.revenue import revenue_history
 from ringledger.operators import joins, partitions
 from ringledger.operators.partitions import partition_by_size, source_bytes
 from ringledger.plans.catalog import QUERIES
@@ -18,6 +19,7 @@ SIZED_SHUFFLES = [
     ("counter_rate", "block"),
     ("unusual_usage_scores", "facts"),
     ("lake_superseded_runs", "cdr_id"),
+    ("revenue_history", "remark"),
 ]
 
 
@@ -72,3 +74,19 @@ def test_calls_meet_a_large_listing_in_sized_tasks(
     with patch.object(joins, "FEWEST_BUSY_ROWS", busy_from):
         (plan,), many = steps_if_large(spark, odd_dir, "lake_superseded_runs")
     assert fixed_tasks(plan, last_key) == [many, many]
+
+
+def test_a_small_lake_meets_a_large_source_in_tasks_sized_for_both(spark):
+    lake = spark.range(10).selectExpr("string(id) AS cdr_id").repartition(3, "cdr_id").distinct()
+    source = spark.range(10**12).toDF("cdr_id")
+    plan = plan_of(revenue_history(source, lake, spark.range(10).toDF("remark")))
+    assert f"{partitions.MOST_TASKS}), ENSURE_REQUIREMENTS" in plan
+    assert partitions.MOST_TASKS in fixed_tasks(plan, "cdr_id")
+
+
+def test_history_copes_with_repeated_and_null_ids_and_odd_column_names(spark):
+    source = spark.sql("SELECT * FROM VALUES (1), (1), (NULL) AS calls(cdr_id)")
+    lake = spark.sql("SELECT * FROM VALUES ('1'), ('2'), (NULL) AS calls(cdr_id)")
+    legacy = spark.range(3).selectExpr("'a'", "id > 0").toDF("old.note", "odd`name")
+    history = revenue_history(source, lake, legacy).select("origin", "total_calls")
+    assert_rows(history, [("source", 3), ("lake", 2), ("legacy", 2)])
