@@ -14,6 +14,8 @@ from ringledger.operators.partitions import partition_by_size
 COPY_ORDER = ("last_modified", "object_key")
 # A file's long key takes next to no room in Parquet or a shuffle, but a sort holds it once per row.
 COPIES_GROWTH = 20
+# Calls that are stored by id and not by file compress less.
+ARRIVING_GROWTH = 8
 
 
 def finished_files(objects: DataFrame) -> DataFrame:
@@ -45,11 +47,13 @@ def newest_copies(copies: DataFrame) -> DataFrame:
 def later_than_stored(arriving: DataFrame, stored: DataFrame) -> DataFrame:
     """The arriving calls that are new or a later copy, each with the stored row it ``replaces``.
 
-    Both tables hold a call at most once.
+    Both tables hold a call at most once. The number of tasks follows the arriving calls, so
+    ``stored`` should be narrowed to them.
     """
     held = stored.select("cdr_id", F.struct(*stored.columns).alias("replaces"))
     held_order = F.struct(*(f"replaces.{name}" for name in COPY_ORDER))
-    return arriving.join(held, "cdr_id", "left").where(
+    by_call = partition_by_size(arriving, "cdr_id", growth=ARRIVING_GROWTH)
+    return by_call.join(held, "cdr_id", "left").where(
         F.isnull("replaces") | (F.struct(*COPY_ORDER) > held_order)
     )
 

@@ -90,3 +90,10 @@ def test_history_copes_with_repeated_and_null_ids_and_odd_column_names(spark):
     legacy = spark.range(3).selectExpr("'a'", "id > 0").toDF("old.note", "odd`name")
     history = revenue_history(source, lake, legacy).select("origin", "total_calls")
     assert_rows(history, [("source", 3), ("lake", 2), ("legacy", 2)])
+
+
+def test_a_large_batch_is_sorted_and_stored_in_sized_tasks(spark, odd_dir):
+    steps, many = steps_if_large(spark, odd_dir, "stream_lake_revenue")
+    arriving, _totals, counted, _result = steps
+    assert fixed_tasks(arriving, "cdr_id") == [many]
+    assert fixed_tasks(counted, "cdr_id") == [many]
