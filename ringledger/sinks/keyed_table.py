@@ -10,6 +10,7 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 from ringledger.functions.object_keys import SUCCESS_MARKER
 from ringledger.operators.conform import conform, no_rows
 from ringledger.operators.joins import join_with_nulls
+from ringledger.operators.partitions import partition_by_size
 from ringledger.schemas import TEXT, TIME, schema_of
 from ringledger.sinks.periods import Periods, minute_of, near_values
 from ringledger.sources.storage import Folder
@@ -20,6 +21,8 @@ REMOVED = "_removed"
 MINUTES = ("_first_minute", "_last_minute")
 # Names the folders in use, so that no read lists them all. It is whole if it has its last word.
 INDEX, END_OF_INDEX = "_index", "end"
+# Sorting out the newest version of each row takes this many times the stored rows in memory.
+VERSIONS_GROWTH = 8
 
 
 class Span(NamedTuple):
@@ -85,7 +88,8 @@ class KeyedTable:
 
         ``matching`` is a stored table of wanted values of key columns. The scan skips pages that
         lie outside the periods ``during`` or, if the first key is text, far from all wanted values.
-        Rows are narrowed before versions are compared, so only those are shuffled for it.
+        Rows are narrowed before versions are compared, so only those are shuffled for it. A read
+        of the whole table compares them in more tasks as the table grows.
         """
         spans = _fewest(self._spans(), before)
         rows, first = self._load(spans, during), self.schema[self.keys[0]]
@@ -94,6 +98,8 @@ class KeyedTable:
                 rows = rows.where(near_values(matching, first.name))
             rows = join_with_nulls(rows, matching.distinct(), matching.columns, "semi")
         if len(spans) > 1:
+            if during is None and matching is None:
+                rows = partition_by_size(rows, *self.keys, growth=VERSIONS_GROWTH)
             rows = self._newest(rows)
         return rows.where(~F.col(REMOVED)).select(*self.schema.names)
 

@@ -97,3 +97,10 @@ def test_a_large_batch_is_sorted_and_stored_in_sized_tasks(spark, odd_dir):
     arriving, _totals, counted, _result = steps
     assert fixed_tasks(arriving, "cdr_id") == [many]
     assert fixed_tasks(counted, "cdr_id") == [many]
+
+
+def test_merged_calls_are_written_and_read_back_in_sized_tasks(spark, odd_dir):
+    (*writes, read), many = steps_if_large(spark, odd_dir, "lake_merge_runs")
+    assert [fixed_tasks(plan, "cdr_id") for plan in writes if "cdr_id" in plan] == [[many]] * 3
+    assert fixed_tasks(read, "cdr_id") == [many]
+    assert "Sort" not in read.partition("Exchange")[2]
