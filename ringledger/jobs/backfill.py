@@ -52,7 +52,7 @@ def run_backfill(calls: DataFrame, lake: LakeLayout) -> Backfill:
     start_day, finished = day_of("call_start_time"), _finished_days(windows, root, lake)
     missing = canonical_calls(calls.where(start_day.isNotNull() & ~start_day.isin(finished)))
     with staged_by(missing, start_day, lake) as days:
-        steps = [partial(publish, date.fromisoformat(day), rows) for day, rows in days.items()]
+        steps = [partial(publish, date.fromisoformat(day), part.rows) for day, part in days.items()]
         return Backfill(run_together(spark, steps), len(finished))
 
 

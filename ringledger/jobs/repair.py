@@ -15,8 +15,7 @@ from ringledger.jobs.backfill import describe_runs
 from ringledger.operators.conform import canonical_calls
 from ringledger.session import run_together
 from ringledger.settings import LakeLayout, Run
-from ringledger.sinks.files import write_parquet
-from ringledger.sinks.runs import RunWindows, staged_by
+from ringledger.sinks.runs import RunWindows, Staged, staged_by
 from ringledger.sources.tables import Source
 
 RUN_PREFIX = "gap_"
@@ -41,19 +40,20 @@ def run_repair(spark: SparkSession, source: Source, lake: LakeLayout, clock: dat
     """
     windows = RunWindows(spark, lake)
 
-    def publish(gap: TimeRange, calls: DataFrame | None) -> tuple[str, int]:
+    def publish(gap: TimeRange, calls: Staged | None) -> tuple[str, int]:
         name = RUN_PREFIX + (Run.at(gap.start).id if gap.start else "first")
         folder = run_folder(lake.cdr_prefix, (gap.start or ORIGIN).date(), name)
-        rows = 0 if calls is None else write_parquet(calls, lake.path(folder))
+        if calls is not None:
+            calls.publish(folder)
         windows.record(folder, gap)
-        return folder, rows
+        return folder, 0 if calls is None else calls.count
 
     runs = []
     for gaps in batched(windows.gaps(clock), GAPS_PER_PASS):
         in_any = " OR ".join(f"({gap.sql('call_start_time')})" for gap in gaps)
         span = TimeRange(gaps[0].start, gaps[-1].end)
         missing = canonical_calls(source.read(spark, "cdr_records", in_any, span))
-        with staged_by(missing, _gap_number(gaps), lake) as staged:
+        with staged_by(missing, _gap_number(gaps), lake, counted=range(len(gaps))) as staged:
             steps = [partial(publish, gap, staged.get(str(n))) for n, gap in enumerate(gaps)]
             runs += run_together(spark, steps)
     return Repair(len(runs), {folder: rows for folder, rows in runs if rows})

@@ -1,13 +1,15 @@
 """Writing runs of calls to the lake, and the lake's record of the start times that they cover."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ringledger.functions.object_keys import SUCCESS_MARKER
 from ringledger.functions.times import ORIGIN, TimeRange, moment, month_of
 from ringledger.operators.ordered import with_greatest_before
 from ringledger.schemas import TIME, schema_of
@@ -18,34 +20,70 @@ from ringledger.sources.storage import Folder, glob_escape
 WINDOWS = schema_of(start=TIME, end=TIME)
 
 
+@dataclass(frozen=True)
+class Staged:
+    """Rows in the staging folder ``name`` of the lake, and their ``count`` if it was taken."""
+
+    root: Folder
+    name: str
+    rows: DataFrame
+    count: int | None
+
+    def publish(self, folder: str, single_file: bool = False) -> None:
+        """Make the rows all that a run's folder holds; they may no longer be staged afterwards.
+
+        If it can, the staged folder itself becomes the run. Otherwise Spark writes the rows again,
+        which also replaces what an earlier attempt left.
+        """
+        if not single_file and self.root.rename_staged(self.name, folder):
+            self.root.write_text(f"{folder}/{SUCCESS_MARKER}")
+        else:
+            write_parquet(self.rows, self.root / folder, single_file)
+
+
 def write_unless_empty(
     rows: DataFrame, lake: LakeLayout, folder: str, single_file: bool = False
 ) -> int:
     """Replace a run's folder by the rows, if there are any, and return their number.
 
     Asking first would search the source for the window a second time, so the rows are staged and
-    only they are read again.
+    published once they are counted.
     """
     spark = rows.sparkSession
-    with Folder(spark, lake.root).staging() as staging:
-        path = lake.path(f"{staging}/rows")
-        if not write_parquet(rows, path):
-            return 0
-        staged = spark.read.schema(rows.schema).parquet(glob_escape(path))
-        return write_parquet(staged, lake.path(folder), single_file)
+    root = Folder(spark, lake.root)
+    with root.staging() as staging:
+        name = f"{staging}/rows"
+        count = write_parquet(rows, root / name)
+        if count:
+            stored = spark.read.schema(rows.schema).parquet(glob_escape(root / name))
+            Staged(root, name, stored, count).publish(folder, single_file)
+        return count
 
 
 @contextmanager
-def staged_by(rows: DataFrame, part: Column, lake: LakeLayout) -> Iterator[dict[str, DataFrame]]:
-    """The rows of each value of ``part``, a date or a number, split up in one pass over them."""
+def staged_by(
+    rows: DataFrame, part: Column, lake: LakeLayout, counted: Sequence[int] = ()
+) -> Iterator[dict[str, Staged]]:
+    """The rows of each value of ``part``, a date or a number, split up in one pass over them.
+
+    That pass also takes the count of each value that is listed in ``counted``.
+    """
     spark = rows.sparkSession
-    root = Folder(spark, lake.root)
+    root, seen = Folder(spark, lake.root), Observation()
+    regrouped = rows.withColumn("part", part).hint("rebalance", "part")
+    if counted:
+        # Ahead of the shuffle, a task that is run again for a lost executor would count twice.
+        sizes = (F.count_if(F.col("part") == value).alias(str(value)) for value in counted)
+        regrouped = regrouped.observe(seen, *sizes)
     with root.staging() as staging:
-        regrouped = rows.withColumn("part", part).hint("rebalance", "part")
         regrouped.write.parquet(root / f"{staging}/rows", partitionBy="part")
-        paths = (glob_escape(root / name) for name in root.names(f"{staging}/rows/part=*"))
+        counts = seen.get if counted else {}
+        names = {name.rpartition("=")[2]: name for name in root.names(f"{staging}/rows/part=*")}
         reader = spark.read.schema(rows.schema)
-        yield {path.rpartition("=")[2]: reader.parquet(path) for path in paths}
+        yield {
+            value: Staged(root, name, reader.parquet(glob_escape(root / name)), counts.get(value))
+            for value, name in names.items()
+        }
 
 
 class RunWindows:

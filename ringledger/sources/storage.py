@@ -1,6 +1,6 @@
 """Small operations on the file system that Spark reads and writes, whatever its scheme.
 
-These handle names, markers and manifests. Table data only ever moves through Spark.
+These handle names, markers and manifests. Table data is only ever copied by Spark.
 """
 
 import re
@@ -13,6 +13,9 @@ from pyspark.sql import SparkSession
 
 from ringledger.functions.object_keys import SUCCESS_MARKER
 
+# These rename a folder in one step, whatever its size. An object store would copy file by file.
+RENAMING_SCHEMES = ("file", "hdfs")
+
 
 def glob_escape(path: str) -> str:
     """A Hadoop glob that matches exactly ``path``."""
@@ -98,5 +101,17 @@ class Folder:
         finally:
             self.release(name)
 
+    def rename_staged(self, name: str, target: str) -> bool:
+        """Try to rename a folder in this object's :meth:`staging`, and tell if that was done.
+
+        Nothing is replaced or copied: the target must be new, and the file system able to rename.
+        """
+        is_own = name.partition("/")[0] in self._claimed
+        can_rename = self._files.getUri().getScheme() in RENAMING_SCHEMES
+        if not (is_own and can_rename) or self.holds(target):
+            return False
+        self._files.mkdirs(self._locate(target).getParent())
+        return self._files.rename(self._locate(name), self._locate(target))
+
     def _locate(self, name: str) -> JavaObject:
         return self._new_path(self / name)

@@ -14,6 +14,7 @@ from ringledger.schemas import CANONICAL_CALLS, SOURCE_CALLS
 from ringledger.settings import ExtractSettings, Run
 from ringledger.sinks.files import write_parquet
 from ringledger.sinks.runs import RunWindows, write_unless_empty
+from ringledger.sources import storage
 from ringledger.sources.tables import TableFolder
 from tests.support import (
     assert_rows,
@@ -176,6 +177,53 @@ def test_a_repair_fills_exactly_the_gaps_even_after_a_stop(spark, tmp_path, lake
     assert run_repair(spark, source, lake, at("2025-01-01 10:00")).gaps == 0
 
 
+def test_new_runs_are_written_only_once(spark, tmp_path, lake):
+    source = source_with(tmp_path, starting(*(f"2025-01-01 0{hour}:30" for hour in range(3))))
+    with recorded_writes() as extracted:
+        run_extract(spark, source, ExtractSettings(lake, Run.at(at("2025-01-01 02:00"))))
+    with recorded_writes() as repaired:
+        run_repair(spark, source, lake, at("2025-01-01 03:00"))
+
+    assert [sum("cdr_id" in plan for plan in plans) for plans in (extracted, repaired)] == [1, 1]
+    assert column(describe_runs(spark, lake), "calls") == [1, 1, 1]
+
+
+@pytest.mark.parametrize(("renaming", "writes"), [(("file",), 1), ((), 3)])
+def test_a_repair_keeps_odd_calls_whether_or_not_the_store_can_rename(
+    spark, tmp_path, lake, monkeypatch, renaming, writes
+):
+    monkeypatch.setattr(storage, "RENAMING_SCHEMES", renaming)
+    repeated = {"cdr_id": 1, "call_start_time": "2025-01-01"}
+    without_id, without_start = {"call_start_time": "2025-01-05"}, {"cdr_id": 2}
+    source = source_with(tmp_path, [repeated, repeated, without_id, without_start])
+    for day in ("02", "04"):
+        morning = TimeRange(at(f"2025-01-{day}"), at(f"2025-01-{day} 12:00"))
+        RunWindows(spark, lake).record(f"cdr-data/2025/01/{day}/run_quiet", morning)
+    with recorded_writes() as plans:
+        repair = run_repair(spark, source, lake, at("2025-01-06"))
+
+    first, last = "cdr-data/0001/01/01/run_gap_first", "cdr-data/2025/01/04/run_gap_20250104_120000"
+    assert (repair.gaps, repair.written, len(plans)) == (3, {first: 2, last: 1}, writes)
+    assert_rows(describe_runs(spark, lake).select("run_folder", "calls"), repair.written.items())
+    assert (ids_in(spark, lake, first), ids_in(spark, lake, last)) == (["1", "1"], [None])
+    assert spark.read.parquet(lake.path(first)).schema == CANONICAL_CALLS
+    assert {path.name for path in Path(lake.root).iterdir()} == {"cdr-data", "run-windows"}
+
+
+def test_a_staged_run_can_still_be_a_single_file(spark, lake):
+    assert write_unless_empty(spark.range(9, numPartitions=3), lake, "run", single_file=True) == 9
+    assert len(files_in(lake.root, "run/*.parquet")) == 1
+
+
+def test_only_a_folders_own_staging_is_ever_renamed(spark, lake):
+    owner, stranger = storage.Folder(spark, lake.root), storage.Folder(spark, lake.root)
+    with owner.staging() as staging:
+        owner.write_text(f"{staging}/rows/part")
+        assert not stranger.rename_staged(f"{staging}/rows", "day/run")
+        assert owner.rename_staged(f"{staging}/rows", "day/run")
+    assert files_in(lake.root) == ["day/run/part"]
+
+
 def test_full_runs_and_backfilled_days_leave_no_gap(spark, tmp_path, lake):
     source = source_with(tmp_path, [])
     run_extract(spark, source, ExtractSettings(lake, Run.at(at("2025-01-01")), mode="full"))
