metric_hourly_rollup: shuffle samples under a compact series-hour key

Symptom: The hourly rollup shuffled 151 MB for 11 MB of samples.
Evidence: Removing repeats scattered 1.8 million samples by instant with their nested labels (118 MB), so 31,445 series-hours crossed the next shuffle as 316,353 partial rows (31 MB).
Fix: to_points can take the period to be downsampled. It then sends a series' samples of one period together, with the labels as JSON, and downsample groups on that form. A salt from the fraction of a second still spreads a very dense series.
Effect: at 1 GB of input CPU 386 -> 354 s, shuffle 2.18 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 411 -> 269 MB; at 6 GB of input CPU 1514 -> 1072 s, shuffle 17.09 -> 2.42 GB, spill 7.48 -> 1.89 GB, read 0.74 -> 0.74 GB, longest task 42 -> 43 s, peak JVM execution memory of a task 1812 -> 1443 MB; with hot keys, at 1 GB of input CPU 367 -> 303 s, shuffle 2.18 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 411 -> 269 MB.

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.text import matches_whole
 
+COMPACT_LABELS = ("label_json", "broken_labels")
+
 
 def metric_in(*names: str) -> Column:
     return F.col("metric").isin(*names)
@@ -36,6 +38,22 @@ def label_set() -> Column:
     return F.sort_array(F.map_entries(present))
 
 
+def compact_labels() -> list[Column]:
+    """The column ``label_set`` as ``COMPACT_LABELS``, which take fewer bytes in a shuffle.
+
+    JSON cannot hold text that is not valid UTF-8, so such labels also travel as they are.
+    """
+    text = F.to_json(F.array("label_set.key", "label_set.value"))
+    broken = F.when(text.contains("\N{REPLACEMENT CHARACTER}"), F.col("label_set"))
+    return [text.alias("label_json"), broken.alias("broken_labels")]
+
+
+def restored_label_set() -> Column:
+    """The ``label_set`` that :func:`compact_labels` were made from."""
+    lists = F.from_json("label_json", "array<array<string>>")
+    return F.coalesce("broken_labels", F.arrays_zip(lists[0].alias("key"), lists[1].alias("value")))
+
+
 def views_of_label_set() -> list[Column]:
     """The column ``label_set`` as the ``labels`` map again, and as ``label_text`` for display.
 

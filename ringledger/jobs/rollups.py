@@ -19,7 +19,7 @@ def roll_up_metrics(samples: DataFrame, path: str) -> DataFrame:
     start = F.col("period_start")
     # Colons and spaces are awkward in object keys, so the folder is named like 2025-02-28T13.
     folder_name = F.translate(F.substring_index(time_text(start), ":", 1), " ", "T")
-    hourly = downsample(to_points(samples), HOUR).select(
+    hourly = downsample(to_points(samples, HOUR), HOUR).select(
         "metric",
         "label_text",
         start.alias("hour_start"),

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from ringledger.functions.casts import parse
-from ringledger.functions.labels import label_set, views_of_label_set
+from ringledger.functions.labels import (
+    COMPACT_LABELS,
+    compact_labels,
+    label_set,
+    restored_label_set,
+    views_of_label_set,
+)
 from ringledger.functions.times import MINUTE, seconds_between, slot_from, slot_of, slot_start
 from ringledger.operators.partitions import partition_by_size
 
@@ -36,17 +42,22 @@ def finite_value() -> Column:
     return F.when(F.abs("value") < math.inf, F.col("value"))
 
 
-def to_points(samples: DataFrame) -> DataFrame:
-    """One finite ``value`` per series and ``ts``, with the labels as a groupable ``label_set``."""
+def to_points(samples: DataFrame, period: timedelta | None = None) -> DataFrame:
+    """One finite ``value`` per series and ``ts``, with the labels as a groupable ``label_set``.
+
+    Give the ``period`` if the points are to be downsampled. A series' samples of one period then
+    travel together, under ``COMPACT_LABELS`` that the points keep, so :func:`downsample` can sum
+    them up before its own shuffle. No result depends on it.
+    """
     usable = samples.where(finite_value().isNotNull()).select(
         "metric", label_set().alias("label_set"), "ts", "value"
     )
-    # Few samples repeat, so grouping ahead of the shuffle would only hold a whole file in memory.
-    return (
-        partition_by_size(usable, *SERIES, "ts", growth=POINTS_GROWTH)
-        .groupBy(*SERIES, "ts")
-        .agg(F.max("value").alias("value"))
-    )
+    if period is None:
+        return _greatest_per_instant(usable, *SERIES, "ts")
+    part = _part_of_period(F.col("ts"), period).alias("part")
+    compact = usable.select(part, "ts", "value", "metric", *compact_labels())
+    points = _greatest_per_instant(compact, "metric", *COMPACT_LABELS, "part")
+    return points.drop("part").withColumn("label_set", restored_label_set())
 
 
 def current_values(
@@ -146,9 +157,12 @@ def downsample(points: DataFrame, length: timedelta) -> DataFrame:
         "mean_value": F.avg("value"),
         "last_value": F.max_by("value", "ts"),
     }
+    if not set(COMPACT_LABELS) <= set(points.columns):
+        points = points.select("*", *compact_labels())
     return (
-        points.groupBy(*SERIES, slot_of(F.col("ts"), length).alias("slot"))
+        points.groupBy("metric", *COMPACT_LABELS, slot_of(F.col("ts"), length).alias("slot"))
         .agg(*(statistic.alias(name) for name, statistic in statistics.items()))
+        .withColumn("label_set", restored_label_set())
         .select(
             "metric",
             *views_of_label_set(),
@@ -195,6 +209,26 @@ def histogram_quantiles(
     return ladder.groupBy(*keys).agg(*(quantile(q).alias(name) for name, q in quantiles.items()))
 
 
+def _part_of_period(time: Column, period: timedelta) -> Column:
+    """The number of a time's period, salted by the hundredth of a second in which it falls.
+
+    A series scraped every so many seconds keeps to a part or two, while one that is dense enough
+    to overfill a task is split a hundred ways. Samples of one instant always stay together.
+    """
+    hundredth = (F.extract(F.lit("second"), time) * 100).cast("int") % 100
+    return slot_of(time, period) * 100 + hundredth
+
+
+def _greatest_per_instant(samples: DataFrame, *spread_by: str) -> DataFrame:
+    """The greatest ``value`` of samples that agree in all other columns."""
+    # Few samples repeat, so grouping ahead of the shuffle would only hold a whole file in memory.
+    return (
+        partition_by_size(samples, *spread_by, growth=POINTS_GROWTH)
+        .groupBy(samples.drop("value").columns)
+        .agg(F.max("value").alias("value"))
+    )
+
+
 def _newest_per_step(samples: DataFrame, step: timedelta) -> DataFrame:
     """Each series' newest usable ``sample`` in the step that leads up to each ``slot``.
 

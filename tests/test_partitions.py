@@ -17,6 +17,7 @@ SIZED_SHUFFLES = [
     ("revenue_cube", "customer_id"),
     ("counter_rate", "ts"),
     ("counter_rate", "block"),
+    ("metric_hourly_rollup", "part"),
     ("unusual_usage_scores", "facts"),
     ("lake_superseded_runs", "cdr_id"),
     ("revenue_history", "remark"),

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from ringledger.plans.catalog import QUERIES
-from tests.support import plan_of
+from tests.support import plan_of, recorded_writes
 
 
 @pytest.fixture
@@ -61,5 +61,14 @@ def test_number_of_shuffles(plan, name, shuffles):
     assert plan(name).count("Exchange ") == shuffles
 
 
+def test_the_rollup_shuffles_samples_by_compact_series_and_hour(spark, data_dir):
+    with recorded_writes() as plans:
+        QUERIES["metric_hourly_rollup"](spark, data_dir)
+    (written,) = plans
+    keys = re.findall(r"Exchange hashpartitioning\((.*?)\)", written)[-1]
+    assert re.findall(r"(\w+)#", keys) == ["metric", "label_json", "broken_labels", "part"]
+    assert "from_json" not in written.partition("partial_avg")[2]
+
+
 def test_top_customers_are_cut_before_the_ranking_shuffle(plan):
     assert re.search(r"WindowGroupLimit .*Partial", plan("top_customers_by_service"))

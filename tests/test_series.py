@@ -1,12 +1,13 @@
 import math
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from ringledger.functions.labels import label_matches
-from ringledger.functions.times import MINUTE
-from ringledger.operators import series
+from ringledger.functions.times import HOUR, MINUTE
+from ringledger.operators import partitions, series
 from ringledger.schemas import METRIC_SAMPLES
 from tests.support import assert_rows, at, column, frame, sample
 
@@ -38,6 +39,46 @@ def test_label_order_and_null_labels_do_not_make_a_new_series(spark):
     assert sorted(column(points, "value")) == [5.0, 9.0]
 
 
+@pytest.mark.parametrize("period", [None, MINUTE, HOUR])
+def test_downsampling_counts_each_usable_instant_once(spark, period):
+    values = [(0, 1.0), (0, 4.0), (0, 4.0), (1, 2.0), (1.5, None), (1.6, math.inf), (2, 7.0)]
+    samples = [sample(minute(m), "m", value, a="1", b=None) for m, value in values]
+    samples += [sample(None, "m", 5.0), sample(START, None, 6.0), {"ts": START, "value": 8.0}]
+    points = series.to_points(frame(spark, METRIC_SAMPLES, samples), period)
+    first, second = at("2025-01-01 00:00"), at("2025-01-01 01:00")
+    expected = [
+        ("m", {"a": "1"}, "a=1", first, 2, 2.0, 4.0, 3.0, 2.0),
+        ("m", {"a": "1"}, "a=1", second, 1, 7.0, 7.0, 7.0, 7.0),
+        ("m", {}, "", None, 1, 5.0, 5.0, 5.0, None),
+        (None, {}, "", first, 1, 6.0, 6.0, 6.0, 6.0),
+        (None, None, None, first, 1, 8.0, 8.0, 8.0, 8.0),
+    ]
+    assert_rows(series.downsample(points, HOUR), expected)
+
+
+def test_downsampling_keeps_every_byte_of_odd_labels(spark):
+    # Made up for the test; the last two values are deliberately not valid UTF-8.
+    texts = ["", " ", "null", "1,b=2", '"],["\\', "\0\n", "\xe9", "e\u0301", "\U0001f4de", "\ufffd"]
+    values = [*(text.encode() for text in texts), b"\xfe", b"\xff"]
+    rows = frame(spark, "ts timestamp_ntz, raw binary", [(START, value) for value in values])
+    samples = rows.selectExpr("ts", "'m' metric", "map('a', string(raw)) labels", "1D value")
+    hourly = series.downsample(series.to_points(samples, HOUR), HOUR)
+    found = column(hourly.select(F.col("label_text").cast("binary")), "label_text")
+    assert sorted(found) == sorted(b"a=" + value for value in values)
+
+
+def test_an_hour_of_scrapes_meets_in_one_task_but_a_dense_hour_is_spread(spark):
+    steps = {"scraped": timedelta(seconds=5), "dense": timedelta(milliseconds=7)}
+    samples = [sample(minute(2) + n * steps[name], name, 1.0) for name in steps for n in range(700)]
+    many = spark.sparkContext.defaultParallelism + 16
+    with patch.multiple(partitions, TASK_BYTES=1, MOST_TASKS=many):
+        points = series.to_points(frame(spark, METRIC_SAMPLES, samples), HOUR)
+    per_task = points.groupBy("metric", F.spark_partition_id()).count()
+    most = dict(per_task.groupBy("metric").max("count").collect())
+    assert most["scraped"] == 700
+    assert most["dense"] < 140
+
+
 def test_a_drop_counts_as_a_restart_from_zero(spark):
     points = series.to_points(one_series(spark, {0: 10.0, 1: 15.0, 2: 3.0, 3: 8.0}))
     rates = series.counter_rates(points).select("window_start", "increase", "rate_per_second")
